@@ -1,0 +1,6 @@
+SELECT * EXCLUDE (step)
+FROM (
+    SELECT *, 0 AS step FROM stored_lines WHERE season IS NULL OR season NOT BETWEEN 2015 AND 2017
+    UNION ALL BY NAME SELECT *, 1 AS step FROM stamped_lines
+)
+QUALIFY step = min(step) OVER (PARTITION BY game_id, book, line_timestamp)

@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hashmark.functions.text import PADDING
+
 # Checked before the cast, which would also accept "3d", "0x1p3" and "inf".
-DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+DECIMAL_NUMBER = rf"^{PADDING}([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?){PADDING}\z"
 
 
 def parse_number(text: Column | str) -> Column:
-    """Plain decimal text, with an optional sign and exponent, as a double."""
-    number = F.regexp_substr(text, F.lit(DECIMAL_NUMBER)).try_cast("double")
+    """Plain decimal text, with optional padding, sign and exponent, as a double."""
+    number = F.regexp_extract(text, DECIMAL_NUMBER, 1).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 

@@ -1,12 +1,12 @@
 """Sportsbook names and arithmetic on American odds."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hashmark.functions.text import or_empty, trimmed
+from hashmark.functions.text import PADDING, or_empty, trimmed
 
 # Each known book with its abbreviations and the fragments that together identify its name.
 BOOK_SPELLINGS = (
@@ -18,13 +18,13 @@ BOOK_SPELLINGS = (
 
 def canonical_book(name: Column | str) -> Column:
     """The first known book that the name spells, else the trimmed name itself."""
-    text = trimmed(or_empty(name))
-    lowered = F.lower(text)
-    matches = [
-        F.when(lowered.isin(*abbreviations) | reduce(and_, map(lowered.contains, fragments)), book)
-        for book, abbreviations, fragments in BOOK_SPELLINGS
-    ]
-    return F.coalesce(*matches, text)
+    lowered = F.lower(name)
+    matches = []
+    for book, abbreviations, fragments in BOOK_SPELLINGS:
+        is_spelt_out = reduce(and_, map(lowered.contains, fragments))
+        is_abbreviated = (lowered.rlike(rf"^{PADDING}{short}{PADDING}\z") for short in abbreviations)
+        matches.append(F.when(reduce(or_, is_abbreviated, is_spelt_out), book))
+    return F.coalesce(*matches, trimmed(or_empty(name)))
 
 
 def is_valid_odds(odds: str) -> Column:

@@ -11,6 +11,8 @@ WHITE_SPACE_CODES = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODES))
+# The same characters in a regular expression, for patterns that skip padding themselves.
+PADDING = r"\p{IsWhite_Space}*"
 
 
 def trimmed(text: Column | str) -> Column:

@@ -5,10 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hashmark.functions.text import PADDING
+
 # Group 1 is the date with its optional clock, group 2 the optional zone. A zone needs a clock.
 ISO_TIME = (
-    r"^(\d{4}-\d{2}-\d{2}(?:\z|[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))"
-    r"(Z|[+-]\d{2}:\d{2})?\z"
+    f"^{PADDING}"
+    r"(\d{4}-\d{2}-\d{2}(?:(?![Z+-])|[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))"
+    r"(Z|[+-]\d{2}:\d{2})?"
+    rf"{PADDING}\z"
 )
 BLANK_TIME = "0000-00-00 00:00:00"
 

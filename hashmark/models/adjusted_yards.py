@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.components import connected_components
 from hashmark.operators.independent import TASK_ROWS, solve_by_component
+from hashmark.operators.keyed import look_up
 from hashmark.storage import materialize
 
 # Every defense is also credited with this many yards at the average rate.
@@ -33,8 +34,8 @@ def adjusted_yards(facts: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
         "meetings",
     )
     first_defenses = meetings.groupBy(*PLAYER).agg(F.min("node").alias("b"))
-    leagues = connected_components(meetings.join(first_defenses, PLAYER).selectExpr("node AS a", "b"))
-    return solve_by_component(meetings.join(leagues, "node").drop("node"), _in_task, _on_cluster, SCHEMA, task_rows)
+    leagues = connected_components(look_up(meetings, first_defenses, PLAYER).selectExpr("node AS a", "b"))
+    return solve_by_component(look_up(meetings, leagues, ["node"]), _in_task, _on_cluster, SCHEMA, task_rows)
 
 
 def _in_task(meetings: pd.DataFrame) -> pd.DataFrame:
@@ -59,7 +60,7 @@ def _in_task(meetings: pd.DataFrame) -> pd.DataFrame:
 def _on_cluster(meetings: DataFrame) -> DataFrame:
     def levels(factors: DataFrame) -> DataFrame:
         return (
-            meetings.join(factors, DEFENSE)
+            look_up(meetings, factors, DEFENSE)
             .groupBy(*PLAYER)
             .agg(
                 F.sum("fact_rows").alias("fact_rows"),
@@ -71,12 +72,12 @@ def _on_cluster(meetings: DataFrame) -> DataFrame:
     factors, change = meetings.select(*DEFENSE).distinct().withColumn("factor", F.lit(1.0)), np.inf
     while change > FACTOR_TOLERANCE:
         fitted = (
-            meetings.join(levels(factors).select(*PLAYER, "adjusted_yards"), PLAYER)
+            look_up(meetings, levels(factors).select(*PLAYER, "adjusted_yards"), PLAYER)
             .groupBy("component", *DEFENSE)
             .agg(((PRIOR_YARDS + F.sum("yards")) / (PRIOR_YARDS + F.expr("sum(fact_rows * adjusted_yards)"))).alias("raw"))
         )
         rescaled = materialize(
-            fitted.join(fitted.groupBy("component").agg(F.avg("raw").alias("league_mean")), "component")
+            look_up(fitted, fitted.groupBy("component").agg(F.avg("raw").alias("league_mean")), ["component"])
             .join(factors, DEFENSE)
             .selectExpr(*DEFENSE, "abs(raw / league_mean / factor - 1) AS change", "raw / league_mean AS factor"),
             "defense-factors",

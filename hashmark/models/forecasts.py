@@ -14,6 +14,7 @@ from hashmark.functions.numbers import or_zero
 from hashmark.functions.odds import implied_probability
 from hashmark.functions.players import total_yards
 from hashmark.models.learning import fit_linear, fit_logistic, log_loss, root_mean_squared_error
+from hashmark.operators.keyed import look_up
 from hashmark.reports.players import PLAYER_WEEK
 from hashmark.reports.prop_results import decided, weekly_market_values
 from hashmark.schemas import OFFER_KEY
@@ -22,6 +23,8 @@ from hashmark.transforms.games import by_team
 
 log = logging.getLogger(__name__)
 
+DEFENSE_WEEK = ("opponent_abbr", "season", "week")
+
 
 def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
     """Predict each player-week's yards from the player's history, the opponent and the slot.
@@ -50,14 +53,9 @@ def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
         "opponent_effect": level * F.col("softness"),
         **{f"slot_{slot.key}": F.when(F.col("time_slot") == slot.name, level).otherwise(0.0) for slot in SLOTS},
     }
-    examples = materialize(
-        weeks.join(baselines, "position", "left")
-        .fillna({"baseline_yards": overall_mean})
-        .withColumns(history)
-        .join(defense_softness(facts), ["opponent_abbr", "season", "week"])
-        .withColumns(context),
-        "yard-examples",
-    )
+    examples = look_up(weeks, baselines, ["position"], "left").fillna({"baseline_yards": overall_mean})
+    examples = look_up(examples.withColumns(history), defense_softness(facts), DEFENSE_WEEK).withColumns(context)
+    examples = materialize(examples, "yard-examples")
     predicted_surplus = fit_linear(examples.where(is_training), [*history, *context], surplus)
     forecasts = examples.where(~is_training).select(
         *PLAYER_WEEK,
@@ -94,9 +92,7 @@ def predict_overs(results: DataFrame, facts: DataFrame, first_held_out_season: i
         **{f"slot_{slot.key}": (F.col("time_slot") == slot.name).cast("double") for slot in SLOTS},
     }
     examples = materialize(
-        decided(results)
-        .join(history, [*PLAYER_WEEK, "market"])
-        .join(defense_softness(facts), ["opponent_abbr", "season", "week"])
+        look_up(look_up(decided(results), history, [*PLAYER_WEEK, "market"]), defense_softness(facts), DEFENSE_WEEK)
         .withColumns(features)
         .select(*OFFER_KEY, "line_value", "went_over", "season", *features),
         "prop-examples",
@@ -120,7 +116,7 @@ def predict_home_wins(games: DataFrame, first_held_out_season: int) -> DataFrame
         side_form = team_weeks.selectExpr(
             f"team AS {side}_team", "season", "week", *(f"{name} AS {side}_{name}" for name in form)
         )
-        games = games.join(side_form, [f"{side}_team", "season", "week"])
+        games = look_up(games, side_form, [f"{side}_team", "season", "week"])
     examples = materialize(
         games.selectExpr(
             "game_id",
@@ -142,16 +138,14 @@ def predict_home_wins(games: DataFrame, first_held_out_season: int) -> DataFrame
 
 def defense_softness(facts: DataFrame) -> DataFrame:
     """Per opponent and week: how far its yards allowed that season had exceeded the average so far."""
-    weekly = facts.groupBy("opponent_abbr", "season", "week").agg(
+    weekly = facts.groupBy(*DEFENSE_WEEK).agg(
         F.sum(total_yards()).alias("allowed"), F.count("*").alias("fact_rows")
     )
     average = weekly.groupBy("season", "week").agg(F.expr("sum(allowed) / sum(fact_rows) AS average"))
     expected = F.col("fact_rows") * F.col("average")
     so_far = _earlier("opponent_abbr", "season")
     softness = F.sum(F.col("allowed") - expected).over(so_far) / (F.sum(F.abs(expected)).over(so_far) + 2000)
-    return weekly.join(average, ["season", "week"]).select(
-        "opponent_abbr", "season", "week", F.tanh(or_zero(softness)).alias("softness")
-    )
+    return look_up(weekly, average, ["season", "week"]).select(*DEFENSE_WEEK, F.tanh(or_zero(softness)).alias("softness"))
 
 
 def _earlier(*group: str, weeks: int | None = None) -> WindowSpec:

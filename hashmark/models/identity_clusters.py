@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.components import connected_components
+from hashmark.operators.keyed import look_up
 from hashmark.transforms.identity import keyed_roster
 
 
@@ -14,6 +15,6 @@ def identity_clusters(rosters: DataFrame) -> DataFrame:
     """
     listed = keyed_roster(rosters)
     hubs = listed.groupBy("identity_key").agg(F.min("player_id").alias("b"))
-    members = connected_components(listed.join(hubs, "identity_key").selectExpr("player_id AS a", "b"))
+    members = connected_components(look_up(listed, hubs, ["identity_key"]).selectExpr("player_id AS a", "b"))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return members.join(clusters, "component").selectExpr("node AS player_id", "cluster_id", "cluster_size")
+    return look_up(members, clusters, ["component"]).selectExpr("node AS player_id", "cluster_id", "cluster_size")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.components import connected_components
 from hashmark.operators.independent import TASK_ROWS, solve_by_component
-from hashmark.operators.keyed import stack
+from hashmark.operators.keyed import look_up, stack
 from hashmark.storage import materialize
 from hashmark.transforms.games import by_team, played
 
@@ -57,7 +57,7 @@ def _results_by_league(games: DataFrame) -> DataFrame:
     results = by_team(played(games).where("home_team <> away_team"))
     results = materialize(results.selectExpr("season", "week", "team AS team_abbr", "opponent", "margin"), "results")
     leagues = connected_components(results.selectExpr("xxhash64(team_abbr) AS a", "xxhash64(opponent) AS b"))
-    return results.withColumn("node", F.xxhash64("team_abbr")).join(leagues, "node").drop("node")
+    return look_up(results.withColumn("node", F.xxhash64("team_abbr")), leagues, ["node"]).drop("node")
 
 
 def _power_in_task(results: pd.DataFrame) -> pd.DataFrame:
@@ -85,7 +85,7 @@ def _power_on_cluster(results: DataFrame) -> DataFrame:
     )
     while True:
         opponents = (
-            results.join(state.selectExpr("season", "team_abbr AS opponent", "direction"), ["season", "opponent"])
+            look_up(results, state.selectExpr("season", "team_abbr AS opponent", "direction"), ["season", "opponent"])
             .groupBy(*team)
             .agg(F.sum("direction").alias("opponents"))
         )
@@ -141,10 +141,10 @@ def _elo_on_cluster(results: DataFrame) -> DataFrame:
     change = _elo_change(F.col("rating_before"), F.col("opponent_rating"), F.signum("margin"))
     history = []
     for season, week in weeks:
+        this_week = results.where((F.col("season") == season) & (F.col("week") == week))
+        opponents = ratings.selectExpr("team_abbr AS opponent", "rating_before AS opponent_rating")
         changes = (
-            results.where((F.col("season") == season) & (F.col("week") == week))
-            .join(ratings.selectExpr("team_abbr AS opponent", "rating_before AS opponent_rating"), "opponent")
-            .join(ratings, "team_abbr")
+            look_up(look_up(this_week, opponents, ["opponent"]), ratings, ["team_abbr"])
             .groupBy("team_abbr", "season", "week")
             .agg(F.count("*").alias("games"), F.sum(change).alias("change"))
         )

@@ -1,6 +1,6 @@
-"""Bringing a frame into a declared shape."""
+"""Bringing a frame into a declared shape, and tests on several columns at once."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,3 +29,13 @@ def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
 def all_filled(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def is_one_of(names: Sequence[str], choices: Iterable[Sequence[int | None]]) -> Column:
+    """True where the integer columns ``names`` begin with one of ``choices``; null equals null."""
+
+    def matches(choice: Sequence[int | None]) -> str:
+        tests = [f"{name} <=> {'NULL' if value is None else int(value)}" for name, value in zip(names, choice)]
+        return " AND ".join(tests) or "true"
+
+    return F.expr(" OR ".join(map(matches, choices)) or "false")

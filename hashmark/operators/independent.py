@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.operators.keyed import look_up
 from hashmark.storage import materialize
 
 TASK_ROWS = 1_000_000
@@ -36,5 +37,5 @@ def solve_by_component(
     if not large_components:
         return in_packs(rows)
     large = sizes.where(is_large)
-    solved = on_cluster(materialize(rows.join(large, "component", "left_semi"), "large-components"))
-    return in_packs(rows.join(large, "component", "left_anti")).unionByName(solved)
+    solved = on_cluster(materialize(look_up(rows, large, ["component"], "left_semi"), "large-components"))
+    return in_packs(look_up(rows, large, ["component"], "left_anti")).unionByName(solved)

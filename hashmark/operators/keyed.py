@@ -1,4 +1,4 @@
-"""Choosing and combining rows by key.
+"""Choosing, joining and combining rows by key.
 
 Rows are chosen by aggregation, so every task reduces its share of a hot key to one row before
 anything is shuffled.
@@ -25,7 +25,25 @@ def _one_per_key(
 ) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in key))
     ordering = order[0] if len(order) == 1 else F.struct(*order)
-    return rows.groupBy(*key).agg(choose(values, ordering).alias("chosen")).select(*key, "chosen.*")
+    return rows.groupBy(*hash_first(key)).agg(choose(values, ordering).alias("chosen")).select(*key, "chosen.*")
+
+
+def hash_first(key: Sequence[str]) -> list[Column | str]:
+    """The key led by its own hash: the same groups, but quicker to sort.
+
+    Spark's sort compares eight leading bytes cheaply, and game and player ids start alike.
+    """
+    return [F.xxhash64(*key), *key]
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
+
+    Spark broadcasts a small table by itself, and otherwise splits a hot key over many tasks, but
+    only if both inputs come straight from a shuffle. A table that was just aggregated by the same
+    key would be joined in place instead. Restating its key as an expression prevents that.
+    """
+    return rows.join(table.withColumns({name: F.expr(f"greatest({name}, {name})") for name in key}), list(key), how)
 
 
 def without_keys_of(

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.operators.keyed import stack
+from hashmark.operators.keyed import look_up, stack
 from hashmark.schemas import ddl
 from hashmark.storage import materialize
 
@@ -100,9 +100,8 @@ def _split_off_twins(points: DataFrame, key: list[str], values: list[str], k: in
     """
     owner_no = F.dense_rank().over(Window.partitionBy(*values).orderBy(key[0]))
     searched = points.withColumn("owner_no", owner_no).where(F.col("owner_no") <= k + 1).drop("owner_no")
-    twins = points.join(searched, key, "left_anti").join(
-        searched.withColumnsRenamed({name: f"similar_{name}" for name in key}), values
-    )
+    as_neighbours = searched.withColumnsRenamed({name: f"similar_{name}" for name in key})
+    twins = look_up(points.join(searched, key, "left_anti"), as_neighbours, values)
     return searched, twins.drop(*values).withColumn("distance", F.lit(0.0))
 
 

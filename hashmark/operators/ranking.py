@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.operators.keyed import look_up
+
 
 def with_place(rows: DataFrame, group: Sequence[str], score: Column, band_width: float = 1.0) -> DataFrame:
     """Add ``place``: 1 plus the number of rows in the group with a greater score.
@@ -28,4 +30,4 @@ def with_place(rows: DataFrame, group: Sequence[str], score: Column, band_width:
         .join(bands.withColumn("ahead_of_band", ahead("members", group, "band")), [*group, "band"])
         .selectExpr(*group, "score", "CAST(1 + ahead_in_band + ahead_of_band AS int) AS place")
     )
-    return scored.join(places, [*group, "score"]).select(*rows.columns, "place")
+    return look_up(scored, places, [*group, "score"]).select(*rows.columns, "place")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.times import micros
-from hashmark.operators.keyed import stack
+from hashmark.operators.keyed import hash_first, stack
 
 HOT_KEY_ROWS = 20_000
 # Bounds the broadcast. A key that misses this list holds less than 1/100,000 of the rows, and is
@@ -94,5 +94,5 @@ def _slice_hot_keys(
 def _look_back(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
-    earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*hash_first(key)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in values})

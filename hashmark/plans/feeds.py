@@ -26,7 +26,7 @@ def game_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def slotted_player_stats(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Weekly statistics with the game and slot in which they were made."""
     run = batches(spark, data_dir, settings)
-    return slot_stats(run.stats(), run.games()).select(
+    return slot_stats(run.stats, run.games).select(
         *("stat_seq", "sched_seq", "is_home", "game_id", "season", "week"),
         *("team", "opponent", "time_slot", "player_name", "position", "total_touchdowns"),
     )
@@ -34,12 +34,12 @@ def slotted_player_stats(spark: SparkSession, data_dir: str, settings: LoadSetti
 
 def roster_identity_map(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """The most frequent roster id for each name, team and position."""
-    return batches(spark, data_dir, settings).identities()
+    return batches(spark, data_dir, settings).identities
 
 
 def resolve_player_ids(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Each statistics row's player id, and whether feed, rosters or a surrogate supplied it."""
-    return batches(spark, data_dir, settings).identified_stats().select("stat_seq", "player_id", "id_source")
+    return batches(spark, data_dir, settings).identified_stats.select("stat_seq", "player_id", "id_source")
 
 
 def clean_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:

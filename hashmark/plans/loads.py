@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.operators.keyed import stack
-from hashmark.plans.inputs import DEFAULT_RUN, copied_table, copied_warehouse, empty_table
+from hashmark.plans.inputs import DEFAULT_RUN, batches, copied_table, copied_warehouse, empty_table
 from hashmark.reports.integrity import table_summary
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, STAR_SCHEMA, TEAMS, TIME_SLOTS
 from hashmark.session import run_together
@@ -35,8 +35,8 @@ def warehouse_daily_load(spark: SparkSession, data_dir: str, settings: LoadSetti
 
 def player_facts_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Load an empty fact table from statistics, schedules and rosters."""
-    load = Load(Feeds(spark, data_dir), settings)
-    return _published(load.stage_facts(empty_table(spark, FACTS), load.slotted_stats())).drop("load_ts")
+    load = Load(batches(spark, data_dir, settings))
+    return _published(load.stage_facts(empty_table(spark, FACTS))).drop("load_ts")
 
 
 def current_roster_facts_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
@@ -46,12 +46,12 @@ def current_roster_facts_load(spark: SparkSession, data_dir: str, settings: Load
 
 def game_lines_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Load an empty table of game lines from the provider's quotes."""
-    return _published(Load(Feeds(spark, data_dir), settings).stage_lines(empty_table(spark, LINES))).drop("load_ts")
+    return _published(Load(batches(spark, data_dir, settings)).stage_lines(empty_table(spark, LINES))).drop("load_ts")
 
 
 def player_props_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Load an empty table of paired player props from the odds service's answers."""
-    return _published(Load(Feeds(spark, data_dir), settings).stage_props(empty_table(spark, PROPS))).drop("load_ts")
+    return _published(Load(batches(spark, data_dir, settings)).stage_props(empty_table(spark, PROPS))).drop("load_ts")
 
 
 def insert_new_facts(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
@@ -71,31 +71,31 @@ def refresh_recent_weeks(spark: SparkSession, data_dir: str, settings: LoadSetti
 
 def insert_new_lines(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Add newly seen quotes to the stored game lines."""
-    load = Load(Feeds(spark, data_dir), replace(settings, mode=LoadMode.APPEND))
+    load = Load(batches(spark, data_dir, replace(settings, mode=LoadMode.APPEND)))
     return _published(load.stage_lines(copied_table(spark, data_dir, LINES)))
 
 
 def insert_new_props(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Add new snapshots and alternate lines to the stored player props."""
-    load = Load(Feeds(spark, data_dir), replace(settings, mode=LoadMode.APPEND))
+    load = Load(batches(spark, data_dir, replace(settings, mode=LoadMode.APPEND)))
     return _published(load.stage_props(copied_table(spark, data_dir, PROPS)))
 
 
 def player_dimension_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Upsert the stored players from the latest statistics and then from the rosters."""
-    load = Load(Feeds(spark, data_dir), settings)
-    return _published(load.stage_players(copied_table(spark, data_dir, PLAYERS), load.batches.slotted_stats()))
+    load = Load(batches(spark, data_dir, settings))
+    return _published(load.stage_players(copied_table(spark, data_dir, PLAYERS)))
 
 
 def current_roster_players(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Upsert the stored players from the current rosters, so that they show today's teams."""
-    load = Load(Feeds(spark, data_dir), settings)
+    load = Load(batches(spark, data_dir, settings))
     return _published(load.stage_current_players(copied_table(spark, data_dir, PLAYERS)))
 
 
 def reference_dimensions_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Load the team and slot dimensions, and list the members of both."""
-    load = Load(Feeds(spark, data_dir), settings)
+    load = Load(batches(spark, data_dir, settings))
     teams, slots = run_together(
         spark,
         lambda: _published(load.stage_teams(empty_table(spark, TEAMS))),
@@ -111,11 +111,11 @@ def reference_dimensions_load(spark: SparkSession, data_dir: str, settings: Load
 
 def backfill_legacy_ids(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Give stored facts the real ids that the rosters now supply, and add those players."""
-    load = Load(Feeds(spark, data_dir), settings)
+    load = Load(batches(spark, data_dir, settings).with_stored("identities"))
 
     def repair_facts() -> DataFrame:
         facts = restore_table(Snapshot(spark, data_dir), scratch_folder(spark, "tables"), FACTS)
-        load.record(repaired_weeks=repair_ids(facts, load.batches.identities()))
+        load.record(repaired_weeks=repair_ids(facts, load.batches.identities))
         return facts.read()
 
     def add_players() -> None:
@@ -132,9 +132,10 @@ def _load_warehouse(spark: SparkSession, data_dir: str, settings: LoadSettings)
 
 
 def _load_stored_facts(spark: SparkSession, data_dir: str, settings: LoadSettings) -> DataFrame:
-    load = Load(Feeds(spark, data_dir), settings)
-    table, stats = run_together(spark, lambda: copied_table(spark, data_dir, FACTS), load.slotted_stats)
-    return _published(load.stage_facts(table, stats))
+    table, load = run_together(
+        spark, lambda: copied_table(spark, data_dir, FACTS), lambda: Load(batches(spark, data_dir, settings))
+    )
+    return _published(load.stage_facts(table))
 
 
 def _published(change: StagedChange) -> DataFrame:

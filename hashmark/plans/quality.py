@@ -39,7 +39,7 @@ def stat_corrections(spark: SparkSession, data_dir: str, settings: LoadSettings
     """The differences between stored facts and a fresh load, which append mode would miss."""
     snapshot = Snapshot(spark, data_dir)
     measures = [name for name in snapshot.as_stored(FACTS).columns if name.endswith("_avg")]
-    return integrity.corrections(snapshot.facts, batches(spark, data_dir, settings).facts(), measures)
+    return integrity.corrections(snapshot.facts, batches(spark, data_dir, settings).facts, measures)
 
 
 def star_schema_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.odds import comparable_odds, fair_probability, implied_probability
-from hashmark.operators.keyed import stack
+from hashmark.operators.keyed import look_up, stack
 from hashmark.transforms.games import by_team, played
 
 QUOTED_VALUES = ("spread_close", "total_close", "home_moneyline", "away_moneyline")
@@ -17,7 +17,7 @@ QUOTED_VALUES = ("spread_close", "total_close", "home_moneyline", "away_moneylin
 def closing_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each book's last quote at or before kickoff, as it stood, nulls included."""
     return (
-        lines.join(games.select("game_id", "kickoff"), "game_id")
+        look_up(lines, games.select("game_id", "kickoff"), ["game_id"])
         .where("line_timestamp <= kickoff")
         .groupBy("game_id", "book", "kickoff")
         .agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.games import UNKNOWN_SLOT
 from hashmark.operators.conform import all_filled
-from hashmark.operators.keyed import stack
+from hashmark.operators.keyed import look_up, stack
 from hashmark.schemas import FACTS, LINES
 from hashmark.sources.odds_documents import listed_events, parse_fetches, parse_polls
 from hashmark.transforms.batches import Batches
@@ -50,16 +50,16 @@ def load_metrics(batches: Batches) -> DataFrame:
     feeds = batches.feeds
     props = batches.props(parse_polls(feeds.polls), parse_fetches(feeds.fetches))
     totals = (
-        _with_slot_flag(batches.stats(), batches.games()).selectExpr(
+        _with_slot_flag(batches.stats, batches.games).selectExpr(
             "count(*) AS stat_rows", "count_if(has_slot IS NOT true) AS unslotted_rows"
         ),
-        batches.identified_stats()
+        batches.identified_stats
         .where("id_source <> 'feed'")
         .selectExpr(
             "count_if(id_source = 'roster') AS roster_ids", "count_if(id_source = 'surrogate') AS surrogate_ids"
         ),
-        fact_stage_counts(batches.wanted_players(batches.slotted_stats())),
-        batches.lines().selectExpr("count(line_timestamp) AS line_rows"),
+        fact_stage_counts(batches.wanted_players(batches.slotted_stats)),
+        batches.lines.selectExpr("count(line_timestamp) AS line_rows"),
         props.selectExpr("count(*) AS prop_rows"),
     )
     return stack(*(row.unpivot([], None, "metric", "amount") for row in totals))
@@ -110,17 +110,15 @@ def fetch_audit(batches: Batches) -> DataFrame:
         WHEN NOT in_band THEN 'fallback'
         ELSE 'ok'
     END AS status"""
-    return (
-        documents.join(deliveries, "fetch_id")
-        .join(events, event)
-        .selectExpr("fetch_id", *event, status, "deliveries", "outcomes", "fetch_id > first_fetch_id AS is_retry")
+    return look_up(documents.join(deliveries, "fetch_id"), events, event).selectExpr(
+        "fetch_id", *event, status, "deliveries", "outcomes", "fetch_id > first_fetch_id AS is_retry"
     )
 
 
 def _with_slot_flag(stats: DataFrame, games: DataFrame) -> DataFrame:
     """Add ``has_slot``, which is null where the team has no game that week."""
     flags = by_team(games).groupBy(*TEAM_WEEK).agg(F.bool_or(F.col("time_slot") != UNKNOWN_SLOT).alias("has_slot"))
-    return stats.join(flags, list(TEAM_WEEK), "left")
+    return look_up(stats, flags, TEAM_WEEK, "left")
 
 
 def _rejected_stats(batches: Batches) -> DataFrame:
@@ -129,7 +127,7 @@ def _rejected_stats(batches: Batches) -> DataFrame:
         .when(~F.col("has_slot"), "unknown_slot")
         .when(~all_filled(["opponent", "player_name", "position"]), "null_key")
     )
-    return _rejected("weekly_stats", batches.feeds.stats, _with_slot_flag(batches.stats(), batches.games()), reason)
+    return _rejected("weekly_stats", batches.feeds.stats, _with_slot_flag(batches.stats, batches.games), reason)
 
 
 def _rejected_quotes(batches: Batches) -> DataFrame:
@@ -139,7 +137,7 @@ def _rejected_quotes(batches: Batches) -> DataFrame:
         .when(F.isnull("game_id"), "no_game")
         .when(F.isnull("line_timestamp"), "no_timestamp")
     )
-    quotes = clean_quotes(feed).join(scheduled_ids(batches.games()), list(GAME_KEY), "left").withColumn("fault", fault)
+    quotes = look_up(clean_quotes(feed), scheduled_ids(batches.games), GAME_KEY, "left").withColumn("fault", fault)
     kept = quotes.groupBy(*LINES.key).agg(F.expr("min(line_seq) FILTER (WHERE fault IS NULL) AS line_seq"))
     lost = quotes.select("line_seq", "fault").join(kept, "line_seq", "left_anti")
     return _rejected("betting_lines", feed, feed.join(lost, "line_seq"), F.coalesce("fault", F.lit("repeated_key")))

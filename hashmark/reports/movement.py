@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.numbers import without_noise
 from hashmark.functions.odds import implied_probability
 from hashmark.functions.times import micros
+from hashmark.operators.keyed import look_up
 from hashmark.operators.sequences import as_of_join, with_previous
 from hashmark.storage import materialize
 
@@ -59,11 +60,10 @@ def steam_moves(lines: DataFrame, within: timedelta = timedelta(minutes=30)) ->
         "spread-moves",
     )
     active_books = _in_reach(moves, span).select("game_id", "is_up", "period", "book").distinct()
+    followers = moves.withColumn("period", _period(span)).withColumnsRenamed({"book": "follower", "at": "moved_at"})
     # On a reversed time axis, "first at or after" becomes "latest at or before".
     questions = (
-        moves.selectExpr("game_id", "is_up", "book AS follower", "at AS moved_at", "spread_change")
-        .withColumn("period", F.floor(F.col("moved_at") / span))
-        .join(active_books, ["game_id", "is_up", "period"])
+        look_up(followers, active_books, ["game_id", "is_up", "period"])
         .where("book <> follower")
         .withColumn("reversed_at", span - F.col("moved_at"))
     )
@@ -101,8 +101,7 @@ def moneyline_arbitrage(lines: DataFrame, max_age: timedelta = timedelta(minutes
         .where(F.col("lowest_sum") < SURE_PROFIT_BELOW)
     )
     questions = (
-        quotes.select("game_id", "at", F.floor(F.col("at") / span).alias("period"))
-        .join(promising_books, ["game_id", "period"])
+        look_up(quotes.withColumn("period", _period(span)), promising_books, ["game_id", "period"])
         .select("game_id", "at", F.explode("books").alias("book"))
         .distinct()
     )
@@ -132,7 +131,10 @@ def moneyline_arbitrage(lines: DataFrame, max_age: timedelta = timedelta(minutes
     )
 
 
+def _period(span: int) -> Column:
+    return F.floor(F.col("at") / span)
+
+
 def _in_reach(rows: DataFrame, span: int) -> DataFrame:
     """Each row under its own ``period`` and the next, from which it is at most ``span`` old."""
-    period = F.floor(F.col("at") / span)
-    return rows.withColumn("period", F.explode(F.array(period, period + 1)))
+    return rows.withColumn("period", F.explode(F.array(_period(span), _period(span) + 1)))

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.odds import comparable_odds, implied_probability, is_valid_odds
 from hashmark.functions.text import folded
+from hashmark.operators.keyed import look_up
 from hashmark.operators.sequences import as_of_join, with_previous
 from hashmark.reports.movement import GAME_BOOK
 from hashmark.schemas import OFFER_KEY, PROPS
 
-SNAPSHOT_KEY = (*OFFER_KEY, "ts")
+# The time leads because sorts compare the first eight bytes cheaply, and those of game ids are alike.
+SNAPSHOT_KEY = ("ts", *OFFER_KEY)
 # 2^14 registers give a standard error of 0.8% in 8 KB.
 SKETCH_BITS = 14
 
@@ -28,9 +30,9 @@ def main_lines(props: DataFrame) -> DataFrame:
 
 def closing_props(props: DataFrame, games: DataFrame) -> DataFrame:
     """Each offer's first and last main line at or before kickoff. ``games`` has one row per game."""
-    before_kickoff = props.join(games.select("game_id", "kickoff"), "game_id").where("ts <= kickoff")
     return (
-        main_lines(before_kickoff)
+        look_up(main_lines(props), games.select("game_id", "kickoff"), ["game_id"])
+        .where("ts <= kickoff")
         .groupBy(*OFFER_KEY)
         .agg(
             F.count("*").alias("snapshots"),
@@ -81,11 +83,7 @@ def with_game_lines(props: DataFrame, lines: DataFrame) -> DataFrame:
         *GAME_BOOK, "unix_micros(line_timestamp) AS at", "line_timestamp", "spread_close", "total_close"
     )
     standing = as_of_join(captures, history, GAME_BOOK, "at")
-    return (
-        props.select(*PROPS.key)
-        .join(standing, capture, "left")
-        .select(*PROPS.key, "line_timestamp", "spread_close", "total_close")
-    )
+    return look_up(props, standing, capture, "left").select(*PROPS.key, "line_timestamp", "spread_close", "total_close")
 
 
 def mispriced_ladders(props: DataFrame) -> DataFrame:
@@ -103,7 +101,8 @@ def mispriced_ladders(props: DataFrame) -> DataFrame:
         slice_width=1,
     )
     neighbours = rungs.selectExpr(
-        *SNAPSHOT_KEY,
+        *OFFER_KEY,
+        "ts",
         """stack(2,
             'over', lower_over.line, line_value, lower_over.odds, over_odds,
             'under', lower_under.line, line_value, lower_under.odds, under_odds

@@ -1,6 +1,6 @@
 """Finding the player behind a prop, which books identify by name alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.players import is_surrogate
@@ -8,7 +8,7 @@ from hashmark.functions.text import folded
 from hashmark.operators.fuzzy import edit_distance_pairs
 from hashmark.operators.keyed import first_per_key
 
-GAME_NAME = ("game_id", "name_key")
+GAME_NAME = ("name_key", "game_id")
 
 
 def names_in_games(facts: DataFrame) -> DataFrame:
@@ -17,29 +17,29 @@ def names_in_games(facts: DataFrame) -> DataFrame:
     return named.select("game_id", folded("player_name").alias("name_key"), "player_id").distinct()
 
 
-def players_by_name(facts: DataFrame) -> DataFrame:
-    """Per game and name, the number of ``candidates`` and the ``player_id`` if there is just one.
+def candidate_count() -> Column:
+    """How many of a group's players could be meant. Surrogates count only where no id is real."""
+    real_ids = F.count_if(~is_surrogate("player_id"))
+    return F.when(real_ids > 0, real_ids).otherwise(F.count("*")).alias("candidates")
 
-    Surrogate ids count only where the name has no real id.
-    """
-    return (
+
+def link_names(props: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each spelling in each game's props, with the player if just one in that game has that name."""
+    players = (
         names_in_games(facts)
-        .withColumn("real_id", F.when(~is_surrogate("player_id"), F.col("player_id")))
         .groupBy(*GAME_NAME)
-        .agg(
-            F.expr("coalesce(min(real_id), min(player_id)) AS player_id"),
-            F.expr("IF(count(real_id) > 0, count(real_id), count(*)) AS candidates"),
-        )
-        .withColumn("player_id", F.expr("IF(candidates = 1, player_id, NULL)"))
+        .agg(F.min_by("player_id", is_surrogate("player_id")).alias("player_id"), candidate_count())
     )
-
-
-def link_names(props: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each spelling in each game's props, with the player of that name in that game."""
     return (
         _quoted_names(props)
-        .join(players_by_name(facts), list(GAME_NAME), "left")
-        .selectExpr("game_id", "player_name", "player_id", "coalesce(candidates, 0) AS candidates", "quotes")
+        .join(players, list(GAME_NAME), "left")
+        .selectExpr(
+            "game_id",
+            "player_name",
+            "IF(candidates = 1, player_id, NULL) AS player_id",
+            "coalesce(candidates, 0) AS candidates",
+            "quotes",
+        )
     )
 
 

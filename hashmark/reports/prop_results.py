@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.odds import winnings
+from hashmark.functions.players import is_surrogate
 from hashmark.functions.text import folded
-from hashmark.operators.keyed import first_per_key
+from hashmark.operators.keyed import hash_first
 from hashmark.reports.players import PLAYER_WEEK
-from hashmark.reports.prop_players import GAME_NAME, players_by_name
+from hashmark.reports.prop_players import GAME_NAME, candidate_count
 from hashmark.schemas import MARKET_MEASURES, OFFER_KEY
 
 # Decides between several facts of one player in one game.
@@ -25,12 +26,6 @@ def settle(closing: DataFrame, facts: DataFrame) -> DataFrame:
 
     A prop whose player or measure is unknown is 'void'.
     """
-    performances = first_per_key(
-        facts.select("game_id", "player_id", *FACT_PRECEDENCE, *MARKET_MEASURES.values()),
-        ["game_id", "player_id"],
-        *FACT_PRECEDENCE,
-    )
-    by_name = players_by_name(facts).drop("candidates").join(performances, ["game_id", "player_id"])
     measures = " ".join(f"WHEN '{market}' THEN {measure}" for market, measure in MARKET_MEASURES.items())
     outcome = """CASE
         WHEN actual IS NULL THEN 'void'
@@ -45,7 +40,7 @@ def settle(closing: DataFrame, facts: DataFrame) -> DataFrame:
 
     return (
         closing.withColumn("name_key", folded("player_name"))
-        .join(by_name, list(GAME_NAME), "left")
+        .join(_performances_by_name(facts), list(GAME_NAME), "left")
         .withColumn("actual", F.expr(f"CASE market {measures} END"))
         .withColumn("outcome", F.expr(outcome))
         .withColumns({"over_profit": profit("over", "under"), "under_profit": profit("under", "over")})
@@ -53,6 +48,21 @@ def settle(closing: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def _performances_by_name(facts: DataFrame) -> DataFrame:
+    """Per game and name that just one player has, that player's fact. A real id outranks surrogates."""
+    fact = F.struct(*FACT_PRECEDENCE, *MARKET_MEASURES.values())
+    is_real = ~is_surrogate("player_id")
+    return (
+        facts.groupBy(*hash_first(["game_id", "player_id"]))
+        .agg(F.min(fact).alias("fact"), F.collect_set(folded("player_name")).alias("names"))
+        .withColumn("name_key", F.explode("names"))
+        .groupBy(*GAME_NAME)
+        .agg(F.max_by(F.struct("player_id", "fact"), is_real).alias("best"), candidate_count())
+        .where("candidates = 1")
+        .select(*GAME_NAME, "best.player_id", "best.fact.*")
+    )
+
+
 def decided(results: DataFrame) -> DataFrame:
     """The props that went over or under, with ``went_over``."""
     return results.where("actual <> line_value").withColumn("went_over", F.col("outcome") == "over")

@@ -7,7 +7,7 @@ from hashmark.functions.games import seasonweek
 from hashmark.functions.numbers import or_zero
 from hashmark.functions.players import scrimmage_yards, total_yards
 from hashmark.functions.times import utc_day
-from hashmark.operators.keyed import stack
+from hashmark.operators.keyed import look_up, stack
 from hashmark.operators.ranking import with_place
 from hashmark.operators.sequences import with_previous
 from hashmark.schemas import FACTS, TableSpec, typed
@@ -71,7 +71,7 @@ def defense_vs_position(facts: DataFrame) -> DataFrame:
     allowed = materialize(allowed, "yards-allowed")
     means = allowed.groupBy(*peers).agg(F.avg("yards_per_game").alias("position_mean"))
     ranked = with_place(allowed, peers, F.round("yards_per_game", 6))
-    return ranked.join(means, peers).select(*allowed.columns, "position_mean", "place")
+    return look_up(ranked, means, peers).select(*allowed.columns, "position_mean", "place")
 
 
 def matchup_history(facts: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def rest_and_venue_splits(facts: DataFrame, games: DataFrame) -> DataFrame:
         slice_width=1,
     ).selectExpr("game_id", "team_abbr", "is_home", rest)
     return (
-        facts.join(rested, ["game_id", "team_abbr"])
+        look_up(facts, rested, ["game_id", "team_abbr"])
         .groupBy("position", "time_slot", "is_home", "rest")
         .agg(F.count("*").alias("fact_rows"), F.avg(total_yards()).alias("mean_yards"))
     )
@@ -126,13 +126,13 @@ def dashboard(
     game_details = games.select("game_id", "home_team", "away_team", "home_score", "away_score").join(
         consensus, "game_id", "left"
     )
+    opponents = teams.selectExpr("team_abbr AS opponent_abbr", "team_name AS opponent_name")
+    lookups = {"game_id": game_details, "player_id": players, "team_abbr": teams, "opponent_abbr": opponents}
+    wide = facts.select(*FACTS.key, total_yards().alias("yards"))
+    for key, table in lookups.items():
+        wide = look_up(wide, table, [key], "left")
     return (
-        facts.select(*FACTS.key, total_yards().alias("yards"))
-        .join(game_details, "game_id", "left")
-        .join(players, "player_id", "left")
-        .join(teams, "team_abbr", "left")
-        .join(teams.selectExpr("team_abbr AS opponent_abbr", "team_name AS opponent_name"), "opponent_abbr", "left")
-        .withColumn("side", F.expr("CASE team_abbr WHEN home_team THEN 1 WHEN away_team THEN -1 END"))
+        wide.withColumn("side", F.expr("CASE team_abbr WHEN home_team THEN 1 WHEN away_team THEN -1 END"))
         .withColumns(
             {
                 "is_home": F.expr("side = 1"),

@@ -7,34 +7,48 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
-SESSION_DEFAULTS = {
+# Settings that can only be made before a session starts.
+STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
-    # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let iterations, micro-batches and restarted streams reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
+RUNTIME_DEFAULTS = {
+    # Otherwise a hot join key stays in one task whenever the next step could reuse the partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# On one machine, opening a file or starting a task is cheap, and finer splits keep all cores busy.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("hashmark").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("hashmark").config(map={**STARTUP_DEFAULTS, **(conf or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a hot join key even where that costs the next step another shuffle.
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the defaults that the jobs rely on to any session, keeping every value that the user set."""
+    for name, value in {**RUNTIME_DEFAULTS, **(LOCAL_DEFAULTS if is_local(spark) else {})}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
-    One final can hold a third of all quotes. By default such a key stays in one task whenever a
-    later aggregation could reuse the join's partitioning. A value that the user set is kept.
-    """
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.conform import empty_frame
 from hashmark.operators.keyed import stack
 from hashmark.schemas import Columns, ddl
-from hashmark.session import split_skewed_joins
+from hashmark.session import tune
 from hashmark.sources import layouts
 from hashmark.sources.odds_documents import FETCH_LAYOUT, POLL_LAYOUT
 from hashmark.sources.team_names import TEAM_NAMES
@@ -31,8 +31,7 @@ class Feeds:
     """
 
     def __init__(self, spark: SparkSession, root: str, line_providers: Sequence[str] = LINE_PROVIDERS):
-        split_skewed_joins(spark)
-        self.spark = spark
+        self.spark = tune(spark)
         self._root = Location(spark, root)
         self._line_providers = line_providers
 

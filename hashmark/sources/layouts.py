@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import parse_number
 from hashmark.functions.players import total_touchdowns
-from hashmark.functions.text import trimmed
 from hashmark.operators.conform import conform
 from hashmark.schemas import FEED_MEASURES, typed
 
@@ -72,7 +71,7 @@ def bind_stats(feed: DataFrame) -> DataFrame:
     bound = _bind(feed, STATS_NAMES)
     _require(bound, "statistics", ["stat_seq", "season", "week", *STATS_NAMES], STATS_NAMES)
     as_text = [name for name, data_type in bound.dtypes if name in FEED_MEASURES and data_type == "string"]
-    bound = bound.withColumns({name: parse_number(trimmed(name)) for name in as_text})
+    bound = bound.withColumns({name: parse_number(name) for name in as_text})
     return conform(bound, STATS_LAYOUT).withColumn("total_touchdowns", total_touchdowns())
 
 

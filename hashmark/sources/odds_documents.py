@@ -95,7 +95,7 @@ def listed_events(parsed_polls: DataFrame) -> DataFrame:
             F.col("event.id").alias("event_id"),
             "event.home_team",
             "event.away_team",
-            parse_instant(trimmed("event.commence_time")).alias("commence_ts"),
+            parse_instant("event.commence_time").alias("commence_ts"),
             "snapshot_ts",
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.operators.conform import conform
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, TableSpec, ddl
-from hashmark.session import split_skewed_joins
+from hashmark.session import tune
 
 FILE_NAMES = {
     FACTS.name: "stored_facts",
@@ -22,8 +22,7 @@ class Snapshot:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        split_skewed_joins(spark)
-        self.spark = spark
+        self.spark = tune(spark)
         self._root = root
 
     @property

@@ -5,94 +5,85 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from contextlib import closing
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-@dataclass(frozen=True)
 class Location:
-    """A file or folder, reached through the session's Hadoop configuration."""
+    """A file or folder, reached through the session's Hadoop configuration. ``path`` is a full URI."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._file_system.makeQualified(self._hadoop_path(path)).toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}") if name else self
-
-    @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def _file_system(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._at(f"{self.path.rstrip('/')}/{name}") if name else self
 
     @property
     def name(self) -> str:
-        return self.path.rstrip("/").rpartition("/")[2]
+        return self.path.rpartition("/")[2]
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self._file_system.makeQualified(self._path).getParent().toString())
-
-    def qualified(self) -> Location:
-        """The same place as a full URI, which means the same to the catalog and to readers."""
-        return Location(self.spark, self._file_system.makeQualified(self._path).toString())
+        return self._at(self.path.rpartition("/")[0])
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._path)
+        return self._file_system.exists(self._handle)
 
     def children(self) -> Iterator[Location]:
         """The entries that Spark would read; none if the folder is absent."""
-        for status in self._file_system.listStatus(self._path) if self.exists() else ():
+        for status in self._file_system.listStatus(self._handle) if self.exists() else ():
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
                 yield self / name
 
     def has_data(self) -> bool:
-        """Whether this is a file, or a folder with something in it."""
-        return any(self.children())
+        """Whether this is a file, or a folder with a file somewhere below it."""
+        return self._file_system.isFile(self._handle) or any(child.has_data() for child in self.children())
 
     def make_folder(self) -> None:
-        self._file_system.mkdirs(self._path)
+        self._file_system.mkdirs(self._handle)
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist."""
-        if target.exists():
+        destination = target._handle
+        if self._file_system.exists(destination):
             raise FileExistsError(target.path)
-        target.parent.make_folder()
-        if not self._file_system.rename(self._path, target._path):
+        self._file_system.mkdirs(destination.getParent())
+        if not self._file_system.rename(self._handle, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
-        stream = self._file_system.create(self._path, False)
-        try:
+        with closing(self._file_system.create(self._handle, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._path)
-        try:
+        with closing(self._file_system.open(self._handle)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def temporary_child(self, label: str) -> Location:
         """Make a new folder in this one that lasts until the application ends."""
         child = self / f"{label}-{uuid.uuid4().hex}"
         child.make_folder()
-        child._file_system.deleteOnExit(child._path)
+        self._file_system.deleteOnExit(child._handle)
         return child
 
+    @property
+    def _handle(self):
+        return self._hadoop_path(self.path)
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this one JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    def _at(self, path: str) -> Location:
+        other = copy(self)
+        other.path = path
+        return other
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:

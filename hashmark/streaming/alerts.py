@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.keyed import last_per_key, stack
+from hashmark.operators.keyed import stack
 from hashmark.operators.sequences import with_previous
 from hashmark.reports.prop_lines import SNAPSHOT_KEY, main_lines
 from hashmark.schemas import OFFER_KEY, typed
@@ -48,5 +48,8 @@ class PropMoveAlerts(StreamingJob):
         with cached(main_lines(batch).select(*SNAPSHOT_KEY, "line_value", game_week())) as arrived:
             weeks = latest.partitions_of(arrived)
             lines = stack(latest.read(weeks), arrived)
+            newest = lines.groupBy("game_week", *OFFER_KEY).agg(
+                F.max("ts").alias("ts"), F.max_by("line_value", "ts").alias("line_value")
+            )
             publish_once(self.table, batch_id, lambda: self.table.stage_append(large_moves(lines)))
-            publish_once(latest, batch_id, lambda: latest.stage_replace(last_per_key(lines, OFFER_KEY, "ts"), weeks))
+            publish_once(latest, batch_id, lambda: latest.stage_replace(newest, weeks))

@@ -14,16 +14,15 @@ from hashmark.sources.odds_documents import (
     EVENT_ODDS,
     FETCH_LAYOUT,
     POLL_LAYOUT,
-    listed_events,
     parse_fetches,
     parse_polls,
     quoted_outcomes,
 )
-from hashmark.storage import Location, materialize
-from hashmark.streaming.job import StreamingJob, cached, publish_once
+from hashmark.storage import Location
+from hashmark.streaming.job import StreamingJob, cached
 from hashmark.transforms.batches import Batches
 from hashmark.transforms.lines import game_lines
-from hashmark.transforms.props import EVENT_KEY, FETCHED_PROPS, event_games, match_events, player_props
+from hashmark.transforms.props import EVENT_KEY, FETCHED_PROPS, event_games, player_props
 from hashmark.warehouse.table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -60,7 +59,7 @@ class LiveLines(StreamingJob):
     def __init__(self, root: Location, batches: Batches):
         super().__init__(root)
         self._settings = batches.settings
-        self._games = materialize(batches.games(), "games")
+        self._games = batches.with_stored("games").games
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(game_lines(bind_lines(batch), self._games, self._settings)) as lines:
@@ -82,10 +81,7 @@ class LiveProps(StreamingJob):
 
     def __init__(self, root: Location, batches: Batches):
         super().__init__(root)
-        self._settings = batches.settings
-        self._games, self._aliases = run_together(
-            root.spark, lambda: materialize(batches.games(), "games"), lambda: materialize(batches.aliases(), "aliases")
-        )
+        self._batches = batches.with_stored("games", "aliases")
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         matched, waiting, broken = (
@@ -96,12 +92,11 @@ class LiveProps(StreamingJob):
             cached(parse_polls(batch.where("fetch_id IS NULL").select(*POLL_LAYOUT))) as polls,
             cached(parse_fetches(batch.where("fetch_id IS NOT NULL").select(*FETCH_LAYOUT))) as fetches,
         ):
-            new_games = event_games(match_events(listed_events(polls), self._aliases, self._games))
-            matched.stage_insert(new_games, nearby).publish()
+            matched.stage_insert(event_games(self._batches.matches(polls)), nearby).publish()
             games = matched.read().where(nearby)
 
             released = waiting.read().where(nearby).join(polls, "poll_id", "left_semi")
-            props = player_props(quoted_outcomes(stack(fetches, released)), games, self._settings)
+            props = player_props(quoted_outcomes(stack(fetches, released)), games, self._batches.settings)
             unmatched = fetches.where("NOT is_broken").join(games, list(EVENT_KEY), "left_anti")
             failures = stack(*(answers.where("is_broken").drop("document") for answers in (polls, fetches)))
             run_together(

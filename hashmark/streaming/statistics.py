@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.keyed import last_per_key
 from hashmark.schemas import AVERAGED_MEASURES, FACTS, PLAYERS, typed
-from hashmark.session import run_together
 from hashmark.sources.layouts import bind_stats
-from hashmark.storage import Location, materialize
+from hashmark.storage import Location
 from hashmark.streaming.job import SummaryJob
 from hashmark.transforms.batches import Batches
 from hashmark.transforms.dimensions import RECENCY, player_sightings
@@ -28,16 +27,11 @@ class StatisticsJob(SummaryJob):
 
     def __init__(self, root: Location, batches: Batches):
         super().__init__(root)
-        self.batches = batches
-        self._games, self._identities = run_together(
-            root.spark,
-            lambda: materialize(batches.games(), "games"),
-            lambda: materialize(batches.identities(), "identities"),
-        )
+        self.batches = batches.with_stored("games", "identities")
 
     def slotted(self, batch: DataFrame) -> DataFrame:
         stats = in_seasons(bind_stats(batch), self.batches.settings.seasons)
-        return self.batches.wanted_players(slot_stats(resolve_ids(stats, self._identities), self._games))
+        return self.batches.wanted_players(slot_stats(resolve_ids(stats, self.batches.identities), self.batches.games))
 
 
 class LiveFacts(StatisticsJob):

@@ -1,12 +1,18 @@
 """The transforms wired to the feeds: everything that one run would load."""
 
+from copy import copy
+from functools import cached_property, partial
+from typing import Literal, Self
+
 from pyspark.sql import DataFrame
 
+from hashmark.session import run_together
 from hashmark.settings import LoadSettings
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.odds_documents import listed_events, quoted_outcomes
+from hashmark.storage import materialize
 from hashmark.transforms.dimensions import team_aliases
-from hashmark.transforms.facts import on_roster, player_facts, slot_stats
+from hashmark.transforms.facts import on_roster, player_facts, recent_weeks, slot_stats
 from hashmark.transforms.games import in_seasons, listed_games
 from hashmark.transforms.identity import identity_map, resolve_ids
 from hashmark.transforms.lines import game_lines
@@ -20,23 +26,32 @@ class Batches:
         self.feeds = feeds
         self.settings = settings
 
+    @cached_property
     def games(self) -> DataFrame:
         return listed_games(in_seasons(self.feeds.schedule, self.settings.seasons))
 
+    @cached_property
     def rosters(self) -> DataFrame:
         return in_seasons(self.feeds.rosters, self.settings.seasons)
 
+    @cached_property
     def identities(self) -> DataFrame:
-        return identity_map(self.rosters())
+        return identity_map(self.rosters)
 
+    @cached_property
     def stats(self) -> DataFrame:
         return in_seasons(self.feeds.stats, self.settings.seasons)
 
+    @cached_property
     def identified_stats(self) -> DataFrame:
-        return resolve_ids(self.stats(), self.identities())
+        return resolve_ids(self.stats, self.identities)
 
+    @cached_property
     def slotted_stats(self) -> DataFrame:
-        return slot_stats(self.identified_stats(), self.games())
+        return slot_stats(self.identified_stats, self.games)
+
+    def recent_weeks(self) -> list[tuple[int, int]]:
+        return recent_weeks(slot_stats(self.stats, self.games), self.settings.recent_weeks)
 
     def wanted_players(self, rows: DataFrame) -> DataFrame:
         """Apply the roster filter, if it is on."""
@@ -44,18 +59,29 @@ class Batches:
             return rows
         return on_roster(rows, self.feeds.rosters, self.settings.roster_season)
 
+    @cached_property
     def facts(self) -> DataFrame:
-        return player_facts(self.wanted_players(self.slotted_stats()), self.settings)
+        return player_facts(self.wanted_players(self.slotted_stats), self.settings)
 
+    @cached_property
     def lines(self) -> DataFrame:
-        return game_lines(self.feeds.lines, self.games(), self.settings)
+        return game_lines(self.feeds.lines, self.games, self.settings)
 
+    @cached_property
     def aliases(self) -> DataFrame:
         return team_aliases(self.feeds.teams, self.feeds.fallback_aliases)
 
     def matches(self, parsed_polls: DataFrame) -> DataFrame:
-        return match_events(listed_events(parsed_polls), self.aliases(), self.games())
+        return match_events(listed_events(parsed_polls), self.aliases, self.games)
 
     def props(self, parsed_polls: DataFrame, parsed_fetches: DataFrame) -> DataFrame:
         games_by_event = event_games(self.matches(parsed_polls))
         return player_props(quoted_outcomes(parsed_fetches), games_by_event, self.settings).drop("fetch_id")
+
+    def with_stored(self, *lookups: Literal["games", "identities", "aliases"]) -> Self:
+        """A copy whose named lookups are computed once, for work that joins to them many times."""
+        pinned = copy(self)
+        store = [partial(materialize, getattr(self, name), name) for name in lookups]
+        for name, rows in zip(lookups, run_together(self.feeds.spark, *store)):
+            setattr(pinned, name, rows)
+        return pinned

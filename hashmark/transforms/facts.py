@@ -1,13 +1,11 @@
 """From weekly statistics to facts by player, game and broadcast slot."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import UNKNOWN_SLOT
 from hashmark.operators.conform import all_filled
-from hashmark.operators.keyed import last_per_key
+from hashmark.operators.keyed import last_per_key, look_up
 from hashmark.schemas import AVERAGED_MEASURES, FACTS
 from hashmark.settings import LoadSettings
 from hashmark.transforms.games import by_team, in_seasons
@@ -17,18 +15,6 @@ SPELLING_KEY = (*FACTS.key, "player_name")
 FACT_REQUIRED = ("opponent_abbr", "player_name", "position")
 
 
-class WeekRange(NamedTuple):
-    season: int
-    first_week: int
-    last_week: int
-
-    def holds_row(self) -> Column:
-        return (F.col("season") == self.season) & F.col("week").between(self.first_week, self.last_week)
-
-    def partitions(self) -> list[tuple[int, int]]:
-        return [(self.season, week) for week in range(self.first_week, self.last_week + 1)]
-
-
 def slot_stats(stats: DataFrame, games: DataFrame) -> DataFrame:
     """Pair each statistics row with every listing of its team's game that is in a known slot."""
     sides = by_team(games.where(F.col("time_slot") != UNKNOWN_SLOT))
@@ -38,18 +24,18 @@ def slot_stats(stats: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def recent_weeks(slotted: DataFrame, count: int) -> WeekRange | None:
-    """The last ``count`` week numbers of the latest season, or None without rows."""
+def recent_weeks(slotted: DataFrame, count: int) -> list[tuple[int, int]]:
+    """Season and week of the latest season's last ``count`` week numbers, played or not."""
     latest = slotted.groupBy("season").agg(F.min("week"), F.max("week")).orderBy(F.desc("season")).first()
     if latest is None:
-        return None
+        return []
     season, first_week, last_week = latest
-    return WeekRange(season, max(first_week, last_week - count + 1), last_week)
+    return [(season, week) for week in range(max(first_week, last_week - count + 1), last_week + 1)]
 
 
 def on_roster(rows: DataFrame, rosters: DataFrame, season: int) -> DataFrame:
     """The rows of players who are on some roster of ``season``."""
-    return rows.join(in_seasons(rosters, [season]), "player_id", "left_semi")
+    return look_up(rows, in_seasons(rosters, [season]).select("player_id").distinct(), ["player_id"], "left_semi")
 
 
 def with_fact_names(slotted: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import game_id, time_slot
-from hashmark.functions.text import trimmed
 from hashmark.functions.times import parse_instant, parse_wall_clock
 from hashmark.operators.conform import all_filled
 from hashmark.operators.keyed import last_per_key
@@ -56,13 +55,12 @@ def _identified(schedule: DataFrame) -> DataFrame:
 
 
 def _with_kickoff(games: DataFrame) -> DataFrame:
-    written = trimmed("gameday")
     return games.select(
         "sched_seq",
         "game_id",
         *GAME_KEY,
-        parse_instant(written).alias("kickoff"),
-        time_slot(parse_wall_clock(written)).alias("time_slot"),
+        parse_instant("gameday").alias("kickoff"),
+        time_slot(parse_wall_clock("gameday")).alias("time_slot"),
         "home_score",
         "away_score",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.players import identity_key, is_missing_id, is_surrogate, surrogate_id
 from hashmark.operators.conform import all_filled
-from hashmark.operators.keyed import first_per_key, stack, without_keys_of
+from hashmark.operators.keyed import first_per_key, look_up, stack, without_keys_of
 from hashmark.schemas import FACTS
 
 ROSTER_REQUIRED = ("player_id", "player_name", "team")
@@ -74,8 +74,6 @@ def _surrogate_facts(facts: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def _with_roster_id(rows: DataFrame, identities: DataFrame, team: str) -> DataFrame:
-    return (
-        rows.withColumn("identity_key", identity_key("player_name", team, "position"))
-        .join(identities.selectExpr("identity_key", "player_id AS roster_id"), "identity_key", "left")
-        .drop("identity_key")
-    )
+    keyed = rows.withColumn("identity_key", identity_key("player_name", team, "position"))
+    roster_ids = identities.selectExpr("identity_key", "player_id AS roster_id")
+    return look_up(keyed, roster_ids, ["identity_key"], "left").drop("identity_key")

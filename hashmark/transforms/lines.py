@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import nearest_int, parse_number
 from hashmark.functions.odds import canonical_book
-from hashmark.functions.text import trimmed
 from hashmark.functions.times import parse_instant
 from hashmark.operators.conform import conform
-from hashmark.operators.keyed import first_per_key
+from hashmark.operators.keyed import first_per_key, look_up
 from hashmark.schemas import LINES
 from hashmark.settings import LoadSettings
 from hashmark.transforms.games import GAME_KEY, in_seasons
@@ -26,9 +25,9 @@ def clean_quotes(feed: DataFrame) -> DataFrame:
         *GAME_KEY,
         "favorite_team",
         canonical_book("book").alias("book"),
-        *(parse_number(trimmed(name)).alias(name) for name in POINT_COLUMNS),
-        *(nearest_int(parse_number(trimmed(name))).alias(name) for name in ODDS_COLUMNS),
-        parse_instant(trimmed("line_timestamp")).alias("line_timestamp"),
+        *(parse_number(name).alias(name) for name in POINT_COLUMNS),
+        *(nearest_int(parse_number(name)).alias(name) for name in ODDS_COLUMNS),
+        parse_instant("line_timestamp").alias("line_timestamp"),
     )
 
 
@@ -49,7 +48,7 @@ def game_lines(feed: DataFrame, games: DataFrame, settings: LoadSettings) -> Dat
     Quotes without a readable time all stay, for the table to set aside.
     """
     quotes = clean_quotes(in_seasons(feed, settings.seasons)).where(is_listed_book(settings.line_books))
-    matched = quotes.join(scheduled_ids(games), list(GAME_KEY)).withColumn(
+    matched = look_up(quotes, scheduled_ids(games), GAME_KEY).withColumn(
         "untimed_seq", F.expr("IF(line_timestamp IS NULL, line_seq, NULL)")
     )
     first = first_per_key(matched, [*LINES.key, "untimed_seq"], "line_seq")

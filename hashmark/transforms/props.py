@@ -8,7 +8,7 @@ from hashmark.functions.numbers import nearest_int
 from hashmark.functions.text import folded, or_empty
 from hashmark.functions.times import utc_day
 from hashmark.operators.conform import conform
-from hashmark.operators.keyed import first_per_key
+from hashmark.operators.keyed import first_per_key, look_up
 from hashmark.schemas import PROPS
 from hashmark.settings import LoadSettings
 
@@ -20,14 +20,10 @@ FETCHED_PROPS = PROPS.without("load_ts").with_columns({"fetch_id": "bigint"})
 
 def with_team_codes(events: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace both team names by codes, dropping the events where either is unknown."""
-    known = aliases.where("team_abbr <> ''")
+    known = aliases.where("team_abbr <> ''").select("alias_name", "team_abbr")
     for side in TEAM_PAIR:
-        events = (
-            events.withColumn("alias_name", folded(or_empty(side)))
-            .drop(side)
-            .join(known.selectExpr("alias_name", f"team_abbr AS {side}"), "alias_name")
-            .drop("alias_name")
-        )
+        named = events.withColumn("alias_name", folded(or_empty(side)))
+        events = look_up(named, known, ["alias_name"]).withColumn(side, F.col("team_abbr")).select(*events.columns)
     return events
 
 
@@ -46,11 +42,9 @@ def match_events(events: DataFrame, aliases: DataFrame, games: DataFrame) -> Dat
         .agg(first_game.alias("near_game"))
     )
     on_any_day = games.groupBy(*TEAM_PAIR).agg(first_game.alias("any_game"))
+    coded = with_team_codes(events.where("event_id IS NOT NULL"), aliases).withColumn("day", utc_day("commence_ts"))
     return (
-        with_team_codes(events.where("event_id IS NOT NULL"), aliases)
-        .withColumn("day", utc_day("commence_ts"))
-        .join(on_any_day, list(TEAM_PAIR))
-        .join(near, [*TEAM_PAIR, "day"], "left")
+        look_up(look_up(coded, near, [*TEAM_PAIR, "day"], "left"), on_any_day, TEAM_PAIR)
         .withColumns({"game": F.coalesce("near_game", "any_game"), "in_band": F.isnotnull("near_game")})
         .select("poll_id", "event_pos", "event_id", "game.*", *TEAM_PAIR, "in_band", "snapshot_ts")
     )
@@ -81,6 +75,6 @@ def pair_sides(outcomes: DataFrame, settings: LoadSettings) -> DataFrame:
 
 def player_props(outcomes: DataFrame, games_by_event: DataFrame, settings: LoadSettings) -> DataFrame:
     """One row per prop key, from the earliest fetch and entry that quotes it, with its ``fetch_id``."""
-    offers = pair_sides(outcomes, settings).join(games_by_event, list(EVENT_KEY)).drop(*EVENT_KEY)
+    offers = look_up(pair_sides(outcomes, settings), games_by_event, EVENT_KEY).drop(*EVENT_KEY)
     first = first_per_key(offers, PROPS.key, "fetch_id", "book_pos", "market_pos")
     return conform(first.withColumn("seasonweek", seasonweek()), FETCHED_PROPS.columns)

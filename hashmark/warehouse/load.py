@@ -1,23 +1,23 @@
 """The load: from the landed feeds into the six tables."""
 
 import logging
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import is_game_of_season
+from hashmark.operators.conform import is_one_of
 from hashmark.reports.loads import fact_stage_counts
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, STAR_SCHEMA, TEAMS, TIME_SLOTS, TableSpec
 from hashmark.session import run_together
 from hashmark.settings import LoadMode, LoadSettings
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.odds_documents import parse_fetches, parse_polls, set_aside_broken
-from hashmark.storage import materialize
 from hashmark.transforms import dimensions
 from hashmark.transforms.batches import Batches
-from hashmark.transforms.facts import WeekRange, player_facts, recent_weeks, slot_stats
+from hashmark.transforms.facts import player_facts
 from hashmark.transforms.identity import repair_surrogates, repairable_facts
 from hashmark.warehouse.catalog import Warehouse
 from hashmark.warehouse.table import KeyedTable, StagedChange
@@ -32,36 +32,25 @@ def run_load(feeds: Feeds, warehouse: Warehouse, settings: LoadSettings) -> dict
     the warehouse as it was. After a stop at any point, running again gives the same tables.
     """
     warehouse.migrate()
-    load = Load(feeds, settings)
-    facts = warehouse.table(FACTS)
-
-    def stage_from_statistics() -> list[StagedChange]:
-        stats = load.slotted_stats()
-        return run_together(
-            feeds.spark,
-            lambda: load.stage_facts(facts, stats),
-            lambda: load.stage_players(warehouse.table(PLAYERS), stats),
-        )
-
-    from_statistics, *others = run_together(
-        feeds.spark,
-        stage_from_statistics,
-        lambda: load.stage_props(warehouse.table(PROPS)),
-        lambda: load.stage_lines(warehouse.table(LINES)),
-        lambda: load.stage_teams(warehouse.table(TEAMS)),
-        lambda: load.stage_time_slots(warehouse.table(TIME_SLOTS)),
+    load = Load(Batches(feeds, settings).with_stored("games", "identities"))
+    steps = (
+        (load.stage_time_slots, TIME_SLOTS),
+        (load.stage_teams, TEAMS),
+        (load.stage_players, PLAYERS),
+        (load.stage_facts, FACTS),
+        (load.stage_lines, LINES),
+        (load.stage_props, PROPS),
     )
-    for change in (*others, *from_statistics):
+    for change in run_together(feeds.spark, *(partial(stage, warehouse.table(spec)) for stage, spec in steps)):
         change.publish()
 
-    load.record(repaired_weeks=repair_ids(facts, load.batches.identities()))
+    load.record(repaired_weeks=repair_ids(warehouse.table(FACTS), load.batches.identities))
     run_together(feeds.spark, *(partial(warehouse.refresh, spec) for spec in STAR_SCHEMA))
     return dict(sorted(load.counts.items()))
 
 
 def repair_ids(facts: KeyedTable, identities: DataFrame) -> int:
     """Replace the stored surrogate ids that now resolve. Returns how many weeks were rewritten."""
-    identities = materialize(identities.select("identity_key", "player_id"), "identities")
     weeks = facts.partitions_of(repairable_facts(facts.read(), identities))
     if weeks:
         facts.stage_replace(repair_surrogates(facts.read(weeks), identities), weeks).publish()
@@ -71,44 +60,43 @@ def repair_ids(facts: KeyedTable, identities: DataFrame) -> int:
 class Load:
     """The steps of one run. Each stages and audits one table's change and adds to ``counts``."""
 
-    def __init__(self, feeds: Feeds, settings: LoadSettings):
-        self.feeds = feeds
-        self.settings = settings
-        self.batches = Batches(feeds, settings)
+    def __init__(self, batches: Batches):
+        self.batches = batches
+        self.feeds = batches.feeds
+        self.settings = batches.settings
         self.counts: dict[str, int] = {}
+        # Found in a narrow first pass, so that the wide ones read only those weeks.
+        self._weeks = batches.recent_weeks() if self.settings.mode.recent_weeks_only else None
 
     def record(self, **counts: int) -> None:
         self.counts.update(counts)
         log.info(", ".join(f"{name}: {amount:,}" for name, amount in counts.items()))
 
-    def slotted_stats(self) -> DataFrame:
-        """The statistics that this run loads, computed once for the facts and the players."""
-        stats = self.batches.slotted_stats()
-        if self.settings.mode.recent_weeks_only:
-            stats = stats.where(self._recent_weeks.holds_row() if self._recent_weeks else F.lit(False))
-        return materialize(self.batches.wanted_players(stats), "slotted-stats")
+    def stage_facts(self, table: KeyedTable) -> StagedChange:
+        stats = self._slotted_stats()
 
-    def stage_facts(self, table: KeyedTable, stats: DataFrame) -> StagedChange:
         def stage() -> StagedChange:
             facts = player_facts(stats, self.settings)
-            if self.settings.mode is not LoadMode.DAILY:
-                return self._stage_history(table, facts)
-            weeks = self._recent_weeks.partitions() if self._recent_weeks else []
-            return self._audited(table.stage_replace(self._stamped(facts, table.spec), weeks))
+            if self.settings.mode is LoadMode.DAILY:
+                return self._audited(table.stage_replace(self._stamped(facts, table.spec), self._weeks))
+            return self._stage_history(table, facts)
 
         def count() -> None:
-            self.record(stat_rows=self.batches.stats().count(), **fact_stage_counts(stats).first().asDict())
+            self.record(stat_rows=self.batches.stats.count(), **fact_stage_counts(stats).collect()[0].asDict())
 
         change, _ = run_together(self.feeds.spark, stage, count)
         return change
 
-    def stage_players(self, table: KeyedTable, stats: DataFrame) -> StagedChange:
+    def stage_players(self, table: KeyedTable) -> StagedChange:
         """Overwrite from the latest statistics or the current rosters, then from all rosters."""
-        newest = self._current_players() if self.settings.current_roster_only else dimensions.latest_players(stats)
-        return self._audited(table.stage_upsert(newest, dimensions.first_roster_players(self.batches.rosters())))
+        if self.settings.current_roster_only:
+            newest = self._current_players()
+        else:
+            newest = dimensions.latest_players(self._slotted_stats())
+        return self._audited(table.stage_upsert(newest, dimensions.first_roster_players(self.batches.rosters)))
 
     def stage_roster_players(self, table: KeyedTable) -> StagedChange:
-        return self._audited(table.stage_upsert(dimensions.first_roster_players(self.batches.rosters())))
+        return self._audited(table.stage_upsert(dimensions.first_roster_players(self.batches.rosters)))
 
     def stage_current_players(self, table: KeyedTable) -> StagedChange:
         return self._audited(table.stage_upsert(self._current_players()))
@@ -120,7 +108,7 @@ class Load:
         return self._audited(table.stage_upsert(dimensions.time_slots(self.feeds.spark)))
 
     def stage_lines(self, table: KeyedTable) -> StagedChange:
-        return self._stage_history(table, self.batches.lines())
+        return self._stage_history(table, self.batches.lines)
 
     def stage_props(self, table: KeyedTable) -> StagedChange:
         """Broken answers are skipped, and kept in the change's folder for inspection."""
@@ -136,10 +124,9 @@ class Load:
             broken.write.parquet((change.folder / "broken_answers").path)
         return change
 
-    @cached_property
-    def _recent_weeks(self) -> WeekRange | None:
-        """Found in a narrow first pass, so that the wide one reads only those weeks."""
-        return recent_weeks(slot_stats(self.batches.stats(), self.batches.games()), self.settings.recent_weeks)
+    def _slotted_stats(self) -> DataFrame:
+        stats = self.batches.wanted_players(self.batches.slotted_stats)
+        return stats if self._weeks is None else stats.where(is_one_of(("season", "week"), self._weeks))
 
     def _current_players(self) -> DataFrame:
         return dimensions.current_players(self.feeds.rosters, self.settings.roster_season)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.conform import all_filled, conform, empty_frame
+from hashmark.operators.conform import all_filled, conform, empty_frame, is_one_of
 from hashmark.operators.keyed import overlay, stack, without_keys_of
 from hashmark.schemas import TableSpec, ddl
 from hashmark.session import run_together
@@ -54,7 +54,7 @@ class KeyedTable:
         return table
 
     def read(self, partitions: Sequence[Partition] = ((),)) -> DataFrame:
-        return _read(self.location, self.spec).where(self._within(partitions))
+        return _read(self.location, self.spec).where(is_one_of(self.spec.partition_by, partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in: at most one per week of the calendar."""
@@ -77,7 +77,7 @@ class KeyedTable:
 
         Rows outside these partitions are not loaded, nor are rows whose key is stored elsewhere.
         """
-        inside = self._within(partitions)
+        inside = is_one_of(self.spec.partition_by, partitions)
         rows = rows.where(inside)
         if not set(self.spec.partition_by) <= set(self.spec.key):
             rows = self._absent_from(self.read().where(~inside), rows, among)
@@ -112,16 +112,6 @@ class KeyedTable:
         rivals = stored if among is None else stored.where(among)
         return without_keys_of(rows, rivals, self.spec.key, self.spec.nullable_key)
 
-    def _within(self, partitions: Sequence[Partition]) -> Column:
-        def matches(partition: Partition) -> str:
-            tests = [
-                f"{name} <=> {'NULL' if value is None else int(value)}"
-                for name, value in zip(self.spec.partition_by, partition)
-            ]
-            return " AND ".join(tests) or "true"
-
-        return F.expr(" OR ".join(map(matches, partitions)) or "false")
-
     def _stage(self, rows: DataFrame, replaces: Sequence[Partition]) -> StagedChange:
         """Rebalancing gives evenly sized files: a hot week is split and small ones are combined."""
         spec = self.spec

@@ -12,10 +12,10 @@ from hashmark.sources.odds_documents import (
     quoted_outcomes,
     set_aside_broken,
 )
-from hashmark.transforms import games
-from hashmark.transforms.dimensions import team_aliases
-from hashmark.transforms.facts import slot_stats
+from hashmark.transforms import dimensions, games
+from hashmark.transforms.facts import slot_stats, spelling_averages
 from hashmark.transforms.lines import clean_quotes
+from hashmark.transforms.props import pair_sides
 
 
 def game_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,11 @@ def game_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.game_calendar(Feeds(spark, data_dir).schedule)
 
 
+def schedule_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every schedule row from the side of each of its teams, with opponent and scoring margin."""
+    return games.by_team(games.listed_games(Feeds(spark, data_dir).schedule))
+
+
 def slotted_player_stats(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Weekly statistics with the game and slot in which they were made."""
     run = batches(spark, data_dir, settings)
@@ -42,6 +47,21 @@ def resolve_player_ids(spark: SparkSession, data_dir: str, settings: LoadSetting
     return batches(spark, data_dir, settings).identified_stats.select("stat_seq", "player_id", "id_source")
 
 
+def player_game_averages(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
+    """Mean statistics per game and spelling of a name, including the spellings that facts discard."""
+    return spelling_averages(batches(spark, data_dir, settings).slotted_stats)
+
+
+def latest_player_snapshot(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
+    """Each player as of their latest game. Unlike the player dimension, it has their newest team."""
+    return dimensions.latest_players(batches(spark, data_dir, settings).slotted_stats)
+
+
+def first_roster_players(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
+    """Each player as first listed on a roster, which is what a load leaves in the player dimension."""
+    return dimensions.first_roster_players(batches(spark, data_dir, settings).rosters)
+
+
 def clean_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line feed with canonical book names and typed numbers and times."""
     return clean_quotes(Feeds(spark, data_dir).lines)
@@ -50,7 +70,7 @@ def clean_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_alias_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team code behind every known team name."""
     feeds = Feeds(spark, data_dir)
-    return team_aliases(feeds.teams, feeds.fallback_aliases)
+    return dimensions.team_aliases(feeds.teams, feeds.fallback_aliases)
 
 
 def scan_odds_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +87,8 @@ def match_events_to_games(spark: SparkSession, data_dir: str, settings: LoadSett
 def flatten_event_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome in the nested odds documents, skipping broken and redelivered answers."""
     return quoted_outcomes(set_aside_broken(parse_fetches(Feeds(spark, data_dir).fetches), "fetches").sound)
+
+
+def pair_over_under(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
+    """The over and under odds of each player and line in every document, matched to a game or not."""
+    return pair_sides(quoted_outcomes(parse_fetches(Feeds(spark, data_dir).fetches)), settings)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.models import forecasts, intervals, profiles, team_ratings
+from hashmark.models import forecasts, intervals, linkage, profiles, team_ratings
 from hashmark.models.adjusted_yards import adjusted_yards
 from hashmark.models.identity_clusters import identity_clusters
 from hashmark.models.positions import infer_positions
+from hashmark.models.suspect_quotes import suspect_quotes
 from hashmark.plans.inputs import games, settled_props
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.snapshot import Snapshot
@@ -65,3 +66,16 @@ def infer_missing_positions(spark: SparkSession, data_dir: str, first_held_out_s
 def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of roster ids that may be one person."""
     return identity_clusters(Feeds(spark, data_dir).rosters)
+
+
+def player_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master id per person for the player records of statistics, rosters, facts and props."""
+    feeds, snapshot = Feeds(spark, data_dir), Snapshot(spark, data_dir)
+    records = linkage.player_records(feeds.stats, feeds.rosters, snapshot.facts, snapshot.props)
+    return linkage.link_records(records, snapshot.facts)
+
+
+def suspect_quote_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line and prop quotes that are probably feed errors or stale, each with a reason."""
+    snapshot = Snapshot(spark, data_dir)
+    return suspect_quotes(snapshot.lines, snapshot.props)

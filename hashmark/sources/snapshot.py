@@ -1,11 +1,13 @@
-"""A copy of a warehouse's tables in plain Parquet files."""
+"""The stored tables as they stand, for reading only."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.operators.conform import conform
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, TableSpec, ddl
 from hashmark.session import tune
+from hashmark.storage import Location
 
+WAREHOUSE_FOLDER = "warehouse"
 FILE_NAMES = {
     FACTS.name: "stored_facts",
     LINES.name: "stored_lines",
@@ -15,15 +17,17 @@ FILE_NAMES = {
 
 
 class Snapshot:
-    """The facts, lines, props and players that earlier loads left, as ``<root>/stored_*.parquet``.
+    """The facts, lines, props and players that earlier loads left.
 
-    The properties give the current layout, with null for NaN and for columns that an older
-    snapshot lacks.
+    They are read from the warehouse in ``<root>/warehouse`` if there is one, else from plain copies
+    named ``<root>/stored_*.parquet``. The properties give the current layout, with null for NaN
+    and for columns that older files lack.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = tune(spark)
-        self._root = root
+        self._root = Location(spark, root)
+        self._has_warehouse = (self._root / WAREHOUSE_FOLDER).has_data()
 
     @property
     def facts(self) -> DataFrame:
@@ -42,11 +46,15 @@ class Snapshot:
         return self._current(PLAYERS)
 
     def as_stored(self, spec: TableSpec) -> DataFrame:
-        """A table with just the columns that it had when the snapshot was taken."""
+        """A table with just the columns that its files have."""
+        if not Location(self.spark, self._path(spec)).has_data():
+            return self._current(spec)
         return self.spark.read.parquet(self._path(spec))
 
     def _current(self, spec: TableSpec) -> DataFrame:
         return conform(self.spark.read.schema(ddl(spec.columns)).parquet(self._path(spec)), spec.columns)
 
     def _path(self, spec: TableSpec) -> str:
-        return f"{self._root}/{FILE_NAMES[spec.name]}.parquet"
+        if self._has_warehouse:
+            return (self._root / WAREHOUSE_FOLDER / spec.name).path
+        return (self._root / f"{FILE_NAMES[spec.name]}.parquet").path

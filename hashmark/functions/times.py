@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.text import PADDING
 
-# Group 1 is the date with its optional clock, group 2 the optional zone. A zone needs a clock.
+# Group 1 is the date with its optional clock, group 2 the optional zone. A zone needs a clock,
+# and is at most 18 hours from UTC.
 ISO_TIME = (
     f"^{PADDING}"
     r"(\d{4}-\d{2}-\d{2}(?:(?![Z+-])|[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))"
-    r"(Z|[+-]\d{2}:\d{2})?"
+    r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?"
     rf"{PADDING}\z"
 )
 BLANK_TIME = "0000-00-00 00:00:00"

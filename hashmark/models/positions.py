@@ -13,14 +13,15 @@ log = logging.getLogger(__name__)
 
 # The most common position comes first; it is the answer when there is nothing to learn from.
 POSITIONS = ("WR", "RB", "QB", "TE", "DEF")
-# Below every real value, so that one split separates the measures that don't apply.
-ABSENT = -1e9
+# Beyond every real value. A null measure becomes the lower limit, which one split can separate.
+LIMIT = 1_000_000_000
 
 
 def infer_positions(stats: DataFrame, first_held_out_season: int) -> DataFrame:
     """Predict the position of every unlabelled row, and of the held-out rows as a check."""
     positions = F.array(*map(F.lit, POSITIONS))
-    examples = stats.fillna(ABSENT, list(FEED_MEASURES)).select(
+    bounded = {name: F.expr(f"least(greatest({name}, -{LIMIT}), {LIMIT})") for name in FEED_MEASURES}
+    examples = stats.withColumns(bounded).select(
         "stat_seq",
         "position",
         "season",

@@ -1,6 +1,7 @@
 WITH errors AS (
     SELECT measure, amount, abs(amount - amount::FLOAT::DOUBLE) AS error
-    FROM clean_stats UNPIVOT INCLUDE NULLS (amount FOR measure IN (
+    FROM (SELECT * FROM clean_stats UNION ALL BY NAME SELECT NULL AS stat_seq)
+    UNPIVOT INCLUDE NULLS (amount FOR measure IN (
         passing_yards, passing_tds, interceptions, attempts, completions, rushing_yards, rushing_tds, carries,
         receptions, receiving_yards, receiving_tds, sacks, fumbles_recovered))
 )

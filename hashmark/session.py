@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 # Settings that can only be made before a session starts.
 STARTUP_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of each expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # These two let iterations, micro-batches and restarted streams reuse compiled code.
@@ -18,6 +17,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 RUNTIME_DEFAULTS = {
+    # No result depends on the zone, but times are shown and exported in it.
+    "spark.sql.session.timeZone": "UTC",
     # Otherwise a hot join key stays in one task whenever the next step could reuse the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.

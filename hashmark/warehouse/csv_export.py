@@ -14,6 +14,7 @@ CSV_FORMAT = {
     "encoding": "UTF-8",
     "nullValue": "\\N",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

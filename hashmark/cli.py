@@ -86,9 +86,9 @@ def _load(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = named_jobs()[options.job]
-    offered = {"settings": _settings(options), "first_held_out_season": options.first_held_out_season}
-    wanted = inspect.signature(job).parameters
-    result = job(build_session(), options.data, **{name: value for name, value in offered.items() if value and name in wanted})
+    offered = {**vars(options), "settings": _settings(options)}
+    arguments = {name: offered[name] for name in inspect.signature(job).parameters if offered.get(name)}
+    result = job(build_session(), options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -167,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=named_jobs(), metavar="job", help="see the list command")
     run.add_argument("data", help="the folder of feeds and stored tables")
     run.add_argument("--output", help="a new folder for the result as Parquet (default: show some rows)")
+    run.add_argument("--folder", help="where to keep the files that a job writes besides its result")
     run.add_argument("--first-held-out-season", type=int, help="models train on the seasons before this one")
     run.set_defaults(action=_run)
 

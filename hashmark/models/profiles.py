@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import or_zero
 from hashmark.operators.neighbours import nearest_neighbours
+from hashmark.session import run_together
 from hashmark.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -17,6 +19,8 @@ log = logging.getLogger(__name__)
 PROFILE_KEY = ("player_id", "season")
 MEASURES = ("passing_yards", "rushing_yards", "receiving_yards", "carries", "receptions", "total_touchdowns")
 SCORES = tuple(f"{name}_score" for name in MEASURES)
+# A single start of k-means often ends in a poor local optimum.
+STARTS = 4
 
 
 def season_profiles(facts: DataFrame, fewest_rows: int = 4) -> DataFrame:
@@ -68,7 +72,10 @@ def _fitted_centres(profiles: DataFrame, count: int, seed: int) -> list[Sequence
     if profiles.isEmpty():
         return [[0.0] * len(SCORES)]
     vectors = profiles.select(array_to_vector(F.array(*SCORES)).alias("features"))
-    return [centre.tolist() for centre in KMeans(k=count, seed=seed, tol=1e-2).fit(vectors).clusterCenters()]
+    starts = [KMeans(k=count, seed=seed + start, tol=1e-2) for start in range(STARTS)]
+    models = run_together(profiles.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
 
 
 def _with_nearest(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:

@@ -106,9 +106,10 @@ def _with_repeats(quotes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _medians(quotes: DataFrame, peers: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    return quotes.groupBy(*peers).agg(
-        *(F.when(F.count(source) >= FEWEST_PEERS, F.median(source)).alias(name) for name, source in columns.items())
-    )
+    def median(source: str) -> Column:
+        return F.when(F.count(source) >= FEWEST_PEERS, F.percentile_approx(source, 0.5, 100))
+
+    return quotes.groupBy(*peers).agg(*(median(source).alias(name) for name, source in columns.items()))
 
 
 def _flagged(residuals: DataFrame, checks: Mapping[str, float], threshold: float) -> DataFrame:

@@ -2,5 +2,5 @@
 
 ``data_dir`` holds the landed feeds and a snapshot of the warehouse, and is only read. Jobs that
 change tables do so on a scratch copy, so they show what a run would do. To change a live warehouse,
-use ``hashmark.run_load``.
+use ``hashmark.run_load``. Jobs that write files keep them if they are given a ``folder``.
 """

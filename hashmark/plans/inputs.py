@@ -1,5 +1,7 @@
 """The inputs and the default run that the named jobs share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from hashmark.schemas import TableSpec
 from hashmark.settings import LoadSettings
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.snapshot import Snapshot
-from hashmark.storage import scratch_folder
+from hashmark.storage import Location, scratch_folder
 from hashmark.transforms.batches import Batches
 from hashmark.transforms.games import latest_games
 from hashmark.warehouse.catalog import Warehouse, restore_table
@@ -33,6 +35,11 @@ def settled_props(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle(closing_props(snapshot.props, games(spark, data_dir)), snapshot.facts)
 
 
+def output_folder(spark: SparkSession, folder: str | None) -> Location:
+    """Where a job leaves its files: in ``folder``, or else in scratch space."""
+    return Location(spark, folder) if folder else scratch_folder(spark, "output")
+
+
 def empty_table(spark: SparkSession, spec: TableSpec) -> KeyedTable:
     return KeyedTable(scratch_folder(spark, "tables"), spec)
 
@@ -44,9 +51,13 @@ def copied_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> KeyedTa
     return KeyedTable(root, spec)
 
 
-def copied_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch copy of all stored tables, in a namespace of its own and not yet migrated."""
+@contextmanager
+def copied_warehouse(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
+    """A scratch copy of all stored tables, not yet migrated. Its files outlast its catalog entries."""
     root = scratch_folder(spark, "warehouse")
     warehouse = Warehouse(spark, root.path, namespace=root.name.replace("-", "_"))
-    warehouse.restore(Snapshot(spark, data_dir))
-    return warehouse
+    try:
+        warehouse.restore(Snapshot(spark, data_dir))
+        yield warehouse
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {warehouse.namespace} CASCADE")

@@ -126,9 +126,9 @@ def backfill_legacy_ids(spark: SparkSession, data_dir: str, settings: LoadSettin
 
 
 def _load_warehouse(spark: SparkSession, data_dir: str, settings: LoadSettings) -> DataFrame:
-    warehouse = copied_warehouse(spark, data_dir)
-    run_load(Feeds(spark, data_dir), warehouse, settings)
-    return table_summary({spec.name: warehouse.table(spec).read() for spec in STAR_SCHEMA}, settings)
+    with copied_warehouse(spark, data_dir) as warehouse:
+        run_load(Feeds(spark, data_dir), warehouse, settings)
+        return table_summary({spec.name: warehouse.table(spec).read() for spec in STAR_SCHEMA}, settings)
 
 
 def _load_stored_facts(spark: SparkSession, data_dir: str, settings: LoadSettings) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.plans.inputs import empty_table, games
+from hashmark.plans.inputs import games, output_folder
 from hashmark.reports import closing, players, teams
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.snapshot import Snapshot
 from hashmark.transforms.dimensions import team_names
+from hashmark.warehouse.table import KeyedTable
 
 
-def player_game_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_game_dashboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the wide table for dashboards: each fact with names, venue, result and closing line."""
     snapshot, calendar = Snapshot(spark, data_dir), games(spark, data_dir)
     consensus = closing.consensus(closing.closing_lines(snapshot.lines, calendar))
     names = team_names(Feeds(spark, data_dir).teams)
-    table = empty_table(spark, teams.DASHBOARD)
-    table.stage_replace(teams.dashboard(snapshot.facts, snapshot.players, names, calendar, consensus), [()]).publish()
+    table = KeyedTable.for_writing(output_folder(spark, folder), teams.DASHBOARD)
+    table.stage_overwrite(teams.dashboard(snapshot.facts, snapshot.players, names, calendar, consensus)).publish()
     return table.read()
 
 

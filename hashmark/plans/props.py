@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.plans.inputs import games, settled_props
+from hashmark.plans.inputs import games, output_folder, settled_props
 from hashmark.reports import prop_lines, prop_players
 from hashmark.reports import prop_results as results
 from hashmark.sources.snapshot import Snapshot
-from hashmark.storage import materialize
+from hashmark.storage import store
 
 
 def link_props_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +42,10 @@ def prop_ladder_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return prop_lines.mispriced_ladders(Snapshot(spark, data_dir).props)
 
 
-def approx_distinct_props(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_props(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """How many different props each book offers, estimated from stored weekly sketches."""
-    sketches = materialize(prop_lines.weekly_prop_sketches(Snapshot(spark, data_dir).props), "prop-sketches")
-    return prop_lines.distinct_props(sketches)
+    sketches = prop_lines.weekly_prop_sketches(Snapshot(spark, data_dir).props)
+    return prop_lines.distinct_props(store(sketches, output_folder(spark, folder) / "prop_sketches"))
 
 
 def prop_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.operators.keyed import stack
-from hashmark.plans.inputs import DEFAULT_RUN, batches, games
+from hashmark.plans.inputs import DEFAULT_RUN, batches, games, output_folder
 from hashmark.reports import integrity, loads
 from hashmark.schemas import FACTS
 from hashmark.settings import LoadSettings
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.snapshot import Snapshot
-from hashmark.storage import materialize
+from hashmark.storage import store
 from hashmark.transforms.games import listed_games
 
 log = logging.getLogger(__name__)
@@ -22,9 +22,11 @@ def load_metrics(spark: SparkSession, data_dir: str, settings: LoadSettings = DE
     return loads.load_metrics(batches(spark, data_dir, settings))
 
 
-def quarantine_feed_rows(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
+def quarantine_feed_rows(
+    spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN, folder: str | None = None
+) -> DataFrame:
     """Write out the feed rows that the loads can't use, and list each with its reason."""
-    rejected = materialize(loads.rejected_rows(batches(spark, data_dir, settings)), "quarantine")
+    rejected = store(loads.rejected_rows(batches(spark, data_dir, settings)), output_folder(spark, folder) / "rejected")
     for source, reason, count in sorted(rejected.groupBy("source", "reason").count().collect()):
         log.info("%s: %d rows rejected for %s", source, count, reason)
     return rejected.drop("raw")

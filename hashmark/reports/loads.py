@@ -47,8 +47,6 @@ def fact_stage_counts(slotted: DataFrame) -> DataFrame:
 
 def load_metrics(batches: Batches) -> DataFrame:
     """The size of every stage of a load, as ``metric`` and ``amount``, without loading anything."""
-    feeds = batches.feeds
-    props = batches.props(parse_polls(feeds.polls), parse_fetches(feeds.fetches))
     totals = (
         _with_slot_flag(batches.stats, batches.games).selectExpr(
             "count(*) AS stat_rows", "count_if(has_slot IS NOT true) AS unslotted_rows"
@@ -60,7 +58,7 @@ def load_metrics(batches: Batches) -> DataFrame:
         ),
         fact_stage_counts(batches.wanted_players(batches.slotted_stats)),
         batches.lines.selectExpr("count(line_timestamp) AS line_rows"),
-        props.selectExpr("count(*) AS prop_rows"),
+        batches.props.selectExpr("count(*) AS prop_rows"),
     )
     return stack(*(row.unpivot([], None, "metric", "amount") for row in totals))
 

@@ -21,6 +21,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Otherwise a hot join key stays in one task whenever the next step could reuse the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets adaptive execution size the partitions of a cached micro-batch too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

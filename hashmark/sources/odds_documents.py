@@ -1,6 +1,7 @@
 """The odds service's raw JSON answers: lists of events (polls) and player odds (fetches)."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -101,13 +102,13 @@ def listed_events(parsed_polls: DataFrame) -> DataFrame:
     )
 
 
-def quoted_outcomes(parsed_fetches: DataFrame) -> DataFrame:
+def quoted_outcomes(parsed_fetches: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
     """One row per outcome of every book and market, with its place in each of the three lists.
 
     The side is any name that contains "over" or "under". Some books put the player in ``name``
     and leave ``description`` out.
     """
-    fetch = ("fetch_id", "poll_id", "event_id")
+    fetch = ("fetch_id", "poll_id", "event_id", *also_keep)
     books = parsed_fetches.selectExpr(*fetch, "posexplode_outer(document.bookmakers) AS (book_pos, maker)")
     markets = books.withColumn("book", trimmed(or_empty("maker.title"))).selectExpr(
         *fetch, "book_pos", "book", "posexplode(maker.markets) AS (market_pos, entry)"

@@ -100,13 +100,16 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return Location(spark, shared).temporary_child(f"hashmark-{label}")
 
 
+def store(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back."""
+    rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Later steps also get column
     pruning and the true size, from which Spark decides whether a broadcast is safe.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, label) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, scratch_folder(rows.sparkSession, label) / "rows")

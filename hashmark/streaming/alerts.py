@@ -52,4 +52,4 @@ class PropMoveAlerts(StreamingJob):
                 F.max("ts").alias("ts"), F.max_by("line_value", "ts").alias("line_value")
             )
             publish_once(self.table, batch_id, lambda: self.table.stage_append(large_moves(lines)))
-            publish_once(latest, batch_id, lambda: latest.stage_replace(newest, weeks))
+            publish_once(latest, batch_id, lambda: latest.stage_overwrite(newest, weeks))

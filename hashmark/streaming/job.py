@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from hashmark.operators.keyed import stack
 from hashmark.schemas import TableSpec
 from hashmark.storage import Location
-from hashmark.warehouse.table import KeyedTable, StagedChange
+from hashmark.warehouse.table import KeyedTable, Partition, StagedChange
 
 BATCH_BYTES = 100 * 2**30
 
@@ -72,10 +72,15 @@ class SummaryJob(StreamingJob):
     def combine(self, summaries: DataFrame) -> DataFrame:
         """Reduce stored and new summaries to one row per key."""
 
+    def touched(self, batch: DataFrame) -> list[Partition]:
+        """The partitions that the batch can change. A key always falls in the same one."""
+        return self.table.partitions_of(self.summarise(batch))
+
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         def stage() -> StagedChange:
-            with cached(self.summarise(batch)) as summaries:
-                return self.table.stage_merge(summaries, self.combine)
+            partitions = self.touched(batch)
+            summaries = stack(self.table.read(partitions), self.summarise(batch))
+            return self.table.stage_overwrite(self.combine(summaries), partitions)
 
         publish_once(self.table, batch_id, stage)
 

@@ -6,18 +6,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.keyed import first_per_key, stack
+from hashmark.operators.keyed import first_per_key, stack, without_keys_of
 from hashmark.schemas import LINES, PROPS, TableSpec, typed
 from hashmark.session import run_together
 from hashmark.sources.layouts import bind_lines
-from hashmark.sources.odds_documents import (
-    EVENT_ODDS,
-    FETCH_LAYOUT,
-    POLL_LAYOUT,
-    parse_fetches,
-    parse_polls,
-    quoted_outcomes,
-)
+from hashmark.sources.odds_documents import EVENT_ODDS, FETCH_LAYOUT, POLL_LAYOUT, parse_fetches, parse_polls
 from hashmark.storage import Location
 from hashmark.streaming.job import StreamingJob, cached
 from hashmark.transforms.batches import Batches
@@ -51,7 +44,8 @@ BROKEN_ANSWERS = TableSpec(
 class LiveLines(StreamingJob):
     """Adds each quote whose key isn't stored yet, which also makes a repeated batch harmless.
 
-    ``root`` may be a warehouse, as long as no load writes its lines at the same time.
+    Only the weeks that a batch quotes are searched for stored keys. ``root`` may be a warehouse, as
+    long as no load writes its lines at the same time.
     """
 
     spec = LINES
@@ -62,10 +56,11 @@ class LiveLines(StreamingJob):
         self._games = batches.with_stored("games").games
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(game_lines(bind_lines(batch), self._games, self._settings)) as lines:
-            stamped = lines.withColumn("load_ts", F.current_timestamp())
-            change = self.table.stage_insert(stamped, among=_within_range_of(lines, "game_id"))
-        log.info("batch %d: %d lines written, %d set aside", batch_id, *change.audit())
+        feed = bind_lines(batch)
+        stored = self.table.read(self.table.partitions_of(feed))
+        unseen = without_keys_of(game_lines(feed, self._games, self._settings), stored, LINES.key)
+        change = self.table.stage_append(unseen.withColumn("load_ts", F.current_timestamp()))
+        log.info("batch %d: %d lines written, %d set aside", batch_id, *change.count())
         change.publish()
 
 
@@ -96,7 +91,7 @@ class LiveProps(StreamingJob):
             games = matched.read().where(nearby)
 
             released = waiting.read().where(nearby).join(polls, "poll_id", "left_semi")
-            props = player_props(quoted_outcomes(stack(fetches, released)), games, self._batches.settings)
+            props = player_props(stack(fetches, released), games, self._batches.settings)
             unmatched = fetches.where("NOT is_broken").join(games, list(EVENT_KEY), "left_anti")
             failures = stack(*(answers.where("is_broken").drop("document") for answers in (polls, fetches)))
             run_together(
@@ -108,7 +103,9 @@ class LiveProps(StreamingJob):
 
     def _merge(self, props: DataFrame) -> None:
         with cached(props):
-            self.table.stage_merge(props, lambda rows: first_per_key(rows, PROPS.key, "fetch_id")).publish()
+            weeks = self.table.partitions_of(props)
+            winners = first_per_key(stack(self.table.read(weeks), props), PROPS.key, "fetch_id")
+            self.table.stage_overwrite(winners, weeks).publish()
 
 
 def _within_range_of(rows: DataFrame, column: str) -> Column:

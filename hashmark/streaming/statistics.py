@@ -15,6 +15,7 @@ from hashmark.transforms.dimensions import RECENCY, player_sightings
 from hashmark.transforms.facts import SPELLING_KEY, as_facts, fact_inputs, slot_stats
 from hashmark.transforms.games import in_seasons
 from hashmark.transforms.identity import resolve_ids
+from hashmark.warehouse.table import Partition
 
 RUNNING_TOTALS = {
     **typed("double", *(f"{name}_sum" for name in AVERAGED_MEASURES)),
@@ -29,9 +30,15 @@ class StatisticsJob(SummaryJob):
         super().__init__(root)
         self.batches = batches.with_stored("games", "identities")
 
+    def touched(self, batch: DataFrame) -> list[Partition]:
+        return self.table.partitions_of(self._stats(batch))
+
     def slotted(self, batch: DataFrame) -> DataFrame:
-        stats = in_seasons(bind_stats(batch), self.batches.settings.seasons)
-        return self.batches.wanted_players(slot_stats(resolve_ids(stats, self.batches.identities), self.batches.games))
+        identified = resolve_ids(self._stats(batch), self.batches.identities)
+        return self.batches.wanted_players(slot_stats(identified, self.batches.games))
+
+    def _stats(self, batch: DataFrame) -> DataFrame:
+        return in_seasons(bind_stats(batch), self.batches.settings.seasons)
 
 
 class LiveFacts(StatisticsJob):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from hashmark.session import run_together
 from hashmark.settings import LoadSettings
 from hashmark.sources.feeds import Feeds
-from hashmark.sources.odds_documents import listed_events, quoted_outcomes
+from hashmark.sources.odds_documents import listed_events, parse_fetches, parse_polls
 from hashmark.storage import materialize
 from hashmark.transforms.dimensions import team_aliases
 from hashmark.transforms.facts import on_roster, player_facts, recent_weeks, slot_stats
@@ -74,9 +74,10 @@ class Batches:
     def matches(self, parsed_polls: DataFrame) -> DataFrame:
         return match_events(listed_events(parsed_polls), self.aliases, self.games)
 
-    def props(self, parsed_polls: DataFrame, parsed_fetches: DataFrame) -> DataFrame:
-        games_by_event = event_games(self.matches(parsed_polls))
-        return player_props(quoted_outcomes(parsed_fetches), games_by_event, self.settings).drop("fetch_id")
+    @cached_property
+    def props(self) -> DataFrame:
+        games_by_event = event_games(self.matches(parse_polls(self.feeds.polls)))
+        return player_props(parse_fetches(self.feeds.fetches), games_by_event, self.settings)
 
     def with_stored(self, *lookups: Literal["games", "identities", "aliases"]) -> Self:
         """A copy whose named lookups are computed once, for work that joins to them many times."""

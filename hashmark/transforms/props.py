@@ -11,6 +11,7 @@ from hashmark.operators.conform import conform
 from hashmark.operators.keyed import first_per_key, look_up
 from hashmark.schemas import PROPS
 from hashmark.settings import LoadSettings
+from hashmark.sources.odds_documents import quoted_outcomes
 
 BAND_DAYS = 2
 EVENT_KEY = ("poll_id", "event_id")
@@ -64,8 +65,8 @@ def pair_sides(outcomes: DataFrame, settings: LoadSettings) -> DataFrame:
         outcomes = outcomes.where(F.lower("book").isin(*(book.strip().lower() for book in settings.prop_books)))
     if settings.prop_markets:
         outcomes = outcomes.where(F.col("market").isin(*settings.prop_markets))
-    entry = ("fetch_id", *EVENT_KEY, "book_pos", "book", "market_pos", "market")
-    return outcomes.groupBy(*entry, "player_name", "line_value").agg(
+    offer = [name for name in outcomes.columns if name not in ("outcome_pos", "price", "is_over", "is_under")]
+    return outcomes.groupBy(*offer).agg(
         *(
             nearest_int(F.expr(f"max_by(price, IF(is_{side}, outcome_pos, NULL))")).alias(f"{side}_odds")
             for side in ("over", "under")
@@ -73,8 +74,12 @@ def pair_sides(outcomes: DataFrame, settings: LoadSettings) -> DataFrame:
     )
 
 
-def player_props(outcomes: DataFrame, games_by_event: DataFrame, settings: LoadSettings) -> DataFrame:
-    """One row per prop key, from the earliest fetch and entry that quotes it, with its ``fetch_id``."""
-    offers = look_up(pair_sides(outcomes, settings), games_by_event, EVENT_KEY).drop(*EVENT_KEY)
-    first = first_per_key(offers, PROPS.key, "fetch_id", "book_pos", "market_pos")
+def player_props(parsed_fetches: DataFrame, games_by_event: DataFrame, settings: LoadSettings) -> DataFrame:
+    """One row per prop key, from the earliest fetch and entry that quotes it, with its ``fetch_id``.
+
+    Documents meet their games while still nested, so unmatched ones are never flattened.
+    """
+    documents = look_up(parsed_fetches, games_by_event, EVENT_KEY)
+    offers = pair_sides(quoted_outcomes(documents, also_keep=["game_id", "season", "week", "ts"]), settings)
+    first = first_per_key(offers.drop(*EVENT_KEY), PROPS.key, "fetch_id", "book_pos", "market_pos")
     return conform(first.withColumn("seasonweek", seasonweek()), FETCHED_PROPS.columns)

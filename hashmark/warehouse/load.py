@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.games import is_game_of_season
 from hashmark.operators.conform import is_one_of
+from hashmark.operators.keyed import stack
 from hashmark.reports.loads import fact_stage_counts
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, STAR_SCHEMA, TEAMS, TIME_SLOTS, TableSpec
 from hashmark.session import run_together
 from hashmark.settings import LoadMode, LoadSettings
 from hashmark.sources.feeds import Feeds
-from hashmark.sources.odds_documents import parse_fetches, parse_polls, set_aside_broken
+from hashmark.sources.odds_documents import SortedAnswers, parse_fetches, parse_polls, set_aside_broken
+from hashmark.storage import materialize
 from hashmark.transforms import dimensions
 from hashmark.transforms.batches import Batches
 from hashmark.transforms.facts import player_facts
 from hashmark.transforms.identity import repair_surrogates, repairable_facts
+from hashmark.transforms.props import event_games, player_props
 from hashmark.warehouse.catalog import Warehouse
 from hashmark.warehouse.table import KeyedTable, StagedChange
 
@@ -53,7 +56,7 @@ def repair_ids(facts: KeyedTable, identities: DataFrame) -> int:
     """Replace the stored surrogate ids that now resolve. Returns how many weeks were rewritten."""
     weeks = facts.partitions_of(repairable_facts(facts.read(), identities))
     if weeks:
-        facts.stage_replace(repair_surrogates(facts.read(weeks), identities), weeks).publish()
+        facts.stage_overwrite(repair_surrogates(facts.read(weeks), identities), weeks).publish()
     return len(weeks)
 
 
@@ -112,16 +115,19 @@ class Load:
 
     def stage_props(self, table: KeyedTable) -> StagedChange:
         """Broken answers are skipped, and kept in the change's folder for inspection."""
-        polls, fetches = run_together(
-            self.feeds.spark,
-            lambda: set_aside_broken(parse_polls(self.feeds.polls), "polls"),
-            lambda: set_aside_broken(parse_fetches(self.feeds.fetches), "fetches"),
-        )
+
+        def match_polls() -> tuple[SortedAnswers, DataFrame]:
+            polls = set_aside_broken(parse_polls(self.feeds.polls), "polls")
+            return polls, materialize(event_games(self.batches.matches(polls.sound)), "event-games")
+
+        def sort_fetches() -> SortedAnswers:
+            return set_aside_broken(parse_fetches(self.feeds.fetches), "fetches")
+
+        (polls, games_by_event), fetches = run_together(self.feeds.spark, match_polls, sort_fetches)
         self.record(broken_polls=polls.broken_count, broken_fetches=fetches.broken_count)
-        change = self._stage_history(table, self.batches.props(polls.sound, fetches.sound))
+        change = self._stage_history(table, player_props(fetches.sound, games_by_event, self.settings))
         if polls.broken_count or fetches.broken_count:
-            broken = fetches.broken.unionByName(polls.broken, allowMissingColumns=True)
-            broken.write.parquet((change.folder / "broken_answers").path)
+            stack(fetches.broken, polls.broken).write.parquet((change.folder / "broken_answers").path)
         return change
 
     def _slotted_stats(self) -> DataFrame:
@@ -149,5 +155,7 @@ class Load:
 
     def _audited(self, change: StagedChange) -> StagedChange:
         name = change.table.spec.name
-        self.record(**{f"{name}.{measure}": amount for measure, amount in change.audit()._asdict().items()})
+        # Quotes come straight from a grouping by their key, and are too many to shuffle again.
+        audit = change.count() if name in (LINES.name, PROPS.name) else change.audit()
+        self.record(**{f"{name}.{measure}": amount for measure, amount in audit._asdict().items()})
         return change

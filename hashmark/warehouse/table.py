@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from hashmark.operators.conform import all_filled, conform, empty_frame, is_one_of
 from hashmark.operators.keyed import overlay, stack, without_keys_of
@@ -18,6 +17,7 @@ from hashmark.warehouse.publishing import Publisher
 
 # Values of the leading partition columns: (2017,) is a season, (2017, 3) a week, () the table.
 Partition = tuple[int | None, ...]
+WHOLE_TABLE: Sequence[Partition] = ((),)
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 ACCEPTED = "rows/has_key=true"
@@ -53,8 +53,8 @@ class KeyedTable:
         table.publisher.recover()
         return table
 
-    def read(self, partitions: Sequence[Partition] = ((),)) -> DataFrame:
-        return _read(self.location, self.spec).where(is_one_of(self.spec.partition_by, partitions))
+    def read(self, partitions: Sequence[Partition] = WHOLE_TABLE) -> DataFrame:
+        return _read(self.location, self.spec, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in: at most one per week of the calendar."""
@@ -64,11 +64,11 @@ class KeyedTable:
 
     def stage_append(self, rows: DataFrame) -> StagedChange:
         """Add rows whose keys are known to be new."""
-        return self._stage(rows, [])
+        return self.stage_overwrite(rows, partitions=[])
 
     def stage_insert(self, rows: DataFrame, among: Column | None = None) -> StagedChange:
         """Add the rows whose key is absent. ``among`` narrows the stored rows that could collide."""
-        return self._stage(self._absent_from(self.read(), rows, among), [])
+        return self.stage_append(self._absent_from(self.read(), rows, among))
 
     def stage_replace(
         self, rows: DataFrame, partitions: Sequence[Partition], among: Column | None = None
@@ -81,29 +81,32 @@ class KeyedTable:
         rows = rows.where(inside)
         if not set(self.spec.partition_by) <= set(self.spec.key):
             rows = self._absent_from(self.read().where(~inside), rows, among)
-        return self._stage(rows, partitions)
+        return self.stage_overwrite(rows, partitions)
 
-    def stage_merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> StagedChange:
-        """Rewrite the partitions that ``rows`` touch with ``combine`` of their old rows and these.
-
-        A key must always fall in the same partition.
-        """
-        partitions = self.partitions_of(rows)
-        return self._stage(combine(stack(self.read(partitions), rows)), partitions)
+    def stage_overwrite(self, rows: DataFrame, partitions: Sequence[Partition] = WHOLE_TABLE) -> StagedChange:
+        """Swap ``partitions`` for ``rows``, which are known to lie in them and to repeat no other key."""
+        # Rebalancing gives evenly sized files: a hot week is split and small ones are combined.
+        return self._stage(conform(rows, self.spec.columns).hint("rebalance", *self.spec.partition_by), partitions)
 
     def stage_upsert(self, *batches: DataFrame) -> StagedChange:
         """Add or replace whole rows of a dimension. Later batches win over earlier ones."""
         has_key = all_filled(self.spec.required)
         rows = overlay(self.spec.key, self.read(), *(batch.where(has_key) for batch in batches))
-        return self._stage(stack(rows, *(batch.where(~has_key) for batch in batches)), [()])
+        return self.stage_overwrite(stack(rows, *(batch.where(~has_key) for batch in batches)))
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the whole table in its layout, checking that none is lost or repeated.
+        """Store ``rows`` as the whole table, clustered, checking that none is lost or repeated.
 
-        ``table.rewrite(table.read())`` compacts the small files that many inserts leave.
+        Each file gets its own range of the sort columns, so that a lookup skips most files. The key
+        ends the range, which spreads a hot game evenly. ``table.rewrite(table.read())`` also
+        compacts the small files that many inserts leave.
         """
-        rows = conform(rows, self.spec.columns)
-        change, expected = run_together(self.spark, lambda: self._stage(rows, [()]), lambda: _fingerprint(rows))
+        spec = self.spec
+        rows = conform(rows, spec.columns)
+        clustered = rows.repartitionByRange(*dict.fromkeys((*spec.partition_by, *spec.sort_by, *spec.key)))
+        change, expected = run_together(
+            self.spark, lambda: self._stage(clustered, WHOLE_TABLE), lambda: _fingerprint(rows)
+        )
         if _fingerprint(change.accepted()) != expected:
             raise AuditError(f"the rows staged in {change.folder.path} differ from those given")
         change.publish()
@@ -113,15 +116,12 @@ class KeyedTable:
         return without_keys_of(rows, rivals, self.spec.key, self.spec.nullable_key)
 
     def _stage(self, rows: DataFrame, replaces: Sequence[Partition]) -> StagedChange:
-        """Rebalancing gives evenly sized files: a hot week is split and small ones are combined."""
         spec = self.spec
         change = self.publisher.new_change()
         folders = ("has_key", *spec.partition_by)
         bloom_filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in spec.bloom_filters}
         (
-            conform(rows, spec.columns)
-            .hint("rebalance", *spec.partition_by)
-            .withColumn("has_key", all_filled(spec.required))
+            rows.withColumn("has_key", all_filled(spec.required))
             .sortWithinPartitions(*folders, *spec.sort_by)
             .write.partitionBy(*folders)
             .options(**bloom_filters)
@@ -145,33 +145,39 @@ class StagedChange:
     def set_aside(self) -> DataFrame:
         return _read(self.folder / SET_ASIDE, self.table.spec)
 
+    def count(self) -> Audit:
+        return Audit(self.accepted().count(), self._count_set_aside())
+
     def audit(self) -> Audit:
         """Count the staged rows, and fail if any key comes twice."""
         spec = self.table.spec
-        written = keys = 0
-        if (self.folder / ACCEPTED).exists():
-            copies = self.accepted().groupBy(*spec.key).count()
-            written, keys = copies.agg(F.sum("count"), F.count("*")).first()
+        copies = self.accepted().groupBy(*spec.key).count()
+        written, keys = copies.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         if written != keys:
             raise AuditError(f"{written - keys} rows staged in {self.folder.path} repeat a key of {spec.name}")
-        return Audit(written, self.set_aside().count() if (self.folder / SET_ASIDE).exists() else 0)
+        return Audit(written, self._count_set_aside())
 
     def publish(self, name: str | None = None) -> None:
         """Make the change visible. Its ``name`` can later be looked up with ``has_published``."""
-        folders = [
-            "/".join(
-                f"{column}={NULL_FOLDER if value is None else value}"
-                for column, value in zip(self.table.spec.partition_by, partition)
-            )
-            for partition in self.replaces
-        ]
+        folders = [_folder_of(self.table.spec, partition) for partition in self.replaces]
         self.table.publisher.publish(self.folder, ACCEPTED, folders, name)
 
+    def _count_set_aside(self) -> int:
+        return self.set_aside().count() if (self.folder / SET_ASIDE).exists() else 0
+
+
+def _folder_of(spec: TableSpec, partition: Partition) -> str:
+    levels = zip(spec.partition_by, partition)
+    return "/".join(f"{column}={NULL_FOLDER if value is None else value}" for column, value in levels)
+
 
-def _read(location: Location, spec: TableSpec) -> DataFrame:
-    if not location.has_data():
+def _read(location: Location, spec: TableSpec, partitions: Sequence[Partition] = WHOLE_TABLE) -> DataFrame:
+    """Only the folders of ``partitions`` are listed, so the rest of the table costs nothing."""
+    folders = (location / _folder_of(spec, partition) for partition in partitions)
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths or not location.has_data():
         return empty_frame(location.spark, spec.columns)
-    stored = location.spark.read.schema(ddl(spec.columns)).parquet(location.path)
+    stored = location.spark.read.schema(ddl(spec.columns)).option("basePath", location.path).parquet(*paths)
     return stored.selectExpr(*(f"`{name}`" for name in spec.columns))
 
 

@@ -57,7 +57,7 @@ def test_leaderboards_are_cut_before_the_shuffle(spark, small_data):
 def test_reading_some_weeks_prunes_the_others(spark, root):
     table = KeyedTable(root, FACTS)
     table.stage_insert(frame(spark, [fact(), fact(week=2)], FACTS.columns)).publish()
-    assert re.search(r"PartitionFilters: \[[^\]]*week#\d+ <=> 2", plan(table.read([(2024, 2)])))
+    assert [path.split("/")[-2] for path in table.read([(2024, 2), (2024, 3)]).inputFiles()] == ["week=2"]
 
 
 def test_a_hot_game_is_split_when_the_calendar_is_too_large_to_broadcast(spark):

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from hashmark.schemas import FACTS
-from hashmark.sources.odds_documents import parse_fetches, parse_polls
+from hashmark.sources.odds_documents import parse_polls
 from hashmark.transforms import dimensions
 from hashmark.transforms.batches import Batches
 from hashmark.transforms.games import game_calendar
@@ -18,10 +18,6 @@ def batches(spark, tmp_path):
     return lambda settings=RUN, **feeds: Batches(land(spark, tmp_path, **feeds), settings)
 
 
-def props(run: Batches):
-    return run.props(parse_polls(run.feeds.polls), parse_fetches(run.feeds.fetches))
-
-
 def test_calendar_keeps_outdated_listings_and_drops_incomplete_ones(batches):
     schedule = [{"gameday": "TBD"}, {"home_team": None}, {}, {"week": 2, "gameday": "2024-09-15T13:00+99:00"}]
     calendar = game_calendar(batches(schedules=schedule).feeds.schedule)
@@ -150,7 +146,7 @@ def test_sides_are_paired_per_line_and_the_last_price_counts(batches):
         fetch(*outcomes, title="Fanatics", poll_id=7),
     ]
     run = batches(event_listings=[poll(event(), event())], event_odds=fetches)
-    assert values(props(run), "line_value", "over_odds", "under_odds", "seasonweek", "ts") == [
+    assert values(run.props, "line_value", "over_odds", "under_odds", "seasonweek", "ts") == [
         (None, None, None, 202401, NOON),
         (249.5, None, -111, 202401, NOON),
         (274.5, 150, None, 202401, NOON),

@@ -25,11 +25,12 @@ from hashmark.streaming.statistics import LiveFacts, LivePlayers
 from hashmark.transforms.batches import Batches
 from hashmark.warehouse.catalog import Warehouse
 from hashmark.warehouse.csv_export import export_csv
-from hashmark.warehouse.database_export import Database, export_new_rows
+from hashmark.warehouse.database_export import Database, export_new_rows, replace_rows
 from hashmark.warehouse.load import run_load
 from hashmark.warehouse.table import KeyedTable
 
 FIRST_SEASON = 2015
+LOGIN_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
 
 # Streaming jobs that follow raw feeds, with the feeds' names.
 FEED_STREAMS = {
@@ -120,9 +121,12 @@ def _export(options: argparse.Namespace) -> None:
         raise SystemExit(f"there is no table at {table.location.path}")
     if options.csv:
         export_csv(table.read(), Location(spark, options.csv))
+        return
+    login = {key: os.environ[variable] for key, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    if options.replace:
+        replace_rows(table.read(), spec, Database(options.jdbc, login), options.seasons)
     else:
-        login = {"user": os.environ.get("PGUSER"), "password": os.environ.get("PGPASSWORD")}
-        export_new_rows(table.read(), spec, Database(options.jdbc, {key: value for key, value in login.items() if value}))
+        export_new_rows(table.read(), spec, Database(options.jdbc, login))
 
 
 def _settings(options: argparse.Namespace) -> LoadSettings:
@@ -184,5 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     target = export.add_mutually_exclusive_group(required=True)
     target.add_argument("--csv", metavar="FOLDER", help="write bulk-load files")
     target.add_argument("--jdbc", metavar="URL", help="insert the absent keys, logging in as PGUSER with PGPASSWORD")
+    export.add_argument("--replace", action="store_true", help="replace the database's rows, so that corrections show")
+    export.add_argument("--seasons", type=seasons, help="with --replace, only these seasons")
     export.set_defaults(action=_export)
     return parser

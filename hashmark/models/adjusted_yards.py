@@ -74,7 +74,7 @@ def _on_cluster(meetings: DataFrame) -> DataFrame:
         fitted = (
             look_up(meetings, levels(factors).select(*PLAYER, "adjusted_yards"), PLAYER)
             .groupBy("component", *DEFENSE)
-            .agg(((PRIOR_YARDS + F.sum("yards")) / (PRIOR_YARDS + F.expr("sum(fact_rows * adjusted_yards)"))).alias("raw"))
+            .agg(F.expr(f"({PRIOR_YARDS} + sum(yards)) / ({PRIOR_YARDS} + sum(fact_rows * adjusted_yards)) AS raw"))
         )
         rescaled = materialize(
             look_up(fitted, fitted.groupBy("component").agg(F.avg("raw").alias("league_mean")), ["component"])

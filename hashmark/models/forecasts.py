@@ -24,6 +24,8 @@ from hashmark.transforms.games import by_team
 log = logging.getLogger(__name__)
 
 DEFENSE_WEEK = ("opponent_abbr", "season", "week")
+# Every defense starts a season with this many yards allowed at the average rate.
+PRIOR_YARDS = 2000
 
 
 def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
@@ -83,8 +85,10 @@ def predict_overs(results: DataFrame, facts: DataFrame, first_held_out_season: i
     def relative(gap: str) -> Column:
         return F.expr(f"tanh(({gap}) / (abs(line_value) + 1))")
 
+    # The gaps count six extra weeks exactly at the line, so that a short history says little.
     features = {
-        **{f"{name}_gap": relative(f"({name}_total - {name}_weeks * line_value) / ({name}_weeks + 6)") for name in spans},
+        "career_gap": relative("(career_total - career_weeks * line_value) / (career_weeks + 6)"),
+        "season_gap": relative("(season_total - season_weeks * line_value) / (season_weeks + 6)"),
         "line_move": relative("line_value - opening_line"),
         "priced_log_odds": F.log(implied_probability("over_odds") / implied_probability("under_odds")),
         "softness": F.col("softness"),
@@ -144,8 +148,8 @@ def defense_softness(facts: DataFrame) -> DataFrame:
     average = weekly.groupBy("season", "week").agg(F.expr("sum(allowed) / sum(fact_rows) AS average"))
     expected = F.col("fact_rows") * F.col("average")
     so_far = _earlier("opponent_abbr", "season")
-    softness = F.sum(F.col("allowed") - expected).over(so_far) / (F.sum(F.abs(expected)).over(so_far) + 2000)
-    return look_up(weekly, average, ["season", "week"]).select(*DEFENSE_WEEK, F.tanh(or_zero(softness)).alias("softness"))
+    excess = F.sum(F.col("allowed") - expected).over(so_far) / (F.sum(F.abs(expected)).over(so_far) + PRIOR_YARDS)
+    return look_up(weekly, average, ["season", "week"]).select(*DEFENSE_WEEK, F.tanh(or_zero(excess)).alias("softness"))
 
 
 def _earlier(*group: str, weeks: int | None = None) -> WindowSpec:

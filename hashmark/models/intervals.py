@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.reports.prop_results import decided
+from hashmark.schemas import ddl, typed
 
-SCHEMA = "market string, time_slot string, props bigint, games bigint, over_rate double, rate_low double, rate_high double"
+COLUMNS = {
+    **typed("string", "market", "time_slot"),
+    **typed("bigint", "props", "games"),
+    **typed("double", "over_rate", "rate_low", "rate_high"),
+}
 
 
 def over_rate_intervals(results: DataFrame, resamples: int = 2000, seed: int = 0) -> DataFrame:
@@ -34,5 +39,5 @@ def over_rate_intervals(results: DataFrame, resamples: int = 2000, seed: int = 0
         .groupBy("market", "time_slot", "props", "overs")
         .agg(F.count("*").alias("games"))
         .groupBy("market", "time_slot")
-        .applyInPandas(resample, SCHEMA)
+        .applyInPandas(resample, ddl(COLUMNS))
     )

@@ -89,13 +89,14 @@ def link_records(records: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _comparable(records: DataFrame) -> DataFrame:
     claims_id = ~is_missing_id("source_id") & ~is_surrogate("source_id")
+    teams_of_game = F.slice(F.split(F.upper("game_id"), "_"), 3, 2)
     return records.withColumns(
         {
             "record_id": F.md5(F.to_json(F.struct(*RECORD))),
             "name": plain_name("player_name"),
             "claimed_id": F.when(claims_id, trimmed("source_id")),
             "role": F.nullif(F.upper(trimmed("position")), F.lit("")),
-            "teams": F.coalesce(F.slice(F.split(F.upper("game_id"), "_"), 3, 2), F.array(F.upper(trimmed("team_abbr")))),
+            "teams": F.coalesce(teams_of_game, F.array(F.upper(trimmed("team_abbr")))),
         }
     )
 
@@ -119,8 +120,9 @@ def _trusted(records: DataFrame) -> DataFrame:
     )
     roster_spot = ["name", "team_abbr", "role", "season"]
     hubs = believed.groupBy(*roster_spot).agg(F.min("claimed_id").alias("hub"))
-    same_person = look_up(believed, hubs, roster_spot, "left").selectExpr("claimed_id AS a", "nvl(hub, claimed_id) AS b")
-    members = look_up(believed, connected_components(same_person).withColumnRenamed("node", "claimed_id"), ["claimed_id"])
+    links = look_up(believed, hubs, roster_spot, "left").selectExpr("claimed_id AS a", "coalesce(hub, claimed_id) AS b")
+    people = connected_components(links).withColumnRenamed("node", "claimed_id")
+    members = look_up(believed, people, ["claimed_id"])
     masters = members.groupBy("component").agg(F.expr("min_by(claimed_id, struct(-uses, claimed_id)) AS master_id"))
     return look_up(members, masters, ["component"]).select("record_id", "name", "role", "season", "teams", "master_id")
 

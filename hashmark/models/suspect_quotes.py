@@ -79,13 +79,14 @@ def _prop_residuals(props: DataFrame) -> DataFrame:
     prop = ["game_id", "player_name", "market"]
     mains = materialize(main_lines(props).select(*SNAPSHOT_KEY, "line_value"), "main-lines")
     market = _medians(mains, prop, {"market_line": "line_value"})
-    captures = look_up(_with_repeats(mains, OFFER_KEY), market, prop, "left").withColumnRenamed("line_value", "main_line")
-    return look_up(props, captures, SNAPSHOT_KEY, "left").select(
+    captures = look_up(_with_repeats(mains, OFFER_KEY), market, prop, "left")
+    off_market = F.expr("(main_line - market_line) / (abs(market_line) + 5)")
+    return look_up(props, captures.withColumnRenamed("line_value", "main_line"), SNAPSHOT_KEY, "left").select(
         *PROPS.key,
         "is_repeat",
         *_price_columns("over_odds", "under_odds"),
         F.expr("tanh((main_line - line_value) / (abs(main_line) + 1)) AS advantage"),
-        F.expr("IF(line_value = main_line, (line_value - market_line) / (abs(market_line) + 5), NULL) AS line_off_market"),
+        F.when(F.col("line_value") == F.col("main_line"), off_market).alias("line_off_market"),
     )
 
 

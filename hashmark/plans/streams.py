@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.plans.inputs import DEFAULT_RUN, batches
 from hashmark.reports.closing import QUOTED_VALUES
+from hashmark.schemas import PROPS
 from hashmark.session import run_together
 from hashmark.settings import LoadSettings
 from hashmark.sources.snapshot import Snapshot
@@ -69,7 +70,9 @@ def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_prop_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a prop's main line moves by a tenth or more."""
-    props = Recording(Snapshot(spark, data_dir).props, F.unix_micros("ts"))
+    props = Recording(
+        Snapshot(spark, data_dir).props.select(*PROPS.key, "over_odds", "under_odds"), F.unix_micros("ts")
+    )
     return replay(PropMoveAlerts(scratch_folder(spark, "stream")), props).drop("game_week")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import UNKNOWN_SLOT
+from hashmark.functions.numbers import or_zero
 from hashmark.operators.conform import all_filled
 from hashmark.operators.keyed import look_up, stack
 from hashmark.schemas import FACTS, LINES
@@ -83,9 +84,9 @@ def fetch_audit(batches: Batches) -> DataFrame:
     fetches, polls = batches.feeds.fetches, parse_polls(batches.feeds.polls)
     event = list(EVENT_KEY)
 
-    outcomes = """aggregate(document.bookmakers, 0L, (total, book) -> total + coalesce(
-        aggregate(book.markets, 0L, (n, market) -> n + coalesce(array_size(array_compact(market.outcomes)), 0)), 0))"""
-    documents = parse_fetches(fetches).selectExpr("fetch_id", *event, "is_broken", f"coalesce({outcomes}, 0) AS outcomes")
+    markets = F.flatten(F.array_compact("document.bookmakers.markets"))
+    outcomes = F.array_size(F.array_compact(F.flatten(F.array_compact(markets["outcomes"])))).cast("bigint")
+    documents = parse_fetches(fetches).select("fetch_id", *event, "is_broken", or_zero(outcomes).alias("outcomes"))
     deliveries = fetches.groupBy("fetch_id").agg(F.count("*").alias("deliveries"))
     events = (
         stack(

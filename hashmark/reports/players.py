@@ -145,6 +145,9 @@ def yardage_quantiles(facts: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def _first_and_last_week() -> tuple[Column, Column]:
+def _first_and_last_week() -> list[Column]:
     order = F.struct("season", "week")
-    return F.min_by(seasonweek(), order).alias("first_seasonweek"), F.max_by(seasonweek(), order).alias("last_seasonweek")
+    return [
+        F.min_by(seasonweek(), order).alias("first_seasonweek"),
+        F.max_by(seasonweek(), order).alias("last_seasonweek"),
+    ]

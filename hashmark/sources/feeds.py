@@ -4,11 +4,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashmark.operators.conform import empty_frame
-from hashmark.operators.keyed import stack
+from hashmark.operators.keyed import look_up, stack
 from hashmark.schemas import Columns, ddl
 from hashmark.session import tune
 from hashmark.sources import layouts
@@ -37,28 +37,28 @@ class Feeds:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return layouts.bind_stats(self.raw("weekly_stats"))
+        return layouts.bind_stats(self._in_order("weekly_stats", "stat_seq"))
 
     @cached_property
     def schedule(self) -> DataFrame:
-        return layouts.bind_schedule(self.raw("schedules"))
+        return layouts.bind_schedule(self._in_order("schedules", "sched_seq"))
 
     @cached_property
     def rosters(self) -> DataFrame:
-        return layouts.bind_rosters(self.raw("rosters"))
+        return layouts.bind_rosters(self._in_order("rosters", "roster_seq"))
 
     @cached_property
     def teams(self) -> DataFrame:
         if not self._has("team_desc"):
             return empty_frame(self.spark, layouts.TEAM_LAYOUT)
-        return layouts.bind_teams(self.raw("team_desc"))
+        return layouts.bind_teams(self._in_order("team_desc", "team_seq"))
 
     @cached_property
     def lines(self) -> DataFrame:
         """The quotes of the first provider that has landed any file."""
         for provider in self._line_providers:
             if self._has(provider):
-                return layouts.bind_lines(self.raw(provider))
+                return layouts.bind_lines(self._in_order(provider, "line_seq"))
         return empty_frame(self.spark, layouts.LINE_LAYOUT)
 
     @cached_property
@@ -83,6 +83,19 @@ class Feeds:
         """A feed under its provider's own column names."""
         return self.spark.read.parquet(self._location(name).path)
 
+    def _in_order(self, name: str, sequence: str) -> DataFrame:
+        """A feed that was landed without its ``sequence`` column is numbered by file name, then row."""
+        feed = self.raw(name)
+        if sequence in feed.columns:
+            return feed
+        placed = feed.selectExpr("*", "_metadata.file_path AS landed_file", "_metadata.row_index AS landed_row")
+        files = placed.select("landed_file").distinct()
+        numbered = files.withColumn("file_number", F.row_number().over(Window.orderBy("landed_file")))
+        return look_up(placed, numbered, ["landed_file"]).selectExpr(
+            f"shiftleft(bigint(file_number), 32) + landed_row AS {sequence}",
+            "* EXCEPT (landed_file, landed_row, file_number)",
+        )
+
     def _location(self, name: str) -> Location:
         return self._root / f"{name}.parquet"
 

@@ -16,7 +16,9 @@ from hashmark.warehouse.table import KeyedTable, Partition, StagedChange
 BATCH_BYTES = 100 * 2**30
 
 
-def landed_stream(folder: Location, schema: StructType | str, most_bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
+def landed_stream(
+    folder: Location, schema: StructType | str, most_bytes_per_batch: int | None = BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``. A backlog is taken in several batches."""
     reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if most_bytes_per_batch:

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.keyed import first_per_key, stack, without_keys_of
+from hashmark.operators.keyed import stack, without_keys_of
 from hashmark.schemas import LINES, PROPS, TableSpec, typed
 from hashmark.session import run_together
 from hashmark.sources.layouts import bind_lines
@@ -22,7 +22,12 @@ log = logging.getLogger(__name__)
 
 EVENT_GAMES = TableSpec(
     "event_games",
-    {"poll_id": "bigint", **typed("string", "event_id", "game_id"), **typed("int", "season", "week"), "ts": "timestamp"},
+    {
+        "poll_id": "bigint",
+        **typed("string", "event_id", "game_id"),
+        **typed("int", "season", "week"),
+        "ts": "timestamp",
+    },
     key=(*EVENT_KEY, "game_id"),
     sort_by=("poll_id",),
 )
@@ -96,16 +101,26 @@ class LiveProps(StreamingJob):
             failures = stack(*(answers.where("is_broken").drop("document") for answers in (polls, fetches)))
             run_together(
                 self.root.spark,
-                lambda: self._merge(props),
+                lambda: self._merge(props, games),
                 lambda: waiting.stage_insert(unmatched, nearby).publish(),
                 lambda: broken.stage_insert(failures, nearby).publish(),
             )
 
-    def _merge(self, props: DataFrame) -> None:
-        with cached(props):
-            weeks = self.table.partitions_of(props)
-            winners = first_per_key(stack(self.table.read(weeks), props), PROPS.key, "fetch_id")
-            self.table.stage_overwrite(winners, weeks).publish()
+    def _merge(self, props: DataFrame, games: DataFrame) -> None:
+        """New keys are appended. Only a week in which a stored row is displaced is rewritten."""
+        stored = self.table.read(self.table.partitions_of(games)).alias("stored")
+        same_key = F.expr(" AND ".join(f"fresh.{name} <=> stored.{name}" for name in PROPS.key))
+        winners = (
+            props.alias("fresh")
+            .join(stored, same_key, "left")
+            .where("stored.fetch_id IS NULL OR fresh.fetch_id < stored.fetch_id")
+            .selectExpr("fresh.*", "stored.fetch_id IS NOT NULL AS displaces")
+        )
+        with cached(winners):
+            displacing = winners.where("displaces")
+            weeks = self.table.partitions_of(displacing)
+            kept = without_keys_of(self.table.read(weeks), displacing, PROPS.key, PROPS.nullable_key)
+            self.table.stage_overwrite(stack(kept, winners), weeks).publish()
 
 
 def _within_range_of(rows: DataFrame, column: str) -> Column:

@@ -84,7 +84,7 @@ class KeyedTable:
         return self.stage_overwrite(rows, partitions)
 
     def stage_overwrite(self, rows: DataFrame, partitions: Sequence[Partition] = WHOLE_TABLE) -> StagedChange:
-        """Swap ``partitions`` for ``rows``, which are known to lie in them and to repeat no other key."""
+        """Empty ``partitions`` and add ``rows``, whose keys are known not to be stored elsewhere."""
         # Rebalancing gives evenly sized files: a hot week is split and small ones are combined.
         return self._stage(conform(rows, self.spec.columns).hint("rebalance", *self.spec.partition_by), partitions)
 

@@ -47,7 +47,9 @@ def minutes(count: float) -> datetime:
 
 def arrow_table(rows: Iterable[Mapping | tuple], columns: Columns | str) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns)))
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) if isinstance(row, tuple) else row for row in rows], schema)
+    return pa.Table.from_pylist(
+        [dict(zip(schema.names, row)) if isinstance(row, tuple) else row for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], columns: Columns | str) -> DataFrame:
@@ -75,7 +77,13 @@ def land(spark: SparkSession, folder: Path, **feeds: Iterable[Mapping]) -> Feeds
 
 
 def event(**fields) -> dict:
-    return {"id": "e1", "commence_time": "2024-09-08T20:20Z", "home_team": "Kansas City", "away_team": "Las Vegas", **fields}
+    return {
+        "id": "e1",
+        "commence_time": "2024-09-08T20:20Z",
+        "home_team": "Kansas City",
+        "away_team": "Las Vegas",
+        **fields,
+    }
 
 
 def poll(*events: dict, **fields) -> dict:
@@ -85,20 +93,34 @@ def poll(*events: dict, **fields) -> dict:
 def fetch(*outcomes: tuple, title: str = "FanDuel", market: str = "player_pass_yds", **fields) -> dict:
     """Each outcome is (name, description, point, price)."""
     listed = [dict(zip(("name", "description", "point", "price"), outcome)) for outcome in outcomes]
-    return {"body": json.dumps({"bookmakers": [{"title": title, "markets": [{"key": market, "outcomes": listed}]}]}), **fields}
+    return {
+        "body": json.dumps({"bookmakers": [{"title": title, "markets": [{"key": market, "outcomes": listed}]}]}),
+        **fields,
+    }
 
 
 def fact(**fields) -> dict:
-    game = dict(game_id="2024_01_KC_LV", season=2024, week=1, team_abbr="KC", opponent_abbr="LV", time_slot="Sunday Night")
+    game = dict(
+        game_id="2024_01_KC_LV", season=2024, week=1, team_abbr="KC", opponent_abbr="LV", time_slot="Sunday Night"
+    )
     return {**game, "player_id": "p1", "player_name": "Al", "position": "QB", **fields}
 
 
 def line(minute: float = 0, **fields) -> dict:
-    return {"game_id": "2024_01_KC_LV", "season": 2024, "week": 1, "book": "DraftKings", "line_timestamp": minutes(minute), **fields}
+    return {
+        "game_id": "2024_01_KC_LV",
+        "season": 2024,
+        "week": 1,
+        "book": "DraftKings",
+        "line_timestamp": minutes(minute),
+        **fields,
+    }
 
 
 def prop(minute: float = 0, **fields) -> dict:
-    offer = dict(game_id="2024_01_KC_LV", season=2024, week=1, book="FanDuel", player_name="Al", market="player_pass_yds")
+    offer = dict(
+        game_id="2024_01_KC_LV", season=2024, week=1, book="FanDuel", player_name="Al", market="player_pass_yds"
+    )
     return {**offer, "over_odds": -110, "under_odds": -110, "ts": minutes(minute), **fields}
 
 

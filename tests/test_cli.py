@@ -12,7 +12,8 @@ from tests.builders import arrow_table, feed_table, land, line, values
 
 
 @pytest.mark.parametrize(
-    ("text", "seasons"), [("2015-2017", (2015, 2016, 2017)), ("2016 - 2015", (2015, 2016)), ("2019, 2015", (2015, 2019))]
+    ("text", "seasons"),
+    [("2015-2017", (2015, 2016, 2017)), ("2016 - 2015", (2015, 2016)), ("2019, 2015", (2015, 2019))],
 )
 def test_seasons_may_be_ranges_or_lists(text, seasons):
     assert cli.seasons(text) == seasons
@@ -30,7 +31,9 @@ def test_a_load_must_name_its_mode(tmp_path):
 
 def test_load_then_report_then_export(spark, tmp_path, capsys):
     land(spark, tmp_path, weekly_stats=[{"passing_yards": 250}])
-    cli.main(["load", str(tmp_path), "--mode", "replace", "--seasons", "2024", "--namespace", f"cli_{uuid.uuid4().hex}"])
+    cli.main(
+        ["load", str(tmp_path), "--mode", "replace", "--seasons", "2024", "--namespace", f"cli_{uuid.uuid4().hex}"]
+    )
     assert json.loads(capsys.readouterr().out)["fact_rows"] == 1
 
     cli.main(["run", "player_game_dashboard", str(tmp_path), "--output", f"{tmp_path}/report"])
@@ -44,7 +47,9 @@ def test_a_stream_catches_up_with_new_feed_files(spark, tmp_path):
     land(spark, tmp_path)
     (tmp_path / "betting_lines.parquet").mkdir()
     for book in ("DK", "FD"):
-        pq.write_table(feed_table("betting_lines", [{"book": book}]), tmp_path / "betting_lines.parquet" / f"{book}.parquet")
+        pq.write_table(
+            feed_table("betting_lines", [{"book": book}]), tmp_path / "betting_lines.parquet" / f"{book}.parquet"
+        )
         cli.main(["stream", "lines", str(tmp_path), f"{tmp_path}/live", "--seasons", "2024"])
     assert values(spark.read.parquet(f"{tmp_path}/live/{LINES.name}"), "book") == ["DraftKings", "FanDuel"]
 

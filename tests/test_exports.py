@@ -5,16 +5,35 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 
 from hashmark.schemas import LINES, PROPS
 from hashmark.warehouse.csv_export import export_csv, read_csv
-from hashmark.warehouse.database_export import configured_database, export_new_rows, read_table
+from hashmark.warehouse.database_export import configured_database, export_new_rows, read_table, replace_rows
 from hashmark.warehouse.narrowing import write_narrowed
 from tests.builders import frame, line, minutes, prop, values
 from tests.compare import assert_same_rows
 
 COLUMNS = {"name": "string", "yards": "double", "note": "string", "flag": "boolean"}
-AWKWARD = ["", " ", " a\t", 'say "hi"', '"', '""', "a,b", "a\\", '\\"', "\\n", "a\nb", "a\r\nb", "\r", "#1", "é🏈", "null", None]
+AWKWARD = [
+    "",
+    " ",
+    " a\t",
+    'say "hi"',
+    '"',
+    '""',
+    "a,b",
+    "a\\",
+    '\\"',
+    "\\n",
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "#1",
+    "é🏈",
+    "null",
+    None,
+]
 
 
 def test_csv_format_is_what_bulk_loaders_expect(spark, root):
@@ -49,12 +68,31 @@ def test_database_export_treats_a_null_line_as_one_key(spark):
     assert values(read_table(spark, PROPS, database), "line_value") == [None, 1.5]
 
 
+def test_database_replace_swaps_only_the_given_seasons(spark):
+    database = configured_database(spark)
+    old = [line(0, season=2023, spread_close=1.0), line(1, spread_close=1.0), line(2, spread_close=1.0)]
+    new = frame(spark, [line(0, season=2023, spread_close=2.0), line(1, spread_close=2.0)], LINES.columns)
+    export_new_rows(frame(spark, old, LINES.columns), LINES, database)
+    replace_rows(new, LINES, database, seasons=[2024])
+    assert values(read_table(spark, LINES, database), "season", "spread_close") == [(2023, 1), (2024, 2)]
+
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        replace_rows(frame(spark, [line(0)], LINES.columns), LINES, database, seasons=[2024])
+    assert values(read_table(spark, LINES, database), "season", "spread_close") == [(2023, 1), (2024, 2)]
+
+
 def test_only_measures_that_lose_almost_nothing_are_narrowed(spark, tmp_path):
-    stats = frame(spark, [(0.1, 16777217.0, None), (float("nan"), 2.0, None)], "fine double, large double, unused double")
+    stats = frame(
+        spark, [(0.1, 16777217.0, None), (float("nan"), 2.0, None)], "fine double, large double, unused double"
+    )
     errors = write_narrowed(stats, stats.columns, f"{tmp_path}/narrowed")
     assert values(errors) == [
         ("fine", 1, 1, pytest.approx(1.49e-9, rel=0.01), True),
         ("large", 2, 1, 1.0, False),
         ("unused", 0, 0, 0.0, True),
     ]
-    assert spark.read.parquet(f"{tmp_path}/narrowed").dtypes == [("fine", "float"), ("large", "double"), ("unused", "float")]
+    assert spark.read.parquet(f"{tmp_path}/narrowed").dtypes == [
+        ("fine", "float"),
+        ("large", "double"),
+        ("unused", "float"),
+    ]

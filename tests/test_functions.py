@@ -49,11 +49,24 @@ def test_instants_default_to_midnight_and_utc(spark):
         "2024-03-10 02:30:00": utc(2024, 3, 10, 2, 30),
         "2024-09-08T13:05:06.1234567+05:30": utc(2024, 9, 8, 7, 35, 6, 123456),
     }
-    junk = ["TBD", "", "2024", "2024-9-8", "2023-02-29", "2024-09-08 24:00", "2024-09-08T13", "2024-09-08Z", "now", None]
+    junk = [
+        "TBD",
+        "",
+        "2024",
+        "2024-9-8",
+        "2023-02-29",
+        "2024-09-08 24:00",
+        "2024-09-08T13",
+        "2024-09-08Z",
+        "now",
+        None,
+    ]
     check(spark, times.parse_instant, {**good, **dict.fromkeys(junk)})
 
 
-@given(st.lists(st.tuples(st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)), st.integers(-720, 840)), min_size=30))
+@given(
+    st.lists(st.tuples(st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)), st.integers(-720, 840)), min_size=30)
+)
 def test_every_iso_time_is_read_back(spark, moments):
     zoned = [moment.replace(tzinfo=timezone(timedelta(minutes=offset))) for moment, offset in moments]
     check(spark, times.parse_instant, {moment.isoformat(): moment for moment in zoned})
@@ -61,7 +74,12 @@ def test_every_iso_time_is_read_back(spark, moments):
 
 def test_time_slots_follow_the_clock_as_written(spark):
     sunday = {0: "Sunday Morning", 11: "Sunday Morning", 13: "Sunday Early Window", 15: "Sunday Late Window"}
-    sunday |= {16: "Sunday Late Window", 19: "Sunday Night", 23: "Sunday Night", **dict.fromkeys((12, 14, 17, 18), "Unknown")}
+    sunday |= {
+        16: "Sunday Late Window",
+        19: "Sunday Night",
+        23: "Sunday Night",
+        **dict.fromkeys((12, 14, 17, 18), "Unknown"),
+    }
     cases = {f"2024-09-08 {hour:02d}:59": slot for hour, slot in sunday.items()}
     cases |= {"2024-09-08": "Sunday Morning", "2024-09-08T23:00-05:00": "Sunday Night"}
     cases |= {"2024-09-05 20:20": "Thursday", "2024-09-09 00:00": "Monday"}
@@ -82,7 +100,9 @@ def test_missing_ids_and_surrogates_are_case_sensitive(spark):
 
 
 def test_surrogate_id_is_stable(spark):
-    row = frame(spark, [("Nobody", 2024, 1, "KC", "LV")], "name string, season int, week int, team string, other string")
+    row = frame(
+        spark, [("Nobody", 2024, 1, "KC", "LV")], "name string, season int, week int, team string, other string"
+    )
     assert row.select(players.surrogate_id(*row.columns)).first()[0] == "legacy_bc02d10317faa4a3"
 
 

@@ -70,7 +70,12 @@ def test_the_load_reports_every_stage(first_day):
 
 @pytest.mark.parametrize(
     ("mode", "carries_by_week", "quote"),
-    [(LoadMode.REPLACE, [2, 2], 2), (LoadMode.APPEND, [2, 1], 1), (LoadMode.DAILY, [1, 2], 1), (LoadMode.DAILY_APPEND, [1, 1], 1)],
+    [
+        (LoadMode.REPLACE, [2, 2], 2),
+        (LoadMode.APPEND, [2, 1], 1),
+        (LoadMode.DAILY, [1, 2], 1),
+        (LoadMode.DAILY_APPEND, [1, 1], 1),
+    ],
 )
 def test_modes_decide_which_corrections_take_effect(warehouse, corrected, mode, carries_by_week, quote):
     run_load(corrected, warehouse, replace(NEXT_DAY, mode=mode))

@@ -33,7 +33,9 @@ def histories(seed: int) -> list[tuple[str, int, int | None]]:
 def edits(left: str, right: str) -> int:
     if not left or not right:
         return len(left) + len(right)
-    return min(edits(left[1:], right) + 1, edits(left, right[1:]) + 1, edits(left[1:], right[1:]) + (left[0] != right[0]))
+    return min(
+        edits(left[1:], right) + 1, edits(left, right[1:]) + 1, edits(left[1:], right[1:]) + (left[0] != right[0])
+    )
 
 
 def test_chosen_rows_are_whole_even_with_nulls(spark):
@@ -78,8 +80,12 @@ def test_as_of_join_includes_equal_times_and_keeps_nulls(spark, hot_key_rows):
 def test_places_equal_a_plain_rank(spark):
     chance = random.Random(4)
     rows = [(chance.choice("ab"), chance.randint(-30, 30) / 4) for _ in range(200)]
-    expected = [(group, score, 1 + sum(other[0] == group and other[1] > score for other in rows)) for group, score in rows]
-    assert values(with_place(frame(spark, rows, "side string, yards double"), ["side"], F.col("yards"))) == sorted(expected)
+    expected = [
+        (group, score, 1 + sum(other[0] == group and other[1] > score for other in rows)) for group, score in rows
+    ]
+    assert values(with_place(frame(spark, rows, "side string, yards double"), ["side"], F.col("yards"))) == sorted(
+        expected
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
@@ -95,7 +101,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
 def test_edit_distance_join_finds_exactly_the_close_pairs(spark, max_distance):
     chance = random.Random(max_distance)
     texts, targets = (
-        {(chance.randrange(2), "".join(chance.choices("abé🏈", k=chance.randrange(9)))) for _ in range(200)} for _ in range(2)
+        {(chance.randrange(2), "".join(chance.choices("abé🏈", k=chance.randrange(9)))) for _ in range(200)}
+        for _ in range(2)
     )
     expected = [
         (scope, text, target, edits(text, target))

@@ -62,7 +62,9 @@ def test_reading_some_weeks_prunes_the_others(spark, root):
 
 def test_a_hot_game_is_split_when_the_calendar_is_too_large_to_broadcast(spark):
     quotes = spark.range(60_000, numPartitions=8).selectExpr(
-        "string(IF(id < 20000 OR id % 2 = 0, 0, id DIV 20)) AS game_id", "'A' AS book", "timestamp_seconds(id) AS line_timestamp"
+        "string(IF(id < 20000 OR id % 2 = 0, 0, id DIV 20)) AS game_id",
+        "'A' AS book",
+        "timestamp_seconds(id) AS line_timestamp",
     )
     games = quotes.groupBy("game_id").agg(F.max("line_timestamp").alias("kickoff"))
     as_on_a_cluster = {

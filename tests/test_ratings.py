@@ -91,7 +91,12 @@ def test_adjusted_yards_equal_a_long_plain_iteration(spark, task_rows):
         level = {player: fit(met, factor, 0) for player, met in by_player.items()}
         factor = {defense: fit(met, level, 1000) for defense, met in by_defense.items()}
 
-    facts = [fact(player_id=player, opponent_abbr=defense, receiving_yards_avg=yards) for player, defense, yards in rows]
+    facts = [
+        fact(player_id=player, opponent_abbr=defense, receiving_yards_avg=yards) for player, defense, yards in rows
+    ]
     found = adjusted_yards(frame(spark, [*facts, fact(player_id="passer")], FACTS.columns), task_rows)
-    expected = [(2024, player, len(met), np.mean([yards for _, yards in met]), level[player]) for player, met in by_player.items()]
+    expected = [
+        (2024, player, len(met), np.mean([yards for _, yards in met]), level[player])
+        for player, met in by_player.items()
+    ]
     assert_close(values(found), expected, 1e-5)

@@ -39,7 +39,9 @@ def test_ladder_neighbours_skip_rungs_without_valid_odds(spark):
 
 
 def test_ties_lengthen_a_leaderboard(spark):
-    facts = [fact(player_id=f"p{number}", receptions_avg=total) for number, total in enumerate([9.0, 5.0, 5.0001, 4.0, 0.0])]
+    facts = [
+        fact(player_id=f"p{number}", receptions_avg=total) for number, total in enumerate([9.0, 5.0, 5.0001, 4.0, 0.0])
+    ]
     found = players.leaderboards(frame(spark, facts, FACTS.columns), places=2)
     assert values(found, "player_id", "place") == [("p0", 1), ("p1", 2), ("p2", 2)]
 

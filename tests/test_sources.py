@@ -2,6 +2,8 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hashmark import Feeds
@@ -17,10 +19,14 @@ OLD_STATS = "stat_seq long, season long, week long, player_team string, opponent
 def test_first_present_column_wins_for_the_whole_feed(spark):
     feed = frame(spark, [(1, 2024, 1, "OLD", "LV", "A.", " 7", None)], f"{OLD_STATS}, recent_team string")
     bound = layouts.bind_stats(feed)
-    assert values(bound, "team", "player_name", "carries", "rushing_tds", "total_touchdowns") == [(None, "A.", 7, None, 0)]
+    assert values(bound, "team", "player_name", "carries", "rushing_tds", "total_touchdowns") == [
+        (None, "A.", 7, None, 0)
+    ]
 
 
-@pytest.mark.parametrize(("dropped", "missing"), [("player_team", "team"), ("opponent", "opponent"), ("player", "player_name")])
+@pytest.mark.parametrize(
+    ("dropped", "missing"), [("player_team", "team"), ("opponent", "opponent"), ("player", "player_name")]
+)
 def test_statistics_without_a_required_column_fail_clearly(spark, dropped, missing):
     feed = frame(spark, [], OLD_STATS).withColumnRenamed(dropped, dropped.upper())
     with pytest.raises(layouts.MissingColumnError, match=f"no {missing} column"):
@@ -43,12 +49,21 @@ def test_lines_come_from_the_first_provider_that_exists(spark, tmp_path):
     frame(spark, [(1, 3, "fd", -2.5, "0", NOON)], second).write.parquet(f"{tmp_path}/lines.parquet")
     (tmp_path / "betting_lines.parquet").mkdir()
     quotes = clean_quotes(Feeds(spark, str(tmp_path)).lines)
-    assert values(quotes, "week", "book", "spread_close", "total_close", "line_timestamp") == [(3, "FanDuel", -2.5, None, NOON)]
+    assert values(quotes, "week", "book", "spread_close", "total_close", "line_timestamp") == [
+        (3, "FanDuel", -2.5, None, NOON)
+    ]
 
     frame(spark, [(9,)], "line_seq long").write.mode("append").parquet(f"{tmp_path}/betting_lines.parquet")
     assert values(Feeds(spark, str(tmp_path)).lines, "line_seq") == [9]
 
 
+def test_a_feed_without_row_numbers_is_ordered_by_file_then_row(spark, tmp_path):
+    (tmp_path / "team_desc.parquet").mkdir()
+    for file, codes in {"2024.parquet": ["C"], "2023.parquet": ["B", "A"]}.items():
+        pq.write_table(pa.table({"team_abbr": codes}), tmp_path / "team_desc.parquet" / file)
+    assert [code for _, code in values(Feeds(spark, str(tmp_path)).teams, "team_seq", "team_abbr")] == ["B", "A", "C"]
+
+
 def test_optional_feeds_read_as_empty(spark, tmp_path):
     feeds = Feeds(spark, str(tmp_path))
     assert [rows.count() for rows in (feeds.teams, feeds.polls, feeds.fetches)] == [0, 0, 0]
@@ -65,7 +80,10 @@ def test_only_complete_arrays_give_events(spark, tmp_path):
     answers = set_aside_broken(parse_polls(polls.union(polls)), "polls")
     assert answers.broken_count == len(broken)
     assert set(values(answers.broken, "body")) == set(broken)
-    assert values(listed_events(answers.sound), "event_pos", "event_id", "commence_ts") == [(1, "é\n", None), (2, None, None)]
+    assert values(listed_events(answers.sound), "event_pos", "event_id", "commence_ts") == [
+        (1, "é\n", None),
+        (2, None, None),
+    ]
 
 
 def test_a_wrongly_typed_value_does_not_make_an_answer_broken(spark, tmp_path):
@@ -80,7 +98,9 @@ def test_a_wrongly_typed_value_does_not_make_an_answer_broken(spark, tmp_path):
 def test_outcome_players_and_sides(spark, tmp_path):
     outcomes = [("OVER", "Al", 1.5, -110.5), ("Glover", "", None, 100), ("Yes", " Bo", 2, None), (None, None, 3, 1)]
     empty = ['{"bookmakers": null}', '{"bookmakers": [{"markets": []}, null]}', '{"message": "quota"}']
-    fetches = land(spark, tmp_path, event_odds=[fetch(*outcomes, title=None), *({"body": body} for body in empty)]).fetches
+    fetches = land(
+        spark, tmp_path, event_odds=[fetch(*outcomes, title=None), *({"body": body} for body in empty)]
+    ).fetches
     found = quoted_outcomes(parse_fetches(fetches))
     assert values(found, "outcome_pos", "book", "player_name", "line_value", "price", "is_over", "is_under") == [
         (0, "", "Al", 1.5, -110.5, True, False),

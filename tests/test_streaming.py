@@ -37,7 +37,9 @@ def load_each_twice(job, *batches):
 
 
 def test_board_counts_a_late_quote_but_keeps_newer_values(spark, root):
-    arrivals = [line(10, spread_close=-3.0)], [line(20, home_moneyline=0)], [line(0, spread_close=-1.0, total_close=44.0)]
+    arrivals = [line(10, spread_close=-3.0)], [line(20, home_moneyline=0)], [
+        line(0, spread_close=-1.0, total_close=44.0)
+    ]
     board = load_each_twice(LineBoard(root), *(frame(spark, rows, LINES.columns) for rows in arrivals))
     shown = ("quotes", "last_quote_ts", "spread_close", "total_close", "home_moneyline", "away_moneyline")
     assert values(board, *shown) == [(3, minutes(20), -3, 44, 0, None)]
@@ -68,7 +70,9 @@ def test_sessions_do_not_depend_on_arrival_order(spark, root, small_data):
 def test_late_statistics_join_their_means_and_a_greater_spelling_takes_over(root, batches, feed):
     arrivals = [("AL", 9), ("Al", 1), ("AL", 9), ("Al", 2)]
     rows = [feed("weekly_stats", {"player_name": name, "carries": carries}) for name, carries in arrivals]
-    assert values(load_each_twice(LiveFacts(root, batches), *rows), "player_name", "carries_avg", "sacks_avg") == [("Al", 1.5, None)]
+    assert values(load_each_twice(LiveFacts(root, batches), *rows), "player_name", "carries_avg", "sacks_avg") == [
+        ("Al", 1.5, None)
+    ]
 
 
 def test_a_late_row_of_an_older_week_does_not_move_a_player(root, batches, feed):

@@ -50,7 +50,11 @@ def test_a_row_without_a_position_reaches_the_players_but_not_the_facts(batches)
 
 
 def test_ids_come_from_the_feed_then_the_rosters_then_a_hash(batches):
-    stats = [{"player_id": " own"}, {"player_id": "nan", "player_name": " AL"}, {"player_id": None, "player_name": "Nobody"}]
+    stats = [
+        {"player_id": " own"},
+        {"player_id": "nan", "player_name": " AL"},
+        {"player_id": None, "player_name": "Nobody"},
+    ]
     run = batches(weekly_stats=stats, rosters=[{"player_id": name} for name in "baba"])
     assert values(run.identified_stats, "player_id", "id_source") == [
         (" own", "feed"),
@@ -108,10 +112,16 @@ def test_first_quote_of_an_instant_wins_and_untimed_ones_all_stay(batches):
         {"spread_close": "4", "line_timestamp": None},
         {"spread_close": "5", "home_team": "LV", "away_team": "KC"},
     ]
-    assert values(batches(betting_lines=quotes).lines, "line_timestamp", "spread_close") == [(None, 3), (None, 4), (NOON, None)]
+    assert values(batches(betting_lines=quotes).lines, "line_timestamp", "spread_close") == [
+        (None, 3),
+        (None, 4),
+        (NOON, None),
+    ]
 
 
-@pytest.mark.parametrize(("listed", "kept"), [(("dk", " Other"), ["DraftKings", "Other"]), ((), ["", "DraftKings", "FanDuel", "Other"])])
+@pytest.mark.parametrize(
+    ("listed", "kept"), [(("dk", " Other"), ["DraftKings", "Other"]), ((), ["", "DraftKings", "FanDuel", "Other"])]
+)
 def test_book_list_is_canonicalised_and_may_be_empty(batches, listed, kept):
     quotes = [{"book": book} for book in ("DraftKings", "FD", "Other", None)]
     assert values(batches(replace(RUN, line_books=listed), betting_lines=quotes).lines, "book") == kept
@@ -124,10 +134,20 @@ def test_events_take_the_first_game_in_band_or_else_the_first_of_all(batches):
         {"week": 3, "gameday": "2024-09-10T23:59"},
         {"week": 4, "gameday": "2024-09-08"},
     ]
-    events = [event(), event(commence_time="2024-12-25"), event(commence_time=None), event(home_team="Atlantis"), event(id=None)]
+    events = [
+        event(),
+        event(commence_time="2024-12-25"),
+        event(commence_time=None),
+        event(home_team="Atlantis"),
+        event(id=None),
+    ]
     run = batches(schedules=schedule, event_listings=[poll(*events)])
     matches = run.matches(parse_polls(run.feeds.polls))
-    assert values(matches, "event_pos", "season", "week", "in_band") == [(0, 2024, 3, True), (1, 2023, 1, False), (2, 2023, 1, False)]
+    assert values(matches, "event_pos", "season", "week", "in_band") == [
+        (0, 2024, 3, True),
+        (1, 2023, 1, False),
+        (2, 2023, 1, False),
+    ]
 
 
 def test_sides_are_paired_per_line_and_the_last_price_counts(batches):

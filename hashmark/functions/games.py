@@ -38,7 +38,7 @@ def is_game_of_season(game: Column, season: int) -> Column:
 
 def seasonweek() -> Column:
     """The row's season and week as one sortable number, such as 202401."""
-    return F.expr("season * 100 + week")
+    return F.expr("try_cast(season * 100L + week AS int)")
 
 
 def seasonweek_of_game(game: Column | str) -> Column:

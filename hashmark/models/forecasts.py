@@ -13,7 +13,7 @@ from hashmark.functions.games import SLOTS
 from hashmark.functions.numbers import or_zero
 from hashmark.functions.odds import implied_probability
 from hashmark.functions.players import total_yards
-from hashmark.models.learning import fit_linear, fit_logistic, log_loss, root_mean_squared_error
+from hashmark.models.learning import fit_linear, fit_logistic, log_loss, root_mean_squared_error, without_infinities
 from hashmark.operators.keyed import look_up
 from hashmark.reports.players import PLAYER_WEEK
 from hashmark.reports.prop_results import decided, weekly_market_values
@@ -33,6 +33,7 @@ def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
 
     The model learns the departure from ``baseline_yards``, the training mean of the position.
     """
+    facts = without_infinities(facts)
     is_training = F.col("season") < first_held_out_season
     weeks = materialize(
         facts.groupBy(*PLAYER_WEEK).agg(
@@ -73,6 +74,7 @@ def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
 
 def predict_overs(results: DataFrame, facts: DataFrame, first_held_out_season: int) -> DataFrame:
     """The chance that a settled prop goes over, from its prices and the line's gap to past results."""
+    facts = without_infinities(facts)
     is_training = F.col("season") < first_held_out_season
     spans = {"career": _earlier("player_id", "market"), "season": _earlier("player_id", "market", "season")}
     history = weekly_market_values(facts).select(
@@ -95,9 +97,10 @@ def predict_overs(results: DataFrame, facts: DataFrame, first_held_out_season: i
         "counts_receptions": (F.col("market") == "player_receptions").cast("double"),
         **{f"slot_{slot.key}": (F.col("time_slot") == slot.name).cast("double") for slot in SLOTS},
     }
+    with_history = look_up(decided(results), history, [*PLAYER_WEEK, "market"], "left")
     examples = materialize(
-        look_up(look_up(decided(results), history, [*PLAYER_WEEK, "market"]), defense_softness(facts), DEFENSE_WEEK)
-        .withColumns(features)
+        look_up(with_history, defense_softness(facts), DEFENSE_WEEK)
+        .withColumns({name: or_zero(feature) for name, feature in features.items()})
         .select(*OFFER_KEY, "line_value", "went_over", "season", *features),
         "prop-examples",
     )

@@ -151,7 +151,7 @@ def _candidates(questions: DataFrame, trusted: DataFrame, leagues: DataFrame) ->
         questions.sparkSession,
         lambda: materialize(
             questions.where("name IS NOT NULL").selectExpr(
-                "record_id", "true_id", "name AS text", "role AS position", "season", "explode(teams) AS team"
+                "record_id", "true_id", "name AS text", "role AS position", "bigint(season)", "explode(teams) AS team"
             ),
             "link-questions",
         ),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.numbers import or_zero
+from hashmark.models.learning import without_infinities
 from hashmark.operators.neighbours import nearest_neighbours
 from hashmark.session import run_together
 from hashmark.storage import materialize
@@ -26,7 +27,8 @@ STARTS = 4
 def season_profiles(facts: DataFrame, fewest_rows: int = 4) -> DataFrame:
     """Each player-season's mean ``MEASURES``, and their standardised ``SCORES``."""
     means = materialize(
-        facts.groupBy(*PROFILE_KEY)
+        without_infinities(facts)
+        .groupBy(*PROFILE_KEY)
         .agg(F.count("*").alias("fact_rows"), *(F.avg(or_zero(f"{name}_avg")).alias(name) for name in MEASURES))
         .where(F.col("fact_rows") >= fewest_rows),
         "profiles",

@@ -83,7 +83,7 @@ def timeslot_totals(closing: DataFrame, games: DataFrame) -> DataFrame:
         played(games)
         .join(consensus(closing), "game_id")
         .where("consensus_total IS NOT NULL")
-        .withColumn("points", F.expr("home_score + away_score"))
+        .withColumn("points", F.expr("bigint(home_score) + away_score"))
         .groupBy("season", "time_slot")
         .agg(
             F.count("*").alias("games"),

@@ -72,7 +72,7 @@ def season_trends(facts: DataFrame) -> DataFrame:
             without_noise(F.regr_slope("yards", "week")).alias("weekly_slope"),
         )
     )
-    season_before = Window.partitionBy("player_id").orderBy("season").rangeBetween(-1, -1)
+    season_before = Window.partitionBy("player_id").orderBy(F.col("season").cast("bigint")).rangeBetween(-1, -1)
     return seasons.withColumn("previous_mean", F.max("mean_yards").over(season_before))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hashmark.functions.players import is_surrogate
 from hashmark.functions.text import folded
 from hashmark.operators.fuzzy import edit_distance_pairs
-from hashmark.operators.keyed import first_per_key
+from hashmark.operators.keyed import first_per_key, look_up
+from hashmark.storage import materialize
 
 GAME_NAME = ("name_key", "game_id")
 
@@ -45,8 +46,10 @@ def link_names(props: DataFrame, facts: DataFrame) -> DataFrame:
 
 def suggest_names(props: DataFrame, facts: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each spelling that matches nobody in its game, the closest player within ``max_distance``."""
-    known = names_in_games(facts)
-    unknown = _quoted_names(props).join(known, list(GAME_NAME), "left_anti").withColumnRenamed("name_key", "text")
+    quoted = materialize(_quoted_names(props), "quoted-names")
+    in_quoted_games = look_up(facts, quoted.select("game_id").distinct(), ["game_id"], "left_semi")
+    known = materialize(names_in_games(in_quoted_games), "known-names")
+    unknown = quoted.join(known, list(GAME_NAME), "left_anti").withColumnRenamed("name_key", "text")
     targets = known.withColumnRenamed("name_key", "target")
     close = edit_distance_pairs(unknown, targets, ["game_id"], max_distance).join(targets, ["game_id", "target"])
     closest = first_per_key(close, ["game_id", "text"], "distance", is_surrogate("player_id"), "player_id")

@@ -122,27 +122,32 @@ def rest_and_venue_splits(facts: DataFrame, games: DataFrame) -> DataFrame:
 def dashboard(
     facts: DataFrame, players: DataFrame, teams: DataFrame, games: DataFrame, consensus: DataFrame
 ) -> DataFrame:
-    """Every fact with names, venue, result and the closing line from its own team's side."""
-    game_details = games.select("game_id", "home_team", "away_team", "home_score", "away_score").join(
-        consensus, "game_id", "left"
+    """Every fact with names, venue, result and the closing line from its own team's side.
+
+    All but the player's details are the same for a whole team in a game. They are put together
+    once per team and game, so the facts go through two joins instead of five.
+    """
+    team_game = ["game_id", "team_abbr", "opponent_abbr"]
+    lookups = (
+        ("game_id", games.join(consensus, "game_id", "left")),
+        ("team_abbr", teams),
+        ("opponent_abbr", teams.selectExpr("team_abbr AS opponent_abbr", "team_name AS opponent_name")),
     )
-    opponents = teams.selectExpr("team_abbr AS opponent_abbr", "team_name AS opponent_name")
-    lookups = {"game_id": game_details, "player_id": players, "team_abbr": teams, "opponent_abbr": opponents}
-    wide = facts.select(*FACTS.key, total_yards().alias("yards"))
-    for key, table in lookups.items():
-        wide = look_up(wide, table, [key], "left")
-    return (
-        wide.withColumn("side", F.expr("CASE team_abbr WHEN home_team THEN 1 WHEN away_team THEN -1 END"))
-        .withColumns(
-            {
-                "is_home": F.expr("side = 1"),
-                "team_margin": F.expr("side * (home_score - away_score)"),
-                "team_spread": F.expr("CASE side WHEN 1 THEN consensus_spread WHEN -1 THEN 0 - consensus_spread END"),
-                "closing_total": F.col("consensus_total"),
-            }
-        )
-        .select(*DASHBOARD.columns)
+    context = facts.select(*team_game).distinct()
+    for key, table in lookups:
+        context = look_up(context, table, [key], "left")
+    side = F.expr("CASE team_abbr WHEN home_team THEN 1 WHEN away_team THEN -1 END")
+    context = context.withColumn("side", side).selectExpr(
+        *team_game,
+        "team_name",
+        "opponent_name",
+        "side = 1 AS is_home",
+        "try_cast(side * (bigint(home_score) - away_score) AS int) AS team_margin",
+        "CASE side WHEN 1 THEN consensus_spread WHEN -1 THEN 0 - consensus_spread END AS team_spread",
+        "consensus_total AS closing_total",
     )
+    with_players = look_up(facts.select(*FACTS.key, total_yards().alias("yards")), players, ["player_id"], "left")
+    return look_up(with_players, context, team_game, "left").select(*DASHBOARD.columns)
 
 
 def _sums(*names: str) -> list[Column]:

@@ -13,7 +13,7 @@ from hashmark.schemas import Columns, ddl
 from hashmark.session import tune
 from hashmark.sources import layouts
 from hashmark.sources.odds_documents import FETCH_LAYOUT, POLL_LAYOUT
-from hashmark.sources.team_names import TEAM_NAMES
+from hashmark.sources.team_names import TEAM_CODES
 from hashmark.storage import Location
 
 log = logging.getLogger(__name__)
@@ -66,8 +66,7 @@ class Feeds:
         """The hand-kept team names, or the built-in ones if none are landed."""
         if self._has("fallback_aliases"):
             return self.spark.read.schema(ALIAS_SCHEMA).parquet(self._location("fallback_aliases").path)
-        aliases = [(name, code) for code, names in TEAM_NAMES.items() for name in names]
-        return self.spark.createDataFrame(aliases, ALIAS_SCHEMA)
+        return self.spark.createDataFrame(list(TEAM_CODES.items()), ALIAS_SCHEMA)
 
     @cached_property
     def polls(self) -> DataFrame:

@@ -1,37 +1,73 @@
 """The team names that are recognised when no table of hand-kept aliases has been landed."""
 
-# Team code with its current, former and city names, in lower case.
-TEAM_NAMES = {
-    "ARI": ("arizona cardinals", "arizona"),
-    "ATL": ("atlanta falcons", "atlanta"),
-    "BAL": ("baltimore ravens", "baltimore"),
-    "BUF": ("buffalo bills", "buffalo"),
-    "CAR": ("carolina panthers", "carolina"),
-    "CHI": ("chicago bears", "chicago"),
-    "CIN": ("cincinnati bengals", "cincinnati"),
-    "CLE": ("cleveland browns", "cleveland"),
-    "DAL": ("dallas cowboys", "dallas"),
-    "DEN": ("denver broncos", "denver"),
-    "DET": ("detroit lions", "detroit"),
-    "GB": ("green bay packers", "green bay"),
-    "HOU": ("houston texans", "houston"),
-    "IND": ("indianapolis colts", "indianapolis"),
-    "JAX": ("jacksonville jaguars", "jacksonville"),
-    "KC": ("kansas city chiefs", "kansas city"),
-    "LAC": ("los angeles chargers", "la chargers", "san diego chargers"),
-    "LAR": ("los angeles rams", "la rams", "st. louis rams", "los angeles"),
-    "LV": ("las vegas raiders", "oakland raiders", "las vegas"),
-    "MIA": ("miami dolphins", "miami"),
-    "MIN": ("minnesota vikings", "minnesota"),
-    "NE": ("new england patriots", "new england"),
-    "NO": ("new orleans saints", "new orleans"),
-    "NYG": ("new york giants",),
-    "NYJ": ("new york jets",),
-    "PHI": ("philadelphia eagles", "philadelphia"),
-    "PIT": ("pittsburgh steelers", "pittsburgh"),
-    "SEA": ("seattle seahawks", "seattle"),
-    "SF": ("san francisco 49ers", "san francisco"),
-    "TB": ("tampa bay buccaneers", "tampa bay"),
-    "TEN": ("tennessee titans", "tennessee"),
-    "WAS": ("washington commanders", "washington football team", "washington redskins", "washington"),
+# The code for each current, former and city name of a team, in lower case.
+TEAM_CODES = {
+    "arizona": "ARI",
+    "arizona cardinals": "ARI",
+    "atlanta": "ATL",
+    "atlanta falcons": "ATL",
+    "baltimore": "BAL",
+    "baltimore ravens": "BAL",
+    "buffalo": "BUF",
+    "buffalo bills": "BUF",
+    "carolina": "CAR",
+    "carolina panthers": "CAR",
+    "chicago": "CHI",
+    "chicago bears": "CHI",
+    "cincinnati": "CIN",
+    "cincinnati bengals": "CIN",
+    "cleveland": "CLE",
+    "cleveland browns": "CLE",
+    "dallas": "DAL",
+    "dallas cowboys": "DAL",
+    "denver": "DEN",
+    "denver broncos": "DEN",
+    "detroit": "DET",
+    "detroit lions": "DET",
+    "green bay": "GB",
+    "green bay packers": "GB",
+    "houston": "HOU",
+    "houston texans": "HOU",
+    "indianapolis": "IND",
+    "indianapolis colts": "IND",
+    "jacksonville": "JAX",
+    "jacksonville jaguars": "JAX",
+    "kansas city": "KC",
+    "kansas city chiefs": "KC",
+    "la chargers": "LAC",
+    "la rams": "LAR",
+    "las vegas": "LV",
+    "las vegas raiders": "LV",
+    "los angeles": "LAR",
+    "los angeles chargers": "LAC",
+    "los angeles rams": "LAR",
+    "miami": "MIA",
+    "miami dolphins": "MIA",
+    "minnesota": "MIN",
+    "minnesota vikings": "MIN",
+    "new england": "NE",
+    "new england patriots": "NE",
+    "new orleans": "NO",
+    "new orleans saints": "NO",
+    "new york giants": "NYG",
+    "new york jets": "NYJ",
+    "oakland raiders": "LV",
+    "philadelphia": "PHI",
+    "philadelphia eagles": "PHI",
+    "pittsburgh": "PIT",
+    "pittsburgh steelers": "PIT",
+    "san diego chargers": "LAC",
+    "san francisco": "SF",
+    "san francisco 49ers": "SF",
+    "seattle": "SEA",
+    "seattle seahawks": "SEA",
+    "st. louis rams": "LAR",
+    "tampa bay": "TB",
+    "tampa bay buccaneers": "TB",
+    "tennessee": "TEN",
+    "tennessee titans": "TEN",
+    "washington": "WAS",
+    "washington commanders": "WAS",
+    "washington football team": "WAS",
+    "washington redskins": "WAS",
 }

@@ -37,11 +37,11 @@ def game_calendar(schedule: DataFrame) -> DataFrame:
 
 def by_team(games: DataFrame) -> DataFrame:
     """Each game twice, as seen by either ``team``, with ``is_home``, ``opponent`` and ``margin``."""
-    return games.selectExpr(
-        "* EXCEPT (home_team, away_team, home_score, away_score)",
+    return games.withColumn("home_margin", F.expr("bigint(home_score) - away_score")).selectExpr(
+        "* EXCEPT (home_team, away_team, home_score, away_score, home_margin)",
         """inline(array(
-            struct(true AS is_home, home_team AS team, away_team AS opponent, home_score - away_score AS margin),
-            struct(false AS is_home, away_team AS team, home_team AS opponent, away_score - home_score AS margin)
+            struct(true AS is_home, home_team AS team, away_team AS opponent, home_margin AS margin),
+            struct(false AS is_home, away_team AS team, home_team AS opponent, -home_margin AS margin)
         ))""",
     )
 

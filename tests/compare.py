@@ -18,10 +18,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(result: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by ``tolerance``."""
-    actual = result.toArrow()
-    expected = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    actual, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (result, expected))
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
     assert actual.num_rows == expected.num_rows
 

@@ -38,6 +38,11 @@ def test_facts_average_repeated_rows_in_double_precision(batches):
     assert values(facts, *means, "def_interceptions_avg", "season_range") == [(250, 3, 0.5, 0.1, 0, None, "2024–2024")]
 
 
+def test_a_junk_score_does_not_stop_the_fact_load(batches):
+    run = batches(weekly_stats=[{}], schedules=[{"home_score": 2**31 - 1, "away_score": -(2**31)}])
+    assert values(run.facts, "player_id") == ["p1"]
+
+
 def test_greatest_spelling_keeps_only_its_own_means(batches):
     stats = [{"player_name": "Al", "carries": 1}, {"player_name": "AL", "carries": 9}]
     assert values(batches(weekly_stats=stats).facts, "player_name", "carries_avg") == [("Al", 1)]

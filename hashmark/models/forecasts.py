@@ -42,8 +42,9 @@ def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
         ),
         "player-weeks",
     )
-    overall_mean = weeks.where(is_training).agg(F.avg("yards")).first()[0] or 0.0
-    baselines = weeks.where(is_training).groupBy("position").agg(F.avg("yards").alias("baseline_yards"))
+    training = weeks.where(is_training)
+    overall_mean = training.agg(F.avg("yards")).first()[0] or 0.0
+    baselines = materialize(training.groupBy("position").agg(F.avg("yards").alias("baseline_yards")), "baselines")
 
     surplus = F.col("yards") - F.col("baseline_yards")
     level = F.col("baseline_yards") + F.col("career_surplus")

@@ -138,7 +138,7 @@ def _flagged(residuals: DataFrame, checks: Mapping[str, float], threshold: float
         ELSE worst.reason
     END AS reason"""
     return (
-        look_up(residuals, norms, BOOK_MARKET)
+        look_up(residuals, materialize(norms, "quote-norms"), BOOK_MARKET)
         .withColumn("worst", F.expr(f"greatest({scores})"))
         .where(F.col("has_invalid_odds") | (F.col("worst.score") >= threshold))
         .selectExpr(*PROPS.key, reason, "IF(has_invalid_odds, NULL, worst.score) AS score")

@@ -15,9 +15,7 @@ from hashmark.functions.times import micros
 from hashmark.operators.keyed import hash_first, stack
 
 HOT_KEY_ROWS = 20_000
-# Bounds the broadcast. A key that misses this list holds less than 1/100,000 of the rows, and is
-# scanned whole with the same result.
-MOST_HOT_KEYS = 100_000
+KEY_BUCKETS = 2**16
 ONE_MINUTE = micros(timedelta(minutes=1))
 
 
@@ -32,10 +30,19 @@ def with_previous(
     """Add, for each of ``values``, its latest non-null value among the key's earlier rows.
 
     ``order`` must be filled and unique within a key. Its first column is a number, along which
-    keys with more than ``hot_key_rows`` rows are cut every ``slice_width``.
+    keys with more than about ``hot_key_rows`` rows are cut every ``slice_width``. ``rows`` is read
+    once to find those keys, so it should be stored or cheap to compute.
     """
-    sliced = _slice_hot_keys(rows, key, order[0], slice_width, hot_key_rows).withColumns(dict(values))
-
+    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+    hot_buckets = _hot_buckets(rows, bucket, hot_key_rows)
+    valued = rows.withColumns(dict(values))
+    if not hot_buckets:
+        return _look_back(valued, key, order, values)
+
+    is_hot = F.expr(f"bucket IN ({', '.join(map(str, hot_buckets))})")
+    sliced = valued.withColumn("bucket", bucket).withColumn(
+        "slice", F.when(is_hot, F.floor(F.col(order[0]) / slice_width))
+    )
     position = F.struct(*order)
     slice_ends = (
         sliced.where("slice IS NOT NULL")
@@ -73,22 +80,15 @@ def as_of_join(
     return matched.where("is_probe").select(*probes.columns, "match.*")
 
 
-def _slice_hot_keys(
-    rows: DataFrame, key: Sequence[str], position: str, slice_width: float, hot_key_rows: int
-) -> DataFrame:
-    hot_keys = (
-        rows.groupBy(*key)
-        .count()
-        .where(F.col("count") > hot_key_rows)
-        .orderBy(F.desc("count"), *key)
-        .limit(MOST_HOT_KEYS)
-        .select(*key, F.lit(True).alias("is_hot"))
-    )
-    return (
-        rows.join(F.broadcast(hot_keys), list(key), "left")
-        .withColumn("slice", F.when(F.col("is_hot"), F.floor(F.col(position) / slice_width)))
-        .drop("is_hot")
-    )
+def _hot_buckets(rows: DataFrame, bucket: Column, hot_key_rows: int) -> list[int]:
+    """The hash buckets that hold far more rows than their share.
+
+    Counting buckets instead of keys bounds both the shuffle and what is collected. A key that
+    shares a hot bucket is sliced too, which doesn't change its result.
+    """
+    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pandas()
+    usual = sizes["count"].sum() / KEY_BUCKETS
+    return sizes.loc[sizes["count"] > hot_key_rows + 2 * usual, "bucket"].tolist()
 
 
 def _look_back(

@@ -9,6 +9,7 @@ from hashmark.operators.keyed import look_up
 from hashmark.operators.sequences import as_of_join, with_previous
 from hashmark.reports.movement import GAME_BOOK
 from hashmark.schemas import OFFER_KEY, PROPS
+from hashmark.storage import materialize
 
 # The time leads because sorts compare the first eight bytes cheaply, and those of game ids are alike.
 SNAPSHOT_KEY = ("ts", *OFFER_KEY)
@@ -78,7 +79,7 @@ def with_game_lines(props: DataFrame, lines: DataFrame) -> DataFrame:
     All props of one capture share the answer, so it is looked up once per capture.
     """
     capture = [*GAME_BOOK, "ts"]
-    captures = props.select(*capture).distinct().withColumn("at", F.unix_micros("ts"))
+    captures = materialize(props.select(*capture).distinct(), "captures").withColumn("at", F.unix_micros("ts"))
     history = lines.selectExpr(
         *GAME_BOOK, "unix_micros(line_timestamp) AS at", "line_timestamp", "spread_close", "total_close"
     )

@@ -26,6 +26,12 @@ RUNTIME_DEFAULTS = {
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Before a job runs, Spark judges sizes by compressed file bytes, and quotes compress a hundredfold.
+# Only tiny inputs are broadcast on that estimate; others are once their true size is measured.
+BROADCAST_DEFAULTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
 # On one machine, opening a file or starting a task is cheap, and finer splits keep all cores busy.
 LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "128k",
@@ -43,7 +49,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the defaults that the jobs rely on to any session, keeping every value that the user set."""
-    for name, value in {**RUNTIME_DEFAULTS, **(LOCAL_DEFAULTS if is_local(spark) else {})}.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if is_local(spark):
+        defaults |= LOCAL_DEFAULTS
+    if all(spark.conf.get(name, None) is None for name in BROADCAST_DEFAULTS):
+        defaults |= BROADCAST_DEFAULTS
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

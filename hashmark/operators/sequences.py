@@ -29,9 +29,9 @@ def with_previous(
 ) -> DataFrame:
     """Add, for each of ``values``, its latest non-null value among the key's earlier rows.
 
-    ``order`` must be filled and unique within a key. Its first column is a number, along which
-    keys with more than about ``hot_key_rows`` rows are cut every ``slice_width``. ``rows`` is read
-    once to find those keys, so it should be stored or cheap to compute.
+    ``order`` must be filled, and only rows without values may tie in it. Its first column is a
+    number, along which keys with more than about ``hot_key_rows`` rows are cut every
+    ``slice_width``. ``rows`` is read once more to find those keys, so it should be cheap to compute.
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
     hot_buckets = _hot_buckets(rows, bucket, hot_key_rows)
@@ -74,9 +74,7 @@ def as_of_join(
         probes.withColumn("is_probe", F.lit(True)),
         history.select(*key, at, F.lit(False).alias("is_probe"), F.struct(*payload).alias("entry")),
     )
-    matched = with_previous(
-        interleaved, key, [at, "is_probe"], {"match": F.col("entry")}, slice_width, hot_key_rows
-    )
+    matched = with_previous(interleaved, key, [at, "is_probe"], {"match": F.col("entry")}, slice_width, hot_key_rows)
     return matched.where("is_probe").select(*probes.columns, "match.*")
 
 

@@ -13,7 +13,7 @@ from hashmark.sources.odds_documents import (
     set_aside_broken,
 )
 from hashmark.transforms import dimensions, games
-from hashmark.transforms.facts import slot_stats, spelling_averages
+from hashmark.transforms.facts import pair_with_listings, spelling_averages
 from hashmark.transforms.lines import clean_quotes
 from hashmark.transforms.props import pair_sides
 
@@ -31,7 +31,7 @@ def schedule_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def slotted_player_stats(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Weekly statistics with the game and slot in which they were made."""
     run = batches(spark, data_dir, settings)
-    return slot_stats(run.stats, run.games).select(
+    return pair_with_listings(run.stats, run.games).select(
         *("stat_seq", "sched_seq", "is_home", "game_id", "season", "week"),
         *("team", "opponent", "time_slot", "player_name", "position", "total_touchdowns"),
     )
@@ -54,7 +54,7 @@ def player_game_averages(spark: SparkSession, data_dir: str, settings: LoadSetti
 
 def latest_player_snapshot(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Each player as of their latest game. Unlike the player dimension, it has their newest team."""
-    return dimensions.latest_players(batches(spark, data_dir, settings).slotted_stats)
+    return dimensions.latest_players(batches(spark, data_dir, settings).appearances)
 
 
 def first_roster_players(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT 'schedules' AS source, sched_seq AS row_seq, 'null_key' AS reason
     FROM schedules ANTI JOIN game_calendar USING (sched_seq)
     UNION ALL
@@ -27,4 +27,4 @@ WITH judged AS (
     LEFT JOIN (SELECT DISTINCT season, week, home_team, away_team, game_id FROM game_calendar)
         USING (season, week, home_team, away_team)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

@@ -10,21 +10,19 @@ from hashmark.operators.keyed import look_up, stack
 from hashmark.schemas import FACTS, LINES
 from hashmark.sources.odds_documents import listed_events, parse_fetches, parse_polls
 from hashmark.transforms.batches import Batches
-from hashmark.transforms.facts import FACT_REQUIRED, SPELLING_KEY, with_fact_names
+from hashmark.transforms.facts import FACT_REQUIRED, SPELLING_KEY, TEAM_WEEK, with_fact_names
 from hashmark.transforms.games import GAME_KEY, by_team, in_seasons
 from hashmark.transforms.identity import ROSTER_REQUIRED
 from hashmark.transforms.lines import clean_quotes, is_listed_book, scheduled_ids
 from hashmark.transforms.props import EVENT_KEY
 
-TEAM_WEEK = ("season", "week", "team")
-
 
 def fact_stage_counts(slotted: DataFrame) -> DataFrame:
     """One row that tells how slotted statistics shrink to facts. It reads no measure."""
     spellings = (
         with_fact_names(slotted)
         .groupBy(*SPELLING_KEY)
-        .agg(F.count("*").alias("slotted_rows"))
+        .agg(F.sum("listings").alias("slotted_rows"))
         .withColumn("is_usable", all_filled(FACT_REQUIRED))
     )
     keys = spellings.groupBy(*FACTS.key).agg(

@@ -15,7 +15,7 @@ GAME_NAME = ("name_key", "game_id")
 def names_in_games(facts: DataFrame) -> DataFrame:
     """Who played in each game, under which comparable ``name_key``."""
     named = facts.where("player_name IS NOT NULL")
-    return named.select("game_id", folded("player_name").alias("name_key"), "player_id").distinct()
+    return named.select("game_id", folded("player_name").alias("name_key"), "player_id")
 
 
 def candidate_count() -> Column:
@@ -28,6 +28,7 @@ def link_names(props: DataFrame, facts: DataFrame) -> DataFrame:
     """Each spelling in each game's props, with the player if just one in that game has that name."""
     players = (
         names_in_games(facts)
+        .distinct()
         .groupBy(*GAME_NAME)
         .agg(F.min_by("player_id", is_surrogate("player_id")).alias("player_id"), candidate_count())
     )
@@ -48,11 +49,12 @@ def suggest_names(props: DataFrame, facts: DataFrame, max_distance: int = 2) ->
     """For each spelling that matches nobody in its game, the closest player within ``max_distance``."""
     quoted = materialize(_quoted_names(props), "quoted-names")
     in_quoted_games = look_up(facts, quoted.select("game_id").distinct(), ["game_id"], "left_semi")
-    known = materialize(names_in_games(in_quoted_games), "known-names")
+    preference = (is_surrogate("player_id"), "player_id")
+    known = materialize(first_per_key(names_in_games(in_quoted_games), GAME_NAME, *preference), "known-names")
     unknown = quoted.join(known, list(GAME_NAME), "left_anti").withColumnRenamed("name_key", "text")
     targets = known.withColumnRenamed("name_key", "target")
     close = edit_distance_pairs(unknown, targets, ["game_id"], max_distance).join(targets, ["game_id", "target"])
-    closest = first_per_key(close, ["game_id", "text"], "distance", is_surrogate("player_id"), "player_id")
+    closest = first_per_key(close, ["game_id", "text"], "distance", *preference)
     return unknown.join(closest, ["game_id", "text"], "left").select("game_id", "player_name", "player_id", "distance")
 
 

@@ -26,7 +26,7 @@ RUNTIME_DEFAULTS = {
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# Before a job runs, Spark judges sizes by compressed file bytes, and quotes compress a hundredfold.
+# Before a job runs, Spark estimates sizes from compressed file bytes, and quotes compress a hundredfold.
 # Only tiny inputs are broadcast on that estimate; others are once their true size is measured.
 BROADCAST_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",

@@ -12,7 +12,7 @@ from hashmark.storage import Location
 from hashmark.streaming.job import SummaryJob
 from hashmark.transforms.batches import Batches
 from hashmark.transforms.dimensions import RECENCY, player_sightings
-from hashmark.transforms.facts import SPELLING_KEY, as_facts, fact_inputs, slot_stats
+from hashmark.transforms.facts import SPELLING_KEY, as_facts, fact_inputs, in_known_slot, slot_stats
 from hashmark.transforms.games import in_seasons
 from hashmark.transforms.identity import resolve_ids
 from hashmark.warehouse.table import Partition
@@ -33,9 +33,8 @@ class StatisticsJob(SummaryJob):
     def touched(self, batch: DataFrame) -> list[Partition]:
         return self.table.partitions_of(self._stats(batch))
 
-    def slotted(self, batch: DataFrame) -> DataFrame:
-        identified = resolve_ids(self._stats(batch), self.batches.identities)
-        return self.batches.wanted_players(slot_stats(identified, self.batches.games))
+    def identified(self, batch: DataFrame) -> DataFrame:
+        return self.batches.wanted_players(resolve_ids(self._stats(batch), self.batches.identities))
 
     def _stats(self, batch: DataFrame) -> DataFrame:
         return in_seasons(bind_stats(batch), self.batches.settings.seasons)
@@ -50,7 +49,7 @@ class LiveFacts(StatisticsJob):
     spec = replace(FACTS.without("load_ts").with_columns(RUNNING_TOTALS), name="live_facts", bloom_filters=())
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return fact_inputs(self.slotted(batch)).selectExpr(
+        return fact_inputs(slot_stats(self.identified(batch), self.batches.games)).selectExpr(
             *SPELLING_KEY,
             *(f"{name} AS {name}_sum" for name in AVERAGED_MEASURES),
             *(f"bigint({name} IS NOT NULL) AS {name}_count" for name in AVERAGED_MEASURES),
@@ -70,7 +69,7 @@ class LivePlayers(StatisticsJob):
     )
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return player_sightings(self.slotted(batch))
+        return player_sightings(in_known_slot(self.identified(batch), self.batches.games))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return last_per_key(summaries, PLAYERS.key, *RECENCY)

@@ -1 +1 @@
-"""From feeds to warehouse rows. Everything here maps DataFrames to DataFrames and writes nothing."""
+"""From feeds to warehouse rows. Nothing here changes a table."""

@@ -12,7 +12,7 @@ from hashmark.sources.feeds import Feeds
 from hashmark.sources.odds_documents import listed_events, parse_fetches, parse_polls
 from hashmark.storage import materialize
 from hashmark.transforms.dimensions import team_aliases
-from hashmark.transforms.facts import on_roster, player_facts, recent_weeks, slot_stats
+from hashmark.transforms.facts import in_known_slot, on_roster, player_facts, recent_weeks, slot_stats
 from hashmark.transforms.games import in_seasons, listed_games
 from hashmark.transforms.identity import identity_map, resolve_ids
 from hashmark.transforms.lines import game_lines
@@ -50,8 +50,13 @@ class Batches:
     def slotted_stats(self) -> DataFrame:
         return slot_stats(self.identified_stats, self.games)
 
+    @cached_property
+    def appearances(self) -> DataFrame:
+        """The rows of ``slotted_stats`` without their games, for steps that need only the player."""
+        return in_known_slot(self.identified_stats, self.games)
+
     def recent_weeks(self) -> list[tuple[int, int]]:
-        return recent_weeks(slot_stats(self.stats, self.games), self.settings.recent_weeks)
+        return recent_weeks(in_known_slot(self.stats, self.games), self.settings.recent_weeks)
 
     def wanted_players(self, rows: DataFrame) -> DataFrame:
         """Apply the roster filter, if it is on."""

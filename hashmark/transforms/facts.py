@@ -10,18 +10,30 @@ from hashmark.schemas import AVERAGED_MEASURES, FACTS
 from hashmark.settings import LoadSettings
 from hashmark.transforms.games import by_team, in_seasons
 
+TEAM_WEEK = ("season", "week", "team")
 # Statistics are averaged per fact key and spelling of the player's name.
 SPELLING_KEY = (*FACTS.key, "player_name")
 FACT_REQUIRED = ("opponent_abbr", "player_name", "position")
 
 
+def pair_with_listings(stats: DataFrame, games: DataFrame) -> DataFrame:
+    """Each statistics row with every listing of its team's game that is in a known slot."""
+    return stats.join(_slotted_sides(games), list(TEAM_WEEK))
+
+
 def slot_stats(stats: DataFrame, games: DataFrame) -> DataFrame:
-    """Pair each statistics row with every listing of its team's game that is in a known slot."""
-    sides = by_team(games.where(F.col("time_slot") != UNKNOWN_SLOT))
-    return stats.join(
-        sides.select("season", "week", "team", "sched_seq", "is_home", "game_id", "time_slot"),
-        ["season", "week", "team"],
-    )
+    """Each statistics row once per game and known slot of its team, with the number of ``listings``.
+
+    Repeated listings would repeat all rows of a fact alike and leave its means as they are, so they
+    are counted instead of joined. A much repeated game then multiplies nothing.
+    """
+    slots = _slotted_sides(games).groupBy(*TEAM_WEEK, "game_id", "time_slot").agg(F.count("*").alias("listings"))
+    return look_up(stats, slots, TEAM_WEEK)
+
+
+def in_known_slot(stats: DataFrame, games: DataFrame) -> DataFrame:
+    """The statistics rows whose team had a game in a known slot that week."""
+    return look_up(stats, _slotted_sides(games).select(*TEAM_WEEK).distinct(), TEAM_WEEK, "left_semi")
 
 
 def recent_weeks(slotted: DataFrame, count: int) -> list[tuple[int, int]]:
@@ -68,3 +80,8 @@ def as_facts(averages: DataFrame, settings: LoadSettings) -> DataFrame:
 def player_facts(slotted: DataFrame, settings: LoadSettings) -> DataFrame:
     """The fact rows of slotted statistics whose ids are resolved."""
     return as_facts(spelling_averages(slotted), settings).select(*FACTS.without("load_ts").columns)
+
+
+def _slotted_sides(games: DataFrame) -> DataFrame:
+    sides = by_team(games.where(F.col("time_slot") != UNKNOWN_SLOT))
+    return sides.select(*TEAM_WEEK, "sched_seq", "is_home", "game_id", "time_slot")

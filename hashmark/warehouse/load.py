@@ -76,7 +76,7 @@ class Load:
         log.info(", ".join(f"{name}: {amount:,}" for name, amount in counts.items()))
 
     def stage_facts(self, table: KeyedTable) -> StagedChange:
-        stats = self._slotted_stats()
+        stats = self._in_scope(self.batches.slotted_stats)
 
         def stage() -> StagedChange:
             facts = player_facts(stats, self.settings)
@@ -95,7 +95,7 @@ class Load:
         if self.settings.current_roster_only:
             newest = self._current_players()
         else:
-            newest = dimensions.latest_players(self._slotted_stats())
+            newest = dimensions.latest_players(self._in_scope(self.batches.appearances))
         return self._audited(table.stage_upsert(newest, dimensions.first_roster_players(self.batches.rosters)))
 
     def stage_roster_players(self, table: KeyedTable) -> StagedChange:
@@ -130,8 +130,8 @@ class Load:
             stack(fetches.broken, polls.broken).write.parquet((change.folder / "broken_answers").path)
         return change
 
-    def _slotted_stats(self) -> DataFrame:
-        stats = self.batches.wanted_players(self.batches.slotted_stats)
+    def _in_scope(self, stats: DataFrame) -> DataFrame:
+        stats = self.batches.wanted_players(stats)
         return stats if self._weeks is None else stats.where(is_one_of(("season", "week"), self._weeks))
 
     def _current_players(self) -> DataFrame:
@@ -145,7 +145,7 @@ class Load:
         return self._audited(table.stage_insert(rows, among))
 
     def _could_collide(self, spec: TableSpec) -> Column:
-        """Judged by key columns alone, since a stored quote's own season may be null or wrong."""
+        """A test on key columns alone, since a stored quote's own season may be null or wrong."""
         if "season" in spec.key:
             return F.col("season").isin(*self.settings.seasons)
         return reduce(or_, (is_game_of_season(F.col("game_id"), season) for season in self.settings.seasons))

@@ -133,6 +133,8 @@ def test_migration_adds_what_is_missing_once_and_loses_nothing(spark, small_data
         PROPS.name: ["seasonweek"],
     }
     assert not any(warehouse.migrate().values())
+    with pytest.raises(FileExistsError):
+        warehouse.restore(snapshot)
     assert_same_rows(spark.table(warehouse.sql_name(PROPS)), snapshot.props)
 
 

@@ -38,6 +38,12 @@ def test_facts_average_repeated_rows_in_double_precision(batches):
     assert values(facts, *means, "def_interceptions_avg", "season_range") == [(250, 3, 0.5, 0.1, 0, None, "2024–2024")]
 
 
+def test_a_much_repeated_listing_is_counted_and_multiplies_nothing(batches):
+    run = batches(weekly_stats=[{"carries": 1}, {"carries": 2}], schedules=[{}] * 50 + [{"gameday": "2024-09-09"}])
+    assert values(run.slotted_stats, "time_slot", "listings") == [("Monday", 1)] * 2 + [("Sunday Night", 50)] * 2
+    assert values(run.facts, "time_slot", "carries_avg") == [("Monday", 1.5), ("Sunday Night", 1.5)]
+
+
 def test_a_junk_score_does_not_stop_the_fact_load(batches):
     run = batches(weekly_stats=[{}], schedules=[{"home_score": 2**31 - 1, "away_score": -(2**31)}])
     assert values(run.facts, "player_id") == ["p1"]

@@ -1,4 +1,4 @@
-"""The command line: ``hashmark load | run | list | stream | export``."""
+"""The command line: ``hashmark load | restore | cluster | list | run | stream | export``."""
 
 import argparse
 import inspect
@@ -11,11 +11,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from hashmark.plans import feeds, lines, loads, maintenance, models, performance, props, quality, streams
-from hashmark.schemas import LINES, PROPS, STAR_SCHEMA, ddl
+from hashmark.schemas import FACTS, LINES, PROPS, STAR_SCHEMA, ddl
 from hashmark.session import build_session
 from hashmark.settings import DEFAULT_BOOKS, DEFAULT_MARKETS, LoadMode, LoadSettings
 from hashmark.sources.feeds import Feeds
-from hashmark.sources.snapshot import WAREHOUSE_FOLDER
+from hashmark.sources.snapshot import WAREHOUSE_FOLDER, Snapshot
 from hashmark.storage import Location
 from hashmark.streaming.alerts import PropMoveAlerts
 from hashmark.streaming.job import landed_stream
@@ -80,9 +80,23 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse or f"{options.data}/{WAREHOUSE_FOLDER}", options.namespace)
-    print(json.dumps(run_load(Feeds(spark, options.data), warehouse, _settings(options)), indent=2))
+    warehouse = _warehouse(options)
+    print(json.dumps(run_load(Feeds(warehouse.spark, options.data), warehouse, _settings(options)), indent=2))
+
+
+def _restore(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    warehouse.restore(Snapshot(warehouse.spark, options.data))
+    warehouse.migrate()
+
+
+def _cluster(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    warehouse.migrate()
+    for spec in (FACTS, LINES, PROPS):
+        table = warehouse.table(spec)
+        table.rewrite(table.read())
+        warehouse.refresh(spec)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -129,6 +143,10 @@ def _export(options: argparse.Namespace) -> None:
         export_new_rows(table.read(), spec, Database(options.jdbc, login))
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse or f"{options.data}/{WAREHOUSE_FOLDER}", options.namespace)
+
+
 def _settings(options: argparse.Namespace) -> LoadSettings:
     run_time = options.run_time or datetime.now(timezone.utc)
     return LoadSettings(
@@ -155,16 +173,27 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--prop-books", type=names, default=DEFAULT_BOOKS, help="comma-separated; empty keeps all")
     scope.add_argument("--prop-markets", type=names, default=DEFAULT_MARKETS, help="comma-separated; empty keeps all")
 
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--namespace", default="nfl", help="the tables' database in Spark's catalog")
+
     parser = argparse.ArgumentParser(prog="hashmark", description="Football statistics and odds on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    load = commands.add_parser("load", parents=[scope], help="load the feeds into the warehouse")
+    load = commands.add_parser("load", parents=[scope, catalog], help="load the feeds into the warehouse")
     load.add_argument("data", help="the folder of landed feeds")
     load.add_argument("--mode", required=True, choices=[mode.value for mode in LoadMode])
     load.add_argument("--warehouse", help=f"where the tables are stored (default: DATA/{WAREHOUSE_FOLDER})")
-    load.add_argument("--namespace", default="nfl", help="the tables' database in Spark's catalog")
     load.set_defaults(action=_load)
 
+    restore = commands.add_parser("restore", parents=[catalog], help="start a warehouse from copies of older tables")
+    restore.add_argument("data", help="the folder of stored_*.parquet")
+    restore.add_argument("--warehouse", help=f"a new folder for the tables (default: DATA/{WAREHOUSE_FOLDER})")
+    restore.set_defaults(action=_restore)
+
+    cluster = commands.add_parser("cluster", parents=[catalog], help="compact and cluster the large tables")
+    cluster.add_argument("warehouse", help="where the tables are stored")
+    cluster.set_defaults(action=_cluster)
+
     commands.add_parser("list", help="list the named jobs").set_defaults(action=_list)
 
     run = commands.add_parser("run", parents=[scope], help="run a named job; the data folder is only read")

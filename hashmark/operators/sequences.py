@@ -5,18 +5,18 @@ a final. Here the hot keys are cut into slices of their ordering column. Each sl
 extra row that carries what came before it, after which slices can be scanned independently.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.functions.times import micros
 from hashmark.operators.keyed import hash_first, stack
 
 HOT_KEY_ROWS = 20_000
 KEY_BUCKETS = 2**16
-ONE_MINUTE = micros(timedelta(minutes=1))
+FEWEST_SLICES, MOST_SLICES = 64, 10_000
 
 
 def with_previous(
@@ -24,28 +24,22 @@ def with_previous(
     key: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, Column],
-    slice_width: float = ONE_MINUTE,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add, for each of ``values``, its latest non-null value among the key's earlier rows.
 
     ``order`` must be filled, and only rows without values may tie in it. Its first column is a
-    number, along which keys with more than about ``hot_key_rows`` rows are cut every
-    ``slice_width``. ``rows`` is read once more to find those keys, so it should be cheap to compute.
+    number, along which keys with more than about ``hot_key_rows`` rows are sliced. ``rows`` is read
+    beforehand to find those keys, so it should be cheap to compute.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
-    hot_buckets = _hot_buckets(rows, bucket, hot_key_rows)
     valued = rows.withColumns(dict(values))
-    if not hot_buckets:
+    sliced = _slice_hot_keys(valued, key, order[0], hot_key_rows)
+    if sliced is None:
         return _look_back(valued, key, order, values)
 
-    is_hot = F.expr(f"bucket IN ({', '.join(map(str, hot_buckets))})")
-    sliced = valued.withColumn("bucket", bucket).withColumn(
-        "slice", F.when(is_hot, F.floor(F.col(order[0]) / slice_width))
-    )
     position = F.struct(*order)
     slice_ends = (
-        sliced.where("slice IS NOT NULL")
+        sliced.where("is_hot")
         .groupBy(*key, "slice")
         .agg(*(F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in values))
     )
@@ -57,12 +51,7 @@ def with_previous(
 
 
 def as_of_join(
-    probes: DataFrame,
-    history: DataFrame,
-    key: Sequence[str],
-    at: str,
-    slice_width: float = ONE_MINUTE,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    probes: DataFrame, history: DataFrame, key: Sequence[str], at: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Give each probe the other columns of the latest history row at or before it, else nulls.
 
@@ -74,23 +63,31 @@ def as_of_join(
         probes.withColumn("is_probe", F.lit(True)),
         history.select(*key, at, F.lit(False).alias("is_probe"), F.struct(*payload).alias("entry")),
     )
-    matched = with_previous(interleaved, key, [at, "is_probe"], {"match": F.col("entry")}, slice_width, hot_key_rows)
+    matched = with_previous(interleaved, key, [at, "is_probe"], {"match": F.col("entry")}, hot_key_rows)
     return matched.where("is_probe").select(*probes.columns, "match.*")
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column, hot_key_rows: int) -> list[int]:
-    """The hash buckets that hold far more rows than their share.
+def _slice_hot_keys(rows: DataFrame, key: Sequence[str], along: str, hot_key_rows: int) -> DataFrame | None:
+    """Add ``is_hot`` and, for hot keys, the ``slice``. Returns None if no key is hot.
 
-    Counting buckets instead of keys bounds both the shuffle and what is collected. A key that
-    shares a hot bucket is sliced too, which doesn't change its result.
+    Hash buckets are counted instead of keys, which bounds the shuffle and what is collected. The
+    cuts are quantiles, so a burst of quotes is split as evenly as a long history. Neither choice
+    affects the result.
     """
-    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pandas()
-    usual = sizes["count"].sum() / KEY_BUCKETS
-    return sizes.loc[sizes["count"] > hot_key_rows + 2 * usual, "bucket"].tolist()
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)))
+    sizes = bucketed.groupBy("bucket").count().toArrow().to_pandas()
+    hot = sizes[sizes["count"] > hot_key_rows + 2 * sizes["count"].sum() / KEY_BUCKETS]
+    if hot.empty:
+        return None
 
+    is_hot = F.expr(f"bucket IN ({', '.join(map(str, hot['bucket']))})")
+    marked = bucketed.withColumns({"is_hot": is_hot, "hot_at": F.when(is_hot, F.col(along).cast("double"))})
+    slices = min(max(int(hot["count"].sum()) // max(hot_key_rows, 1), FEWEST_SLICES), MOST_SLICES)
+    cuts = marked.approxQuantile("hot_at", [cut / slices for cut in range(1, slices)], 0.5 / slices)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=splits, inputCol="hot_at", outputCol="slice").transform(marked)
 
-def _look_back(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
-) -> DataFrame:
+
+def _look_back(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     earlier = Window.partitionBy(*hash_first(key)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in values})

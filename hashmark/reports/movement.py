@@ -1,7 +1,7 @@
 """How game lines move over time.
 
 These reports walk along each book's quotes for a game. They do so through the sequence operators,
-which cut a heavily quoted game into minutes that are scanned in parallel.
+which cut a heavily quoted game into slices that are scanned in parallel.
 """
 
 from datetime import timedelta

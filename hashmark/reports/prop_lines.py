@@ -99,7 +99,6 @@ def mispriced_ladders(props: DataFrame) -> DataFrame:
         key=SNAPSHOT_KEY,
         order=["line_value"],
         values={"lower_over": rung("over"), "lower_under": rung("under")},
-        slice_width=1,
     )
     neighbours = rungs.selectExpr(
         *OFFER_KEY,

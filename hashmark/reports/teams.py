@@ -110,7 +110,6 @@ def rest_and_venue_splits(facts: DataFrame, games: DataFrame) -> DataFrame:
         key=["team_abbr", "season"],
         order=["day", "kickoff", "game_id"],
         values={"previous_day": F.col("day")},
-        slice_width=1,
     ).selectExpr("game_id", "team_abbr", "is_home", rest)
     return (
         look_up(facts, rested, ["game_id", "team_abbr"])

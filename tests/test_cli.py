@@ -8,7 +8,9 @@ import pytest
 
 from hashmark import cli
 from hashmark.schemas import LINES
+from hashmark.sources.snapshot import Snapshot
 from tests.builders import arrow_table, feed_table, land, line, values
+from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -43,6 +45,13 @@ def test_load_then_report_then_export(spark, tmp_path, capsys):
     assert "".join(file.read_text() for file in (tmp_path / "export").glob("*.csv")) == "p1,Al,QB,KC\n"
 
 
+def test_restoring_and_clustering_keep_every_row(spark, scrambled_data, tmp_path):
+    namespace = f"cli_{uuid.uuid4().hex}"
+    cli.main(["restore", scrambled_data, "--warehouse", str(tmp_path), "--namespace", namespace])
+    cli.main(["cluster", str(tmp_path), "--namespace", namespace])
+    assert_same_rows(spark.table(f"{namespace}.{LINES.name}"), Snapshot(spark, scrambled_data).lines)
+
+
 def test_a_stream_catches_up_with_new_feed_files(spark, tmp_path):
     land(spark, tmp_path)
     (tmp_path / "betting_lines.parquet").mkdir()

@@ -13,7 +13,7 @@ from hashmark.operators.keyed import first_per_key, last_per_key, overlay, witho
 from hashmark.operators.neighbours import nearest_neighbours
 from hashmark.operators.ranking import with_place
 from hashmark.operators.sequences import as_of_join, with_previous
-from tests.builders import frame, values
+from tests.builders import configured, frame, values
 
 # No key is hot, only the largest is, and all are.
 HOT_THRESHOLDS = [10_000, 100, 0]
@@ -60,7 +60,7 @@ def test_previous_values_cross_slices_and_skip_nulls(spark, hot_key_rows):
         latest[key] = latest.get(key) if value is None else value
 
     given = frame(spark, rows, "key string, at long, value long")
-    found = with_previous(given, ["key"], ["at"], {"previous": F.col("value")}, 7, hot_key_rows)
+    found = with_previous(given, ["key"], ["at"], {"previous": F.col("value")}, hot_key_rows)
     assert values(found, "key", "at", "previous") == sorted(expected)
 
 
@@ -73,10 +73,19 @@ def test_as_of_join_includes_equal_times_and_keeps_nulls(spark, hot_key_rows):
         expected.append((key, at, *max(earlier, default=(None, None))))
 
     quotes = frame(spark, history, "key string, at long, value long").withColumn("quoted_at", F.col("at"))
-    found = as_of_join(frame(spark, probes, "key string, at long"), quotes, ["key"], "at", 7, hot_key_rows)
+    found = as_of_join(frame(spark, probes, "key string, at long"), quotes, ["key"], "at", hot_key_rows)
     assert values(found, "key", "at", "quoted_at", "value") == sorted(expected)
 
 
+def test_a_burst_on_one_key_is_spread_over_tasks(spark):
+    burst = spark.range(30_000).selectExpr("'final' AS key", "IF(id = 0, -1000000000000, id) AS at")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = with_previous(burst, ["key"], ["at"], {"previous": F.col("at")})
+        per_task = values(scanned.groupBy(F.spark_partition_id()).agg(F.count("previous").alias("rows")), "rows")
+    assert sum(per_task) == 29_999
+    assert max(per_task) < 10_000
+
+
 def test_places_equal_a_plain_rank(spark):
     chance = random.Random(4)
     rows = [(chance.choice("ab"), chance.randint(-30, 30) / 4) for _ in range(200)]

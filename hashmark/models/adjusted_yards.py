@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.models.learning import without_infinities
 from hashmark.operators.components import connected_components
 from hashmark.operators.independent import TASK_ROWS, solve_by_component
 from hashmark.operators.keyed import look_up
@@ -27,7 +28,8 @@ def adjusted_yards(facts: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     1; rescaling to that in every step removes the one direction in which the fit is slow.
     """
     meetings = materialize(
-        facts.where("receiving_yards_avg IS NOT NULL")
+        without_infinities(facts)
+        .where("receiving_yards_avg IS NOT NULL")
         .groupBy("season", "player_id", "opponent_abbr")
         .agg(F.count("*").alias("fact_rows"), F.expr("sum(greatest(receiving_yards_avg, 0)) AS yards"))
         .withColumn("node", F.xxhash64(*DEFENSE)),

@@ -68,7 +68,9 @@ def _power_in_task(results: pd.DataFrame) -> pd.DataFrame:
     )
     weight, margin = teams["games"].to_numpy() + PRIOR_GAMES, teams["total_margin"].to_numpy(float)
     rating, residual = np.zeros(len(teams)), margin
-    while np.abs(residual).max() > RATING_TOLERANCE:
+    # With junk scores in the billions, doubles can't get any closer than this.
+    tolerance = max(RATING_TOLERANCE, 1e-12 * np.abs(margin).max())
+    while np.abs(residual).max() > tolerance:
         rating += residual / weight
         residual = margin + np.bincount(own, rating[other]) - weight * rating
     return teams.assign(total_margin=margin, above_average=rating).reset_index()

@@ -94,7 +94,8 @@ def test_adjusted_yards_equal_a_long_plain_iteration(spark, task_rows):
     facts = [
         fact(player_id=player, opponent_abbr=defense, receiving_yards_avg=yards) for player, defense, yards in rows
     ]
-    found = adjusted_yards(frame(spark, [*facts, fact(player_id="passer")], FACTS.columns), task_rows)
+    unusable = [fact(player_id="passer"), fact(opponent_abbr="A", receiving_yards_avg=np.inf)]
+    found = adjusted_yards(frame(spark, facts + unusable, FACTS.columns), task_rows)
     expected = [
         (2024, player, len(met), np.mean([yards for _, yards in met]), level[player])
         for player, met in by_player.items()

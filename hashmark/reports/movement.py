@@ -89,7 +89,8 @@ def moneyline_arbitrage(lines: DataFrame, max_age: timedelta = timedelta(minutes
     """The quote times at which the best standing prices on both sides guaranteed a profit.
 
     A period is looked at only if the best prices within its reach would do so, which rules most
-    periods out. In the others, each quote time looks up each active book's standing quote.
+    periods out. In the others, each quote time looks up each active book's standing quote, so the
+    work grows with quotes times the handful of books, never with pairs of quotes.
     """
     span = micros(max_age)
     quotes = lines.selectExpr(*GAME_BOOK, "unix_micros(line_timestamp) AS at", "home_moneyline", "away_moneyline")

@@ -49,7 +49,10 @@ def settle(closing: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _performances_by_name(facts: DataFrame) -> DataFrame:
-    """Per game and name that just one player has, that player's fact. A real id outranks surrogates."""
+    """Per game and name that just one player has, that player's fact.
+
+    A real id outranks surrogates. The only thing gathered is one player's spellings in one game.
+    """
     fact = F.struct(*FACT_PRECEDENCE, *MARKET_MEASURES.values())
     is_real = ~is_surrogate("player_id")
     return (

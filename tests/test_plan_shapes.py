@@ -69,6 +69,7 @@ def test_a_hot_game_is_split_when_the_calendar_is_too_large_to_broadcast(spark):
     games = quotes.groupBy("game_id").agg(F.max("line_timestamp").alias("kickoff"))
     as_on_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from hashmark.storage import materialize
 
+# Under one order of the nodes a star of any size collapses in two passes. A new order breaks up long chains.
+PASSES_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected ``edges`` (columns ``a``, ``b``) with its ``component``.
@@ -17,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = materialize(_undirected(edges), "edges")
     while not merges or not edges.isEmpty():
-        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges")
+        merged = materialize(_merge_into_neighbours(edges, seed=len(merges) // PASSES_PER_ORDER), "merges")
         merges.append(merged)
         edges = materialize(_contract(edges, merged), "edges")
 

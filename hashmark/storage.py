@@ -49,6 +49,10 @@ class Location:
         """Whether this is a file, or a folder with a file somewhere below it."""
         return self._file_system.isFile(self._handle) or any(child.has_data() for child in self.children())
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._handle)
 

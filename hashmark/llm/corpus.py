@@ -14,6 +14,7 @@ from hashmark.storage import Location
 # Spark's own limit of 64 MB suits narrow rows. Text functions need many times a batch as working memory.
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 SPREAD_BYTES = range(512 << 10, 256 << 20)
+BROADCAST_ROWS = 500_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -36,6 +37,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored rows of a few numbers each, marked for a broadcast only if their count allows it."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def whole_text() -> Column:
     """The ``text`` column as the operators read it: never null and always valid UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))

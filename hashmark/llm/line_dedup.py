@@ -38,7 +38,16 @@ _OUTCOME = pa.struct({"n_lines": pa.int64(), "n_dropped": pa.int64(), "kept_text
 def dedup_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """Insert ``docs`` into a new ``LineIndex`` and apply it to them, hashing their lines only once."""
     lines = _line_keys(docs, min_characters)
-    return LineIndex.empty(docs.sparkSession, min_characters)._insert(lines)._apply(docs, lines)
+    return _with_outcome(docs, LineIndex.empty(docs.sparkSession, min_characters)._insert(lines)._losses(lines))
+
+
+def drop_shared_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:
+    """``docs`` with the ``text`` that ``dedup_lines`` keeps and no other change. A null text stays null."""
+    name = private_name("row")
+    other_columns = F.struct("*").withField("text", F.lit("")).alias(name)
+    deduplicated = dedup_lines(docs.select("doc_id", "text", other_columns), min_characters)
+    text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
+    return deduplicated.select(F.col(name).withField("text", text).alias(name)).select(f"{name}.*")
 
 
 def restored_text(kept_text: Column | str = "kept_text", dropped: Column | str = "dropped") -> Column:
@@ -111,7 +120,7 @@ class LineIndex:
         Texts are split at line feeds, and a null or empty text is one empty line. The owner of a key
         keeps all of its lines with that key. A row without an id holds no key and loses no line.
         """
-        return self._apply(docs, _line_keys(docs, self.min_characters))
+        return _with_outcome(docs, self._losses(_line_keys(docs, self.min_characters)))
 
     def owners(self, keys: DataFrame) -> DataFrame:
         """``key`` and ``owner`` of those ``keys`` that are shared."""
@@ -164,15 +173,18 @@ class LineIndex:
         changes = _addressed(gained.unionByName(lost), self.shards)
         return changes.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(update, _TABLES["filters"])
 
-    def _apply(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
-        def drop_batch(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
-            return pa.array(map(_drop_lines, python_values(texts.cast(pa.binary())), lost_keys.to_pylist()), _OUTCOME)
+    def _losses(self, lines: DataFrame) -> DataFrame:
+        return look_up(lines, self.owners(lines), ["key"]).where("doc_id <> owner")
+
+
+def _with_outcome(docs: DataFrame, losses: DataFrame) -> DataFrame:
+    def drop_batch(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
+        return pa.array(map(_drop_lines, python_values(texts.cast(pa.binary())), lost_keys.to_pylist()), _OUTCOME)
 
-        identity, name = row_identity(), private_name("lost")
-        lost = look_up(lines, self.owners(lines), ["key"]).where("doc_id <> owner")
-        lost = lost.groupBy(*identity).agg(F.collect_set("key").alias(name))
-        outcome = arrow_column(drop_batch, _OUTCOME, whole_text(), name)
-        return with_fields(with_matches(docs, lost, identity), outcome).drop(name)
+    identity, name = row_identity(), private_name("lost")
+    lost = losses.groupBy(*identity).agg(F.collect_set("key").alias(name))
+    outcome = arrow_column(drop_batch, _OUTCOME, whole_text(), name)
+    return with_fields(with_matches(docs, lost, identity), outcome).drop(name)
 
 
 def _addressed(keys: DataFrame, shards: int) -> DataFrame:

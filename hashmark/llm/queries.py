@@ -13,10 +13,12 @@ from hashmark.llm.decontamination import find_contamination
 from hashmark.llm.language import identify_language, train_language_model
 from hashmark.llm.line_dedup import dedup_lines
 from hashmark.llm.mixing import cycled_weights, mix_sources, prose_weight, word_count
+from hashmark.llm.near_duplicates import near_duplicate_groups
 from hashmark.llm.personal_data import RECOGNIZERS, find_personal_data
 from hashmark.llm.repeated_spans import remove_repeated_spans
 from hashmark.llm.token_counts import count_tokens
 from hashmark.llm.toxicity import score_toxicity, train_toxicity_model
+from hashmark.llm.vector_duplicates import vector_duplicate_groups
 from hashmark.storage import materialize
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -86,6 +88,16 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at 75% of five-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(_documents(spark, data_dir)).drop("text_key")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group at a cosine of 0.9, and whether it is the one to keep."""
+    return vector_duplicate_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: counts and a digest of the certain kinds, and all spans."""
     spans = F.col("personal_spans")

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ASCII_SPACE = b" \t\n\v\f\r"
+# The usual multiplier for hashing 64-bit integers: its multiples spread most evenly.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -119,23 +121,22 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 
 
 def character_ngrams(texts: pa.Array, orders: Sequence[int], bits: int) -> Iterator[np.ndarray]:
-    """For each order, ``row << bits | bucket`` of every n-gram of the lower-cased texts.
+    """For each order, ``row << bits | hash`` of every n-gram of the lower-cased texts.
 
     Each text is framed by spaces, and control characters count as spaces. The n-grams that would
-    run past a text's end fall in bucket 0. The batch may have at most ``2 ** (32 - bits)`` rows.
+    run past a text's end have hash 0. The batch may have at most ``2 ** (63 - bits)`` rows.
     """
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     points, offsets = code_points(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << bits, np.diff(offsets))
-    points = np.maximum(np.append(points, np.zeros(max(orders), np.uint32)), ord(" "))
-    state = np.full(len(rows), 0x811C9DC5, np.uint32)
+    rows = np.repeat(np.arange(len(texts)) << bits, np.diff(offsets))
+    points = np.maximum(np.append(points, np.zeros(max(orders), np.uint64)), ord(" "))
+    state = np.zeros(len(rows), np.uint64)
     for order in range(1, max(orders) + 1):
-        state ^= state >> 15
         state += points[order - 1 : order - 1 + len(rows)]
-        state *= np.uint32(0x9E3779B1)
+        state *= GOLDEN_RATIO
         if order in orders:
-            cells = rows | (state >> (32 - bits))
+            cells = (state >> np.uint64(64 - bits)).view(np.int64)
             overhang = np.minimum(np.diff(offsets), order - 1)
-            past_end = ranges(offsets[1:] - overhang, overhang)
-            cells[past_end] = rows[past_end]
+            cells[ranges(offsets[1:] - overhang, overhang)] = 0
+            cells |= rows
             yield cells

@@ -17,7 +17,6 @@ REGISTER = np.dtype("<u2")
 # A pair is given up only if its log-likelihood at the threshold is this far below the best: five standard errors.
 REJECTION = 12.5
 
-_STRIDE = np.uint64(0x9E3779B97F4A7C15)
 _SETS_AT_ONCE = 32
 
 
@@ -32,7 +31,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.insert(hashes, np.repeat(words.offsets[1:], width), 0)
     shingles = np.zeros(len(padded) - width + 1, np.uint64)
     for ahead in range(width):
-        shingles *= _STRIDE
+        shingles *= arrays.GOLDEN_RATIO
         shingles += padded[ahead : ahead + len(shingles)]
 
     sizes = np.diff(words.offsets)
@@ -79,9 +78,10 @@ class JointEstimate:
         return (self._counts * np.log(np.maximum(chances, 1e-12))).sum(axis=0)
 
     def may_reach(self, threshold: float) -> np.ndarray:
-        """Whether the likelihood ratio leaves a similarity of at least ``threshold`` credible."""
+        """Whether the sizes allow a similarity of ``threshold``, and the likelihood ratio leaves it credible."""
+        is_possible = np.minimum(*self._shares) >= threshold * np.maximum(*self._shares) - 1e-12
         at_threshold = self.log_likelihood(np.maximum(self.similarity, threshold))
-        return self.log_likelihood(self.similarity) - at_threshold <= REJECTION
+        return is_possible & (self.log_likelihood(self.similarity) - at_threshold <= REJECTION)
 
 
 def _minima(elements: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndarray:
@@ -95,7 +95,7 @@ def _minima(elements: np.ndarray, offsets: np.ndarray, registers: int) -> np.nda
     seeds = arrays.scramble(elements)
     while len(seeds):
         turns = np.arange(emitted + 1, emitted + emitted // 2 + 2, dtype=np.uint64)
-        bits = arrays.scramble(seeds + _STRIDE * turns[:, None]).view(np.int64)
+        bits = arrays.scramble(seeds + arrays.GOLDEN_RATIO * turns[:, None]).view(np.int64)
         targets = rows * registers + ((bits & 0xFFFFFF) * registers >> 24)
         values = latest - np.log((((bits >> 24) & 0xFFFFFFFFFF) + 0.5) / 2**40).cumsum(axis=0)
         np.minimum.at(minima.ravel(), targets.ravel(), values.ravel())

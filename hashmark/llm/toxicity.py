@@ -1,8 +1,11 @@
 """Toxicity scores from character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-A feature is the presence of a hashed n-gram anywhere in the text, so one insult weighs as much in a
+A feature is the presence of an n-gram anywhere in the text, so one insult weighs as much in a
 long text as in a short one. Only n-grams that differ significantly between the classes become
 features; otherwise the chance weights of a long text's many rare n-grams would drown that insult.
+
+Counts by hash bucket only narrow the search for those n-grams. A feature is identified by a 54-bit
+hash, because a long enough text fills every bucket.
 """
 
 from collections.abc import Iterator
@@ -27,16 +30,19 @@ MIN_EVIDENCE = 15.0
 PENALTY = 3.0
 THRESHOLD = 0.3
 
+_NGRAM_BITS = 54
+_BELOW_BUCKET = _NGRAM_BITS - BUCKET_BITS
 _BUCKETS = 1 << BUCKET_BITS
 _BLOCK = 1 << 16
 _COUNTING_TASKS = 64
+_NGRAMS_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds are ``intercept`` plus the ``weights`` of those ``buckets`` that a text's n-grams fall in."""
+    """The log-odds are ``intercept`` plus the ``weights`` of those sorted ``ngrams`` hashes that a text has."""
 
-    buckets: np.ndarray
+    ngrams: np.ndarray
     weights: np.ndarray
     intercept: float
 
@@ -58,21 +64,30 @@ def train_toxicity_model(
     """
     prepare(docs.sparkSession)
     examples = materialize(_examples(docs, labels, max_training_rows), "toxicity-examples")
-    chosen = _log_count_ratios(examples).orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
-    buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
+    candidates = _telling_buckets(examples).orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
+    if not len(candidates):
+        toxic, clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log(toxic / (clean + 1)) if toxic else -np.inf)
+    buckets, toxic_share = candidates["bucket"].to_numpy(), candidates["toxic_share"][0].as_py()
+
+    def candidate_lists(texts: pa.Array) -> pa.Array:
+        return lists_by_row(*_ngrams_in(texts, buckets), len(texts))
+
+    found = arrow_column(candidate_lists, pa.list_(pa.int64()), "text").alias("ngrams")
+    found = materialize(examples.select("doc_id", "toxic", found), "toxicity-ngrams")
+    ngrams, ratios = _features(found, toxic_share, max_features)
 
-    def feature_lists(texts: pa.Array) -> pa.Array:
-        return lists_by_row(*_present(texts, buckets), len(texts))
+    def feature_lists(lists: pa.Array) -> pa.Array:
+        rows = lists.value_parent_indices().to_numpy()
+        return lists_by_row(*_among(ngrams, rows, lists.flatten().to_numpy()), len(lists))
 
-    features = arrow_column(feature_lists, pa.list_(pa.int32()), "text").alias("features")
-    sample = examples.select("doc_id", "toxic", features).toArrow().sort_by("doc_id")
-    if not len(sample):
-        return ToxicityModel(buckets, ratios, -np.inf)
+    features = arrow_column(feature_lists, pa.list_(pa.int32()), "ngrams").alias("features")
+    sample = found.select("doc_id", "toxic", features).toArrow().sort_by("doc_id")
     lists = sample["features"].combine_chunks()
     coefficients, intercept = fit_logistic(
         lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), ratios, sample["toxic"].to_numpy(), penalty
     )
-    return ToxicityModel(buckets, coefficients * ratios, intercept)
+    return ToxicityModel(ngrams, coefficients * ratios, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -84,7 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     prepare(docs.sparkSession)
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, features = _present(texts, model.buckets)
+        rows, features = _among(model.ngrams, *_ngrams_in(texts, model.ngrams >> _BELOW_BUCKET))
         return pa.array(sigmoid(np.bincount(rows, model.weights[features], len(texts)) + model.intercept))
 
     scored = docs.withColumn("score", arrow_column(score, pa.float64(), whole_text()))
@@ -98,11 +113,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return texts.groupBy("doc_id", "toxic").agg(F.min_by(whole_text(), text_key()).alias("text"))
 
 
-def _log_count_ratios(examples: DataFrame) -> DataFrame:
-    """``bucket``, ``ratio`` and ``evidence`` of every bucket that is significantly commoner in one class."""
+def _telling_buckets(examples: DataFrame) -> DataFrame:
+    """Every ``bucket`` with significant ``evidence``, and the ``toxic_share`` of all counted n-grams."""
     partial = examples.coalesce(_COUNTING_TASKS).select("toxic", "text")
     partial = partial.mapInArrow(_count_blocks, "first_bucket long, counts binary, clean long, toxic long")
-    return partial.groupBy("first_bucket").applyInArrow(_weigh_block, "bucket long, ratio double, evidence double")
+    return partial.groupBy("first_bucket").applyInArrow(_weigh_block, "bucket long, evidence double, toxic_share double")
 
 
 def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +127,8 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for label in (0, 1):
             texts = batch["text"].filter(batch["toxic"].to_numpy() == label)
             for rows in _portions(texts):
-                cells = distinct(np.concatenate(list(character_ngrams(texts[rows], ORDERS, BUCKET_BITS))))
+                by_order = character_ngrams(texts[rows], ORDERS, BUCKET_BITS)
+                cells = distinct(np.concatenate([cells.astype(np.uint32) for cells in by_order]))
                 np.add.at(counts[label], cells % _BUCKETS, np.uint32(1))
     counts[:, 0] = 0
     clean, toxic = counts.sum(axis=1).tolist()
@@ -122,31 +138,55 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _weigh_block(parts: pa.Table) -> pa.Table:
-    """Counts are smoothed in proportion to the classes' sizes, so that an unseen n-gram has ratio 0."""
     counts = sum(np.frombuffer(part, np.uint32).reshape(2, -1) for part in python_values(parts["counts"]))
-    totals = np.array([[parts[label].to_numpy().sum() + 1] for label in ("clean", "toxic")])
-    shares = totals / totals.sum()
-    expected = np.maximum(counts.sum(axis=0), 1) * shares
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    clean, toxic = np.log(counts / shares + 2)
-    keep = np.flatnonzero(evidence >= MIN_EVIDENCE)
-    first = parts["first_bucket"][0].as_py()
-    return pa.table({"bucket": first + keep, "ratio": (toxic - clean)[keep], "evidence": evidence[keep]})
+    clean, toxic = (parts[label].to_numpy().sum() + 1 for label in ("clean", "toxic"))
+    toxic_share = toxic / (clean + toxic)
+    evidence = _evidence(counts, toxic_share)
+    buckets = parts["first_bucket"][0].as_py() + np.arange(_BLOCK)
+    weighed = pa.table({"bucket": buckets, "evidence": evidence, "toxic_share": np.full(_BLOCK, toxic_share)})
+    return weighed.filter(evidence >= MIN_EVIDENCE)
+
+
+def _evidence(counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The G statistic of each column of clean and toxic counts."""
+    expected = np.outer([1 - toxic_share, toxic_share], np.maximum(counts.sum(axis=0), 1))
+    return 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+
+
+def _features(found: DataFrame, toxic_share: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most telling of the candidate n-grams, sorted, and their log-count ratios.
+
+    Counts are smoothed in proportion to the classes' sizes, so that an unseen n-gram would have ratio 0.
+    """
+    counted = found.select("toxic", F.explode("ngrams").alias("ngram")).groupBy("ngram")
+    counted = counted.agg(F.expr("count_if(toxic = 0) AS clean"), F.expr("count_if(toxic = 1) AS toxic"))
+    weight = F.col("clean") / (1 - toxic_share) + F.col("toxic") / toxic_share
+    commonest = counted.orderBy(weight.desc(), "ngram").limit(_NGRAMS_PER_BUCKET * max_features)
+    ngrams, clean, toxic = (column.to_numpy() for column in commonest.toArrow().sort_by("ngram").columns)
+    evidence = _evidence(np.array([clean, toxic]), toxic_share)
+    best = np.sort(np.argsort(-evidence, kind="stable")[: min(max_features, np.sum(evidence >= MIN_EVIDENCE))])
+    return ngrams[best], np.log((toxic / toxic_share + 2) / (clean / (1 - toxic_share) + 2))[best]
 
 
 def _portions(texts: pa.Array) -> Iterator[slice]:
-    return portions(texts, max_bytes=128 << 10, max_rows=1 << (32 - BUCKET_BITS))
-
-
-def _present(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a row and an index into ``buckets`` that it has, in the order of the rows."""
-    is_feature = np.zeros(_BUCKETS, bool)
-    is_feature[buckets] = True
-    found = [
-        cells[is_feature.take(cells % _BUCKETS)].astype(np.int64) + (rows.start << BUCKET_BITS)
-        for rows in _portions(texts)
-        for cells in character_ngrams(texts[rows], ORDERS, BUCKET_BITS)
-    ]
-    rows, present = np.divmod(distinct(np.concatenate(found)), _BUCKETS)
-    order = np.argsort(buckets)
-    return rows, order[np.searchsorted(buckets, present, sorter=order)]
+    return portions(texts, max_bytes=64 << 10, max_rows=1 << (63 - _NGRAM_BITS))
+
+
+def _ngrams_in(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and the hash of one of its n-grams that falls in ``buckets``, ordered by row."""
+    is_wanted = np.zeros(_BUCKETS, bool)
+    is_wanted[buckets] = True
+    rows, ngrams = [], []
+    for some in _portions(texts):
+        by_order = character_ngrams(texts[some], ORDERS, _NGRAM_BITS)
+        wanted = [cells[is_wanted.take(cells >> _BELOW_BUCKET & _BUCKETS - 1)] for cells in by_order]
+        own_rows, own_ngrams = np.divmod(distinct(np.concatenate(wanted)), 1 << _NGRAM_BITS)
+        rows.append(own_rows + some.start)
+        ngrams.append(own_ngrams)
+    return np.concatenate(rows), np.concatenate(ngrams)
+
+
+def _among(features: np.ndarray, rows: np.ndarray, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose n-gram is one of the sorted ``features``, with its index there."""
+    is_feature = np.isin(ngrams, features)
+    return rows[is_feature], np.searchsorted(features, ngrams[is_feature])

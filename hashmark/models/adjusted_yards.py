@@ -5,7 +5,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.models.learning import without_infinities
 from hashmark.operators.components import connected_components
 from hashmark.operators.independent import TASK_ROWS, solve_by_component
 from hashmark.operators.keyed import look_up
@@ -26,17 +25,19 @@ def adjusted_yards(facts: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
 
     Levels and factors are updated in turn. At the solution the factors of a league average exactly
     1; rescaling to that in every step removes the one direction in which the fit is slow.
+
+    A player with infinite yards has an infinite mean and level, and tells nothing about any defense.
     """
     meetings = materialize(
-        without_infinities(facts)
-        .where("receiving_yards_avg IS NOT NULL")
+        facts.where("receiving_yards_avg IS NOT NULL")
         .groupBy("season", "player_id", "opponent_abbr")
         .agg(F.count("*").alias("fact_rows"), F.expr("sum(greatest(receiving_yards_avg, 0)) AS yards"))
         .withColumn("node", F.xxhash64(*DEFENSE)),
         "meetings",
     )
-    first_defenses = meetings.groupBy(*PLAYER).agg(F.min("node").alias("b"))
-    leagues = connected_components(look_up(meetings, first_defenses, PLAYER).selectExpr("node AS a", "b"))
+    players = meetings.groupBy(*PLAYER).agg(F.min("node").alias("b"), (F.sum("yards") < np.inf).alias("is_finite"))
+    meetings = look_up(meetings, players, PLAYER).withColumn("fitted_yards", F.expr("IF(is_finite, yards, 0)"))
+    leagues = connected_components(meetings.selectExpr("node AS a", "b"))
     return solve_by_component(look_up(meetings, leagues, ["node"]), _in_task, _on_cluster, SCHEMA, task_rows)
 
 
@@ -45,18 +46,18 @@ def _in_task(meetings: pd.DataFrame) -> pd.DataFrame:
     player, defense = by_player.ngroup().to_numpy(), by_defense.ngroup().to_numpy()
     league, _ = pd.factorize(by_defense["component"].first())
     players = by_player[["fact_rows", "yards"]].sum()
-    gained, allowed = players.pop("yards").to_numpy(), by_defense["yards"].sum().to_numpy()
-    rows = meetings["fact_rows"].to_numpy()
+    gained, allowed = (group["fitted_yards"].sum().to_numpy() for group in (by_player, by_defense))
+    total, rows = players.pop("yards").to_numpy(), meetings["fact_rows"].to_numpy()
 
-    def levels(factor: np.ndarray) -> np.ndarray:
-        return gained / np.bincount(player, rows * factor[defense])
+    def levels(factor: np.ndarray, yards: np.ndarray = gained) -> np.ndarray:
+        return yards / np.bincount(player, rows * factor[defense])
 
     factor, change = np.ones(len(allowed)), np.inf
     while change > FACTOR_TOLERANCE:
         fitted = (PRIOR_YARDS + allowed) / (PRIOR_YARDS + np.bincount(defense, rows * levels(factor)[player]))
         fitted /= (np.bincount(league, fitted) / np.bincount(league))[league]
         factor, change = fitted, np.abs(fitted / factor - 1).max()
-    return players.assign(mean_yards=gained / players["fact_rows"], adjusted_yards=levels(factor)).reset_index()
+    return players.assign(mean_yards=total / players["fact_rows"], adjusted_yards=levels(factor, total)).reset_index()
 
 
 def _on_cluster(meetings: DataFrame) -> DataFrame:
@@ -68,15 +69,16 @@ def _on_cluster(meetings: DataFrame) -> DataFrame:
                 F.sum("fact_rows").alias("fact_rows"),
                 F.expr("sum(yards) / sum(fact_rows) AS mean_yards"),
                 F.expr("sum(yards) / sum(fact_rows * factor) AS adjusted_yards"),
+                F.expr("sum(fitted_yards) / sum(fact_rows * factor) AS level"),
             )
         )
 
     factors, change = meetings.select(*DEFENSE).distinct().withColumn("factor", F.lit(1.0)), np.inf
     while change > FACTOR_TOLERANCE:
         fitted = (
-            look_up(meetings, levels(factors).select(*PLAYER, "adjusted_yards"), PLAYER)
+            look_up(meetings, levels(factors).select(*PLAYER, "level"), PLAYER)
             .groupBy("component", *DEFENSE)
-            .agg(F.expr(f"({PRIOR_YARDS} + sum(yards)) / ({PRIOR_YARDS} + sum(fact_rows * adjusted_yards)) AS raw"))
+            .agg(F.expr(f"({PRIOR_YARDS} + sum(fitted_yards)) / ({PRIOR_YARDS} + sum(fact_rows * level)) AS raw"))
         )
         rescaled = materialize(
             look_up(fitted, fitted.groupBy("component").agg(F.avg("raw").alias("league_mean")), ["component"])
@@ -85,4 +87,4 @@ def _on_cluster(meetings: DataFrame) -> DataFrame:
             "defense-factors",
         )
         factors, change = rescaled.drop("change"), rescaled.agg(F.max("change")).first()[0]
-    return levels(factors)
+    return levels(factors).drop("level")

@@ -31,9 +31,9 @@ PRIOR_YARDS = 2000
 def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
     """Predict each player-week's yards from the player's history, the opponent and the slot.
 
-    The model learns the departure from ``baseline_yards``, the training mean of the position.
+    The model learns the departure from ``baseline_yards``, the training mean of the position. Infinite
+    yards are reported as they are, but the model neither learns nor predicts from those weeks.
     """
-    facts = without_infinities(facts)
     is_training = F.col("season") < first_held_out_season
     weeks = materialize(
         facts.groupBy(*PLAYER_WEEK).agg(
@@ -43,11 +43,13 @@ def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
         "player-weeks",
     )
     training = weeks.where(is_training)
-    overall_mean = training.agg(F.avg("yards")).first()[0] or 0.0
-    baselines = materialize(training.groupBy("position").agg(F.avg("yards").alias("baseline_yards")), "baselines")
+    finite_yards = F.when(F.abs("yards") < float("inf"), F.col("yards"))
+    means = F.avg("yards").alias("baseline_yards"), F.avg(finite_yards).alias("usual_yards")
+    overall_means = training.agg(*means).fillna(0.0).first().asDict()
+    baselines = materialize(training.groupBy("position").agg(*means), "baselines")
 
-    surplus = F.col("yards") - F.col("baseline_yards")
-    level = F.col("baseline_yards") + F.col("career_surplus")
+    surplus = finite_yards - F.col("usual_yards")
+    level = F.col("usual_yards") + F.col("career_surplus")
     history = {
         "career_surplus": _shrunk_mean(surplus, _earlier("player_id"), prior_weeks=2),
         "season_surplus": _shrunk_mean(surplus, _earlier("player_id", "season"), prior_weeks=2),
@@ -57,16 +59,16 @@ def forecast_yards(facts: DataFrame, first_held_out_season: int) -> DataFrame:
         "opponent_effect": level * F.col("softness"),
         **{f"slot_{slot.key}": F.when(F.col("time_slot") == slot.name, level).otherwise(0.0) for slot in SLOTS},
     }
-    examples = look_up(weeks, baselines, ["position"], "left").fillna({"baseline_yards": overall_mean})
+    examples = look_up(weeks, baselines, ["position"], "left").fillna(overall_means)
     examples = look_up(examples.withColumns(history), defense_softness(facts), DEFENSE_WEEK).withColumns(context)
     examples = materialize(examples, "yard-examples")
-    predicted_surplus = fit_linear(examples.where(is_training), [*history, *context], surplus)
+    predicted_surplus = fit_linear(examples.where(is_training & surplus.isNotNull()), [*history, *context], surplus)
     forecasts = examples.where(~is_training).select(
         *PLAYER_WEEK,
         "position",
         "yards",
         "baseline_yards",
-        (F.col("baseline_yards") + predicted_surplus).alias("predicted_yards"),
+        (F.col("usual_yards") + predicted_surplus).alias("predicted_yards"),
     )
     errors = forecasts.agg(*(root_mean_squared_error("yards", name) for name in ("predicted_yards", "baseline_yards")))
     log.info("held-out root mean squared error: %s yards; baseline: %s", *errors.first())
@@ -146,7 +148,7 @@ def predict_home_wins(games: DataFrame, first_held_out_season: int) -> DataFrame
 
 def defense_softness(facts: DataFrame) -> DataFrame:
     """Per opponent and week: how far its yards allowed that season had exceeded the average so far."""
-    weekly = facts.groupBy(*DEFENSE_WEEK).agg(
+    weekly = without_infinities(facts).groupBy(*DEFENSE_WEEK).agg(
         F.sum(total_yards()).alias("allowed"), F.count("*").alias("fact_rows")
     )
     average = weekly.groupBy("season", "week").agg(F.expr("sum(allowed) / sum(fact_rows) AS average"))

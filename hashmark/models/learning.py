@@ -16,7 +16,7 @@ PRIOR_EXAMPLES = 5.0
 
 
 def without_infinities(rows: DataFrame) -> DataFrame:
-    """An infinite measure counts as missing, since a single one would spoil every mean that it enters."""
+    """For features only: an infinite measure counts as missing, since it would spoil every mean that it enters."""
     doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
     return rows.withColumns({name: F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)") for name in doubles})
 

@@ -6,6 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.numbers import or_zero
 from hashmark.models.learning import feature_vector
 from hashmark.schemas import FEED_MEASURES
 
@@ -13,19 +14,21 @@ log = logging.getLogger(__name__)
 
 # The most common position comes first; it is the answer when there is nothing to learn from.
 POSITIONS = ("WR", "RB", "QB", "TE", "DEF")
-# Beyond every real value. A null measure becomes the lower limit, which one split can separate.
-LIMIT = 1_000_000_000
 
 
 def infer_positions(stats: DataFrame, first_held_out_season: int) -> DataFrame:
     """Predict the position of every unlabelled row, and of the held-out rows as a check."""
     positions = F.array(*map(F.lit, POSITIONS))
-    bounded = {name: F.expr(f"least(greatest({name}, -{LIMIT}), {LIMIT})") for name in FEED_MEASURES}
-    examples = stats.withColumns(bounded).select(
+    # The arctangent keeps the order of all values, which is all that a tree uses, and makes infinite ones finite.
+    features = {
+        **{f"has_{name}": F.isnotnull(name).cast("double") for name in FEED_MEASURES},
+        **{name: F.atan(or_zero(name)) for name in FEED_MEASURES},
+    }
+    examples = stats.withColumns(features).select(
         "stat_seq",
         "position",
         "season",
-        feature_vector(FEED_MEASURES),
+        feature_vector(list(features)),
         (F.nullif(F.array_position(positions, F.col("position")), F.lit(0)) - 1).cast("double").alias("label"),
     )
     training = examples.where(F.isnotnull("label") & (F.col("season") < first_held_out_season))

@@ -16,6 +16,8 @@ AVERAGE_RATING = 100.0
 PRIOR_GAMES = 4
 # No power rating is further than this from its exact value.
 RATING_TOLERANCE = 1e-6
+# With junk scores in the billions, doubles get no closer than this share of the league's largest total margin.
+RELATIVE_TOLERANCE = 1e-13
 
 STARTING_ELO = 1500.0
 ELO_STEP = 20
@@ -61,16 +63,17 @@ def _results_by_league(games: DataFrame) -> DataFrame:
 
 
 def _power_in_task(results: pd.DataFrame) -> pd.DataFrame:
-    teams = results.groupby(["season", "team_abbr"])["margin"].agg(games="size", total_margin="sum")
+    by_team_season = results.groupby(["season", "team_abbr"])
+    teams = by_team_season["margin"].agg(games="size", total_margin="sum")
     own, other = (
         teams.index.get_indexer(pd.MultiIndex.from_frame(results[["season", side]]))
         for side in ("team_abbr", "opponent")
     )
     weight, margin = teams["games"].to_numpy() + PRIOR_GAMES, teams["total_margin"].to_numpy(float)
     rating, residual = np.zeros(len(teams)), margin
-    # With junk scores in the billions, doubles can't get any closer than this.
-    tolerance = max(RATING_TOLERANCE, 1e-12 * np.abs(margin).max())
-    while np.abs(residual).max() > tolerance:
+    largest = teams["total_margin"].abs().groupby(by_team_season["component"].first()).transform("max")
+    tolerance = np.maximum(RATING_TOLERANCE, RELATIVE_TOLERANCE * largest.to_numpy())
+    while (np.abs(residual) > tolerance).any():
         rating += residual / weight
         residual = margin + np.bincount(own, rating[other]) - weight * rating
     return teams.assign(total_margin=margin, above_average=rating).reset_index()
@@ -79,9 +82,12 @@ def _power_in_task(results: pd.DataFrame) -> pd.DataFrame:
 def _power_on_cluster(results: DataFrame) -> DataFrame:
     """Preconditioned conjugate gradients, with one join and one pass of totals per step."""
     team = ["season", "team_abbr"]
+    teams = results.groupBy("component", *team).agg(
+        F.count("*").alias("games"), F.sum("margin").cast("double").alias("total_margin")
+    )
+    tolerance = F.greatest(F.lit(RATING_TOLERANCE), RELATIVE_TOLERANCE * F.max(F.abs("total_margin")))
     state = (
-        results.groupBy(*team)
-        .agg(F.count("*").alias("games"), F.sum("margin").cast("double").alias("total_margin"))
+        look_up(teams, teams.groupBy("component").agg(tolerance.alias("tolerance")), ["component"])
         .selectExpr("*", f"games + {PRIOR_GAMES} AS weight", "0D AS above_average", "total_margin AS residual")
         .withColumn("direction", F.expr("residual / weight"))
     )
@@ -94,12 +100,12 @@ def _power_on_cluster(results: DataFrame) -> DataFrame:
         stepped = state.join(opponents, team).withColumn("effect", F.expr("weight * direction - opponents"))
         state = materialize(stepped.drop("opponents"), "power-ratings")
         totals = state.selectExpr(
-            "max(abs(residual)) AS worst",
+            "bool_and(abs(residual) <= tolerance) AS is_solved",
             "sum(residual * residual / weight) AS error",
             "sum(direction * effect) AS curvature",
             "sum(effect * effect / weight) AS effect_size",
         ).first()
-        if totals.worst <= RATING_TOLERANCE:
+        if totals.is_solved:
             return state.select(*team, "games", "total_margin", "above_average")
         step = totals.error / totals.curvature
         momentum = max(step * step * totals.effect_size / totals.error - 1, 0.0)
@@ -113,10 +119,13 @@ def _power_on_cluster(results: DataFrame) -> DataFrame:
         )
 
 
+def elo_expectation(own, opponent):
+    """The chance of winning at these ratings, for NumPy arrays and Spark columns alike."""
+    return 1 / (1 + 10 ** ((opponent - own) / ELO_SCALE))
+
+
 def _elo_change(own, opponent, margin_sign):
-    """The change from one game, for NumPy arrays and Spark columns alike."""
-    expected = 1 / (1 + 10 ** ((opponent - own) / ELO_SCALE))
-    return ELO_STEP * ((margin_sign + 1) / 2 - expected)
+    return ELO_STEP * ((margin_sign + 1) / 2 - elo_expectation(own, opponent))
 
 
 def _elo_in_task(results: pd.DataFrame) -> pd.DataFrame:

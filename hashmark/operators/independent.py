@@ -3,8 +3,12 @@
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hashmark.operators.keyed import look_up
 from hashmark.storage import materialize
@@ -23,19 +27,37 @@ def solve_by_component(
 
     An iterative method costs a shuffle per step on the cluster, but a single shuffle in all if
     each component fits in a task. Components of up to ``task_rows`` rows are therefore hashed into
-    packs for ``in_task``, and only the larger ones go through ``on_cluster``.
+    packs for ``in_task``, and only the larger ones go through ``on_cluster``. Both must solve the
+    same equations to the same tolerance.
+
+    ``in_task`` sees and returns integer codes in place of text, because pandas would take strings
+    that differ only after a NUL for equal.
     """
     rows = materialize(rows, "components")
     sizes = rows.groupBy("component").count()
     is_large = F.col("count") > task_rows
     total, large_components = sizes.agg(F.sum("count"), F.count_if(is_large)).first()
     packs = max(rows.sparkSession.sparkContext.defaultParallelism, (total or 0) // max(task_rows, 1))
+    solve = _on_codes(in_task, to_arrow_schema(StructType.fromDDL(schema)))
 
     def in_packs(small: DataFrame) -> DataFrame:
-        return small.groupBy(F.pmod(F.xxhash64("component"), F.lit(packs))).applyInPandas(in_task, schema)
+        return small.groupBy(F.pmod(F.xxhash64("component"), F.lit(packs))).applyInArrow(solve, schema)
 
     if not large_components:
         return in_packs(rows)
     large = sizes.where(is_large)
     solved = on_cluster(materialize(look_up(rows, large, ["component"], "left_semi"), "large-components"))
     return in_packs(look_up(rows, large, ["component"], "left_anti")).unionByName(solved)
+
+
+def _on_codes(in_task: Callable[[pd.DataFrame], pd.DataFrame], result: pa.Schema) -> Callable[[pa.Table], pa.Table]:
+    def solve(rows: pa.Table) -> pa.Table:
+        columns = dict(zip(rows.column_names, rows.columns))
+        texts = {name: column.combine_chunks() for name, column in columns.items() if pa.types.is_string(column.type)}
+        values = pa.concat_arrays(texts.values()).unique()
+        codes = {name: pc.index_in(column, values) for name, column in texts.items()}
+        solved = in_task(pa.table(columns | codes).to_pandas())
+        decoded = {name: values.take(solved[name].to_numpy()) if name in texts else solved[name] for name in result.names}
+        return pa.table(decoded).cast(result)
+
+    return solve

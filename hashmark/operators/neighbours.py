@@ -21,6 +21,7 @@ from hashmark.storage import materialize
 
 CELL_POINTS = 500_000
 BLOCK_POINTS = 128
+QUERIES_AT_ONCE = 8_192
 # The cuts are learnt from a bounded sample. It affects the balance of the cells, never the result.
 SAMPLE_PER_CELL = 64
 MOST_CELLS = 32_768
@@ -79,7 +80,8 @@ def nearest_neighbours(
     at_home = materialize(placed.groupBy("cell").applyInPandas(search_at_home, pair_schema), "home-neighbours")
     bounds = at_home.groupBy(*key).agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
     visitors = placed.join(bounds, key, "left").mapInPandas(visit_other_cells, placed_schema)
-    elsewhere = visitors.groupBy("cell").cogroup(placed.groupBy("cell")).applyInPandas(search, pair_schema)
+    visitors, hosts = (side.groupBy("cell", "party") for side in visiting_parties(visitors, placed, key, cell_points))
+    elsewhere = visitors.cogroup(hosts).applyInPandas(search, pair_schema)
     return (
         stack(at_home, elsewhere, twins)
         .withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy("distance", *similar_key)))
@@ -88,6 +90,18 @@ def nearest_neighbours(
     )
 
 
+def visiting_parties(
+    visitors: DataFrame, residents: DataFrame, key: Sequence[str], party_points: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each cell's visitors split into parties of about ``party_points``, and its residents once per ``party``."""
+    visitors = materialize(visitors, "visitors")
+    sizes = visitors.groupBy("cell").agg(F.ceil(F.count("*") / party_points).alias("parties"))
+    return (
+        look_up(visitors, sizes, ["cell"]).withColumn("party", F.pmod(F.xxhash64(*key), "parties")).drop("parties"),
+        look_up(residents, sizes, ["cell"]).selectExpr("* EXCEPT (parties)", "explode(sequence(0, parties - 1)) AS party"),
+    )
+
+
 def _pair_columns(points: DataFrame, key: list[str]) -> dict[str, str]:
     types = dict(points.dtypes)
     return {f"{prefix}{name}": types[name] for prefix in ("", "similar_") for name in key}
@@ -156,6 +170,10 @@ def _nearest(
     members = dict(_cells_within(blocks, points, np.zeros(len(points))))
 
     def improve(rows: np.ndarray, block: np.ndarray) -> None:
+        for first in range(0, len(rows), QUERIES_AT_ONCE):
+            improve_some(rows[first : first + QUERIES_AT_ONCE], block)
+
+    def improve_some(rows: np.ndarray, block: np.ndarray) -> None:
         squares = sum((queries[rows, axis, None] - points[block, axis]) ** 2 for axis in range(points.shape[1]))
         squares[query_owners[rows, None] == owners[block]] = np.inf
         all_distances = np.hstack([distances[rows], np.sqrt(squares)])

@@ -3,6 +3,8 @@
 People are established from the ids that can be trusted. Every other record is compared with the
 people on its team, and with the only bearer of its name in its league, by a learnt matcher. Since
 records attach to people and never to each other, an ambiguous initial cannot fuse two of them.
+The matcher also trains on strangers, and abstains unless one person is far likelier than the others
+and than nobody.
 """
 
 import logging
@@ -24,13 +26,19 @@ log = logging.getLogger(__name__)
 
 RECORD = ("source", "source_id", "player_name", "team_abbr", "position", "season", "game_id")
 MAX_EDITS = 2
-ACCEPTED_FROM = 0.5
+ACCEPTED_FROM = 0.8
+# One in this many people is hidden from the matcher's exercises, so that their records have no right answer.
+WITHHELD_ONE_IN = 10
+NOBODY = ""
 
 # What the matcher sees of a record and a candidate. Ids are never among it.
 FEATURES = {
     "edits": "distance",
     "abbreviated": "int(is_abbreviation)",
     "abbreviated_edits": "IF(is_abbreviation, distance, 0)",
+    "both_names_differ": "int(NOT is_elsewhere AND "
+    "split_part(text, ' ', 1) <> split_part(target, ' ', 1) AND split_part(text, ' ', -1) <> split_part(target, ' ', -1) "
+    "AND levenshtein(replace(text, ' '), replace(target, ' ')) > 1)",
     "other_team": "int(is_elsewhere)",
     "same_position": "coalesce(int(position = known_position), 0)",
     "other_position": "coalesce(int(position <> known_position), 0)",
@@ -61,27 +69,32 @@ def link_records(records: DataFrame, facts: DataFrame) -> DataFrame:
 
     ``linked_by`` is 'id' where the record's own id was trusted and 'model' where the matcher chose
     the person, with its ``match_probability``. Otherwise it is 'none', and the records of that
-    name and team share a made-up master id. ``facts`` tell which teams form a league.
+    name on the team that most of them share get one made-up master id.
+    ``facts`` tell which teams form a league.
     """
     records = materialize(_comparable(records), "player-records")
     trusted, leagues = run_together(
         records.sparkSession, lambda: materialize(_trusted(records), "trusted-records"), lambda: _leagues(facts)
     )
-    questions = stack(records.join(trusted, "record_id", "left_anti"), _exercises(trusted))
-    candidates = materialize(_candidates(questions, trusted, leagues), "link-candidates")
-    probability = _fit_matcher(candidates.where("true_id IS NOT NULL"))
+    questions = records.join(trusted, "record_id", "left_anti")
+    is_withheld = F.pmod(F.xxhash64("master_id"), F.lit(WITHHELD_ONE_IN)) == 0
+    exercises = materialize(_exercises(trusted, is_withheld), "link-exercises")
+    candidates, probability = run_together(
+        records.sparkSession,
+        lambda: _candidates(questions.withColumn("true_id", F.lit(NOBODY)), trusted, leagues),
+        lambda: _fit_matcher(exercises, _candidates(exercises, trusted.where(~is_withheld), leagues)),
+    )
+    matches = materialize(_best_matches(candidates, probability), "link-matches")
 
     links = stack(
         trusted.selectExpr("record_id", "master_id", "'id' AS linked_by"),
-        _best_matches(candidates.where("true_id IS NULL"), probability).selectExpr(
-            "record_id", "master_id", "'model' AS linked_by", "match_probability"
-        ),
+        matches.selectExpr("record_id", "master_id", "'model' AS linked_by", "match_probability"),
+        _strangers(questions.join(matches, "record_id", "left_anti")),
     )
-    stranger = "IF(name IS NULL, record_id, md5(concat_ws('|', name, array_sort(teams))))"
     return records.join(links, "record_id", "left").selectExpr(
         *RECORD,
         "source_rows",
-        f"coalesce(master_id, concat('unlinked_', {stranger})) AS master_id",
+        "coalesce(master_id, concat('unlinked_', coalesce(stranger, record_id))) AS master_id",
         "coalesce(linked_by, 'none') AS linked_by",
         "match_probability",
     )
@@ -132,19 +145,38 @@ def _leagues(facts: DataFrame) -> DataFrame:
     return connected_components(meetings).toDF("team", "league")
 
 
-def _exercises(trusted: DataFrame) -> DataFrame:
-    """Questions with a known answer: trusted records in full, abbreviated, or one letter short."""
+def _exercises(trusted: DataFrame, is_withheld: Column) -> DataFrame:
+    """Questions with a known answer: trusted names in full, abbreviated, one letter short or with two swapped.
+
+    The answer is ``NOBODY`` for withheld people, and for look-alikes whose first and last names both differ.
+    """
+    place = "int(pmod(xxhash64(name, season), length(name))) + 1"
+    forms = F.array(
+        "name",
+        with_initial("name"),
+        F.expr(f"overlay(name, '', {place}, 1)"),
+        F.expr(f"overlay(name, reverse(substring(name, {place}, 2)), {place})"),
+        F.regexp_replace("name", r"^(\S)[^\sq](.* \S*)[^\sq](\S)$", "$1q$2q$3"),
+    )
     known = trusted.where("name IS NOT NULL").groupBy("name", "role", "season", "teams", "master_id")
-    dropped_letter = F.overlay("name", F.lit(""), F.expr("int(pmod(xxhash64(name, season), length(name))) + 1"), 1)
-    forms = F.array("name", with_initial("name"), dropped_letter)
+    form = F.pmod(F.hash("record_id"), F.size(forms))
+    is_look_alike = (form == F.size(forms) - 1) & (forms[form] != F.col("name"))
     return (
         known.agg(F.min("record_id").alias("record_id"))
-        .withColumn("name", F.get(forms, F.pmod(F.hash("record_id"), F.lit(3))))
-        .withColumn("role", F.expr("IF(xxhash64(record_id) < 0, role, NULL)"))
-        .withColumnRenamed("master_id", "true_id")
+        .withColumn("true_id", F.when(is_withheld | is_look_alike, NOBODY).otherwise(F.col("master_id")))
+        .withColumns({"name": forms[form], "role": F.expr("IF(xxhash64(record_id) < 0, role, NULL)")})
+        .drop("master_id")
     )
 
 
+def _strangers(unlinked: DataFrame) -> DataFrame:
+    """A ``stranger`` key of name and team. A prop, which names two teams, takes the commoner one for its name."""
+    sightings = unlinked.where("name IS NOT NULL").selectExpr("record_id", "name", "explode(teams) AS team").fillna("")
+    supported = look_up(sightings, sightings.groupBy("name", "team").count(), ["name", "team"])
+    likeliest = last_per_key(supported, ["record_id"], "count", "team")
+    return likeliest.selectExpr("record_id", "md5(concat_ws('|', name, team)) AS stranger")
+
+
 def _candidates(questions: DataFrame, trusted: DataFrame, leagues: DataFrame) -> DataFrame:
     """Each question with the people it could mean, and the ``FEATURES`` of each pairing."""
     asked, stints = run_together(
@@ -172,9 +204,10 @@ def _candidates(questions: DataFrame, trusted: DataFrame, leagues: DataFrame) ->
         .selectExpr("league", "text", "bearer.*", "0 AS distance", "false AS is_abbreviation", "true AS is_elsewhere")
     )
     traded = look_up(look_up(asked, leagues, ["team"]), sole_bearers, ["league", "text"])
-    return stack(teammates, traded).selectExpr(
+    pairings = stack(teammates, traded).selectExpr(
         "record_id", "true_id", "season", "master_id", *(f"{value} AS {name}" for name, value in FEATURES.items())
     )
+    return materialize(pairings, "link-candidates")
 
 
 def _stints(trusted: DataFrame) -> DataFrame:
@@ -189,19 +222,27 @@ def _stints(trusted: DataFrame) -> DataFrame:
     )
 
 
-def _fit_matcher(exercises: DataFrame) -> Column:
+def _fit_matcher(exercises: DataFrame, candidates: DataFrame) -> Column:
     """Fit on all seasons but the last, and report on that one. A single season serves as both."""
-    first_season, last_season = exercises.agg(F.min("season"), F.max("season")).first()
+    first_season, last_season = candidates.agg(F.min("season"), F.max("season")).first()
     is_held_out = F.col("season").eqNullSafe(last_season)
-    training = exercises if first_season == last_season else exercises.where(~is_held_out)
+    training = candidates if first_season == last_season else candidates.where(~is_held_out)
     probability = fit_logistic(training, list(FEATURES), F.col("master_id") == F.col("true_id"))
 
-    held_out = exercises.where(is_held_out)
-    linked, right = _best_matches(held_out, probability).selectExpr("count(*)", "count_if(master_id = true_id)").first()
-    log.info("held-out records: %d linked, %d of them to the right person", linked, right)
+    answers = _best_matches(candidates.where(is_held_out), probability)
+    scores = exercises.where(is_held_out).join(answers, "record_id", "left").selectExpr(
+        "avg(int(master_id = true_id))",
+        f"avg(int(master_id <=> true_id)) FILTER (WHERE true_id <> '{NOBODY}')",
+        f"avg(int(master_id IS NULL)) FILTER (WHERE true_id = '{NOBODY}')",
+    )
+    log.info("held-out precision: %s; recall: %s; strangers left unlinked: %s", *scores.first())
     return probability
 
 
 def _best_matches(candidates: DataFrame, probability: Column) -> DataFrame:
-    likely = candidates.withColumn("match_probability", probability).where(F.col("match_probability") >= ACCEPTED_FROM)
-    return last_per_key(likely.drop(*FEATURES), ["record_id"], "match_probability", "master_id")
+    """Each record's likeliest person, if likely enough. Their odds compete with the others' and with nobody's."""
+    people = candidates.groupBy("record_id", "master_id").agg(F.max(probability / (1 - probability)).alias("odds"))
+    best = people.groupBy("record_id").agg(
+        F.max_by("master_id", "odds").alias("master_id"), F.expr("max(odds) / (1 + sum(odds)) AS match_probability")
+    )
+    return best.where(F.col("match_probability") >= ACCEPTED_FROM)

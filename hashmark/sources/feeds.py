@@ -1,7 +1,7 @@
 """The folder in which the feeds land."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +13,7 @@ from hashmark.schemas import Columns, ddl
 from hashmark.session import tune
 from hashmark.sources import layouts
 from hashmark.sources.odds_documents import FETCH_LAYOUT, POLL_LAYOUT
+from hashmark.sources.parquet_layouts import read_layouts
 from hashmark.sources.team_names import TEAM_CODES
 from hashmark.storage import Location
 
@@ -26,8 +27,9 @@ class Feeds:
     """The landed feeds, each a Parquet file or folder ``<root>/<name>.parquet``.
 
     Every feed comes in its standard layout and with all its seasons; a job's season filter is
-    pushed down to the scan. Statistics, schedules and rosters must exist. The other feeds read as
-    empty when absent, but any other failure to read them is raised.
+    pushed down to the scan. Files with different columns are bound each in their own way. Statistics,
+    schedules and rosters must exist. The other feeds read as empty when absent, but any other
+    failure to read them is raised.
     """
 
     def __init__(self, spark: SparkSession, root: str, line_providers: Sequence[str] = LINE_PROVIDERS):
@@ -37,29 +39,32 @@ class Feeds:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return layouts.bind_stats(self._in_order("weekly_stats", "stat_seq"))
+        return self._bound("weekly_stats", "stat_seq", layouts.bind_stats)
 
     @cached_property
     def schedule(self) -> DataFrame:
-        return layouts.bind_schedule(self._in_order("schedules", "sched_seq"))
+        return self._bound("schedules", "sched_seq", layouts.bind_schedule)
 
     @cached_property
     def rosters(self) -> DataFrame:
-        return layouts.bind_rosters(self._in_order("rosters", "roster_seq"))
+        return self._bound("rosters", "roster_seq", layouts.bind_rosters)
 
     @cached_property
     def teams(self) -> DataFrame:
         if not self._has("team_desc"):
             return empty_frame(self.spark, layouts.TEAM_LAYOUT)
-        return layouts.bind_teams(self._in_order("team_desc", "team_seq"))
+        return self._bound("team_desc", "team_seq", layouts.bind_teams)
+
+    @cached_property
+    def line_provider(self) -> str:
+        """The first provider that has landed any file, or else the first of all."""
+        return next(filter(self._has, self._line_providers), self._line_providers[0])
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The quotes of the first provider that has landed any file."""
-        for provider in self._line_providers:
-            if self._has(provider):
-                return layouts.bind_lines(self._in_order(provider, "line_seq"))
-        return empty_frame(self.spark, layouts.LINE_LAYOUT)
+        if not self._has(self.line_provider):
+            return empty_frame(self.spark, layouts.LINE_LAYOUT)
+        return self._bound(self.line_provider, "line_seq", layouts.bind_lines)
 
     @cached_property
     def fallback_aliases(self) -> DataFrame:
@@ -79,21 +84,39 @@ class Feeds:
         return self._declared("event_odds", FETCH_LAYOUT)
 
     def raw(self, name: str) -> DataFrame:
-        """A feed under its provider's own column names."""
-        return self.spark.read.parquet(self._location(name).path)
-
-    def _in_order(self, name: str, sequence: str) -> DataFrame:
-        """A feed that was landed without its ``sequence`` column is numbered by file name, then row."""
-        feed = self.raw(name)
-        if sequence in feed.columns:
-            return feed
-        placed = feed.selectExpr("*", "_metadata.file_path AS landed_file", "_metadata.row_index AS landed_row")
-        files = placed.select("landed_file").distinct()
+        """A feed under its provider's own column names, which must be the same in all its files."""
+        first, *others = read_layouts(self._location(name))
+        if others:
+            raise ValueError(f"the files of the {name} feed have {len(others) + 1} different layouts")
+        return first
+
+    def with_raw_values(self, rows: DataFrame, name: str, sequence: str) -> DataFrame:
+        """``rows`` with ``raw``: the landed row of feed ``name`` that has their ``sequence`` number, as JSON."""
+        if not self._has(name):
+            return rows.withColumn("raw", F.lit(None).cast("string"))
+        landed = (feed.select(sequence, F.struct("*").alias("raw")) for feed in self._in_order(name, sequence))
+        as_json = F.to_json("raw", {"ignoreNullFields": "false", "timeZone": "UTC"})
+        return stack(*(rows.join(feed, sequence).withColumn("raw", as_json) for feed in landed))
+
+    def _bound(self, name: str, sequence: str, bind: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return stack(*map(bind, self._in_order(name, sequence)))
+
+    def _in_order(self, name: str, sequence: str) -> list[DataFrame]:
+        """The feed's layouts. One landed without its ``sequence`` column is numbered by file name, then row."""
+        feeds = read_layouts(self._location(name))
+        if any(sequence in feed.columns for feed in feeds):
+            return feeds
+        places = ("_metadata.file_path AS landed_file", "_metadata.row_index AS landed_row")
+        feeds = [feed.selectExpr("*", *places) for feed in feeds]
+        files = stack(*(feed.select("landed_file") for feed in feeds)).distinct()
         numbered = files.withColumn("file_number", F.row_number().over(Window.orderBy("landed_file")))
-        return look_up(placed, numbered, ["landed_file"]).selectExpr(
-            f"shiftleft(bigint(file_number), 32) + landed_row AS {sequence}",
-            "* EXCEPT (landed_file, landed_row, file_number)",
-        )
+        return [
+            look_up(feed, numbered, ["landed_file"]).selectExpr(
+                f"shiftleft(bigint(file_number), 32) + landed_row AS {sequence}",
+                "* EXCEPT (landed_file, landed_row, file_number)",
+            )
+            for feed in feeds
+        ]
 
     def _location(self, name: str) -> Location:
         return self._root / f"{name}.parquet"

@@ -1,7 +1,7 @@
 """Binding the providers' changing column names to one layout per feed.
 
-A target takes the first of its accepted names that the feed has. The choice holds for the whole
-feed: a null in the chosen column never falls back on another one.
+A target takes the first of its accepted names that a file has. The choice holds for the whole
+file: a null in the chosen column never falls back on another one.
 """
 
 from collections.abc import Mapping, Sequence

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.text import or_empty, trimmed
@@ -28,32 +28,38 @@ MARKET = f"struct<key: string, outcomes: array<{OUTCOME}>>"
 EVENT_ODDS = f"struct<bookmakers: array<struct<title: string, markets: array<{MARKET}>>>>"
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
-    """One row per poll with its parsed ``document``, which is null where ``is_broken``."""
-    return _parse(polls.dropDuplicates(["poll_id"]), EVENT_LIST, opening="[")
+def parse_polls(polls: DataFrame, once: bool = True) -> DataFrame:
+    """Each poll with its parsed ``document``, which is null where ``is_broken``.
+
+    Without ``once``, redelivered polls stay repeated, and no body has to be shuffled.
+    """
+    return _parse(polls.dropDuplicates(["poll_id"]) if once else polls, EVENT_LIST, opening="[")
 
 
-def parse_fetches(fetches: DataFrame) -> DataFrame:
-    """One row per fetch with its parsed ``document``, which is null where ``is_broken``."""
-    return _parse(fetches.dropDuplicates(["fetch_id"]), EVENT_ODDS, opening="{")
+def parse_fetches(fetches: DataFrame, once: bool = True) -> DataFrame:
+    """Each fetch with its parsed ``document``, in the manner of ``parse_polls``."""
+    return _parse(fetches.dropDuplicates(["fetch_id"]) if once else fetches, EVENT_ODDS, opening="{")
 
 
 def _parse(answers: DataFrame, schema: str, opening: str) -> DataFrame:
     """A body is broken unless it is one complete JSON value that starts with ``opening``.
 
     from_json alone would accept the start of a cut-off answer and ignore trailing text, so the
-    body is parsed inside an envelope whose last field must be reached. Only bodies that it flags
-    are parsed again, to tell bad syntax from a value of an unexpected type.
+    body must be the only element of a list in an envelope whose last field is reached. Only bodies
+    that from_json flags are parsed again, to tell bad syntax from a value of an unexpected type.
     """
-    envelope = F.concat(F.lit('{"document":'), "body", F.lit(',"complete":true}'))
+    envelope = F.concat(F.lit('{"values":['), "body", F.lit('],"complete":true}'))
     parsed = F.from_json(
         envelope,
-        f"document {schema}, complete boolean, flagged string",
-        {"columnNameOfCorruptRecord": "flagged", "allowSingleQuotes": "false"},
-    )
-    complete = F.when(F.isnull("parsed.flagged"), F.col("parsed.complete")).otherwise(
-        F.try_variant_get(F.try_parse_json(envelope), "$.complete", "boolean")
+        f"values array<{schema}>, complete boolean, flagged string",
+        {"columnNameOfCorruptRecord": "flagged", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    untyped = F.try_parse_json(envelope).try_cast("struct<values: array<variant>, complete: boolean>")
+
+    def is_whole(contents: Column) -> Column:
+        return contents["complete"] & (F.size(contents["values"]) == 1)
+
+    complete = F.when(F.isnull("parsed.flagged"), is_whole(F.col("parsed"))).otherwise(is_whole(untyped))
     is_sound = F.coalesce(F.col("body").rlike(rf"^\s*\{opening}") & complete, F.lit(False))
     return (
         answers.withColumn("parsed", parsed)
@@ -61,7 +67,7 @@ def _parse(answers: DataFrame, schema: str, opening: str) -> DataFrame:
         .selectExpr(
             *(name for name in answers.columns if name != "body"),
             "is_broken",
-            "IF(is_broken, NULL, parsed.document) AS document",
+            "IF(is_broken, NULL, parsed.values[0]) AS document",
             "IF(is_broken, body, NULL) AS body",
         )
     )
@@ -77,10 +83,10 @@ class SortedAnswers:
 
 
 def set_aside_broken(parsed: DataFrame, label: str) -> SortedAnswers:
-    """Run the parsing once, then split and count its result."""
+    """Run the parsing once and split its result. Answers are counted by the id in their first column."""
     stored = materialize(parsed, label)
     broken = stored.where("is_broken").drop("is_broken", "document")
-    broken_count = broken.count()
+    broken_count = broken.select(parsed.columns[0]).distinct().count()
     log.info("set aside %d broken %s", broken_count, label)
     return SortedAnswers(stored.where("NOT is_broken"), broken, broken_count)
 

@@ -46,10 +46,12 @@ class Snapshot:
         return self._current(PLAYERS)
 
     def as_stored(self, spec: TableSpec) -> DataFrame:
-        """A table with just the columns that its files have."""
+        """A table with just the columns that any of its files has: the known ones in order, then any others."""
         if not Location(self.spark, self._path(spec)).has_data():
             return self._current(spec)
-        return self.spark.read.parquet(self._path(spec))
+        rows = self.spark.read.option("mergeSchema", True).parquet(self._path(spec))
+        rows = rows.withColumns({name: rows[name].cast(spec.columns[name]) for name in spec.partition_by})
+        return rows.select(*(f"`{name}`" for name in {**spec.columns, **dict(rows.dtypes)} if name in rows.columns))
 
     def _current(self, spec: TableSpec) -> DataFrame:
         return conform(self.spark.read.schema(ddl(spec.columns)).parquet(self._path(spec)), spec.columns)

@@ -11,7 +11,7 @@ from hashmark.sources import layouts
 from hashmark.sources.feeds import read_stats_layouts
 from hashmark.sources.odds_documents import listed_events, parse_fetches, parse_polls, quoted_outcomes, set_aside_broken
 from hashmark.transforms.lines import clean_quotes
-from tests.builders import NOON, event, fetch, frame, land, poll, values
+from tests.builders import NOON, event, feed_table, fetch, frame, land, poll, values
 
 OLD_STATS = "stat_seq long, season long, week long, player_team string, opponent string, player string, carries string"
 
@@ -74,6 +74,7 @@ def test_only_complete_arrays_give_events(spark, tmp_path):
     whole = json.dumps([event(), event(id="e2")])
     broken = [None, "", "[", "<html></html>", json.dumps(event()), whole[:-1], whole[:-20], whole + "]", whole + " x"]
     broken += [whole + whole, whole + "}", whole.replace('"', "'"), whole.replace("}]", "},]"), "null"]
+    broken += [whole + ',"error":"cut"', f"{whole},{whole}", "[1],[2]", whole + ",null", '[{"id": NaN}]']
     sound = ["[]", json.dumps([None, event(id="é\n", commence_time="soon"), {}], indent=1) + "\n"]
     polls = land(spark, tmp_path, event_listings=[{"body": body} for body in broken + sound]).polls
 
@@ -108,3 +109,43 @@ def test_outcome_players_and_sides(spark, tmp_path):
         (2, "", " Bo", 2, None, False, False),
         (3, "", "", 3, 1, False, False),
     ]
+
+
+def test_trailing_members_and_infinite_numbers_break_a_document(spark, tmp_path):
+    sound = fetch(("Over", "Al", 1.5, -110))["body"]
+    bodies = [sound + ',"error":"cut"', sound + ",{}", sound.replace("1.5", "Infinity")]
+    parsed = parse_fetches(land(spark, tmp_path, event_odds=[{"body": body} for body in bodies]).fetches)
+    assert values(parsed, "is_broken") == [True] * 3
+    assert values(quoted_outcomes(parsed)) == []
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+@pytest.mark.parametrize(
+    ("name", "feed", "column", "old_name"),
+    [
+        ("weekly_stats", "stats", "team", "player_team"),
+        ("schedules", "schedule", "gameday", "game_date"),
+        ("betting_lines", "lines", "book", "SportsBook"),
+    ],
+)
+def test_each_file_of_a_feed_is_bound_by_its_own_columns(spark, tmp_path, name, feed, column, old_name, numbered):
+    rows = feed_table(name, [{column: "old"}, {column: "new"}, {column: None}])
+    sequence = rows.column_names[0]
+    rows = rows if numbered else rows.drop_columns(sequence)
+    files = rows[:1].rename_columns({column: old_name}), rows[1:2], rows[2:].append_column(old_name, [["no fallback"]])
+    (tmp_path / f"{name}.parquet").mkdir()
+    for number, table in enumerate(files):
+        pq.write_table(table, tmp_path / f"{name}.parquet" / f"[{number}] 100%.parquet")
+    bound = values(getattr(Feeds(spark, str(tmp_path)), feed), sequence, column)
+    assert [value for _, value in bound] == ["old", "new", None]
+
+
+def test_one_file_without_a_required_column_fails_the_feed(spark, tmp_path):
+    (tmp_path / "weekly_stats.parquet").mkdir()
+    rows = feed_table("weekly_stats", [{}])
+    for file, table in {"a.parquet": rows, "b.parquet": rows.drop_columns("team")}.items():
+        pq.write_table(table, tmp_path / "weekly_stats.parquet" / file)
+    with pytest.raises(layouts.MissingColumnError, match="no team column"):
+        Feeds(spark, str(tmp_path)).stats.count()
+    with pytest.raises(ValueError, match="2 different layouts"):
+        Feeds(spark, str(tmp_path)).raw("weekly_stats")

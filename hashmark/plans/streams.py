@@ -47,7 +47,7 @@ def stream_player_facts(spark: SparkSession, data_dir: str, settings: LoadSettin
 
 def stream_player_dimension(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Keep each player's latest name, position and team current as statistics arrive."""
-    return _replay_statistics(spark, data_dir, settings, LivePlayers).drop("stat_seq")
+    return _replay_statistics(spark, data_dir, settings, LivePlayers).drop("stat_seq", "bucket")
 
 
 def stream_line_board(spark: SparkSession, data_dir: str) -> DataFrame:

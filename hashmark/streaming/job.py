@@ -11,18 +11,18 @@ from pyspark.sql.types import StructType
 from hashmark.operators.keyed import stack
 from hashmark.schemas import TableSpec
 from hashmark.storage import Location
-from hashmark.warehouse.table import KeyedTable, Partition, StagedChange
+from hashmark.warehouse.table import KeyedTable, StagedChange
 
-BATCH_BYTES = 100 * 2**30
+# Spark skips files that are this much older than the newest one. Its own week would lose a copied backlog.
+MAX_FILE_AGE = "365000d"
 
 
-def landed_stream(
-    folder: Location, schema: StructType | str, most_bytes_per_batch: int | None = BATCH_BYTES
-) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``. A backlog is taken in several batches."""
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if most_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", most_bytes_per_batch)
+def landed_stream(folder: Location, schema: StructType | str) -> DataFrame:
+    """The Parquet files that appear anywhere under ``folder``, however old they are.
+
+    A batch takes all that has landed. A size limit would cut a delivery by file time, out of order.
+    """
+    reader = folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
     return reader.parquet(folder.path)
 
 
@@ -68,21 +68,17 @@ class SummaryJob(StreamingJob):
 
     @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
-        """The batch in the table's columns."""
+        """The batch in the table's columns. A key must always fall in the same partition."""
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
         """Reduce stored and new summaries to one row per key."""
 
-    def touched(self, batch: DataFrame) -> list[Partition]:
-        """The partitions that the batch can change. A key always falls in the same one."""
-        return self.table.partitions_of(self.summarise(batch))
-
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         def stage() -> StagedChange:
-            partitions = self.touched(batch)
-            summaries = stack(self.table.read(partitions), self.summarise(batch))
-            return self.table.stage_overwrite(self.combine(summaries), partitions)
+            with cached(self.summarise(batch)) as fresh:
+                partitions = self.table.partitions_of(fresh)
+                return self.table.stage_overwrite(self.combine(stack(self.table.read(partitions), fresh)), partitions)
 
         publish_once(self.table, batch_id, stage)
 

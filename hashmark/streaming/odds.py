@@ -3,11 +3,11 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.keyed import stack, without_keys_of
-from hashmark.schemas import LINES, PROPS, TableSpec, typed
+from hashmark.schemas import LINES, PROPS, Columns, TableSpec, typed
 from hashmark.session import run_together
 from hashmark.sources.layouts import bind_lines
 from hashmark.sources.odds_documents import EVENT_ODDS, FETCH_LAYOUT, POLL_LAYOUT, parse_fetches, parse_polls
@@ -20,29 +20,32 @@ from hashmark.warehouse.table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-EVENT_GAMES = TableSpec(
+# Consecutive polls share a partition, so that a batch and its few late polls touch only a few of them.
+POLLS_PER_RANGE = 1024
+POLL_RANGES = 1024
+
+
+def _by_poll_range(name: str, columns: Columns, key: tuple[str, ...], nullable_key: tuple[str, ...] = ()) -> TableSpec:
+    columns = {"poll_id": "bigint", **columns, "poll_range": "int"}
+    return TableSpec(name, columns, key, nullable_key, partition_by=("poll_range",), sort_by=("poll_id",))
+
+
+def _with_poll_range(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("poll_range", F.expr(f"int(pmod(poll_id DIV {POLLS_PER_RANGE}, {POLL_RANGES}))"))
+
+
+# A row without event and game records that the poll itself has arrived.
+EVENT_GAMES = _by_poll_range(
     "event_games",
-    {
-        "poll_id": "bigint",
-        **typed("string", "event_id", "game_id"),
-        **typed("int", "season", "week"),
-        "ts": "timestamp",
-    },
+    {**typed("string", "event_id", "game_id"), **typed("int", "season", "week"), "ts": "timestamp"},
     key=(*EVENT_KEY, "game_id"),
-    sort_by=("poll_id",),
+    nullable_key=("event_id", "game_id"),
 )
-WAITING_FETCHES = TableSpec(
-    "waiting_fetches",
-    {**typed("bigint", "fetch_id", "poll_id"), "event_id": "string", "document": EVENT_ODDS},
-    key=("fetch_id",),
-    sort_by=("poll_id",),
+WAITING_FETCHES = _by_poll_range(
+    "waiting_fetches", {"fetch_id": "bigint", "event_id": "string", "document": EVENT_ODDS}, key=("fetch_id",)
 )
-BROKEN_ANSWERS = TableSpec(
-    "broken_answers",
-    {**typed("bigint", "poll_id", "fetch_id"), "body": "string"},
-    key=("poll_id", "fetch_id"),
-    nullable_key=("fetch_id",),
-    sort_by=("poll_id",),
+BROKEN_ANSWERS = _by_poll_range(
+    "broken_answers", {"fetch_id": "bigint", "body": "string"}, key=("poll_id", "fetch_id"), nullable_key=("fetch_id",)
 )
 
 
@@ -72,9 +75,9 @@ class LiveLines(StreamingJob):
 class LiveProps(StreamingJob):
     """Pairs a stream of polls with a stream of fetches, whichever comes first and however early.
 
-    Matched events are remembered, and documents that find none wait in a table of their own. Each
-    prop keeps its ``fetch_id``, so that a smaller one can still displace it. Every step can be
-    repeated without effect.
+    Polls and their matched events are remembered. A document whose poll has not come waits in a table
+    of its own, and leaves it once its props are stored. Each prop keeps its ``fetch_id``, so that a
+    smaller one can still displace it. Every step can be repeated without effect.
     """
 
     spec = replace(FETCHED_PROPS, name="live_props")
@@ -87,24 +90,26 @@ class LiveProps(StreamingJob):
         matched, waiting, broken = (
             KeyedTable.for_writing(self.root, spec) for spec in (EVENT_GAMES, WAITING_FETCHES, BROKEN_ANSWERS)
         )
-        nearby = _within_range_of(batch, "poll_id")
+        ranges = matched.partitions_of(_with_poll_range(batch))
         with (
             cached(parse_polls(batch.where("fetch_id IS NULL").select(*POLL_LAYOUT))) as polls,
             cached(parse_fetches(batch.where("fetch_id IS NOT NULL").select(*FETCH_LAYOUT))) as fetches,
         ):
-            matched.stage_insert(event_games(self._batches.matches(polls)), nearby).publish()
-            games = matched.read().where(nearby)
+            events = stack(event_games(self._batches.matches(polls)), polls.select("poll_id"))
+            matched.stage_insert(_with_poll_range(events), partitions=ranges).publish()
+            arrived = matched.read(ranges)
+            games = arrived.where("game_id IS NOT NULL")
 
-            released = waiting.read().where(nearby).join(polls, "poll_id", "left_semi")
-            props = player_props(stack(fetches, released), games, self._batches.settings)
-            unmatched = fetches.where("NOT is_broken").join(games, list(EVENT_KEY), "left_anti")
+            documents = stack(_with_poll_range(fetches.where("NOT is_broken")), waiting.read(ranges))
+            early = documents.join(arrived, "poll_id", "left_anti").dropDuplicates(["fetch_id"])
             failures = stack(*(answers.where("is_broken").drop("document") for answers in (polls, fetches)))
-            run_together(
+            still_waiting, *_ = run_together(
                 self.root.spark,
-                lambda: self._merge(props, games),
-                lambda: waiting.stage_insert(unmatched, nearby).publish(),
-                lambda: broken.stage_insert(failures, nearby).publish(),
+                lambda: waiting.stage_overwrite(early, ranges),
+                lambda: self._merge(player_props(documents, games, self._batches.settings), games),
+                lambda: broken.stage_insert(_with_poll_range(failures), partitions=ranges).publish(),
             )
+            still_waiting.publish()
 
     def _merge(self, props: DataFrame, games: DataFrame) -> None:
         """New keys are appended. Only a week in which a stored row is displaced is rewritten."""
@@ -121,9 +126,3 @@ class LiveProps(StreamingJob):
             weeks = self.table.partitions_of(displacing)
             kept = without_keys_of(self.table.read(weeks), displacing, PROPS.key, PROPS.nullable_key)
             self.table.stage_overwrite(stack(kept, winners), weeks).publish()
-
-
-def _within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter that lets Parquet statistics skip the stored rows that can't match ``rows``."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(low), F.lit(high))

@@ -24,7 +24,7 @@ class Recording:
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
 
         self._landed.make_folder()
-        self.stream = landed_stream(self._landed, rows.schema, most_bytes_per_batch=None)
+        self.stream = landed_stream(self._landed, rows.schema)
 
     def deliver(self, number: int) -> None:
         files = self._waiting / f"delivery={number}"

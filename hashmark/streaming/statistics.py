@@ -15,8 +15,8 @@ from hashmark.transforms.dimensions import RECENCY, player_sightings
 from hashmark.transforms.facts import SPELLING_KEY, as_facts, fact_inputs, in_known_slot, slot_stats
 from hashmark.transforms.games import in_seasons
 from hashmark.transforms.identity import resolve_ids
-from hashmark.warehouse.table import Partition
 
+PLAYER_BUCKETS = 32
 RUNNING_TOTALS = {
     **typed("double", *(f"{name}_sum" for name in AVERAGED_MEASURES)),
     **typed("bigint", *(f"{name}_count" for name in AVERAGED_MEASURES)),
@@ -30,14 +30,9 @@ class StatisticsJob(SummaryJob):
         super().__init__(root)
         self.batches = batches.with_stored("games", "identities")
 
-    def touched(self, batch: DataFrame) -> list[Partition]:
-        return self.table.partitions_of(self._stats(batch))
-
     def identified(self, batch: DataFrame) -> DataFrame:
-        return self.batches.wanted_players(resolve_ids(self._stats(batch), self.batches.identities))
-
-    def _stats(self, batch: DataFrame) -> DataFrame:
-        return in_seasons(bind_stats(batch), self.batches.settings.seasons)
+        stats = in_seasons(bind_stats(batch), self.batches.settings.seasons)
+        return self.batches.wanted_players(resolve_ids(stats, self.batches.identities))
 
 
 class LiveFacts(StatisticsJob):
@@ -62,14 +57,25 @@ class LiveFacts(StatisticsJob):
 
 
 class LivePlayers(StatisticsJob):
-    """Each player's latest name, position and team. A late row of an older week changes nothing."""
+    """Each player's latest name, position and team. A late row of an older week changes nothing.
+
+    Players are hashed into ``buckets``, and a batch rewrites only those of its own players. Their
+    number must stay the same for as long as the table lives.
+    """
 
     spec = replace(
-        PLAYERS.with_columns({**typed("int", "season", "week"), "stat_seq": "bigint"}), name="live_players"
+        PLAYERS.with_columns({**typed("int", "season", "week", "bucket"), "stat_seq": "bigint"}),
+        name="live_players",
+        partition_by=("bucket",),
     )
 
+    def __init__(self, root: Location, batches: Batches, buckets: int = PLAYER_BUCKETS):
+        super().__init__(root, batches)
+        self._buckets = buckets
+
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return player_sightings(in_known_slot(self.identified(batch), self.batches.games))
+        sightings = player_sightings(in_known_slot(self.identified(batch), self.batches.games))
+        return sightings.withColumn("bucket", F.pmod(F.xxhash64("player_id"), F.lit(self._buckets)).cast("int"))
 
     def combine(self, summaries: DataFrame) -> DataFrame:
         return last_per_key(summaries, PLAYERS.key, *RECENCY)

@@ -22,6 +22,7 @@ WHOLE_TABLE: Sequence[Partition] = ((),)
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 ACCEPTED = "rows/has_key=true"
 SET_ASIDE = "rows/has_key=false"
+TAKEN_OUT = "incomplete_rows"
 
 
 class AuditError(ValueError):
@@ -66,9 +67,11 @@ class KeyedTable:
         """Add rows whose keys are known to be new."""
         return self.stage_overwrite(rows, partitions=[])
 
-    def stage_insert(self, rows: DataFrame, among: Column | None = None) -> StagedChange:
-        """Add the rows whose key is absent. ``among`` narrows the stored rows that could collide."""
-        return self.stage_append(self._absent_from(self.read(), rows, among))
+    def stage_insert(
+        self, rows: DataFrame, among: Column | None = None, partitions: Sequence[Partition] = WHOLE_TABLE
+    ) -> StagedChange:
+        """Add the rows whose key is absent. ``among`` and ``partitions`` narrow the stored rows that could collide."""
+        return self.stage_append(self._absent_from(self.read(partitions), rows, among))
 
     def stage_replace(
         self, rows: DataFrame, partitions: Sequence[Partition], among: Column | None = None
@@ -143,7 +146,12 @@ class StagedChange:
         return _read(self.folder / ACCEPTED, self.table.spec)
 
     def set_aside(self) -> DataFrame:
-        return _read(self.folder / SET_ASIDE, self.table.spec)
+        spec = self.table.spec
+        return _read(self.folder / SET_ASIDE, spec).union(_read(self.folder / TAKEN_OUT, spec))
+
+    def put_aside(self, rows: DataFrame) -> None:
+        """Add rows that were already taken out on the way here for lacking a needed value."""
+        conform(rows, self.table.spec.columns).write.parquet((self.folder / TAKEN_OUT).path)
 
     def count(self) -> Audit:
         return Audit(self.accepted().count(), self._count_set_aside())
@@ -163,7 +171,7 @@ class StagedChange:
         self.table.publisher.publish(self.folder, ACCEPTED, folders, name)
 
     def _count_set_aside(self) -> int:
-        return self.set_aside().count() if (self.folder / SET_ASIDE).exists() else 0
+        return self.set_aside().count() if any((self.folder / part).exists() for part in (SET_ASIDE, TAKEN_OUT)) else 0
 
 
 def _folder_of(spec: TableSpec, partition: Partition) -> str:

@@ -1,20 +1,26 @@
 """Streaming jobs under late, repeated and out-of-order batches."""
 
+import os
+import time
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hashmark.plans.sql import statement
-from hashmark.schemas import LINES, PROPS
+from hashmark.schemas import LINES, PROPS, ddl
 from hashmark.sources.snapshot import Snapshot
 from hashmark.streaming.alerts import LATEST_MAIN_LINES, PropMoveAlerts
-from hashmark.streaming.odds import BROKEN_ANSWERS, LiveLines, LiveProps
+from hashmark.streaming.job import landed_stream
+from hashmark.streaming.odds import BROKEN_ANSWERS, WAITING_FETCHES, LiveLines, LiveProps
 from hashmark.streaming.quotes import HourlyBars, LineBoard, QuoteSessions
 from hashmark.streaming.replay import Recording, replay
 from hashmark.streaming.statistics import LiveFacts, LivePlayers
 from hashmark.transforms.batches import Batches
 from hashmark.warehouse.table import KeyedTable, StagedChange
-from tests.builders import RUN, feed_table, fetch, frame, land, line, minutes, poll, prop, values
+from tests.builders import RUN, arrow_table, feed_table, fetch, frame, land, line, minutes, poll, prop, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -95,6 +101,7 @@ def test_props_wait_for_their_poll_and_the_smallest_fetch_wins(root, batches, fe
     early = [fetch(("Over", "Al", 1.5, 500), ("Over", "Al", 2.5, 500), fetch_id=5), {"fetch_id": 6, "body": "{"}]
     job.load_batch(answers(fetches=[*early, fetch(("Over", "Al", 9.5, 100), fetch_id=7, poll_id=1)]), 0)
     assert values(job.table.read()) == []
+    assert values(KeyedTable(root, WAITING_FETCHES).read(), "fetch_id") == [5, 7]
 
     job.load_batch(answers(polls=[poll()]), 1)
     assert values(job.table.read(), "line_value", "over_odds") == [(1.5, 500), (2.5, 500)]
@@ -102,7 +109,8 @@ def test_props_wait_for_their_poll_and_the_smallest_fetch_wins(root, batches, fe
     job.load_batch(answers(fetches=[fetch(("Over", "Al", 1.5, 300), fetch_id=3)]), 2)
     job.load_batch(answers(polls=[poll()], fetches=early), 3)
     assert values(job.table.read(), "line_value", "over_odds") == [(1.5, 300), (2.5, 500)]
-    assert values(KeyedTable(root, BROKEN_ANSWERS).read()) == [(0, 6, "{")]
+    assert values(KeyedTable(root, BROKEN_ANSWERS).read(), "poll_id", "fetch_id", "body") == [(0, 6, "{")]
+    assert values(KeyedTable(root, WAITING_FETCHES).read(), "fetch_id") == [7]
 
 
 def test_alerts_survive_a_stop_between_their_two_tables(spark, root, monkeypatch):
@@ -128,3 +136,33 @@ def test_alerts_survive_a_stop_between_their_two_tables(spark, root, monkeypatch
         (minutes(1), minutes(0), 110, 100),
         (minutes(4), minutes(3), 108, 120),
     ]
+
+
+def land_aged(folder: Path, name: str, table, days: float) -> None:
+    folder.mkdir(exist_ok=True)
+    pq.write_table(table, folder / name)
+    os.utime(folder / name, (time.time() - days * 86_400,) * 2)
+
+
+def test_a_file_that_lands_with_an_old_time_is_counted(root, tmp_path):
+    for minute, days in enumerate((0, 30, 10_000)):
+        land_aged(tmp_path / "quotes", f"{days}.parquet", arrow_table([line(minute)], LINES.columns), days)
+        LineBoard(root).catch_up(landed_stream(root.parent / "quotes", ddl(LINES.columns)))
+    assert values(LineBoard(root).table.read(), "quotes") == [3]
+
+
+def test_a_delivery_of_several_files_is_one_batch_whatever_their_times(root, tmp_path):
+    for minute, (value, days) in enumerate([(50.0, 0), (100.0, 2), (100.0, 1)]):
+        table = arrow_table([prop(minute, line_value=value)], PROPS.columns)
+        land_aged(tmp_path / "props", f"{minute}.parquet", table, days)
+    PropMoveAlerts(root).catch_up(landed_stream(root.parent / "props", ddl(PROPS.columns)))
+    assert values(PropMoveAlerts(root).table.read(), "previous_line", "line_value") == [(50, 100)]
+
+
+def test_a_batch_of_one_player_leaves_the_other_buckets_alone(root, batches, feed):
+    job = LivePlayers(root, batches, buckets=4)
+    job.load_batch(feed("weekly_stats", *({"player_id": f"p{number}"} for number in range(40))), 0)
+    before = set(job.table.read().inputFiles())
+    job.load_batch(feed("weekly_stats", {"week": 2, "team": "LV"}), 1)
+    assert len(before) == 4 and len(before & set(job.table.read().inputFiles())) == 3
+    assert values(job.table.read(), "last_team") == ["KC"] * 39 + ["LV"]

@@ -32,6 +32,11 @@ def moneyline_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing.moneyline_calibration(closing_lines(spark, data_dir), games(spark, data_dir))
 
 
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which book and how early the best moneylines were, judged by the market's closing opinion."""
+    return closing.closing_line_value(Snapshot(spark, data_dir).lines, closing_lines(spark, data_dir))
+
+
 def book_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin that each book builds into its moneylines and player props."""
     snapshot = Snapshot(spark, data_dir)

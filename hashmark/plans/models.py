@@ -6,8 +6,10 @@ from hashmark.models import forecasts, intervals, linkage, profiles, team_rating
 from hashmark.models.adjusted_yards import adjusted_yards
 from hashmark.models.identity_clusters import identity_clusters
 from hashmark.models.positions import infer_positions
+from hashmark.models.season_finish import project_finish
 from hashmark.models.suspect_quotes import suspect_quotes
-from hashmark.plans.inputs import games, settled_props
+from hashmark.plans.inputs import DEFAULT_RUN, games, settled_props
+from hashmark.settings import LoadSettings
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.snapshot import Snapshot
 
@@ -22,6 +24,11 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_ratings.elo_ratings(games(spark, data_dir))
 
 
+def project_season_finish(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
+    """Each team's expected wins in the current season, and its chance to finish first in its league."""
+    return project_finish(games(spark, data_dir), settings.roster_season)
+
+
 def opponent_adjusted_yards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's receiving yards per game against an average defense."""
     return adjusted_yards(Snapshot(spark, data_dir).facts)

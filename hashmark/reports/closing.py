@@ -4,14 +4,19 @@
 before anything else is done with it.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.odds import comparable_odds, fair_probability, implied_probability
+from hashmark.functions.odds import comparable_odds, fair_probability, implied_probability, is_valid_odds, winnings
+from hashmark.functions.times import micros
 from hashmark.operators.keyed import look_up, stack
 from hashmark.transforms.games import by_team, played
 
 QUOTED_VALUES = ("spread_close", "total_close", "home_moneyline", "away_moneyline")
+# A stake of 1, and enough more that rounding makes no fair bet look good.
+BREAK_EVEN = 1.000000001
 
 
 def closing_lines(lines: DataFrame, games: DataFrame) -> DataFrame:
@@ -116,6 +121,35 @@ def moneyline_calibration(closing: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def closing_line_value(lines: DataFrame, closing: DataFrame) -> DataFrame:
+    """What the moneylines were worth at the closing opinion, per book, side and whole days before kickoff.
+
+    A game's opinion is the median over its books of the home side's chance without the margin. A bet's
+    value is its expected return on a stake of 1. Every game weighs the same in ``mean_value``.
+    """
+    home_chance = F.median(fair_probability("home_moneyline", "away_moneyline")).alias("home_chance")
+    opinions = closing.groupBy("game_id", "kickoff").agg(home_chance).where("home_chance IS NOT NULL")
+    bets = look_up(lines, opinions, ["game_id"]).where("line_timestamp <= kickoff").selectExpr(
+        "game_id",
+        "book",
+        f"int((unix_micros(kickoff) - unix_micros(line_timestamp)) DIV {micros(timedelta(days=1))}) AS days_before",
+        "stack(2, 'home', home_moneyline, home_chance, 'away', away_moneyline, 1 - home_chance) AS (side, odds, chance)",
+    )
+    value, group = F.col("chance") * (1 + winnings("odds")), ("book", "side", "days_before")
+    return (
+        bets.where(is_valid_odds("odds"))
+        .groupBy(*group, "game_id")
+        .agg(F.count("*").alias("bets"), F.count_if(value > BREAK_EVEN).alias("good"), F.avg(value).alias("value"))
+        .groupBy(*group)
+        .agg(
+            F.sum("bets").alias("bets"),
+            F.count("*").alias("games"),
+            F.sum("good").alias("value_bets"),
+            F.avg("value").alias("mean_value"),
+        )
+    )
+
+
 def book_margins(lines: DataFrame, props: DataFrame) -> DataFrame:
     """The overround, or sum of both sides' implied probabilities, per book, market and season."""
 

@@ -1,5 +1,6 @@
 """Ratings against direct solutions, solved in tasks, on the cluster, and half each way."""
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from hashmark.models.adjusted_yards import adjusted_yards
+from hashmark.models.season_finish import project_finish
 from hashmark.models.team_ratings import elo_ratings, power_ratings
 from hashmark.schemas import FACTS
 from tests.builders import fact, frame, values
@@ -94,10 +96,46 @@ def test_adjusted_yards_equal_a_long_plain_iteration(spark, task_rows):
     facts = [
         fact(player_id=player, opponent_abbr=defense, receiving_yards_avg=yards) for player, defense, yards in rows
     ]
-    unusable = [fact(player_id="passer"), fact(opponent_abbr="A", receiving_yards_avg=np.inf)]
-    found = adjusted_yards(frame(spark, facts + unusable, FACTS.columns), task_rows)
+    odd = [fact(player_id="passer"), *(fact(player_id="inf", opponent_abbr="A", receiving_yards_avg=y) for y in (np.inf, 9))]
+    found = adjusted_yards(frame(spark, facts + odd, FACTS.columns), task_rows)
     expected = [
         (2024, player, len(met), np.mean([yards for _, yards in met]), level[player])
         for player, met in by_player.items()
     ]
-    assert_close(values(found), expected, 1e-5)
+    assert_close(values(found), [*expected, (2024, "inf", 2, np.inf, np.inf)], 1e-5)
+
+
+@pytest.mark.parametrize("task_rows", [1_000_000, 0])
+def test_both_solvers_keep_codes_apart_after_a_nul_and_are_not_upset_by_huge_scores(spark, task_rows):
+    games = frame(spark, [(2024, 1, "A\0x", "A\0y", 6, 0), (2024, 1, "B", "C", 2_100_000_000, 0)], GAME_COLUMNS)
+    elo = values(elo_ratings(games, task_rows), "team_abbr", "rating_after")
+    assert elo == [("A\0x", 1510), ("A\0y", 1490), ("B", 1510), ("C", 1490)]
+    power = [("A\0x", 101.0), ("A\0y", 99.0), ("B", 350_000_100.0), ("C", -349_999_900.0)]
+    assert_close(values(power_ratings(games, task_rows), "team_abbr", "rating"), power, 1e-7)
+
+    facts = frame(spark, [fact(player_id=f"p\0{yards}", receiving_yards_avg=yards) for yards in (1, 2)], FACTS.columns)
+    assert_close(values(adjusted_yards(facts, task_rows), "player_id", "adjusted_yards"), [("p\x001", 1.0), ("p\x002", 2.0)], 1e-6)
+
+
+def test_season_projections_equal_an_enumeration_of_the_open_games(spark):
+    played = [(2023, 1, "A", "B", 9, 0), (2024, 1, "B", "C", 3, 3), (2024, 2, "A", "D", 1, 0), (2024, 1, "y", "x", 2, 2)]
+    to_come = [("A", "B"), ("C", "A"), ("B", "C")]
+    rows = [*played, *((2024, week, *teams, None, 7) for week, teams in enumerate(to_come, 3)), (2024, 9, "z", "z", 1, 0)]
+    games = frame(spark, [(*row, number) for number, row in enumerate(rows)], f"{GAME_COLUMNS}, sched_seq long")
+    rating = {team: after for team, *_, after in values(elo_ratings(games))}
+
+    so_far, expected, first = {"A": 1, "B": 0.5, "C": 0.5, "D": 0}, defaultdict(float), defaultdict(float)
+    for outcome in itertools.product(*((teams, teams[::-1]) for teams in to_come)):
+        chance = np.prod([1 / (1 + 10 ** ((rating[loser] - rating[winner]) / 400)) for winner, loser in outcome])
+        wins = {team: count + sum(winner == team for winner, _ in outcome) for team, count in so_far.items()}
+        leaders = [team for team, count in wins.items() if count == max(wins.values())]
+        for team, count in wins.items():
+            expected[team] += chance * count
+            first[team] += chance * (team in leaders) / len(leaders)
+
+    found = values(project_finish(games, 2024))
+    assert found[:3] == [
+        (team, "A", so_far[team], 2, pytest.approx(expected[team]), pytest.approx(first[team], abs=0.02)) for team in "ABC"
+    ]
+    assert found[3:] == [("D", "A", 0, 0, 0, 0), ("x", "x", 0.5, 0, 0.5, 0.5), ("y", "x", 0.5, 0, 0.5, 0.5)]
+    assert sum(row[-1] for row in found) == pytest.approx(2, abs=1e-9)

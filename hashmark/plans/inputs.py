@@ -52,12 +52,13 @@ def copied_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> KeyedTa
 
 
 @contextmanager
-def copied_warehouse(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
+def copied_warehouse(snapshot: Snapshot) -> Iterator[Warehouse]:
     """A scratch copy of all stored tables, not yet migrated. Its files outlast its catalog entries."""
+    spark = snapshot.spark
     root = scratch_folder(spark, "warehouse")
     warehouse = Warehouse(spark, root.path, namespace=root.name.replace("-", "_"))
     try:
-        warehouse.restore(Snapshot(spark, data_dir))
+        warehouse.restore(snapshot)
         yield warehouse
     finally:
         spark.sql(f"DROP DATABASE IF EXISTS {warehouse.namespace} CASCADE")

@@ -3,11 +3,12 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hashmark.operators.keyed import stack
 from hashmark.plans.inputs import DEFAULT_RUN, batches, copied_table, copied_warehouse, empty_table
 from hashmark.reports.integrity import table_summary
-from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, STAR_SCHEMA, TEAMS, TIME_SLOTS
+from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, STAR_SCHEMA, TEAMS, TIME_SLOTS, TableSpec
 from hashmark.session import run_together
 from hashmark.settings import LoadMode, LoadSettings
 from hashmark.sources.feeds import Feeds
@@ -33,6 +34,18 @@ def warehouse_daily_load(spark: SparkSession, data_dir: str, settings: LoadSetti
     return _load_warehouse(spark, data_dir, replace(settings, mode=LoadMode.DAILY))
 
 
+def warehouse_daily_append_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
+    """Add the recent weeks' unseen facts and new lines and props, replacing none, and summarise the warehouse."""
+    return _load_warehouse(spark, data_dir, replace(settings, mode=LoadMode.DAILY_APPEND))
+
+
+def warehouse_current_roster_load(
+    spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN
+) -> DataFrame:
+    """Rebuild the configured seasons with facts of current players only, and summarise the warehouse."""
+    return warehouse_full_load(spark, data_dir, replace(settings, current_roster_only=True))
+
+
 def player_facts_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Load an empty fact table from statistics, schedules and rosters."""
     load = Load(batches(spark, data_dir, settings))
@@ -125,10 +138,17 @@ def backfill_legacy_ids(spark: SparkSession, data_dir: str, settings: LoadSettin
     return repaired
 
 
+class _MarkedSnapshot(Snapshot):
+    """Rows that carry ``was_stored`` through a load. Neither key nor load time could tell them from new ones."""
+
+    def as_stored(self, spec: TableSpec) -> DataFrame:
+        return super().as_stored(spec).withColumn("was_stored", F.lit(True))
+
+
 def _load_warehouse(spark: SparkSession, data_dir: str, settings: LoadSettings) -> DataFrame:
-    with copied_warehouse(spark, data_dir) as warehouse:
+    with copied_warehouse(_MarkedSnapshot(spark, data_dir)) as warehouse:
         run_load(Feeds(spark, data_dir), warehouse, settings)
-        return table_summary({spec.name: warehouse.table(spec).read() for spec in STAR_SCHEMA}, settings)
+        return table_summary({spec.name: warehouse.table(spec).read() for spec in STAR_SCHEMA}, F.isnull("was_stored"))
 
 
 def _load_stored_facts(spark: SparkSession, data_dir: str, settings: LoadSettings) -> DataFrame:

@@ -1,6 +1,13 @@
-WITH repaired AS (
+WITH facts AS (
+    SELECT *
+    FROM (
+        SELECT *, false AS is_new FROM stored_facts
+        UNION ALL BY NAME SELECT *, true AS is_new FROM player_facts_load
+    )
+    QUALIFY is_new = min(is_new) OVER (PARTITION BY game_id, season, week, team_abbr, opponent_abbr, time_slot, player_id, position)
+), repaired AS (
     SELECT f.*
-    FROM insert_new_facts f
+    FROM facts f
     LEFT JOIN roster_identity_map m
         ON m.identity_key = CASE WHEN starts_with(f.player_id, 'legacy_')
                                  THEN @folded(player_name) || '|' || team_abbr || '|' || position END
@@ -12,13 +19,10 @@ WITH repaired AS (
     UNION SELECT player_id FROM identified_stats
     UNION SELECT player_id FROM first_roster_players
 ), history AS (
-    SELECT 'fact_player_timeslot' AS table_name, season, timezone('UTC', load_ts) AS load_ts, receiving_yards_avg AS amount
-    FROM repaired
-    UNION ALL SELECT 'dim_vegas_lines', season, load_ts, total_close FROM insert_new_lines
-    UNION ALL SELECT 'fact_player_prop_lines', season, load_ts, line_value FROM insert_new_props
+    SELECT 'fact_player_timeslot' AS table_name, season, is_new, receiving_yards_avg AS amount FROM repaired
+    UNION ALL SELECT * FROM appended_quotes
 )
-SELECT table_name, season, count(*) AS row_count,
-       count(*) FILTER (load_ts = TIMESTAMPTZ '2017-12-20 00:00:00+00') AS new_rows,
+SELECT table_name, season, count(*) AS row_count, count(*) FILTER (is_new) AS new_rows,
        coalesce(sum(@present(amount)), 0) AS check_sum
 FROM history
 GROUP BY ALL

@@ -44,6 +44,26 @@ def fact_stage_counts(slotted: DataFrame) -> DataFrame:
     )
 
 
+def placement_counts(placed: DataFrame) -> DataFrame:
+    """One row that tells what becomes of ``Batches.placed_stats``, from one grouping of their keys."""
+    is_usable = F.col("listings").isNotNull() & F.col("is_wanted") & all_filled(FACT_REQUIRED)
+    counts = {
+        "stat_rows": F.expr("count_if(NOT is_copy)"),
+        "unslotted_rows": F.expr("count_if(listings IS NULL)"),
+        "slotted_rows": F.sum("listings"),
+        "rows_after_roster_filter": F.expr("sum(IF(is_wanted, listings, 0))"),
+        "fact_groups": F.max(is_usable.cast("int")),
+        "null_player_ids": F.expr("count_if(player_id IS NULL)"),
+    }
+    spellings = with_fact_names(placed).groupBy(*SPELLING_KEY).agg(*(count.alias(name) for name, count in counts.items()))
+    team_seasons = spellings.groupBy("season", "team_abbr").agg(*(F.sum(name).alias(name) for name in counts))
+    return team_seasons.selectExpr(
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in counts),
+        "count(DISTINCT season) FILTER (WHERE fact_groups > 0) AS seasons",
+        "count(DISTINCT team_abbr) FILTER (WHERE fact_groups > 0) AS teams",
+    )
+
+
 def load_metrics(batches: Batches) -> DataFrame:
     """The size of every stage of a load, as ``metric`` and ``amount``, without loading anything."""
     totals = (
@@ -65,15 +85,22 @@ def load_metrics(batches: Batches) -> DataFrame:
 def rejected_rows(batches: Batches) -> DataFrame:
     """Every feed row that the loads can't use, with the first ``reason`` and its ``raw`` values."""
     feeds = batches.feeds
-    null_key = F.lit("null_key")
+
+    def lacking(feed: DataFrame, *needed: str) -> DataFrame:
+        return feed.where(~all_filled(needed)).withColumn("reason", F.lit("null_key"))
+
+    def rejected(source: str, landed_as: str, sequence: str, *parts: DataFrame) -> DataFrame:
+        reasons = stack(*(part.select(sequence, "reason") for part in parts)).where("reason IS NOT NULL")
+        rows = feeds.with_raw_values(reasons, landed_as, sequence)
+        return rows.selectExpr(f"'{source}' AS source", f"bigint({sequence}) AS row_seq", "reason", "raw")
+
+    quotes = lacking(feeds.lines, "season"), _rejected_quotes(batches)
     return stack(
-        _rejected("schedules", feeds.schedule, feeds.schedule.where(~all_filled(GAME_KEY)), null_key),
-        _rejected("rosters", feeds.rosters, feeds.rosters.where(~all_filled(ROSTER_REQUIRED)), null_key),
-        _rejected("team_desc", feeds.teams, feeds.teams.where(~all_filled(["team_abbr", "team_name"])), null_key),
-        _rejected("weekly_stats", feeds.stats, feeds.stats.where("season IS NULL"), null_key),
-        _rejected("betting_lines", feeds.lines, feeds.lines.where("season IS NULL"), null_key),
-        _rejected_stats(batches),
-        _rejected_quotes(batches),
+        rejected("schedules", "schedules", "sched_seq", lacking(feeds.schedule, *GAME_KEY)),
+        rejected("rosters", "rosters", "roster_seq", lacking(feeds.rosters, *ROSTER_REQUIRED)),
+        rejected("team_desc", "team_desc", "team_seq", lacking(feeds.teams, "team_abbr", "team_name")),
+        rejected("weekly_stats", "weekly_stats", "stat_seq", lacking(feeds.stats, "season"), _rejected_stats(batches)),
+        rejected("betting_lines", feeds.line_provider, "line_seq", *quotes),
     )
 
 
@@ -124,7 +151,7 @@ def _rejected_stats(batches: Batches) -> DataFrame:
         .when(~F.col("has_slot"), "unknown_slot")
         .when(~all_filled(["opponent", "player_name", "position"]), "null_key")
     )
-    return _rejected("weekly_stats", batches.feeds.stats, _with_slot_flag(batches.stats, batches.games), reason)
+    return _with_slot_flag(batches.stats, batches.games).withColumn("reason", reason)
 
 
 def _rejected_quotes(batches: Batches) -> DataFrame:
@@ -137,14 +164,4 @@ def _rejected_quotes(batches: Batches) -> DataFrame:
     quotes = look_up(clean_quotes(feed), scheduled_ids(batches.games), GAME_KEY, "left").withColumn("fault", fault)
     kept = quotes.groupBy(*LINES.key).agg(F.expr("min(line_seq) FILTER (WHERE fault IS NULL) AS line_seq"))
     lost = quotes.select("line_seq", "fault").join(kept, "line_seq", "left_anti")
-    return _rejected("betting_lines", feed, feed.join(lost, "line_seq"), F.coalesce("fault", F.lit("repeated_key")))
-
-
-def _rejected(source: str, feed: DataFrame, rows: DataFrame, reason: Column) -> DataFrame:
-    """A feed's first column is its sequence number."""
-    return rows.where(reason.isNotNull()).select(
-        F.lit(source).alias("source"),
-        F.col(feed.columns[0]).alias("row_seq"),
-        reason.alias("reason"),
-        F.expr(f"to_json(struct({', '.join(feed.columns)})) AS raw"),
-    )
+    return lost.withColumn("reason", F.coalesce("fault", F.lit("repeated_key")))

@@ -5,18 +5,28 @@ from functools import cached_property, partial
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hashmark.operators.keyed import look_up
 from hashmark.session import run_together
 from hashmark.settings import LoadSettings
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.odds_documents import listed_events, parse_fetches, parse_polls
 from hashmark.storage import materialize
 from hashmark.transforms.dimensions import team_aliases
-from hashmark.transforms.facts import in_known_slot, on_roster, player_facts, recent_weeks, slot_stats
+from hashmark.transforms.facts import (
+    in_known_slot,
+    on_roster,
+    place_stats,
+    player_facts,
+    recent_weeks,
+    roster_ids,
+    slot_stats,
+)
 from hashmark.transforms.games import in_seasons, listed_games
 from hashmark.transforms.identity import identity_map, resolve_ids
 from hashmark.transforms.lines import game_lines
-from hashmark.transforms.props import event_games, match_events, player_props
+from hashmark.transforms.props import event_games, match_events, player_props, wanted_entries
 
 
 class Batches:
@@ -50,6 +60,15 @@ class Batches:
     def slotted_stats(self) -> DataFrame:
         return slot_stats(self.identified_stats, self.games)
 
+    @cached_property
+    def placed_stats(self) -> DataFrame:
+        """Every statistics row with its id, its slot if it has one, and whether its player ``is_wanted``."""
+        placed = place_stats(self.identified_stats, self.games)
+        if not self.settings.current_roster_only:
+            return placed.withColumn("is_wanted", F.lit(True))
+        wanted = roster_ids(self.feeds.rosters, self.settings.roster_season).withColumn("is_wanted", F.lit(True))
+        return look_up(placed, wanted, ["player_id"], "left").fillna({"is_wanted": False})
+
     @cached_property
     def appearances(self) -> DataFrame:
         """The rows of ``slotted_stats`` without their games, for steps that need only the player."""
@@ -79,10 +98,15 @@ class Batches:
     def matches(self, parsed_polls: DataFrame) -> DataFrame:
         return match_events(listed_events(parsed_polls), self.aliases, self.games)
 
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The wanted part of every delivery of odds, parsed where it is read."""
+        return wanted_entries(parse_fetches(self.feeds.fetches, once=False), self.settings)
+
     @cached_property
     def props(self) -> DataFrame:
-        games_by_event = event_games(self.matches(parse_polls(self.feeds.polls)))
-        return player_props(parse_fetches(self.feeds.fetches), games_by_event, self.settings)
+        games_by_event = event_games(self.matches(parse_polls(self.feeds.polls, once=False)))
+        return player_props(self.documents, games_by_event, self.settings)
 
     def with_stored(self, *lookups: Literal["games", "identities", "aliases"]) -> Self:
         """A copy whose named lookups are computed once, for work that joins to them many times."""

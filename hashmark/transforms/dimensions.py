@@ -16,7 +16,7 @@ RECENCY = ("season", "week", "stat_seq")
 
 def player_sightings(slotted: DataFrame) -> DataFrame:
     """What each statistics row says about its player, with the ``RECENCY`` of that row."""
-    return _as_players(slotted, *RECENCY).fillna({"player_name": "Unknown"})
+    return as_players(slotted, *RECENCY).fillna({"player_name": "Unknown"})
 
 
 def latest_players(slotted: DataFrame) -> DataFrame:
@@ -26,13 +26,13 @@ def latest_players(slotted: DataFrame) -> DataFrame:
 
 def first_roster_players(rosters: DataFrame) -> DataFrame:
     """Each player as their first complete roster row describes them, so maybe on an old team."""
-    complete = _as_players(rosters.where(all_filled(ROSTER_REQUIRED)), "roster_seq")
+    complete = as_players(rosters.where(all_filled(ROSTER_REQUIRED)), "roster_seq")
     return first_per_key(complete, PLAYERS.key, "roster_seq").drop("roster_seq")
 
 
 def current_players(rosters: DataFrame, season: int) -> DataFrame:
     """Each player's last roster row of ``season``. Rows without an id all stay, to be set aside."""
-    listed = _as_players(in_seasons(rosters, [season]), "roster_seq")
+    listed = as_players(in_seasons(rosters, [season]), "roster_seq")
     known = last_per_key(listed.where("player_id IS NOT NULL"), PLAYERS.key, "roster_seq")
     return stack(known, listed.where("player_id IS NULL")).drop("roster_seq")
 
@@ -60,7 +60,8 @@ def time_slots(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {rows} AS slots (timeslot_key, time_slot)")
 
 
-def _as_players(rows: DataFrame, *order: str) -> DataFrame:
+def as_players(rows: DataFrame, *order: str) -> DataFrame:
+    """Statistics or roster rows under the player dimension's column names."""
     return rows.selectExpr("player_id", "player_name", "position AS primary_position", "team AS last_team", *order)
 
 

@@ -1,6 +1,6 @@
 """From weekly statistics to facts by player, game and broadcast slot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import UNKNOWN_SLOT
@@ -27,8 +27,16 @@ def slot_stats(stats: DataFrame, games: DataFrame) -> DataFrame:
     Repeated listings would repeat all rows of a fact alike and leave its means as they are, so they
     are counted instead of joined. A much repeated game then multiplies nothing.
     """
-    slots = _slotted_sides(games).groupBy(*TEAM_WEEK, "game_id", "time_slot").agg(F.count("*").alias("listings"))
-    return look_up(stats, slots, TEAM_WEEK)
+    return look_up(stats, _slots(games), TEAM_WEEK)
+
+
+def place_stats(stats: DataFrame, games: DataFrame) -> DataFrame:
+    """``slot_stats`` and the rows without a slot too, so that all can be counted.
+
+    Where a team had several games or slots in a week, all but one copy of a row are ``is_copy``.
+    """
+    number = F.row_number().over(Window.partitionBy(*TEAM_WEEK).orderBy("game_id", "time_slot"))
+    return look_up(stats, _slots(games).withColumn("is_copy", number > 1), TEAM_WEEK, "left").fillna({"is_copy": False})
 
 
 def in_known_slot(stats: DataFrame, games: DataFrame) -> DataFrame:
@@ -45,9 +53,14 @@ def recent_weeks(slotted: DataFrame, count: int) -> list[tuple[int, int]]:
     return [(season, week) for week in range(max(first_week, last_week - count + 1), last_week + 1)]
 
 
+def roster_ids(rosters: DataFrame, season: int) -> DataFrame:
+    """The ids of the players who are on some roster of ``season``."""
+    return in_seasons(rosters, [season]).select("player_id").distinct()
+
+
 def on_roster(rows: DataFrame, rosters: DataFrame, season: int) -> DataFrame:
     """The rows of players who are on some roster of ``season``."""
-    return look_up(rows, in_seasons(rosters, [season]).select("player_id").distinct(), ["player_id"], "left_semi")
+    return look_up(rows, roster_ids(rosters, season), ["player_id"], "left_semi")
 
 
 def with_fact_names(slotted: DataFrame) -> DataFrame:
@@ -59,6 +72,12 @@ def fact_inputs(slotted: DataFrame) -> DataFrame:
     return with_fact_names(slotted).where(all_filled(FACT_REQUIRED))
 
 
+def incomplete_facts(slotted: DataFrame) -> DataFrame:
+    """The other slotted rows, each with its own measures under the fact table's column names."""
+    incomplete = with_fact_names(slotted).where(~all_filled(FACT_REQUIRED))
+    return incomplete.withColumnsRenamed({name: f"{name}_avg" for name in AVERAGED_MEASURES})
+
+
 def spelling_averages(slotted: DataFrame) -> DataFrame:
     """The mean of every measure per ``SPELLING_KEY``."""
     means = [F.expr(f"avg({name}) AS {name}_avg") for name in AVERAGED_MEASURES]
@@ -82,6 +101,10 @@ def player_facts(slotted: DataFrame, settings: LoadSettings) -> DataFrame:
     return as_facts(spelling_averages(slotted), settings).select(*FACTS.without("load_ts").columns)
 
 
+def _slots(games: DataFrame) -> DataFrame:
+    return _slotted_sides(games).groupBy(*TEAM_WEEK, "game_id", "time_slot").agg(F.count("*").alias("listings"))
+
+
 def _slotted_sides(games: DataFrame) -> DataFrame:
     sides = by_team(games.where(F.col("time_slot") != UNKNOWN_SLOT))
     return sides.select(*TEAM_WEEK, "sched_seq", "is_home", "game_id", "time_slot")

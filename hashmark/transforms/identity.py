@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.players import identity_key, is_missing_id, is_surrogate, surrogate_id
 from hashmark.operators.conform import all_filled
-from hashmark.operators.keyed import first_per_key, look_up, stack, without_keys_of
+from hashmark.operators.keyed import look_up, stack, without_keys_of
 from hashmark.schemas import FACTS
 
 ROSTER_REQUIRED = ("player_id", "player_name", "team")
@@ -50,27 +50,39 @@ def resolve_ids(stats: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def repairable_facts(facts: DataFrame, identities: DataFrame) -> DataFrame:
-    """The facts with a surrogate id for which the rosters now have a ``roster_id``."""
-    return _surrogate_facts(facts, identities).where("roster_id <> player_id")
+    """The keys of the facts with a surrogate id for which the rosters now have a ``roster_id``."""
+    surrogates = _with_roster_id(facts.where(is_surrogate("player_id")), identities, "team_abbr")
+    return surrogates.where("roster_id <> player_id").select(*FACTS.key, "roster_id")
 
 
-def repair_surrogates(facts: DataFrame, identities: DataFrame) -> DataFrame:
-    """All facts, with surrogates replaced by real ids where the rosters have one.
+def id_changes(facts: DataFrame, repairable: DataFrame) -> DataFrame:
+    """The key of each ``repairable`` fact with its ``new_id``, which is null if the fact has to go.
 
-    Where keys then collide, a row whose id didn't change wins, else the smallest surrogate. Rows
-    with a real id pass straight through; only their keys are joined.
+    Where new keys collide, a row whose id doesn't change wins, else the smallest surrogate.
     """
-    unknown = _surrogate_facts(facts, identities).where("roster_id IS NULL OR roster_id = player_id")
-    unchanged = stack(facts.where(~is_surrogate("player_id")), unknown.drop("roster_id"))
-    renamed = repairable_facts(facts, identities).selectExpr(
-        "* EXCEPT (player_id, roster_id)", "roster_id AS player_id", "player_id AS surrogate"
-    )
-    repaired = first_per_key(renamed, FACTS.key, "surrogate").drop("surrogate")
-    return stack(unchanged, without_keys_of(repaired, unchanged, FACTS.key))
+    renamed = repairable.selectExpr("* EXCEPT (player_id, roster_id)", "roster_id AS player_id", "player_id AS old_id")
+    candidates = renamed.groupBy(*FACTS.key).agg(F.min("old_id").alias("old_id"))
+    winners = without_keys_of(candidates, _other_than(facts, repairable), FACTS.key)
+    new_ids = winners.selectExpr("* EXCEPT (player_id, old_id)", "old_id AS player_id", "player_id AS new_id")
+    return repairable.drop("roster_id").join(new_ids, list(FACTS.key), "left")
+
+
+def with_new_ids(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """All facts after the ``id_changes``. Rows with a real id pass straight through."""
+    surrogates = facts.where(is_surrogate("player_id"))
+    looked_up = surrogates.join(changes.withColumn("is_changed", F.lit(True)), list(FACTS.key), "left")
+    repaired = looked_up.withColumn("player_id", F.expr("IF(is_changed, new_id, player_id)"))
+    return stack(facts.where(~is_surrogate("player_id")), repaired.where("player_id IS NOT NULL").select(*facts.columns))
+
+
+def repair_surrogates(facts: DataFrame, identities: DataFrame) -> DataFrame:
+    """All facts, with surrogates replaced by real ids where the rosters have one."""
+    return with_new_ids(facts, id_changes(facts, repairable_facts(facts, identities)))
 
 
-def _surrogate_facts(facts: DataFrame, identities: DataFrame) -> DataFrame:
-    return _with_roster_id(facts.where(is_surrogate("player_id")), identities, "team_abbr")
+def _other_than(facts: DataFrame, repairable: DataFrame) -> DataFrame:
+    unresolved = without_keys_of(facts.where(is_surrogate("player_id")), repairable, FACTS.key)
+    return stack(facts.where(~is_surrogate("player_id")), unresolved)
 
 
 def _with_roster_id(rows: DataFrame, identities: DataFrame, team: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """From listed events and quoted outcomes to paired player props."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import seasonweek
 from hashmark.functions.numbers import nearest_int
-from hashmark.functions.text import folded, or_empty
+from hashmark.functions.text import folded, or_empty, trimmed
 from hashmark.functions.times import utc_day
 from hashmark.operators.conform import conform
 from hashmark.operators.keyed import first_per_key, look_up
@@ -56,15 +56,22 @@ def event_games(matches: DataFrame) -> DataFrame:
     return matches.selectExpr(*EVENT_KEY, "game_id", "season", "week", "snapshot_ts AS ts").distinct()
 
 
+def wanted_entries(parsed_fetches: DataFrame, settings: LoadSettings) -> DataFrame:
+    """The documents cut down to the wanted books and markets, in their old order, before they go anywhere."""
+
+    def with_wanted_markets(book: Column) -> Column:
+        return book.withField("markets", F.filter(book["markets"], lambda entry: _is_market(entry["key"], settings)))
+
+    books = F.filter("document.bookmakers", lambda book: _is_book(trimmed(or_empty(book["title"])), settings))
+    return parsed_fetches.withColumn("document", F.struct(F.transform(books, with_wanted_markets).alias("bookmakers")))
+
+
 def pair_sides(outcomes: DataFrame, settings: LoadSettings) -> DataFrame:
     """One row per player and line in each wanted market entry, with its over and under odds.
 
     The last price of a side counts, even if it is null.
     """
-    if settings.prop_books:
-        outcomes = outcomes.where(F.lower("book").isin(*(book.strip().lower() for book in settings.prop_books)))
-    if settings.prop_markets:
-        outcomes = outcomes.where(F.col("market").isin(*settings.prop_markets))
+    outcomes = outcomes.where(_is_book(F.col("book"), settings) & _is_market(F.col("market"), settings))
     offer = [name for name in outcomes.columns if name not in ("outcome_pos", "price", "is_over", "is_under")]
     return outcomes.groupBy(*offer).agg(
         *(
@@ -77,9 +84,19 @@ def pair_sides(outcomes: DataFrame, settings: LoadSettings) -> DataFrame:
 def player_props(parsed_fetches: DataFrame, games_by_event: DataFrame, settings: LoadSettings) -> DataFrame:
     """One row per prop key, from the earliest fetch and entry that quotes it, with its ``fetch_id``.
 
-    Documents meet their games while still nested, so unmatched ones are never flattened.
+    Documents meet their games while still nested, so unmatched ones are never flattened. A document
+    may be there several times.
     """
     documents = look_up(parsed_fetches, games_by_event, EVENT_KEY)
     offers = pair_sides(quoted_outcomes(documents, also_keep=["game_id", "season", "week", "ts"]), settings)
     first = first_per_key(offers.drop(*EVENT_KEY), PROPS.key, "fetch_id", "book_pos", "market_pos")
     return conform(first.withColumn("seasonweek", seasonweek()), FETCHED_PROPS.columns)
+
+
+def _is_book(title: Column, settings: LoadSettings) -> Column:
+    wanted = [book.strip().lower() for book in settings.prop_books]
+    return F.lower(title).isin(*wanted) if wanted else F.lit(True)
+
+
+def _is_market(key: Column, settings: LoadSettings) -> Column:
+    return key.isin(*settings.prop_markets) if settings.prop_markets else F.lit(True)

@@ -3,24 +3,26 @@
 import logging
 from functools import partial, reduce
 from operator import or_
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import is_game_of_season
-from hashmark.operators.conform import is_one_of
+from hashmark.operators.conform import all_filled, is_one_of
 from hashmark.operators.keyed import stack
-from hashmark.reports.loads import fact_stage_counts
+from hashmark.reports.loads import placement_counts
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, STAR_SCHEMA, TEAMS, TIME_SLOTS, TableSpec
 from hashmark.session import run_together
 from hashmark.settings import LoadMode, LoadSettings
 from hashmark.sources.feeds import Feeds
-from hashmark.sources.odds_documents import SortedAnswers, parse_fetches, parse_polls, set_aside_broken
-from hashmark.storage import materialize
+from hashmark.sources.odds_documents import SortedAnswers, parse_polls, set_aside_broken
+from hashmark.storage import materialize, store
 from hashmark.transforms import dimensions
 from hashmark.transforms.batches import Batches
-from hashmark.transforms.facts import player_facts
-from hashmark.transforms.identity import repair_surrogates, repairable_facts
+from hashmark.transforms.facts import incomplete_facts, player_facts
+from hashmark.transforms.games import GAME_KEY
+from hashmark.transforms.identity import ROSTER_REQUIRED, id_changes, repairable_facts, with_new_ids
 from hashmark.transforms.props import event_games, player_props
 from hashmark.warehouse.catalog import Warehouse
 from hashmark.warehouse.table import KeyedTable, StagedChange
@@ -54,9 +56,11 @@ def run_load(feeds: Feeds, warehouse: Warehouse, settings: LoadSettings) -> dict
 
 def repair_ids(facts: KeyedTable, identities: DataFrame) -> int:
     """Replace the stored surrogate ids that now resolve. Returns how many weeks were rewritten."""
-    weeks = facts.partitions_of(repairable_facts(facts.read(), identities))
+    repairable = materialize(repairable_facts(facts.read(), identities), "repairable-facts")
+    weeks = facts.partitions_of(repairable)
     if weeks:
-        facts.stage_overwrite(repair_surrogates(facts.read(weeks), identities), weeks).publish()
+        stored = facts.read(weeks)
+        facts.stage_overwrite(with_new_ids(stored, id_changes(stored, repairable)), weeks).publish()
     return len(weeks)
 
 
@@ -70,36 +74,49 @@ class Load:
         self.counts: dict[str, int] = {}
         # Found in a narrow first pass, so that the wide ones read only those weeks.
         self._weeks = batches.recent_weeks() if self.settings.mode.recent_weeks_only else None
+        self._placed: DataFrame | None = None
+        self._placing = Lock()
 
     def record(self, **counts: int) -> None:
         self.counts.update(counts)
         log.info(", ".join(f"{name}: {amount:,}" for name, amount in counts.items()))
 
     def stage_facts(self, table: KeyedTable) -> StagedChange:
-        stats = self._in_scope(self.batches.slotted_stats)
+        """Feed rows that belong to no season or game for lack of a value are kept in the change's folder."""
+        stats = self._wanted_stats()
 
         def stage() -> StagedChange:
             facts = player_facts(stats, self.settings)
             if self.settings.mode is LoadMode.DAILY:
-                return self._audited(table.stage_replace(self._stamped(facts, table.spec), self._weeks))
+                return table.stage_replace(self._stamped(facts, table.spec), self._weeks)
             return self._stage_history(table, facts)
 
-        def count() -> None:
-            self.record(stat_rows=self.batches.stats.count(), **fact_stage_counts(stats).collect()[0].asDict())
-
-        change, _ = run_together(self.feeds.spark, stage, count)
+        change, counts = run_together(self.feeds.spark, stage, placement_counts(self._placed_stats()).first)
+        self.record(**counts.asDict())
+        run_together(
+            self.feeds.spark,
+            lambda: self._audited(change, incomplete_facts(stats)),
+            lambda: self._keep_unusable(change, "schedules", self.feeds.schedule.where(~all_filled(GAME_KEY))),
+            lambda: self._keep_unusable(change, "weekly_stats", self.feeds.stats.where("season IS NULL")),
+        )
+        self.record(fact_rows=self.counts[f"{table.spec.name}.written"])
         return change
 
     def stage_players(self, table: KeyedTable) -> StagedChange:
         """Overwrite from the latest statistics or the current rosters, then from all rosters."""
+        incomplete = self._incomplete_rosters()
         if self.settings.current_roster_only:
             newest = self._current_players()
+            # The current rosters bring along their own rows without an id.
+            incomplete = incomplete.where(f"player_id IS NOT NULL OR season <> {self.settings.roster_season}")
         else:
-            newest = dimensions.latest_players(self._in_scope(self.batches.appearances))
-        return self._audited(table.stage_upsert(newest, dimensions.first_roster_players(self.batches.rosters)))
+            newest = dimensions.latest_players(self._wanted_stats())
+        change = table.stage_upsert(newest, dimensions.first_roster_players(self.batches.rosters))
+        return self._audited(change, dimensions.as_players(incomplete))
 
     def stage_roster_players(self, table: KeyedTable) -> StagedChange:
-        return self._audited(table.stage_upsert(dimensions.first_roster_players(self.batches.rosters)))
+        change = table.stage_upsert(dimensions.first_roster_players(self.batches.rosters))
+        return self._audited(change, dimensions.as_players(self._incomplete_rosters()))
 
     def stage_current_players(self, table: KeyedTable) -> StagedChange:
         return self._audited(table.stage_upsert(self._current_players()))
@@ -111,28 +128,38 @@ class Load:
         return self._audited(table.stage_upsert(dimensions.time_slots(self.feeds.spark)))
 
     def stage_lines(self, table: KeyedTable) -> StagedChange:
-        return self._stage_history(table, self.batches.lines)
+        return self._audited(self._stage_history(table, self.batches.lines))
 
     def stage_props(self, table: KeyedTable) -> StagedChange:
         """Broken answers are skipped, and kept in the change's folder for inspection."""
 
         def match_polls() -> tuple[SortedAnswers, DataFrame]:
-            polls = set_aside_broken(parse_polls(self.feeds.polls), "polls")
+            polls = set_aside_broken(parse_polls(self.feeds.polls, once=False), "polls")
             return polls, materialize(event_games(self.batches.matches(polls.sound)), "event-games")
 
         def sort_fetches() -> SortedAnswers:
-            return set_aside_broken(parse_fetches(self.feeds.fetches), "fetches")
+            return set_aside_broken(self.batches.documents, "fetches")
 
         (polls, games_by_event), fetches = run_together(self.feeds.spark, match_polls, sort_fetches)
         self.record(broken_polls=polls.broken_count, broken_fetches=fetches.broken_count)
         change = self._stage_history(table, player_props(fetches.sound, games_by_event, self.settings))
         if polls.broken_count or fetches.broken_count:
             stack(fetches.broken, polls.broken).write.parquet((change.folder / "broken_answers").path)
-        return change
+        return self._audited(change)
+
+    def _placed_stats(self) -> DataFrame:
+        """The run's statistics with their ids and slots, stored once for the facts, the players and the counts."""
+        with self._placing:
+            if self._placed is None:
+                in_scope = F.lit(True) if self._weeks is None else is_one_of(("season", "week"), self._weeks)
+                self._placed = materialize(self.batches.placed_stats.where(in_scope), "statistics")
+            return self._placed
 
-    def _in_scope(self, stats: DataFrame) -> DataFrame:
-        stats = self.batches.wanted_players(stats)
-        return stats if self._weeks is None else stats.where(is_one_of(("season", "week"), self._weeks))
+    def _wanted_stats(self) -> DataFrame:
+        return self._placed_stats().where("is_wanted AND listings IS NOT NULL")
+
+    def _incomplete_rosters(self) -> DataFrame:
+        return self.batches.rosters.where(~all_filled(ROSTER_REQUIRED))
 
     def _current_players(self) -> DataFrame:
         return dimensions.current_players(self.feeds.rosters, self.settings.roster_season)
@@ -141,8 +168,8 @@ class Load:
         rows = self._stamped(rows, table.spec)
         among = self._could_collide(table.spec)
         if self.settings.mode is LoadMode.REPLACE:
-            return self._audited(table.stage_replace(rows, [(season,) for season in self.settings.seasons], among))
-        return self._audited(table.stage_insert(rows, among))
+            return table.stage_replace(rows, [(season,) for season in self.settings.seasons], among)
+        return table.stage_insert(rows, among)
 
     def _could_collide(self, spec: TableSpec) -> Column:
         """A test on key columns alone, since a stored quote's own season may be null or wrong."""
@@ -153,9 +180,12 @@ class Load:
     def _stamped(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         return rows.withColumn("load_ts", F.lit(self.settings.utc_run_time.isoformat()).cast(spec.columns["load_ts"]))
 
-    def _audited(self, change: StagedChange) -> StagedChange:
+    def _audited(self, change: StagedChange, incomplete: DataFrame | None = None) -> StagedChange:
+        if incomplete is not None:
+            change.put_aside(incomplete)
         name = change.table.spec.name
-        # Quotes come straight from a grouping by their key, and are too many to shuffle again.
-        audit = change.count() if name in (LINES.name, PROPS.name) else change.audit()
-        self.record(**{f"{name}.{measure}": amount for measure, amount in audit._asdict().items()})
+        self.record(**{f"{name}.{measure}": amount for measure, amount in change.audit()._asdict().items()})
         return change
+
+    def _keep_unusable(self, change: StagedChange, feed: str, rows: DataFrame) -> None:
+        self.record(**{f"{feed}.set_aside": store(rows, change.folder / f"unusable_{feed}").count()})

@@ -1,4 +1,4 @@
-"""The command line: ``hashmark load | restore | cluster | list | run | stream | export``."""
+"""The command line: ``hashmark load | restore | cluster | list | run | stream | export | update-dimensions``."""
 
 import argparse
 import inspect
@@ -25,11 +25,14 @@ from hashmark.streaming.statistics import LiveFacts, LivePlayers
 from hashmark.transforms.batches import Batches
 from hashmark.warehouse.catalog import Warehouse
 from hashmark.warehouse.csv_export import export_csv
-from hashmark.warehouse.database_export import Database, export_new_rows, replace_rows
+from hashmark.warehouse.database import Database
+from hashmark.warehouse.database_export import export_new_rows, replace_rows, upsert_rows
+from hashmark.warehouse.database_load import run_database_load, update_dimensions
 from hashmark.warehouse.load import run_load
 from hashmark.warehouse.table import KeyedTable
 
 FIRST_SEASON = 2015
+ALL_TABLES = "all"
 LOGIN_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
 
 # Streaming jobs that follow raw feeds, with the feeds' names.
@@ -81,7 +84,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
-    print(json.dumps(run_load(Feeds(warehouse.spark, options.data), warehouse, _settings(options)), indent=2))
+    load = Feeds(warehouse.spark, options.data), warehouse, _settings(options)
+    print(json.dumps(run_database_load(*load, _database(options)) if options.jdbc else run_load(*load), indent=2))
 
 
 def _restore(options: argparse.Namespace) -> None:
@@ -128,19 +132,29 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _export(options: argparse.Namespace) -> None:
-    spark = build_session()
-    spec = next(spec for spec in STAR_SCHEMA if spec.name == options.table)
-    table = KeyedTable(Location(spark, options.warehouse), spec)
-    if not table.location.exists():
-        raise SystemExit(f"there is no table at {table.location.path}")
-    if options.csv:
-        export_csv(table.read(), Location(spark, options.csv))
-        return
+    root = Location(build_session(), options.warehouse)
+    for spec in (spec for spec in STAR_SCHEMA if options.table in (spec.name, ALL_TABLES)):
+        table = KeyedTable(root, spec)
+        if not table.location.exists():
+            raise SystemExit(f"there is no table at {table.location.path}")
+        if options.csv:
+            folder = Location(root.spark, options.csv)
+            export_csv(table.read(), folder / spec.name if options.table == ALL_TABLES else folder)
+        elif not spec.partition_by:
+            upsert_rows(table.read(), spec, _database(options))
+        elif options.replace:
+            replace_rows(table.read(), spec, _database(options), options.seasons)
+        else:
+            export_new_rows(table.read(), spec, _database(options))
+
+
+def _update_dimensions(options: argparse.Namespace) -> None:
+    print(json.dumps(update_dimensions(Feeds(build_session(), options.data), options.season, _database(options))))
+
+
+def _database(options: argparse.Namespace) -> Database:
     login = {key: os.environ[variable] for key, variable in LOGIN_VARIABLES.items() if variable in os.environ}
-    if options.replace:
-        replace_rows(table.read(), spec, Database(options.jdbc, login), options.seasons)
-    else:
-        export_new_rows(table.read(), spec, Database(options.jdbc, login))
+    return Database(options.jdbc, login, schema=options.schema)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -176,13 +190,18 @@ def _parser() -> argparse.ArgumentParser:
     catalog = argparse.ArgumentParser(add_help=False)
     catalog.add_argument("--namespace", default="nfl", help="the tables' database in Spark's catalog")
 
+    schema = argparse.ArgumentParser(add_help=False)
+    schema.add_argument("--schema", help="with --jdbc, the database schema of the tables (default: the login's own)")
+    jdbc = {"metavar": "URL", "help": "a database to publish to, logging in as PGUSER with PGPASSWORD"}
+
     parser = argparse.ArgumentParser(prog="hashmark", description="Football statistics and odds on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    load = commands.add_parser("load", parents=[scope, catalog], help="load the feeds into the warehouse")
+    load = commands.add_parser("load", parents=[scope, catalog, schema], help="load the feeds into the warehouse")
     load.add_argument("data", help="the folder of landed feeds")
     load.add_argument("--mode", required=True, choices=[mode.value for mode in LoadMode])
     load.add_argument("--warehouse", help=f"where the tables are stored (default: DATA/{WAREHOUSE_FOLDER})")
+    load.add_argument("--jdbc", **jdbc)
     load.set_defaults(action=_load)
 
     restore = commands.add_parser("restore", parents=[catalog], help="start a warehouse from copies of older tables")
@@ -211,13 +230,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at an interval such as "1 minute" (default: catch up and stop)')
     stream.set_defaults(action=_stream)
 
-    export = commands.add_parser("export", help="export a warehouse table")
-    export.add_argument("table", choices=[spec.name for spec in STAR_SCHEMA])
+    export = commands.add_parser("export", parents=[schema], help="export one warehouse table or all")
+    export.add_argument("table", choices=[ALL_TABLES, *(spec.name for spec in STAR_SCHEMA)])
     export.add_argument("warehouse", help="where the tables are stored")
     target = export.add_mutually_exclusive_group(required=True)
     target.add_argument("--csv", metavar="FOLDER", help="write bulk-load files")
-    target.add_argument("--jdbc", metavar="URL", help="insert the absent keys, logging in as PGUSER with PGPASSWORD")
-    export.add_argument("--replace", action="store_true", help="replace the database's rows, so that corrections show")
+    target.add_argument("--jdbc", **jdbc)
+    export.add_argument("--replace", action="store_true", help="replace facts, lines and props, so corrections show")
     export.add_argument("--seasons", type=seasons, help="with --replace, only these seasons")
     export.set_defaults(action=_export)
+
+    update = commands.add_parser("update-dimensions", parents=[schema], help="show trades and new names in a database")
+    update.add_argument("data", help="the folder of landed feeds")
+    update.add_argument("--season", type=int, required=True, help="the season whose rosters are current")
+    update.add_argument("--jdbc", required=True, **jdbc)
+    update.set_defaults(action=_update_dimensions)
     return parser

@@ -7,9 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from hashmark.schemas import LINES, PROPS
+from hashmark.schemas import LINES, PLAYERS, PROPS
 from hashmark.warehouse.csv_export import export_csv, read_csv
-from hashmark.warehouse.database_export import configured_database, export_new_rows, read_table, replace_rows
+from hashmark.warehouse.database import Database, configured_database
+from hashmark.warehouse.database_export import export_new_rows, read_table, replace_rows, upsert_rows
 from hashmark.warehouse.narrowing import write_narrowed
 from tests.builders import frame, line, minutes, prop, values
 from tests.compare import assert_same_rows
@@ -81,6 +82,35 @@ def test_database_replace_swaps_only_the_given_seasons(spark):
     assert values(read_table(spark, LINES, database), "season", "spread_close") == [(2023, 1), (2024, 2)]
 
 
+def test_database_upsert_upgrades_the_table_and_keeps_rows_that_only_it_has(spark):
+    database = configured_database(spark, schema="dashboards")
+    older = PLAYERS.without("last_team")
+    export_new_rows(frame(spark, [("p1", "Al", "QB"), ("p1 ", "Padded", "RB")], older.columns), older, database)
+    batch = frame(spark, [("p1", None, "QB", "LV"), ("P1", "x" * 5000, None, "KC ")], PLAYERS.columns)
+    for rows in (batch, batch, batch.limit(0)):
+        upsert_rows(rows, PLAYERS, database)
+    assert values(read_table(spark, PLAYERS, database)) == [
+        ("P1", "x" * 5000, None, "KC "),
+        ("p1", None, "QB", "LV"),
+        ("p1 ", "Padded", "RB", None),
+    ]
+
+
+def test_the_database_is_asked_only_for_keys_in_the_range_of_a_batch(spark):
+    database = configured_database(spark)
+    assert export_new_rows(frame(spark, [line(0), line(60 * 24 * 30)], LINES.columns), LINES, database) == 2
+    nearby = read_table(spark, LINES, database, bounds=("2024-09-07 00:00:00", "2024-09-10 00:00:00"))
+    assert "GreaterThanOrEqual(line_timestamp" in nearby._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert values(nearby, "line_timestamp") == [minutes(0)]
+
+
+def test_a_schema_name_cannot_carry_a_statement():
+    with pytest.raises(ValueError, match="schema name"):
+        Database("jdbc:derby:unused", schema="nfl; DROP TABLE dim_team")
+
+
 def test_only_measures_that_lose_almost_nothing_are_narrowed(spark, tmp_path):
     stats = frame(
         spark, [(0.1, 16777217.0, None), (float("nan"), 2.0, None)], "fine double, large double, unused double"

@@ -1,5 +1,6 @@
 """The whole load on a live warehouse."""
 
+import json
 import shutil
 import uuid
 from dataclasses import replace
@@ -9,11 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from hashmark import Feeds, LoadMode, Warehouse, run_load
+from hashmark.plans import loads, maintenance
+from hashmark.reports.integrity import column_profile
+from hashmark.reports.loads import rejected_rows
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, STAR_SCHEMA, TEAMS, TIME_SLOTS
 from hashmark.sources.layouts import MissingColumnError
-from hashmark.sources.snapshot import Snapshot
+from hashmark.sources.snapshot import FILE_NAMES, Snapshot
+from hashmark.transforms.batches import Batches
+from hashmark.warehouse.database import configured_database
+from hashmark.warehouse.database_export import export_new_rows, read_table
+from hashmark.warehouse.database_load import run_database_load
 from hashmark.warehouse.table import StagedChange
-from tests.builders import RUN, feed_table, fetch, land, poll, values
+from tests.builders import RUN, arrow_table, fact, feed_table, fetch, frame, land, poll, values
 from tests.compare import assert_same_rows
 
 NEXT_DAY = replace(RUN, run_time=datetime(2024, 12, 2), recent_weeks=1)
@@ -142,3 +150,84 @@ def test_a_namespace_cannot_serve_two_warehouses(spark, warehouse, tmp_path):
     warehouse.migrate()
     with pytest.raises(ValueError, match="is stored at"):
         Warehouse(spark, str(tmp_path / "other"), warehouse.namespace).migrate()
+
+
+def store(folder, facts: list[dict], columns=FACTS.columns) -> None:
+    for spec in (LINES, PROPS, PLAYERS):
+        pq.write_table(arrow_table([], spec.columns), folder / f"{FILE_NAMES[spec.name]}.parquet")
+    pq.write_table(arrow_table(facts, columns), folder / f"{FILE_NAMES[FACTS.name]}.parquet")
+
+
+@pytest.mark.parametrize(("roster_only", "kept", "facts", "players"), [(False, 5, 2, 2), (True, 4, 1, 2)])
+def test_every_row_with_a_null_key_is_set_aside_and_counted(spark, tmp_path, roster_only, kept, facts, players):
+    incomplete = [{name: None} for name in ("opponent", "position", "player_name", "week", "season")]
+    feeds = land(
+        spark,
+        tmp_path,
+        weekly_stats=[{}, {"player_id": "retired"}, *incomplete],
+        schedules=[{}, {"season": None}, {"home_team": None}],
+        rosters=[{}, {"player_id": None}, {"player_id": None, "season": 2023}, {"player_id": "p2", "player_name": None}],
+    )
+    counts = run_load(feeds, open_warehouse(spark, tmp_path / "warehouse"), replace(RUN, current_roster_only=roster_only))
+    expected = {"stat_rows": 6, "unslotted_rows": 1, "slotted_rows": 5, "rows_after_roster_filter": kept}
+    expected |= {f"{FACTS.name}.written": facts, f"{FACTS.name}.set_aside": 3, "weekly_stats.set_aside": 1}
+    expected |= {f"{PLAYERS.name}.written": players, f"{PLAYERS.name}.set_aside": 3, "schedules.set_aside": 2}
+    assert {name: counts[name] for name in expected} == expected
+
+
+def test_rejected_rows_keep_the_columns_that_were_landed(spark, tmp_path):
+    feeds = land(spark, tmp_path)
+    landed = feed_table("weekly_stats", [{"player_name": None}]).append_column("player_display_name", [["A."]])
+    landed = landed.rename_columns({"team": "recent_team"})
+    pq.write_table(landed, tmp_path / "weekly_stats.parquet")
+    assert list(map(json.loads, values(rejected_rows(Batches(feeds, RUN)), "raw"))) == landed.to_pylist()
+
+
+def test_a_stored_row_is_not_new_even_if_it_is_repaired_and_has_the_run_time(spark, tmp_path):
+    land(spark, tmp_path, weekly_stats=[{"player_id": "p2"}], rosters=[{}])
+    store(tmp_path, [fact(player_id=player, load_ts=datetime(2024, 12, 1)) for player in ("legacy_1", "p3")])
+    summary = loads.warehouse_append_load(spark, str(tmp_path), RUN).where(f"table_name = '{FACTS.name}'")
+    assert values(summary, "row_count", "new_rows") == [(3, 1)]
+
+
+def test_jobs_that_copy_a_migrated_table_keep_its_added_columns(spark, tmp_path):
+    feeds = land(spark, tmp_path, weekly_stats=[{"fumbles_recovered": 2}])
+    store(tmp_path, [fact(season=2012)], FACTS.without("fumbles_recovered_avg", "current_roster_only").columns)
+    warehouse = open_warehouse(spark, tmp_path / "warehouse")
+    warehouse.restore(Snapshot(spark, str(tmp_path)))
+    run_load(feeds, warehouse, RUN)
+
+    maintenance.cluster_warehouse_tables(spark, str(tmp_path), f"{tmp_path}/clustered")
+    for copy in (
+        loads.insert_new_facts(spark, str(tmp_path), RUN),
+        maintenance.export_facts_csv(spark, str(tmp_path)),
+        spark.read.parquet(f"{tmp_path}/clustered/{FACTS.name}"),
+    ):
+        assert values(copy, "fumbles_recovered_avg", "current_roster_only") == [(None, None), (2, False)]
+
+
+def test_a_database_load_upgrades_replaces_and_repairs_and_can_be_repeated(spark, tmp_path, corrected):
+    old = dict(season=2012, load_ts=datetime(2013, 1, 1, 0, 0, 0, 7))
+    stored = [fact(player_id="gone"), *(fact(player_id=f"legacy_{n}", carries_avg=n, **old) for n in (1, 2))]
+    older, database = FACTS.without("current_roster_only"), configured_database(spark, schema="nfl")
+    store(tmp_path, stored, older.columns)
+    export_new_rows(frame(spark, stored, older.columns), older, database)
+    warehouse = open_warehouse(spark, tmp_path / "warehouse")
+    warehouse.restore(Snapshot(spark, str(tmp_path)))
+
+    for repaired in (1, 0):
+        counts = run_database_load(corrected, warehouse, replace(RUN, mode=LoadMode.REPLACE), database)
+        assert (counts["database.repaired_facts"], counts[f"database.{FACTS.name}.written"]) == (repaired, 2)
+        assert {spec.name: values(read_table(spark, spec, database)) for spec in STAR_SCHEMA} == contents(warehouse)
+    assert values(read_table(spark, FACTS, database).where("season = 2012"), "player_id", "carries_avg") == [("p1", 1)]
+
+
+def test_a_column_profile_counts_and_sums_every_type(spark):
+    rows = frame(spark, [("é🏈", -2, -1.5, True), ("é🏈 ", -2, None, None)], "name string, n int, x double, flag boolean")
+    assert values(column_profile({"t": rows, "empty": rows.select("x").limit(0)})) == [
+        ("empty", "x", 0, 0, None, 0),
+        ("t", "flag", 2, 1, 1, 0),
+        ("t", "n", 2, 2, 1, 4),
+        ("t", "name", 2, 2, 2, 5),
+        ("t", "x", 2, 1, None, 1.5),
+    ]

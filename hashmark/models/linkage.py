@@ -36,9 +36,12 @@ FEATURES = {
     "edits": "distance",
     "abbreviated": "int(is_abbreviation)",
     "abbreviated_edits": "IF(is_abbreviation, distance, 0)",
-    "both_names_differ": "int(NOT is_elsewhere AND "
-    "split_part(text, ' ', 1) <> split_part(target, ' ', 1) AND split_part(text, ' ', -1) <> split_part(target, ' ', -1) "
-    "AND levenshtein(replace(text, ' '), replace(target, ' ')) > 1)",
+    "both_names_differ": """int(
+        NOT is_elsewhere
+        AND split_part(text, ' ', 1) <> split_part(target, ' ', 1)
+        AND split_part(text, ' ', -1) <> split_part(target, ' ', -1)
+        AND levenshtein(replace(text, ' '), replace(target, ' ')) > 1
+    )""",
     "other_team": "int(is_elsewhere)",
     "same_position": "coalesce(int(position = known_position), 0)",
     "other_position": "coalesce(int(position <> known_position), 0)",

@@ -57,9 +57,9 @@ def _final_half_wins(standings: DataFrame, sides: DataFrame, trials: int) -> Dat
     leads = standings.groupBy("league_id").agg(F.max("wins").alias("lead"))
     contenders = look_up(standings, leads, ["league_id"]).where("wins + open_games >= lead")
     home_wins = f"pmod(xxhash64(sched_seq, trial), {_DRAWS}) < home_chance * {_DRAWS}"
-    to_come = look_up(sides.where("margin IS NULL"), contenders, ["team_abbr"]).selectExpr(
-        "league_id", "team_abbr", f"transform(sequence(1, {trials}), trial -> IF(({home_wins}) = is_home, 2D, 0D)) AS won"
-    )
+    won = f"transform(sequence(1, {trials}), trial -> IF(({home_wins}) = is_home, 2D, 0D)) AS won"
+    open_games = look_up(sides.where("margin IS NULL"), contenders, ["team_abbr"])
+    to_come = open_games.selectExpr("league_id", "team_abbr", won)
     so_far = contenders.selectExpr("league_id", "team_abbr", f"array_repeat(2 * wins, {trials}) AS won")
     totals = so_far.union(to_come).groupBy("league_id", "team_abbr").agg(_by_trial(Summarizer.sum, "won").alias("won"))
     return materialize(totals, "final-wins")

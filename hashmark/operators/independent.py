@@ -57,7 +57,7 @@ def _on_codes(in_task: Callable[[pd.DataFrame], pd.DataFrame], result: pa.Schema
         values = pa.concat_arrays(texts.values()).unique()
         codes = {name: pc.index_in(column, values) for name, column in texts.items()}
         solved = in_task(pa.table(columns | codes).to_pandas())
-        decoded = {name: values.take(solved[name].to_numpy()) if name in texts else solved[name] for name in result.names}
-        return pa.table(decoded).cast(result)
+        decoded = {name: values.take(solved[name].to_numpy()) for name in texts if name in solved}
+        return pa.table(dict(solved) | decoded).select(result.names).cast(result)
 
     return solve

@@ -96,9 +96,10 @@ def visiting_parties(
     """Each cell's visitors split into parties of about ``party_points``, and its residents once per ``party``."""
     visitors = materialize(visitors, "visitors")
     sizes = visitors.groupBy("cell").agg(F.ceil(F.count("*") / party_points).alias("parties"))
+    own, every = F.pmod(F.xxhash64(*key), "parties"), F.expr("explode(sequence(0, parties - 1))")
     return (
-        look_up(visitors, sizes, ["cell"]).withColumn("party", F.pmod(F.xxhash64(*key), "parties")).drop("parties"),
-        look_up(residents, sizes, ["cell"]).selectExpr("* EXCEPT (parties)", "explode(sequence(0, parties - 1)) AS party"),
+        look_up(visitors, sizes, ["cell"]).withColumn("party", own).drop("parties"),
+        look_up(residents, sizes, ["cell"]).withColumn("party", every).drop("parties"),
     )
 
 

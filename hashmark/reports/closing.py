@@ -133,7 +133,8 @@ def closing_line_value(lines: DataFrame, closing: DataFrame) -> DataFrame:
         "game_id",
         "book",
         f"int((unix_micros(kickoff) - unix_micros(line_timestamp)) DIV {micros(timedelta(days=1))}) AS days_before",
-        "stack(2, 'home', home_moneyline, home_chance, 'away', away_moneyline, 1 - home_chance) AS (side, odds, chance)",
+        "stack(2, 'home', home_moneyline, home_chance, 'away', away_moneyline, 1 - home_chance) "
+        "AS (side, odds, chance)",
     )
     value, group = F.col("chance") * (1 + winnings("odds")), ("book", "side", "days_before")
     return (

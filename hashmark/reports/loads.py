@@ -1,6 +1,6 @@
 """What a load does with the feeds: how many rows pass each stage, and which are lost and why."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import UNKNOWN_SLOT
@@ -55,7 +55,8 @@ def placement_counts(placed: DataFrame) -> DataFrame:
         "fact_groups": F.max(is_usable.cast("int")),
         "null_player_ids": F.expr("count_if(player_id IS NULL)"),
     }
-    spellings = with_fact_names(placed).groupBy(*SPELLING_KEY).agg(*(count.alias(name) for name, count in counts.items()))
+    by_spelling = with_fact_names(placed).groupBy(*SPELLING_KEY)
+    spellings = by_spelling.agg(*(count.alias(name) for name, count in counts.items()))
     team_seasons = spellings.groupBy("season", "team_abbr").agg(*(F.sum(name).alias(name) for name in counts))
     return team_seasons.selectExpr(
         *(f"coalesce(sum({name}), 0) AS {name}" for name in counts),

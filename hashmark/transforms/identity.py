@@ -72,7 +72,8 @@ def with_new_ids(facts: DataFrame, changes: DataFrame) -> DataFrame:
     surrogates = facts.where(is_surrogate("player_id"))
     looked_up = surrogates.join(changes.withColumn("is_changed", F.lit(True)), list(FACTS.key), "left")
     repaired = looked_up.withColumn("player_id", F.expr("IF(is_changed, new_id, player_id)"))
-    return stack(facts.where(~is_surrogate("player_id")), repaired.where("player_id IS NOT NULL").select(*facts.columns))
+    surviving = repaired.where("player_id IS NOT NULL").drop("is_changed", "new_id")
+    return stack(facts.where(~is_surrogate("player_id")), surviving)
 
 
 def repair_surrogates(facts: DataFrame, identities: DataFrame) -> DataFrame:

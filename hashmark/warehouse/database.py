@@ -110,8 +110,8 @@ def in_transaction(spark: SparkSession, database: Database, *statements: str) ->
 
 
 def _declaration(column: str, spec: TableSpec, database: Database) -> str:
-    data_type = spec.columns[column]
-    return f'"{column}" {database.column_types["key" if column in spec.required and data_type == "string" else data_type]}'
+    is_key_text = column in spec.required and spec.columns[column] == "string"
+    return f'"{column}" {database.column_types["key" if is_key_text else spec.columns[column]]}'
 
 
 def _table_elements(spec: TableSpec, database: Database) -> Iterator[str]:

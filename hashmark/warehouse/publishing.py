@@ -3,9 +3,12 @@
 import json
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from hashmark.storage import Location
 
+RENAME_THREADS = 32
+
 
 class Publisher:
     """Publishes staged files into ``target``. There must be one writer per target at a time.
@@ -63,8 +66,15 @@ def _retire(live: Location, retired: Location) -> None:
 
 
 def _merge_into(source: Location, target: Location) -> None:
-    if not target.exists():
+    """Move whole folders where the target lacks them, and otherwise their entries, many at a time."""
+
+    def move_or_open(source: Location, target: Location) -> list[tuple[Location, Location]]:
+        if target.exists():
+            return [(child, target / child.name) for child in source.children()]
         source.move_to(target)
-        return
-    for child in source.children():
-        _merge_into(child, target / child.name)
+        return []
+
+    pending = move_or_open(source, target)
+    with ThreadPoolExecutor(RENAME_THREADS) as pool:
+        while pending:
+            pending = [move for moves in pool.map(move_or_open, *zip(*pending)) for move in moves]

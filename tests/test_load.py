@@ -166,9 +166,10 @@ def test_every_row_with_a_null_key_is_set_aside_and_counted(spark, tmp_path, ros
         tmp_path,
         weekly_stats=[{}, {"player_id": "retired"}, *incomplete],
         schedules=[{}, {"season": None}, {"home_team": None}],
-        rosters=[{}, {"player_id": None}, {"player_id": None, "season": 2023}, {"player_id": "p2", "player_name": None}],
+        rosters=[{}, dict(player_id=None), dict(player_id=None, season=2023), dict(player_id="p2", player_name=None)],
     )
-    counts = run_load(feeds, open_warehouse(spark, tmp_path / "warehouse"), replace(RUN, current_roster_only=roster_only))
+    settings = replace(RUN, current_roster_only=roster_only)
+    counts = run_load(feeds, open_warehouse(spark, tmp_path / "warehouse"), settings)
     expected = {"stat_rows": 6, "unslotted_rows": 1, "slotted_rows": 5, "rows_after_roster_filter": kept}
     expected |= {f"{FACTS.name}.written": facts, f"{FACTS.name}.set_aside": 3, "weekly_stats.set_aside": 1}
     expected |= {f"{PLAYERS.name}.written": players, f"{PLAYERS.name}.set_aside": 3, "schedules.set_aside": 2}

@@ -96,7 +96,8 @@ def test_adjusted_yards_equal_a_long_plain_iteration(spark, task_rows):
     facts = [
         fact(player_id=player, opponent_abbr=defense, receiving_yards_avg=yards) for player, defense, yards in rows
     ]
-    odd = [fact(player_id="passer"), *(fact(player_id="inf", opponent_abbr="A", receiving_yards_avg=y) for y in (np.inf, 9))]
+    odd = [fact(player_id="inf", opponent_abbr="A", receiving_yards_avg=yards) for yards in (np.inf, 9)]
+    odd.append(fact(player_id="passer"))
     found = adjusted_yards(frame(spark, facts + odd, FACTS.columns), task_rows)
     expected = [
         (2024, player, len(met), np.mean([yards for _, yards in met]), level[player])
@@ -114,13 +115,15 @@ def test_both_solvers_keep_codes_apart_after_a_nul_and_are_not_upset_by_huge_sco
     assert_close(values(power_ratings(games, task_rows), "team_abbr", "rating"), power, 1e-7)
 
     facts = frame(spark, [fact(player_id=f"p\0{yards}", receiving_yards_avg=yards) for yards in (1, 2)], FACTS.columns)
-    assert_close(values(adjusted_yards(facts, task_rows), "player_id", "adjusted_yards"), [("p\x001", 1.0), ("p\x002", 2.0)], 1e-6)
+    adjusted = values(adjusted_yards(facts, task_rows), "player_id", "adjusted_yards")
+    assert_close(adjusted, [("p\x001", 1.0), ("p\x002", 2.0)], 1e-6)
 
 
 def test_season_projections_equal_an_enumeration_of_the_open_games(spark):
-    played = [(2023, 1, "A", "B", 9, 0), (2024, 1, "B", "C", 3, 3), (2024, 2, "A", "D", 1, 0), (2024, 1, "y", "x", 2, 2)]
+    played = [(2023, 1, "A", "B", 9, 0), (2024, 1, "B", "C", 3, 3), (2024, 2, "A", "D", 1, 0)]
+    played += [(2024, 1, "y", "x", 2, 2), (2024, 9, "z", "z", 1, 0)]
     to_come = [("A", "B"), ("C", "A"), ("B", "C")]
-    rows = [*played, *((2024, week, *teams, None, 7) for week, teams in enumerate(to_come, 3)), (2024, 9, "z", "z", 1, 0)]
+    rows = [*played, *((2024, week, *teams, None, 7) for week, teams in enumerate(to_come, 3))]
     games = frame(spark, [(*row, number) for number, row in enumerate(rows)], f"{GAME_COLUMNS}, sched_seq long")
     rating = {team: after for team, *_, after in values(elo_ratings(games))}
 
@@ -135,7 +138,8 @@ def test_season_projections_equal_an_enumeration_of_the_open_games(spark):
 
     found = values(project_finish(games, 2024))
     assert found[:3] == [
-        (team, "A", so_far[team], 2, pytest.approx(expected[team]), pytest.approx(first[team], abs=0.02)) for team in "ABC"
+        (team, "A", so_far[team], 2, pytest.approx(expected[team]), pytest.approx(first[team], abs=0.02))
+        for team in "ABC"
     ]
     assert found[3:] == [("D", "A", 0, 0, 0, 0), ("x", "x", 0.5, 0, 0.5, 0.5), ("y", "x", 0.5, 0, 0.5, 0.5)]
     assert sum(row[-1] for row in found) == pytest.approx(2, abs=1e-9)

@@ -164,6 +164,7 @@ PROP_REPORTS = {
     ],
 }
 
+LAST_YEAR = dict(game_id="2023_17_KC_LV", season=2023, week=17, time_slot=MONDAY)
 WEEK_2, WEEK_3 = dict(game_id=G2, week=2, time_slot=MONDAY), dict(game_id=G3, week=3)
 PLAYER_LEAGUE = {
     "schedules": [
@@ -173,7 +174,7 @@ PLAYER_LEAGUE = {
         dict(week=3, gameday="2024-09-19 23:59"),
     ],
     FACTS.name: [
-        fact(game_id="2023_17_KC_LV", season=2023, week=17, time_slot=MONDAY, passing_yards_avg=100, total_touchdowns_avg=1),
+        fact(**LAST_YEAR, passing_yards_avg=100, total_touchdowns_avg=1),
         fact(passing_yards_avg=200, total_touchdowns_avg=1),
         fact(position="RB", rushing_yards_avg=20),
         fact(**WEEK_2, team_abbr="LV", opponent_abbr="KC", total_touchdowns_avg=0),
@@ -197,7 +198,10 @@ PLAYER_REPORTS = {
         ("p2", 2024, 2, -5, 0, None, None, -5),
         ("p2", 2024, 3, 20, 1, -5, -5, 15),
     ],
-    ("player_season_trends", "player_id season weeks mean_yards median_yards yards_stddev weekly_slope previous_mean"): [
+    (
+        "player_season_trends",
+        "player_id season weeks mean_yards median_yards yards_stddev weekly_slope previous_mean",
+    ): [
         ("p1", 2023, 1, 100, 100, None, None, None),
         ("p1", 2024, 3, 100, 80, math.sqrt(12_400), -70.0, 100),
         ("p2", 2024, 2, 7.5, 7.5, math.sqrt(312.5), 25.0, None),
@@ -219,7 +223,10 @@ PLAYER_REPORTS = {
         *[(3, 2023, "KC", MONDAY, 1, 1, 100, 1), (3, 2024, "KC", MONDAY, 1, 1, -5, 1)],
         *[(3, 2024, "KC", NIGHT, 2, 2, 320, 4), (3, 2024, "LV", MONDAY, 1, 1, 0, 0)],
     ],
-    ("matchup_slot_history", "team_abbr time_slot games last_seasonweek yards_per_game top_player_id top_player_yards"): [
+    (
+        "matchup_slot_history",
+        "team_abbr time_slot games last_seasonweek yards_per_game top_player_id top_player_yards",
+    ): [
         ("KC", MONDAY, 2, 202402, -2.5, "p1", 0),
         ("KC", NIGHT, 2, 202403, 20, "p1", 20),
         ("LV", MONDAY, 1, 202402, 0, "p1", 0),

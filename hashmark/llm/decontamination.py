@@ -138,7 +138,7 @@ def _search_shard(texts: pa.Array, earlier: pa.StructArray, phrases: _Phrases) -
     starts, ends = merge_spans(np.append(starts, old_starts), np.append(ends, old_ends))
 
     rows = np.append(rows, old["item_ids"].value_parent_indices().to_numpy())
-    names = pa.concat_arrays([part.cast(pa.string()) for part in (phrases.item_ids.take(items), old["item_ids"].flatten())])
+    names = pa.concat_arrays([phrases.item_ids.take(items), old["item_ids"].flatten().cast(phrases.item_ids.type)])
     order = np.argsort(rows)
     item_ids = arrays.lists_by_row(rows[order], names.take(order), len(texts))
     return pa.StructArray.from_arrays([*_describe_hits(texts, words, starts, ends), item_ids], type=_FINDINGS)

@@ -50,7 +50,7 @@ def drop_shared_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) ->
     return deduplicated.select(F.col(name).withField("text", text).alias(name)).select(f"{name}.*")
 
 
-def restored_text(kept_text: Column | str = "kept_text", dropped: Column | str = "dropped") -> Column:
+def restored_text() -> Column:
     """The original text of a row that ``LineIndex.apply`` returned. A null text comes back empty."""
 
     def restore(kept: str, missing: list[dict], n_lines: int) -> str:
@@ -60,7 +60,7 @@ def restored_text(kept_text: Column | str = "kept_text", dropped: Column | str =
     def restore_batch(*columns: pa.Array) -> pa.Array:
         return pa.array(map(restore, *(column.to_pylist() for column in columns)), pa.string())
 
-    return arrow_column(restore_batch, pa.string(), kept_text, dropped, "n_lines")
+    return arrow_column(restore_batch, pa.string(), "kept_text", "dropped", "n_lines")
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,8 @@ class LineIndex:
 
         # Each filter is copied as often as it takes to keep the groups of keys small.
         copies = keys.count() // (self.shards * PROBES_PER_GROUP) + 1
-        probes = _addressed(keys.select("key").distinct(), self.shards).withColumn("copy", F.pmod("hash", F.lit(copies)))
+        probes = _addressed(keys.select("key").distinct(), self.shards)
+        probes = probes.withColumn("copy", F.pmod("hash", F.lit(copies)))
         filters = self.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("long"))))
         groups = probes.groupBy("shard", "copy").cogroup(filters.groupBy("shard", "copy"))
         likely = groups.applyInArrow(probe, "key binary")

@@ -19,14 +19,19 @@ GROUP BY doc_id
 NEAR_DUPLICATES_SQL = rf"""
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))])
+               AS shingle
     FROM (SELECT doc_id, regexp_extract_all({_LOWER_CASED.format("text")}, '[^ \t-\r]+') AS words FROM documents)
     WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+        FROM shingles x JOIN shingles y USING (shingle)
+        GROUP BY ALL
+    )
     JOIN sizes x ON x.doc_id = a
     JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 75 * (x.n_shingles + y.n_shingles - common)

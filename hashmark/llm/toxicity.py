@@ -117,7 +117,8 @@ def _telling_buckets(examples: DataFrame) -> DataFrame:
     """Every ``bucket`` with significant ``evidence``, and the ``toxic_share`` of all counted n-grams."""
     partial = examples.coalesce(_COUNTING_TASKS).select("toxic", "text")
     partial = partial.mapInArrow(_count_blocks, "first_bucket long, counts binary, clean long, toxic long")
-    return partial.groupBy("first_bucket").applyInArrow(_weigh_block, "bucket long, evidence double, toxic_share double")
+    blocks = partial.groupBy("first_bucket")
+    return blocks.applyInArrow(_weigh_block, "bucket long, evidence double, toxic_share double")
 
 
 def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -76,19 +76,18 @@ def _listed_links(links: DataFrame, crowded: DataFrame, nodes: DataFrame) -> Dat
 def _crowd_links(crowded: DataFrame, nodes: DataFrame, threshold: float, block_nodes: int) -> DataFrame:
     """Partial counts of all links that have a crowded end. A ``crowd`` is the crowded part of one component."""
 
+    def with_counts(side: pa.Table, linked: np.ndarray) -> pa.Table:
+        return pa.table({**{name: side[name] for name in ("crowd", "component", "node")}, "linked": linked})
+
     def count(members: pa.Table, others: pa.Table) -> pa.Table:
         is_link = np.zeros((len(members), len(others)), bool)
         if is_link.size:
             is_link = unit_rows(members["vector"]) @ unit_rows(others["vector"]).T >= threshold
             is_link &= members["node"].to_numpy()[:, None] != others["node"].to_numpy()
+        of_members = with_counts(members, is_link @ others["copies"].to_numpy())
         # A crowded node counts its links as a member of its own crowd.
-        of_others = (members["copies"].to_numpy() @ is_link) * ~others["is_crowded"].to_numpy()
-        sides = (members, is_link @ others["copies"].to_numpy(), 1), (others, of_others, 0)
-        return pa.concat_tables(
-            side.select(["crowd", "component", "node"]).append_column("linked", [linked]).filter(is_link.any(axis))
-            .cast(pa.schema(dict.fromkeys(("crowd", "component", "node", "linked"), pa.int64())))
-            for side, linked, axis in sides
-        )
+        of_others = with_counts(others, (members["copies"].to_numpy() @ is_link) * ~others["is_crowded"].to_numpy())
+        return pa.concat_tables([of_members.filter(is_link.any(axis=1)), of_others.filter(is_link.any(axis=0))])
 
     members = nodes.join(crowded, "node", "left_semi").withColumn("crowd", F.col("component"))
     members = materialize(members, "crowds")
@@ -118,7 +117,8 @@ def _reach(members: DataFrame, threshold: float) -> DataFrame:
         return pa.array(np.arccos(np.clip(cosines, -1, 1)))
 
     centres = members.groupBy("crowd").agg(F.min_by("vector", "node").alias("centre"))
-    measured = look_up(members, centres, ["crowd"]).withColumn("angle", arrow_column(angles, pa.float64(), "vector", "centre"))
+    angle = arrow_column(angles, pa.float64(), "vector", "centre")
+    measured = look_up(members, centres, ["crowd"]).withColumn("angle", angle)
     reach = F.max("angle") + math.acos(threshold) + _ANGLE_SLACK
     return measured.groupBy(F.col("crowd").alias("query"), F.col("centre").alias("vector")).agg(
         F.when(reach < math.pi, F.cos(reach)).otherwise(-2.0).alias("min_cosine")

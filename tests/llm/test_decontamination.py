@@ -75,7 +75,8 @@ def test_overlap_equals_a_plain_scan_however_the_benchmark_is_cut(spark, block_b
 
 
 def test_overlapping_hits_are_cut_out_as_one_span(spark):
-    docs, items = documents(spark, [(1, "é🏈 One two, THREE four! end")]), frame(spark, [(1, "one two three four")], ITEMS)
+    docs = documents(spark, [(1, "é🏈 One two, THREE four! end")])
+    items = frame(spark, [(1, "one two three four")], ITEMS)
     found = find_contamination(docs, items, window=3).first()
     assert ([tuple(span) for span in found.hit_spans], found.clean_text) == ([(3, 22)], "é🏈 ! end")
 

@@ -36,8 +36,9 @@ def test_with_every_text_a_landmark_the_model_is_plain_kernel_ridge_regression(m
 
 
 def test_new_texts_of_any_length_get_their_language(spark, model):
-    rows = [(None, prose(size, "new", letters).upper(), lang) for lang, letters in ALPHABETS.items() for size in (8, 10**5)]
-    found = values(identify_language(documents(spark, rows + rows[:1], "lang string"), model), "lang", "lang_pred", "score")
+    rows = [(None, prose(size, "new", ALPHABETS[lang]).upper(), lang) for lang in ALPHABETS for size in (8, 10**5)]
+    docs = documents(spark, rows + rows[:1], "lang string")
+    found = values(identify_language(docs, model), "lang", "lang_pred", "score")
     assert len(found) == 7
     assert all(lang == predicted and 0.5 < score <= 1 for lang, predicted, score in found)
 

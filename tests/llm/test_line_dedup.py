@@ -52,7 +52,8 @@ def test_lines_stay_only_in_their_first_document_and_can_be_put_back(spark):
     ]
     found = dedup_lines(documents(spark, [case[:2] for case in cases])).withColumn("restored", restored_text())
     assert values(found, "doc_id", "restored", "n_lines", "n_dropped", "kept_text") == in_order(
-        (doc_id, text or "", lines, dropped, text if kept is None else kept) for doc_id, text, lines, dropped, kept in cases
+        (doc_id, text or "", lines, dropped, text if kept is None else kept)
+        for doc_id, text, lines, dropped, kept in cases
     )
 
 

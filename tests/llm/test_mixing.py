@@ -44,7 +44,7 @@ def test_the_mix_equals_a_plain_sort_and_prefix_sum(spark):
 
 
 def test_odd_rows_have_defined_shares(spark):
-    rows = [(1, None, "a", 5, None), (1, None, "a", 5, None), (None, "", "a", 10, float("nan")), (3, "", "a", None, 1.0)]
+    rows = [(1, None, "a", 5, None)] * 2 + [(None, "", "a", 10, float("nan")), (3, "", "a", None, 1.0)]
     rows += [(4, "", "a", 10, -1.0), (5, "", "unweighted", 20, 1.0), (6, "", "empty", 0, 1.0)]
     weights = frame(spark, [("a", 1.0), ("empty", 5.0), ("unweighted", float("nan")), ("absent", 9.0)], WEIGHTS)
     mixed = mix_sources(documents(spark, rows, SIZED), weights, F.col("quality"))
@@ -57,7 +57,8 @@ def test_odd_rows_have_defined_shares(spark):
         (5, 0, 0),
         (6, 0, 0),
     ]
-    assert values(repeat_copies(mixed).where("doc_id > 0"), "doc_id", "epoch") == [(1, 1), (1, 1), (1, 2), (1, 2), (4, 1)]
+    epochs = values(repeat_copies(mixed).where("doc_id > 0"), "doc_id", "epoch")
+    assert epochs == [(1, 1), (1, 1), (1, 2), (1, 2), (4, 1)]
 
 
 def test_no_documents_give_an_empty_mix(spark):

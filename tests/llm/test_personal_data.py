@@ -42,9 +42,11 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_certain_kinds_equal_their_plain_patterns(spark):
     chance = random.Random(0)
-    parts = [*"@@...-+ ()_a01é🏈٣\n", "255", "256", "007", "b.c", "1.2", "@d.e", CARD, "4222222222222", "+49 30", "1234567"]
+    parts = [*"@@...-+ ()_a01é🏈٣\n", "255", "256", "007", "b.c", "1.2", "@d.e"]
+    parts += [CARD, "4222222222222", "+49 30", "1234567"]
     texts = [*AWKWARD_TEXTS, *("".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(5000))]
-    found = find_personal_data(documents(spark, [(None, text) for text in texts])).select("text", "personal_spans").collect()
+    docs = documents(spark, [(None, text) for text in texts])
+    found = find_personal_data(docs).select("text", "personal_spans").collect()
     assert len(found) == len(texts) and {span.kind for row in found for span in row.personal_spans} >= set(PLAIN_RULES)
     for text, spans in found:
         assert [span[:3] for span in spans if span.kind in PLAIN_RULES] == plain_spans(text)
@@ -93,4 +95,5 @@ def test_the_job_digests_the_certain_spans(spark, small_data):
         return doc["doc_id"], *(sum(span[0] == kind for span in spans) for kind in PLAIN_RULES), digest
 
     docs = pq.read_table(f"{small_data}/documents.parquet").to_pylist()
-    assert values(queries.personal_data_report(spark, small_data).drop("spans", "scores")) == in_order(map(report, docs))
+    found = queries.personal_data_report(spark, small_data)
+    assert values(found.drop("spans", "scores")) == in_order(map(report, docs))

@@ -29,7 +29,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, data_dir):
         6: f"{prose(100, 6)} {QUESTION}",
         None: prose(100, "no id"),
     }
-    rows = [(doc_id, text, "aa", "web", None) for doc_id, text in texts.items()] + [(7, prose(100, 7), None, None, None)] * 2
+    rows = [(doc_id, text, "aa", "web", None) for doc_id, text in texts.items()]
+    rows += [(7, prose(100, 7), None, None, None)] * 2
     docs, kept = documents(spark, rows, COLUMNS), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs, data_dir), name)
@@ -41,7 +42,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, data_dir):
         "near_dedup": [None, 1, 2, 6, 7],
         "decontamination": [None, 1, 2, 7],
     }
-    assert values(docs.where("doc_id = 2"), "text", "n_chars", "score") == [(prose(100, 2), len(prose(100, 2)), "extra")]
+    shortened = values(docs.where("doc_id = 2"), "text", "n_chars", "score")
+    assert shortened == [(prose(100, 2), len(prose(100, 2)), "extra")]
 
     # Of 404 words, the web is due five sevenths, nearest to its three texts, and the null source one epoch.
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)

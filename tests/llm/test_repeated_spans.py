@@ -49,7 +49,9 @@ def test_only_later_copies_of_a_passage_go(spark):
         *((number, text, None) for number, text in enumerate(AWKWARD_TEXTS)),
     ]
     found = remove_repeated_spans(documents(spark, [case[:2] for case in cases]))
-    assert values(found, "doc_id", "clean_text") == in_order((doc_id, clean or text or "") for doc_id, text, clean in cases)
+    assert values(found, "doc_id", "clean_text") == in_order(
+        (doc_id, clean or text or "") for doc_id, text, clean in cases
+    )
 
 
 def test_no_documents_give_no_rows(spark):

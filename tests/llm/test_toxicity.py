@@ -15,8 +15,10 @@ LABELS = "doc_id long, toxic int"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, prose(40, number) + " zwurxy" * (number % 5 == 0)) for number in range(150)]
-    labels = [(number, int(number % 5 == 0)) for number in range(150)] + [(1, None), (None, 1), (2, 7), (5, 0), (999, 1)]
-    return train_toxicity_model(documents(spark, [*rows, *rows[:9], (None, "x"), (3, None)]), frame(spark, labels, LABELS))
+    labels = [(number, int(number % 5 == 0)) for number in range(150)]
+    labels += [(1, None), (None, 1), (2, 7), (5, 0), (999, 1)]
+    docs = documents(spark, [*rows, *rows[:9], (None, "x"), (3, None)])
+    return train_toxicity_model(docs, frame(spark, labels, LABELS))
 
 
 def test_one_insult_is_found_at_the_end_of_a_very_long_text(spark, model):

@@ -76,4 +76,5 @@ def test_the_exact_scan_does_not_depend_on_its_blocks(spark):
 
 def test_the_job_equals_a_comparison_of_all_pairs(spark, small_data):
     stored = values(spark.read.parquet(f"{small_data}/embeddings.parquet"), "vec_id", "embedding")
-    assert values(queries.embedding_duplicates(spark, small_data), *SHOWN) == plain_groups(np.array([row[1] for row in stored]))
+    found = queries.embedding_duplicates(spark, small_data)
+    assert values(found, *SHOWN) == plain_groups(np.array([vector for _, vector in stored]))

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 ASCII_SPACE = b" \t\n\v\f\r"
 # The usual multiplier for hashing 64-bit integers: its multiples spread most evenly.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+NGRAMS_AT_ONCE = 1 << 16
 
 
 class Words(NamedTuple):
@@ -121,22 +122,25 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 
 
 def character_ngrams(texts: pa.Array, orders: Sequence[int], bits: int) -> Iterator[np.ndarray]:
-    """For each order, ``row << bits | hash`` of every n-gram of the lower-cased texts.
+    """``row << bits | hash`` of every n-gram of the lower-cased texts, a bounded number at a time.
 
     Each text is framed by spaces, and control characters count as spaces. The n-grams that would
     run past a text's end have hash 0. The batch may have at most ``2 ** (63 - bits)`` rows.
     """
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     points, offsets = code_points(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
-    rows = np.repeat(np.arange(len(texts)) << bits, np.diff(offsets))
-    points = np.maximum(np.append(points, np.zeros(max(orders), np.uint64)), ord(" "))
-    state = np.zeros(len(rows), np.uint64)
-    for order in range(1, max(orders) + 1):
-        state += points[order - 1 : order - 1 + len(rows)]
-        state *= GOLDEN_RATIO
-        if order in orders:
-            cells = (state >> np.uint64(64 - bits)).view(np.int64)
-            overhang = np.minimum(np.diff(offsets), order - 1)
-            cells[ranges(offsets[1:] - overhang, overhang)] = 0
-            cells |= rows
-            yield cells
+    for first in range(0, len(points), NGRAMS_AT_ONCE):
+        size = min(NGRAMS_AT_ONCE, len(points) - first)
+        window = np.pad(np.maximum(points[first : first + size + max(orders)], np.uint64(ord(" "))), (0, max(orders)))
+        bounds = np.clip(offsets - first, 0, size)
+        rows = np.repeat(np.arange(len(texts)) << bits, np.diff(bounds))
+        state = np.zeros(size, np.uint64)
+        for order in range(1, max(orders) + 1):
+            state += window[order - 1 : order - 1 + size]
+            state *= GOLDEN_RATIO
+            if order in orders:
+                cells = (state >> np.uint64(64 - bits)).view(np.int64)
+                overhangs = np.clip(offsets[1:] - first - order + 1, bounds[:-1], bounds[1:])
+                cells[ranges(overhangs, bounds[1:] - overhangs)] = 0
+                cells |= rows
+                yield cells

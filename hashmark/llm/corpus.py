@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of a few modest files over all cores, since a Parquet row group cannot be split."""
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(files) <= cores and sum(Location(spark, file).size() for file in files) in SPREAD_BYTES:
+    if 2 * len(files) <= cores and sum(Location(spark, unquote(file)).size() for file in files) in SPREAD_BYTES:
         return rows.repartition(cores)
     return rows
 

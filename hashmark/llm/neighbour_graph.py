@@ -32,7 +32,7 @@ class Descent:
     """The settings of a search for all pairs with a cosine of at least ``threshold``.
 
     It stops once ``audit_rows`` sampled nodes have ``target_recall`` of their true links and a round
-    adds at most ``tolerance`` of all links. While recall falls short, each round plants more trees.
+    adds at most ``tolerance`` of all links. Each round plants ``trees`` more while recall falls short.
     """
 
     threshold: float = 0.9
@@ -57,6 +57,10 @@ class Descent:
     def is_crowded(self) -> Column:
         return F.col("links") >= self.list_lengths[-1]
 
+    def chance_to_meet(self, depth: int, trees: int) -> float:
+        """The chance that a lone pair right at the threshold shares a leaf. An audit may hold no such pair."""
+        return 1 - (1 - (1 - math.acos(self.threshold) / math.pi) ** depth) ** trees
+
 
 def build_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     """The graph of the stored ``nodes`` (``node``, ``vector``), and its recall as audited by brute force.
@@ -66,11 +70,12 @@ def build_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     depth = max(0, math.ceil(math.log2(max(nodes.count(), 1) / descent.leaf_size)))
     truth = _true_link_counts(nodes, descent)
     graph = _best_lists(_leaf_neighbours(nodes, depth, descent, seed=0).withColumn("round", F.lit(0)), descent)
-    recall = 1.0
+    planted, is_short = descent.trees, False
     for number in range(1, descent.max_rounds + 1):
         candidates = _neighbours_of_neighbours(graph, nodes, number - 1, descent)
-        if recall < descent.target_recall:
+        if is_short:
             candidates = candidates.union(_leaf_neighbours(nodes, depth, descent, seed=number))
+            planted += descent.trees
         candidates = candidates.withColumn("round", F.lit(number))
         graph = _best_lists(graph.select(*candidates.columns).union(candidates), descent)
 
@@ -79,7 +84,8 @@ def build_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
         ).first()
         recall = _recall(graph, truth, descent)
         log.info("round %d: %d links, %d of them new, recall %.4f", number, links, new_links, recall)
-        if recall >= descent.target_recall and new_links <= descent.tolerance * links:
+        is_short = min(recall, descent.chance_to_meet(depth, planted)) < descent.target_recall
+        if not is_short and new_links <= descent.tolerance * links:
             break
     else:
         log.warning("the neighbour graph had not settled after %d rounds; recall is %.4f", descent.max_rounds, recall)

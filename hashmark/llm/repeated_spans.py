@@ -19,8 +19,8 @@ from hashmark.storage import materialize
 # Among 10^13 spans, 96 bits leave a chance below one in a thousand that any two collide.
 DIGEST_BYTES = 12
 
-# A sentence ends with its line, at a full-width stop, or at a stop and closing marks before white space.
-_SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=[\n。！？])|["'”’»)\]]*+\s)\s*+""")
+# A sentence ends with its line, at a full-width stop, or at a stop and a few more marks before white space.
+_SENTENCE_END = re.compile(r"[\n.!?…。！？](?:(?<=[\n。！？])|[^\w\s]{0,8}+\s)\s*+")
 _REMOVAL = pa.struct({"n_removed": pa.int64(), "removed_spans": SPANS})
 
 

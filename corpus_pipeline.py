@@ -65,11 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the ``documents`` table. Each stage's result is written to shared storage and reread."""
+    """The training mix of the ``documents`` table. Stages hand over through Parquet in shared storage."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *cleaning, (_, last_stage) = STAGES
+    for name, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":

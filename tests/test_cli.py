@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from hashmark import cli
-from hashmark.schemas import LINES
+from hashmark.schemas import LINES, PLAYERS, STAR_SCHEMA
 from hashmark.sources.snapshot import Snapshot
+from hashmark.warehouse.database import configured_database
+from hashmark.warehouse.database_export import read_table
 from tests.builders import arrow_table, feed_table, land, line, values
 from tests.compare import assert_same_rows
 
@@ -44,6 +46,15 @@ def test_load_then_report_then_export(spark, tmp_path, capsys):
     cli.main(["export", "dim_player", f"{tmp_path}/warehouse", "--csv", f"{tmp_path}/export"])
     assert "".join(file.read_text() for file in (tmp_path / "export").glob("*.csv")) == "p1,Al,QB,KC\n"
 
+    database = configured_database(spark, schema="nfl")
+    target = ["--jdbc", database.url, "--schema", database.schema]
+    cli.main(["export", "all", f"{tmp_path}/warehouse", *target])
+    assert [read_table(spark, spec, database).count() for spec in STAR_SCHEMA] == [0, 6, 1, 1, 0, 0]
+
+    land(spark, tmp_path / "later", rosters=[{"team": "LV"}])
+    cli.main(["update-dimensions", f"{tmp_path}/later", "--season", "2024", *target])
+    assert values(read_table(spark, PLAYERS, database)) == [("p1", "Al", "QB", "LV")]
+
 
 def test_restoring_and_clustering_keep_every_row(spark, scrambled_data, tmp_path):
     namespace = f"cli_{uuid.uuid4().hex}"

@@ -100,9 +100,8 @@ def test_the_database_is_asked_only_for_keys_in_the_range_of_a_batch(spark):
     database = configured_database(spark)
     assert export_new_rows(frame(spark, [line(0), line(60 * 24 * 30)], LINES.columns), LINES, database) == 2
     nearby = read_table(spark, LINES, database, bounds=("2024-09-07 00:00:00", "2024-09-10 00:00:00"))
-    assert "GreaterThanOrEqual(line_timestamp" in nearby._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
+    plan = spark._jvm.PythonSQLUtils.explainString(nearby._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(line_timestamp" in plan
     assert values(nearby, "line_timestamp") == [minutes(0)]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.components import connected_components
 from hashmark.operators.fuzzy import edit_distance_pairs
 from hashmark.operators.keyed import first_per_key, last_per_key, overlay, without_keys_of
-from hashmark.operators.neighbours import nearest_neighbours
+from hashmark.operators.neighbours import nearest_neighbours, visiting_parties
 from hashmark.operators.ranking import with_place
 from hashmark.operators.sequences import as_of_join, with_previous
 from tests.builders import configured, frame, values
@@ -139,3 +139,10 @@ def test_neighbours_are_exact_even_where_a_third_of_the_points_coincide(spark, s
     assert found["distance"].to_numpy() == pytest.approx(nearest[np.isfinite(nearest)])
     assert found["distance"].to_numpy() == pytest.approx(distances[found["number"], found["similar_number"]])
     assert not found.duplicated(["number", "similar_number"]).any()
+
+
+def test_a_much_visited_cell_is_searched_in_bounded_parties(spark):
+    visitors = spark.range(5000).selectExpr("id", "bigint(id % 100 = 0) AS cell")
+    parties, hosts = visiting_parties(visitors, spark.range(3).selectExpr("id", "id AS cell"), ["id"], 500)
+    assert parties.count() == 5000 and max(values(parties.groupBy("cell", "party").count(), "count")) < 600
+    assert values(hosts, "cell", "party") == values(parties.select("cell", "party").distinct())

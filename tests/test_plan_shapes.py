@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hashmark import storage
 from hashmark.operators.conform import conform
-from hashmark.plans import feeds, lines, performance, props, quality
+from hashmark.plans import feeds, inputs, lines, performance, props, quality
 from hashmark.reports.closing import closing_lines
 from hashmark.schemas import FACTS, LINES
 from hashmark.session import run_together, tune
@@ -50,6 +50,13 @@ def test_odds_documents_are_shuffled_and_parsed_once(spark, small_data):
     assert (text.count("from_json"), text.count("Exchange")) == (1, 1)
 
 
+def test_the_props_load_shuffles_no_raw_answer(spark, small_data):
+    props = inputs.batches(spark, small_data, inputs.DEFAULT_RUN).props
+    text = spark._jvm.PythonSQLUtils.explainString(props._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", text)
+    assert shuffled and not any("body#" in columns for columns in shuffled)
+
+
 def test_leaderboards_are_cut_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan(performance.season_leaderboards(spark, small_data)))
 

@@ -25,7 +25,9 @@ LANDMARKS = 256
 ROWS_PER_LANGUAGE = 5_000
 MAX_LANGUAGES = 1_024
 RIDGE = 0.05
-MIN_SCORE = 0.35
+MIN_SCORE = 0.3
+# The outputs for a text in a known language add up to about 1. Below this, the shortfall counts for none of them.
+LEAST_EVIDENCE = 0.5
 
 _LETTER = r"\p{L}"
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -68,8 +70,9 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with the likeliest language, ``lang_pred``, and its share of the positive evidence, ``score``.
 
-    Each row is judged alone and without a shuffle. A tie goes to the language that sorts first. A text
-    that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
+    The score is low for a mixed text and for one in an unknown language. Each row is judged alone and
+    without a shuffle. A tie goes to the language that sorts first. A text that is null or has no
+    letter is ``und`` with score 0, as is any text if the model knows no language.
     """
     return with_fields(docs, arrow_column(lambda texts: _predict(texts, model), _PREDICTION, whole_text()))
 
@@ -148,9 +151,9 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
         outputs = np.vstack([_unit_rows(presence) @ model.weights for _, presence in _presence(texts)])
-        evidence = np.maximum(outputs.astype(np.float64), 1e-9)
+        evidence = np.maximum(outputs.astype(np.float64), 0)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         best = np.where(has_letter, outputs.argmax(axis=1), best)
-        scores = np.where(has_letter, evidence.max(axis=1) / evidence.sum(axis=1), scores)
+        scores = has_letter * evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), LEAST_EVIDENCE)
     names = pa.array([*model.languages, UNDETERMINED]).take(best)
     return pa.StructArray.from_arrays([names, scores], type=_PREDICTION)

@@ -49,6 +49,10 @@ def test_a_text_without_letters_is_undetermined_and_rejected(spark, model):
     assert values(keep_identified(docs, model)) == values(docs.where("doc_id = 9"))
 
 
+def test_a_text_in_an_unknown_script_is_rejected(spark, model):
+    assert keep_identified(documents(spark, [(1, prose(30, 1, "бгджзлпф"))]), model).isEmpty()
+
+
 def test_a_model_without_languages_names_none_and_rejects_no_letters(spark):
     docs = documents(spark, [(1, "text", None), (2, "?", None)], "lang string")
     empty = train_language_model(docs.limit(0))

@@ -44,20 +44,18 @@ def fact_stage_counts(slotted: DataFrame) -> DataFrame:
     )
 
 
-def placement_counts(placed: DataFrame) -> DataFrame:
-    """One row that tells what becomes of ``Batches.placed_stats``, from one grouping of their keys."""
-    is_usable = F.col("listings").isNotNull() & F.col("is_wanted") & all_filled(FACT_REQUIRED)
+def summary_counts(summaries: DataFrame) -> DataFrame:
+    """One row that tells what becomes of a load's statistics, from the tallies of ``summarise_stats``."""
     counts = {
-        "stat_rows": F.expr("count_if(NOT is_copy)"),
-        "unslotted_rows": F.expr("count_if(listings IS NULL)"),
-        "slotted_rows": F.sum("listings"),
-        "rows_after_roster_filter": F.expr("sum(IF(is_wanted, listings, 0))"),
-        "fact_groups": F.max(is_usable.cast("int")),
-        "null_player_ids": F.expr("count_if(player_id IS NULL)"),
+        "stat_rows": "stat_rows",
+        "unslotted_rows": "IF(listings IS NULL, stat_rows, 0)",
+        "slotted_rows": "listings",
+        "rows_after_roster_filter": "IF(is_wanted, listings, 0)",
+        "fact_groups": "int(listings IS NOT NULL AND is_wanted AND is_complete)",
+        "null_player_ids": "int(player_id IS NULL)",
     }
-    by_spelling = with_fact_names(placed).groupBy(*SPELLING_KEY)
-    spellings = by_spelling.agg(*(count.alias(name) for name, count in counts.items()))
-    team_seasons = spellings.groupBy("season", "team_abbr").agg(*(F.sum(name).alias(name) for name in counts))
+    by_team_season = summaries.where("season IS NOT NULL").groupBy("season", "team_abbr")
+    team_seasons = by_team_season.agg(*(F.expr(f"sum({count}) AS {name}") for name, count in counts.items()))
     return team_seasons.selectExpr(
         *(f"coalesce(sum({name}), 0) AS {name}" for name in counts),
         "count(DISTINCT season) FILTER (WHERE fact_groups > 0) AS seasons",

@@ -62,8 +62,9 @@ class Batches:
 
     @cached_property
     def placed_stats(self) -> DataFrame:
-        """Every statistics row with its id, its slot if it has one, and whether its player ``is_wanted``."""
-        placed = place_stats(self.identified_stats, self.games)
+        """The statistics of these seasons or of none, with id, slot if any, and whether the player ``is_wanted``."""
+        stats = self.feeds.stats.where(F.col("season").isin(*self.settings.seasons) | F.isnull("season"))
+        placed = place_stats(resolve_ids(stats, self.identities), self.games)
         if not self.settings.current_roster_only:
             return placed.withColumn("is_wanted", F.lit(True))
         wanted = roster_ids(self.feeds.rosters, self.settings.roster_season).withColumn("is_wanted", F.lit(True))

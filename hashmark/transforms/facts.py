@@ -1,6 +1,6 @@
 """From weekly statistics to facts by player, game and broadcast slot."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.games import UNKNOWN_SLOT
@@ -72,16 +72,22 @@ def fact_inputs(slotted: DataFrame) -> DataFrame:
     return with_fact_names(slotted).where(all_filled(FACT_REQUIRED))
 
 
-def incomplete_facts(slotted: DataFrame) -> DataFrame:
-    """The other slotted rows, each with its own measures under the fact table's column names."""
-    incomplete = with_fact_names(slotted).where(~all_filled(FACT_REQUIRED))
-    return incomplete.withColumnsRenamed({name: f"{name}_avg" for name in AVERAGED_MEASURES})
-
-
 def spelling_averages(slotted: DataFrame) -> DataFrame:
     """The mean of every measure per ``SPELLING_KEY``."""
-    means = [F.expr(f"avg({name}) AS {name}_avg") for name in AVERAGED_MEASURES]
-    return fact_inputs(slotted).groupBy(*SPELLING_KEY).agg(*means)
+    return fact_inputs(slotted).groupBy(*SPELLING_KEY).agg(*_means())
+
+
+def summarise_stats(placed: DataFrame) -> DataFrame:
+    """One grouping of ``place_stats`` that serves a load's facts, its players and its counts.
+
+    Besides its means, a group has its latest ``stat_seq``, its number of ``stat_rows`` and their
+    ``listings``, which are null without a slot. A row that lacks a needed value stays on its own.
+    """
+    rows = with_fact_names(placed).withColumn("is_complete", all_filled(["season", *FACT_REQUIRED]))
+    own_seq = F.expr("IF(is_complete, NULL, stat_seq) AS own_seq")
+    tallies = ("max(stat_seq) AS stat_seq", "count_if(NOT is_copy) AS stat_rows", "sum(listings) AS listings")
+    groups = rows.groupBy(*SPELLING_KEY, "is_wanted", "is_complete", own_seq)
+    return groups.agg(*_means(), *map(F.expr, tallies)).drop("own_seq")
 
 
 def as_facts(averages: DataFrame, settings: LoadSettings) -> DataFrame:
@@ -101,6 +107,10 @@ def player_facts(slotted: DataFrame, settings: LoadSettings) -> DataFrame:
     return as_facts(spelling_averages(slotted), settings).select(*FACTS.without("load_ts").columns)
 
 
+def _means() -> list[Column]:
+    return [F.expr(f"avg({name}) AS {name}_avg") for name in AVERAGED_MEASURES]
+
+
 def _slots(games: DataFrame) -> DataFrame:
     return _slotted_sides(games).groupBy(*TEAM_WEEK, "game_id", "time_slot").agg(F.count("*").alias("listings"))
 

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from hashmark.functions.games import is_game_of_season
 from hashmark.operators.conform import all_filled, is_one_of
 from hashmark.operators.keyed import stack
-from hashmark.reports.loads import placement_counts
+from hashmark.reports.loads import summary_counts
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, STAR_SCHEMA, TEAMS, TIME_SLOTS, TableSpec
 from hashmark.session import run_together
 from hashmark.settings import LoadMode, LoadSettings
 from hashmark.sources.feeds import Feeds
 from hashmark.sources.odds_documents import SortedAnswers, parse_polls, set_aside_broken
-from hashmark.storage import materialize, store
+from hashmark.storage import Location, materialize, store
 from hashmark.transforms import dimensions
 from hashmark.transforms.batches import Batches
-from hashmark.transforms.facts import incomplete_facts, player_facts
+from hashmark.transforms.facts import as_facts, summarise_stats
 from hashmark.transforms.games import GAME_KEY
 from hashmark.transforms.identity import ROSTER_REQUIRED, id_changes, repairable_facts, with_new_ids
 from hashmark.transforms.props import event_games, player_props
@@ -74,32 +74,34 @@ class Load:
         self.counts: dict[str, int] = {}
         # Found in a narrow first pass, so that the wide ones read only those weeks.
         self._weeks = batches.recent_weeks() if self.settings.mode.recent_weeks_only else None
-        self._placed: DataFrame | None = None
-        self._placing = Lock()
+        self._stored_summaries: DataFrame | None = None
+        self._storing = Lock()
 
     def record(self, **counts: int) -> None:
         self.counts.update(counts)
         log.info(", ".join(f"{name}: {amount:,}" for name, amount in counts.items()))
 
     def stage_facts(self, table: KeyedTable) -> StagedChange:
-        """Feed rows that belong to no season or game for lack of a value are kept in the change's folder."""
-        stats = self._wanted_stats()
+        """Feed rows that belong to no season or game for lack of a value are kept beside the table's changes."""
+        summaries, wanted = self._summaries(), self._wanted_summaries()
 
         def stage() -> StagedChange:
-            facts = player_facts(stats, self.settings)
+            facts = as_facts(wanted.where("is_complete"), self.settings)
             if self.settings.mode is LoadMode.DAILY:
-                return table.stage_replace(self._stamped(facts, table.spec), self._weeks)
-            return self._stage_history(table, facts)
+                change = table.stage_replace(self._stamped(facts, table.spec), self._weeks)
+            else:
+                change = self._stage_history(table, facts)
+            return self._audited(change, wanted.where("NOT is_complete"))
 
-        change, counts = run_together(self.feeds.spark, stage, placement_counts(self._placed_stats()).first)
-        self.record(**counts.asDict())
-        run_together(
+        unusable = table.publisher.new_change()
+        change, counts, *_ = run_together(
             self.feeds.spark,
-            lambda: self._audited(change, incomplete_facts(stats)),
-            lambda: self._keep_unusable(change, "schedules", self.feeds.schedule.where(~all_filled(GAME_KEY))),
-            lambda: self._keep_unusable(change, "weekly_stats", self.feeds.stats.where("season IS NULL")),
+            stage,
+            summary_counts(summaries).first,
+            lambda: self._keep(self.feeds.schedule.where(~all_filled(GAME_KEY)), unusable, "schedules"),
+            lambda: self._keep(summaries.where("season IS NULL"), unusable, "weekly_stats"),
         )
-        self.record(fact_rows=self.counts[f"{table.spec.name}.written"])
+        self.record(**counts.asDict(), fact_rows=self.counts[f"{table.spec.name}.written"])
         return change
 
     def stage_players(self, table: KeyedTable) -> StagedChange:
@@ -110,7 +112,7 @@ class Load:
             # The current rosters bring along their own rows without an id.
             incomplete = incomplete.where(f"player_id IS NOT NULL OR season <> {self.settings.roster_season}")
         else:
-            newest = dimensions.latest_players(self._wanted_stats())
+            newest = dimensions.latest_players(self._wanted_summaries().withColumnRenamed("team_abbr", "team"))
         change = table.stage_upsert(newest, dimensions.first_roster_players(self.batches.rosters))
         return self._audited(change, dimensions.as_players(incomplete))
 
@@ -147,16 +149,18 @@ class Load:
             stack(fetches.broken, polls.broken).write.parquet((change.folder / "broken_answers").path)
         return self._audited(change)
 
-    def _placed_stats(self) -> DataFrame:
-        """The run's statistics with their ids and slots, stored once for the facts, the players and the counts."""
-        with self._placing:
-            if self._placed is None:
-                in_scope = F.lit(True) if self._weeks is None else is_one_of(("season", "week"), self._weeks)
-                self._placed = materialize(self.batches.placed_stats.where(in_scope), "statistics")
-            return self._placed
+    def _summaries(self) -> DataFrame:
+        """The run's statistics, identified, slotted and grouped once for the facts, the players and the counts."""
+        with self._storing:
+            if self._stored_summaries is None:
+                placed = self.batches.placed_stats
+                if self._weeks is not None:
+                    placed = placed.where(is_one_of(("season", "week"), [*self._weeks, (None,)]))
+                self._stored_summaries = materialize(summarise_stats(placed), "statistics")
+            return self._stored_summaries
 
-    def _wanted_stats(self) -> DataFrame:
-        return self._placed_stats().where("is_wanted AND listings IS NOT NULL")
+    def _wanted_summaries(self) -> DataFrame:
+        return self._summaries().where("is_wanted AND listings IS NOT NULL")
 
     def _incomplete_rosters(self) -> DataFrame:
         return self.batches.rosters.where(~all_filled(ROSTER_REQUIRED))
@@ -187,5 +191,5 @@ class Load:
         self.record(**{f"{name}.{measure}": amount for measure, amount in change.audit()._asdict().items()})
         return change
 
-    def _keep_unusable(self, change: StagedChange, feed: str, rows: DataFrame) -> None:
-        self.record(**{f"{feed}.set_aside": store(rows, change.folder / f"unusable_{feed}").count()})
+    def _keep(self, rows: DataFrame, folder: Location, feed: str) -> None:
+        self.record(**{f"{feed}.set_aside": store(rows, folder / f"unusable_{feed}").count()})

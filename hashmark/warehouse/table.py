@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.operators.conform import all_filled, conform, empty_frame, is_one_of
 from hashmark.operators.keyed import overlay, stack, without_keys_of
@@ -159,8 +160,11 @@ class StagedChange:
     def audit(self) -> Audit:
         """Count the staged rows, and fail if any key comes twice."""
         spec = self.table.spec
-        copies = self.accepted().groupBy(*spec.key).count()
-        written, keys = copies.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        # Distinct hashes prove distinct keys at a fraction of the shuffle. Only a clash needs the keys themselves.
+        hashes = F.count_distinct(F.xxhash64(*spec.key), F.hash(*spec.key))
+        written, keys = self.accepted().agg(F.count("*"), hashes).first()
+        if written != keys:
+            keys = self.accepted().select(*spec.key).distinct().count()
         if written != keys:
             raise AuditError(f"{written - keys} rows staged in {self.folder.path} repeat a key of {spec.name}")
         return Audit(written, self._count_set_aside())

@@ -3,26 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.operators.keyed import look_up, stack
 from hashmark.storage import materialize
 
 # Under one order of the nodes a star of any size collapses in two passes. A new order breaks up long chains.
 PASSES_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, is_stored: bool = False) -> DataFrame:
     """Label every node of the undirected ``edges`` (columns ``a``, ``b``) with its ``component``.
 
     The label is one of the component's nodes. In each pass every node merges into whichever of
     itself and its neighbours has the smallest hash, so the graph shrinks by a constant share and
     even a long chain takes a logarithmic number of passes. A pass is one aggregation and two
-    joins; no node's neighbours are ever gathered.
+    joins; no node's neighbours are ever gathered. Unless ``is_stored``, the edges are stored first.
     """
     merges: list[DataFrame] = []
-    edges = materialize(_undirected(edges), "edges")
+    edges = edges if is_stored else materialize(_undirected(edges), "edges")
     while not merges or not edges.isEmpty():
-        merged = materialize(_merge_into_neighbours(edges, seed=len(merges) // PASSES_PER_ORDER), "merges")
-        merges.append(merged)
-        edges = materialize(_contract(edges, merged), "edges")
+        merged = _merge_into_neighbours(edges, seed=len(merges) // PASSES_PER_ORDER)
+        # One write per pass holds both its merges and the edges that remain.
+        stored = materialize(stack(merged, _contract(edges, merged)), "contraction")
+        merges.append(stored.where("node IS NOT NULL").select("node", "component"))
+        edges = stored.where("a IS NOT NULL").select("a", "b")
 
     labels = merges.pop()
     for merged in reversed(merges):
@@ -49,9 +52,6 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    moved = (
-        edges.join(merged.selectExpr("node AS a", "component AS new_a"), "a")
-        .join(merged.selectExpr("node AS b", "component AS new_b"), "b")
-        .selectExpr("new_a AS a", "new_b AS b")
-    )
-    return _undirected(moved.where("a <> b"))
+    for end in ("a", "b"):
+        edges = look_up(edges, merged.selectExpr(f"node AS {end}", f"component AS new_{end}"), [end])
+    return _undirected(edges.selectExpr("new_a AS a", "new_b AS b").where("a <> b"))

@@ -13,7 +13,7 @@ def merge_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links, "links")
     if links.isEmpty():
         return rows
-    labels = connected_components(links).selectExpr("node AS component", "component AS merged")
+    labels = connected_components(links, is_stored=True).selectExpr("node AS component", "component AS merged")
     merged = look_up(rows, labels, ["component"], "left").withColumn("component", F.coalesce("merged", "component"))
     return materialize(merged.drop("merged"), "components")
 

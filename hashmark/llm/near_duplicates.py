@@ -1,17 +1,20 @@
 """Groups of near-duplicate documents, from banded SetSketch registers and exact verification.
 
 Documents with the same set of shingles become one node. Nodes that agree on all registers of a band
-share a bucket. Two rounds then find the connected groups without listing any bucket's pairs:
+share a bucket. The connected groups are then found without listing any bucket's pairs:
 
 1. Each node is compared with the bucket leader that it meets most often. This joins even a huge
    group of near copies with one comparison per node.
-2. Buckets that still hold several groups are cut into bounded tiles, in which the nodes of different
-   groups are compared. So every pair that shares a bucket ends up connected or is examined.
+2. A bucket that is still large and divided comes from a common passage. It loses the nodes that
+   provably have no partner there, and the rest are compared with its smallest set, the nearest to all.
+3. Buckets that still hold several groups are cut into bounded tiles, in which the nodes of different
+   groups are compared. So every pair that shares a bucket is connected, examined or ruled out.
 
 A comparison starts with the sketches' joint likelihood. Texts are fetched only where that is credible.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -53,20 +56,8 @@ def near_duplicate_groups(
     A text without words links with nothing. A row without an id takes no part: its component is
     null and it is kept. Rows that share an id are compared like any others.
     """
-    prepare(docs.sparkSession)
-    sketches = materialize(_sketches(docs, similarity), "sketches")
-    distinct_sets = sketches.where("fingerprint IS NOT NULL").groupBy("fingerprint", "size")
-    nodes = materialize(distinct_sets.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")), "sets")
-    members = materialize(_shared_buckets(sketches.join(nodes, "node", "left_semi"), similarity), "buckets")
-
-    nodes = nodes.withColumn("component", F.col("node"))
-    nodes = merge_components(nodes, _links(_leader_tiles(members), sketches, docs, similarity))
-    members = materialize(members.join(nodes.select("node", "size", "component"), "node"), "buckets")
-    nodes = merge_components(nodes, _links(_open_tiles(members, block_nodes), sketches, docs, similarity))
-
-    groups = with_component_id(nodes).select("fingerprint", "component_id")
     component_id = F.coalesce("component_id", "doc_id")
-    return look_up(sketches, groups, ["fingerprint"], "left").select(
+    return _grouped(docs, similarity, block_nodes).select(
         "doc_id",
         "text_key",
         F.col("size").alias("n_shingles"),
@@ -80,19 +71,43 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     If several rows of a group have that id, the one that stays is chosen by its content.
     """
-    kept = near_duplicate_groups(docs, similarity).where("kept AND doc_id IS NOT NULL")
-    name = private_name("rivals")
-    winners = kept.groupBy("doc_id").agg(F.min("text_key").alias("text_key"), F.count("*").alias(name))
-    winners = materialize(winners, "kept-documents")
-    rows, rivals = with_matches(docs, winners, row_identity()), F.col(name)
+    kept = _grouped(docs, similarity, BLOCK_NODES).where("doc_id = coalesce(component_id, doc_id)")
+    identity, name = row_identity(), private_name("rivals")
+    winners = kept.groupBy("doc_id", "component").agg(F.min("text_key").alias("text_key"), F.count("*").alias(name))
+    winners = materialize(winners.drop("component"), "kept-documents")
+    rows, rivals = with_matches(docs, winners, identity), F.col(name)
     unrivalled = rows.where(F.col("doc_id").isNull() | (rivals == 1)).drop(name)
     if winners.where(rivals > 1).isEmpty():
         return unrivalled
-    row = F.struct("*")
-    chosen = rows.where(rivals > 1).drop(name).groupBy("doc_id").agg(F.min_by(row, F.md5(F.to_json(row))).alias(name))
+    choice = F.min_by(F.struct("*"), F.md5(F.to_json(F.struct("*")))).alias(name)
+    chosen = rows.where(rivals > 1).drop(name).groupBy(*identity.values()).agg(choice)
     return unrivalled.union(chosen.select(f"{name}.*"))
 
 
+def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """Every row's sketch, with its ``component`` and ``component_id`` if it takes part."""
+    prepare(docs.sparkSession)
+    sketches = materialize(_sketches(docs, similarity), "sketches")
+    distinct_sets = sketches.where("fingerprint IS NOT NULL").groupBy("fingerprint", "size")
+    nodes = materialize(distinct_sets.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")), "sets")
+    members = materialize(_shared_buckets(sketches.join(nodes, "node", "left_semi"), similarity), "buckets")
+
+    corpus = _Corpus(docs, sketches, similarity)
+    nodes = merge_components(nodes.withColumn("component", F.col("node")), corpus.links(_leader_tiles(members)))
+    members, layouts = _regrouped(members, nodes, block_nodes)
+    large = layouts.where("other_blocks > 1").select("bucket")
+    if not large.isEmpty():
+        hopeful = materialize(corpus.hopeful(members.join(large, "bucket", "left_semi")), "buckets")
+        smallest = hopeful.groupBy("bucket").agg(F.min(F.struct("size", "node"))["node"].alias("leader"))
+        nodes = merge_components(nodes, corpus.links(_leader_tiles(look_up(hopeful, smallest, ["bucket"]))))
+        members = members.join(large, "bucket", "left_anti").unionByName(hopeful)
+        members, layouts = _regrouped(members, nodes, block_nodes)
+    nodes = merge_components(nodes, corpus.links(_open_tiles(members, layouts)))
+
+    groups = with_component_id(nodes).select("fingerprint", "component", "component_id")
+    return look_up(sketches, groups, ["fingerprint"], "left")
+
+
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row with a unique ``node`` number. The fingerprint of the set is null if the row takes no part."""
 
@@ -104,14 +119,17 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.StructArray.from_arrays(columns, type=_SKETCH)
 
     identity = row_identity()
-    sketched = docs.withColumns(identity).select(*identity, arrow_column(sketch_batch, _SKETCH, whole_text()).alias("s"))
-    return sketched.select(*identity, "s.*", F.monotonically_increasing_id().alias("node")).withColumn(
-        "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("fingerprint"))
+    sketch = arrow_column(sketch_batch, _SKETCH, whole_text()).alias("sketch")
+    return (
+        docs.withColumns(identity)
+        .select(*identity, sketch)
+        .select(*identity, "sketch.*", F.monotonically_increasing_id().alias("node"))
+        .withColumn("fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("fingerprint")))
     )
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of every bucket that has more than one, each with the bucket's smallest node as ``leader``."""
+    """The members of every bucket that has more than one, each with the bucket's first node as ``leader``."""
     width = similarity.band_registers * set_sketch.REGISTER.itemsize
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     # The band is the bucket's remainder, which spares the largest shuffle a column.
@@ -129,54 +147,100 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     return seats.selectExpr("bucket", "0 AS band", "0 AS first", "1 AS second", "block", "node", "node AS component")
 
 
-def _open_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles that cover every pair of different components in every bucket.
+def _regrouped(members: DataFrame, nodes: DataFrame, block_nodes: int) -> tuple[DataFrame, DataFrame]:
+    """The members with their size and present component, and the layout of each bucket that has several.
 
-    A bucket's largest component gets blocks of its own, numbered after the others. These never meet
-    each other, so a few strays beside a huge group cost one pass over that group.
+    A layout names the ``largest`` component and says how many blocks it and the others fill.
     """
 
     def blocks_for(weight: Column) -> Column:
         return F.ceil(weight / (1000 * block_nodes)).cast("int")
 
+    members = members.select("bucket", "band", "node").join(nodes.select("node", "size", "component"), "node")
     parts = members.groupBy("bucket", "component").agg(F.sum(F.col("size") + 1000).alias("weight"))
-    buckets = parts.groupBy("bucket").agg(
+    layouts = parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         blocks_for(F.max("weight")).alias("largest_blocks"),
         blocks_for(F.sum("weight") - F.max("weight")).alias("other_blocks"),
     )
-    is_largest, others = F.col("component") == F.col("largest"), F.col("other_blocks")
-    block = F.when(is_largest, others + F.pmod(F.hash("node"), "largest_blocks")).otherwise(F.pmod(F.hash("node"), others))
+    return members, materialize(layouts.where("other_blocks > 0"), "bucket-layouts")
+
+
+def _open_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles that cover every pair of different components in every bucket.
+
+    A bucket's largest component has blocks of its own, numbered after the others. These never meet
+    each other, so a few strays beside a huge group cost one pass over that group.
+    """
+    is_largest, others, lot = F.col("component") == F.col("largest"), F.col("other_blocks"), F.hash("node")
     partners = F.when(is_largest, others).otherwise(others + F.col("largest_blocks"))
     return (
-        look_up(members, buckets.where(others > 0), ["bucket"])
-        .withColumn("block", block)
+        members.join(layouts, "bucket")
+        .withColumn("block", F.when(is_largest, others + F.pmod(lot, "largest_blocks")).otherwise(F.pmod(lot, others)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
         .select(*_TILE, "block", "node", "component")
     )
 
 
-def _links(seats: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links (``a``, ``b``) between the components of the nodes that are seated in the same tiles."""
-
-    def gathered(rows: DataFrame, *fields: Column | str) -> DataFrame:
-        return rows.groupBy(*_TILE).agg(F.sort_array(F.collect_set(F.struct(*_SEAT, *fields))).alias("members"))
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = batch.select(_TILE).take(batch["members"].value_parent_indices()).columns
-            columns += map(batch["members"].flatten().field, _SEAT)
-            yield pa.record_batch(columns, [*_TILE, *_SEAT]).filter(tiles.screen(batch, similarity))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = pa.array(tiles.verify(batch, similarity), pa.struct({"a": pa.int64(), "b": pa.int64()}))
-            yield pa.RecordBatch.from_struct_array(links)
-
-    sketched = seats.join(sketches, "node")
-    wanted = gathered(sketched, "size", "registers").mapInArrow(screen, sketched.select(*_TILE, *_SEAT).schema)
-    wanted = materialize(wanted, "candidates")
-    identity = row_identity()
-    texts = docs.withColumns(identity).select(*identity, "text").join(broadcast_if_few(wanted), list(identity))
-    return gathered(texts, whole_text().alias("text")).mapInArrow(verify, "a long, b long")
+@dataclass(frozen=True)
+class _Corpus:
+    """The steps that go back from nodes to their sketches and texts."""
+
+    docs: DataFrame
+    sketches: DataFrame
+    similarity: Similarity
+
+    def links(self, seats: DataFrame) -> DataFrame:
+        """Verified links (``a``, ``b``) between the components of the nodes that are seated in the same tiles."""
+        similarity = self.similarity
+
+        def gathered(rows: DataFrame, *fields: str) -> DataFrame:
+            return rows.groupBy(*_TILE).agg(F.sort_array(F.collect_set(F.struct(*_SEAT, *fields))).alias("members"))
+
+        def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = batch.select(_TILE).take(batch["members"].value_parent_indices()).columns
+                columns += map(batch["members"].flatten().field, _SEAT)
+                yield pa.record_batch(columns, [*_TILE, *_SEAT]).filter(tiles.screen(batch, similarity))
+
+        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                links = pa.array(tiles.verify(batch, similarity), pa.struct({"a": pa.int64(), "b": pa.int64()}))
+                yield pa.RecordBatch.from_struct_array(links)
+
+        sketched = seats.join(self.sketches, "node")
+        wanted = gathered(sketched, "size", "registers").mapInArrow(screen, sketched.select(*_TILE, *_SEAT).schema)
+        return gathered(self._with_texts(wanted), "text").mapInArrow(verify, "a long, b long")
+
+    def hopeful(self, members: DataFrame) -> DataFrame:
+        """The bucket ``members`` that could have a partner in another component, found in linear time.
+
+        A node's overlap is at most its shingles that some other component has too. The union is at
+        least the node and the fewest shingles that any member of the bucket has all to its component.
+        """
+        width = self.similarity.shingle_words
+
+        def shingle_lists(texts: pa.Array) -> pa.Array:
+            shingles, offsets = set_sketch.shingle_sets(texts, width)
+            return pa.LargeListArray.from_arrays(offsets, shingles.view(np.int64))
+
+        nodes = members.select("node", "component").distinct()
+        texts = self._with_texts(nodes.join(self.sketches.select("node", *row_identity()), "node"))
+        lists = arrow_column(shingle_lists, pa.list_(pa.int64()), "text").alias("shingles")
+        sets = materialize(texts.dropDuplicates(["node"]).select("node", "component", lists), "shingles")
+        shingles = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+        crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
+        overlaps = look_up(shingles, crossing.where("crosses"), ["shingle"], "left_semi").groupBy("node").count()
+
+        measured = members.join(materialize(overlaps.withColumnRenamed("count", "overlap"), "overlaps"), "node")
+        least_own = measured.groupBy("bucket").agg(F.min(F.col("size") - F.col("overlap")).alias("least_own"))
+        is_hopeful = 100 * F.col("overlap") >= self.similarity.percent * (F.col("size") + F.col("least_own"))
+        return look_up(measured, least_own, ["bucket"]).where(is_hopeful).select(*members.columns)
+
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
+        """One scan of the corpus, which is shuffled only if too many texts are wanted to broadcast their keys."""
+        identity = row_identity()
+        texts = self.docs.withColumns(identity).select(*identity, "text")
+        found = texts.join(broadcast_if_few(materialize(wanted, "candidates")), list(identity))
+        return found.withColumn("text", whole_text())

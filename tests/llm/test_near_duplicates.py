@@ -71,7 +71,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, block_nodes):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(100, 1), prose(100, 2)
-    kept = [(1, text), (2, other), (None, text), (None, text), (4, None), (5, "")]
+    kept = [(1, text), (2, other), (2, "unrelated"), (None, text), (None, text), (4, None), (5, "")]
     docs = documents(spark, [*kept, (1, text), (2, f"{text} more"), (3, text), (4, None)])
     assert values(drop_near_duplicates(docs)) == in_order(values(documents(spark, kept)))
 

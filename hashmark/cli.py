@@ -121,7 +121,7 @@ def _stream(options: argparse.Namespace) -> None:
         job_type, feed_names = FEED_STREAMS[options.job]
         landed = Feeds(spark, options.data)
         job = job_type(root, Batches(landed, _settings(options)))
-        inputs = [landed_stream(data / f"{name}.parquet", landed.raw(name).schema) for name in feed_names]
+        inputs = [landed_stream(data / f"{name}.parquet", landed.sole_schema(name)) for name in feed_names]
     else:
         job_type, spec = QUOTE_STREAMS[options.job]
         job, inputs = job_type(root), [landed_stream(data, ddl(spec.columns))]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.components import connected_components
 from hashmark.operators.independent import TASK_ROWS, solve_by_component
 from hashmark.operators.keyed import look_up
-from hashmark.storage import materialize
+from hashmark.storage import materialize, release
 
 # Every defense is also credited with this many yards at the average rate.
 PRIOR_YARDS = 1000.0
@@ -86,5 +86,6 @@ def _on_cluster(meetings: DataFrame) -> DataFrame:
             .selectExpr(*DEFENSE, "abs(raw / league_mean / factor - 1) AS change", "raw / league_mean AS factor"),
             "defense-factors",
         )
-        factors, change = rescaled.drop("change"), rescaled.agg(F.max("change")).first()[0]
+        release(factors)
+        factors, change = rescaled, rescaled.agg(F.max("change")).first()[0]
     return levels(factors).drop("level")

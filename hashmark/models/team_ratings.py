@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.components import connected_components
 from hashmark.operators.independent import TASK_ROWS, solve_by_component
 from hashmark.operators.keyed import look_up, stack
-from hashmark.storage import materialize
+from hashmark.storage import materialize, release
 from hashmark.transforms.games import by_team, played
 
 AVERAGE_RATING = 100.0
@@ -91,6 +91,7 @@ def _power_on_cluster(results: DataFrame) -> DataFrame:
         .selectExpr("*", f"games + {PRIOR_GAMES} AS weight", "0D AS above_average", "total_margin AS residual")
         .withColumn("direction", F.expr("residual / weight"))
     )
+    previous = state
     while True:
         opponents = (
             look_up(results, state.selectExpr("season", "team_abbr AS opponent", "direction"), ["season", "opponent"])
@@ -99,6 +100,8 @@ def _power_on_cluster(results: DataFrame) -> DataFrame:
         )
         stepped = state.join(opponents, team).withColumn("effect", F.expr("weight * direction - opponents"))
         state = materialize(stepped.drop("opponents"), "power-ratings")
+        release(previous)
+        previous = state
         totals = state.selectExpr(
             "bool_and(abs(residual) <= tolerance) AS is_solved",
             "sum(residual * residual / weight) AS error",

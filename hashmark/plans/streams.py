@@ -87,6 +87,6 @@ def _replay_statistics(
     job, stats = run_together(
         spark,
         lambda: job_type(scratch_folder(spark, "stream"), run),
-        lambda: Recording(run.feeds.raw("weekly_stats"), F.col("stat_seq")),
+        lambda: Recording(run.feeds.stats, F.col("stat_seq")),
     )
     return replay(job, stats)

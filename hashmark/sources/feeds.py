@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hashmark.operators.conform import empty_frame
 from hashmark.operators.keyed import look_up, stack
@@ -84,11 +85,15 @@ class Feeds:
         return self._declared("event_odds", FETCH_LAYOUT)
 
     def raw(self, name: str) -> DataFrame:
-        """A feed under its provider's own column names, which must be the same in all its files."""
+        """A feed under its provider's own column names, with null where a file lacks one."""
+        return stack(*read_layouts(self._location(name)))
+
+    def sole_schema(self, name: str) -> StructType:
+        """The schema that all files of a feed share, as a stream needs it."""
         first, *others = read_layouts(self._location(name))
-        if others:
-            raise ValueError(f"the files of the {name} feed have {len(others) + 1} different layouts")
-        return first
+        if any(dict(other.dtypes) != dict(first.dtypes) for other in others):
+            raise ValueError(f"the files of the {name} feed have different layouts")
+        return first.schema
 
     def with_raw_values(self, rows: DataFrame, name: str, sequence: str) -> DataFrame:
         """``rows`` with ``raw``: the landed row of feed ``name`` that has their ``sequence`` number, as JSON."""

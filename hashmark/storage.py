@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from copy import copy
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from hashmark.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_materialized: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration. ``path`` is a full URI."""
@@ -116,4 +119,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Later steps also get column
     pruning and the true size, from which Spark decides whether a broadcast is safe.
     """
-    return store(rows, scratch_folder(rows.sparkSession, label) / "rows")
+    folder = scratch_folder(rows.sparkSession, label)
+    stored = store(rows, folder / "rows")
+    _materialized[stored] = folder
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Remove the scratch folder that ``materialize`` made for ``rows``, once nothing reads them any more.
+
+    Any other frame is left alone.
+    """
+    folder = _materialized.pop(rows, None)
+    if folder is not None:
+        folder._file_system.delete(folder._handle, True)

@@ -90,6 +90,14 @@ def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.materialize(spark.range(3), "test").inputFiles()[0]
 
 
+def test_only_scratch_files_of_this_run_can_be_released(spark, root):
+    own, other = storage.materialize(spark.range(3), "test"), storage.store(spark.range(3), root)
+    files = [storage.Location(spark, rows.inputFiles()[0]) for rows in (own, other)]
+    storage.release(own)
+    storage.release(other)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

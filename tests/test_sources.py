@@ -147,5 +147,5 @@ def test_one_file_without_a_required_column_fails_the_feed(spark, tmp_path):
         pq.write_table(table, tmp_path / "weekly_stats.parquet" / file)
     with pytest.raises(layouts.MissingColumnError, match="no team column"):
         Feeds(spark, str(tmp_path)).stats.count()
-    with pytest.raises(ValueError, match="2 different layouts"):
-        Feeds(spark, str(tmp_path)).raw("weekly_stats")
+    with pytest.raises(ValueError, match="different layouts"):
+        Feeds(spark, str(tmp_path)).sole_schema("weekly_stats")

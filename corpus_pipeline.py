@@ -20,7 +20,7 @@ from hashmark.llm.line_dedup import drop_shared_lines
 from hashmark.llm.mixing import cycled_weights, mix_sources, prose_weight, repeat_copies, word_count
 from hashmark.llm.near_duplicates import drop_near_duplicates
 from hashmark.llm.queries import SOURCE_WEIGHTS
-from hashmark.storage import materialize
+from hashmark.storage import materialize, release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     for name, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs, earlier = materialize(stage(spark, docs, sf_dir), name), docs
+        release(earlier)
     return last_stage(spark, docs, sf_dir)
 
 

@@ -20,7 +20,7 @@ from hashmark.llm import arrays
 from hashmark.llm.corpus import arrow_column
 from hashmark.llm.vectors import by_length, unit_rows, within_reach
 from hashmark.operators.keyed import look_up
-from hashmark.storage import materialize
+from hashmark.storage import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,8 @@ def build_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
             candidates = candidates.union(_leaf_neighbours(nodes, depth, descent, seed=number))
             planted += descent.trees
         candidates = candidates.withColumn("round", F.lit(number))
-        graph = _best_lists(graph.select(*candidates.columns).union(candidates), descent)
+        graph, earlier = _best_lists(graph.select(*candidates.columns).union(candidates), descent), graph
+        release(earlier)
 
         links, new_links = graph.where(descent.is_link & ~descent.is_crowded).agg(
             F.count("*"), F.count_if(F.col("round") == number)

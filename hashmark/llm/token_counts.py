@@ -1,6 +1,5 @@
 """Token counts without token ids: each distinct pre-token of the corpus is tokenized only once."""
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import ByteLevel
 
 from hashmark.llm.arrays import lists_by_row, python_values, rows_of
 from hashmark.llm.corpus import arrow_column, prepare, whole_text
@@ -71,14 +71,12 @@ def _corpus_frequencies(docs: DataFrame, splitter: PreTokenizer) -> DataFrame:
 def _with_pieces(frequencies: DataFrame, definition: str) -> DataFrame:
     @F.arrow_udf("int")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for pre_tokens in batches:
-            encoded = tokenizer.encode_batch_fast(python_values(pre_tokens).tolist(), add_special_tokens=False)
-            yield pa.array(map(len, encoded), pa.int32())
+        specials = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+        as_bytes, merge = ByteLevel().normalize_str, tokenizer.model.tokenize
+        for batch in batches:
+            counts = (1 if text in specials else len(merge(as_bytes(text))) for text in python_values(batch))
+            yield pa.array(counts, pa.int32())
 
     return frequencies.withColumn("pieces", pieces("pre_token"))
 
@@ -103,7 +101,11 @@ def _tally(texts: pa.Array, splitter: PreTokenizer, common: pa.Table) -> pa.Stru
     cells, occurrences = np.unique(rows_of(offsets) << 32 | pre_tokens.indices.to_numpy(), return_counts=True)
     rows, ids = cells >> 32, cells & 0xFFFFFFFF
 
-    pieces = common["pieces"].take(pc.index_in(names, common["pre_token"])).fill_null(-1).to_numpy()[ids]
+    # The hash table is built over the batch's pre-tokens, which are the smaller side.
+    places = pc.index_in(common["pre_token"], names)
+    known = np.full(len(names), -1)
+    known[places.drop_null().to_numpy()] = common["pieces"].filter(places.is_valid()).to_numpy()
+    pieces = known[ids]
     is_rare = pieces < 0
     common_tokens = np.bincount(rows, np.maximum(pieces, 0) * occurrences, len(texts)).astype(np.int64)
     rare = pa.StructArray.from_arrays([names.take(ids[is_rare]), occurrences[is_rare]], type=_FREQUENCY)

@@ -12,6 +12,7 @@ from hashmark.storage import materialize
 MAX_EPOCHS = 3
 # Whatever the weights, such a range of keys is expected to hold under 1/16,000 of a source's documents.
 RANGES_PER_OCTAVE = 4096
+RANGES_PER_STRETCH = 512
 QUALITY_LIMITS = (1e-12, 1e12)
 
 
@@ -55,8 +56,8 @@ def mix_sources(
 
     A source is first taken whole as often as fits. For the rest its documents draw exponential keys,
     divided by their ``quality``, and are taken in key order while that brings the total nearer to
-    the target. Sizes are first summed over narrow ranges of keys, so only the one range in which
-    the budget ends is sorted, however large the source.
+    the target. Sizes are first summed over stretches and narrow ranges of keys, so only the one
+    range in which the budget ends is sorted, however large the source.
 
     Null is a source like any other. A source without a positive, finite weight gets nothing, nor does
     a document without a positive size. A null or NaN quality is 1, and one of 0 or less comes last.
@@ -132,15 +133,16 @@ def _cutoffs(draws: DataFrame, targets: DataFrame) -> DataFrame:
     def size_before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
 
+    def where_rest_ends(parts: DataFrame, part: str) -> DataFrame:
+        ending = parts.withColumn("earlier", size_before(part)).where("earlier <= rest AND rest < earlier + size")
+        return ending.selectExpr("source", part, "rest - earlier AS rest")
+
     draws = draws.where("size > 0").withColumn("last_range", _key_range(F.col("key")))
-    last_ranges = (
-        draws.groupBy("source", "last_range")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("earlier", size_before("last_range"))
-        .join(targets, "source")
-        .where("earlier <= rest AND rest < earlier + size")
-        .selectExpr("source", "last_range", "rest - earlier AS rest")
-    )
+    ranges = draws.groupBy("source", "last_range").agg(F.sum("size").alias("size"))
+    ranges = ranges.withColumn("stretch", F.floor(F.col("last_range") / RANGES_PER_STRETCH))
+    stretches = ranges.groupBy("source", "stretch").agg(F.sum("size").alias("size"))
+    last_stretches = where_rest_ends(stretches.join(targets, "source"), "stretch")
+    last_ranges = where_rest_ends(ranges.join(last_stretches, ["source", "stretch"]), "last_range")
     return (
         look_up(draws, last_ranges, ["source", "last_range"])
         .groupBy("source", "last_range", "rest", "key")

@@ -60,7 +60,9 @@ def train_toxicity_model(
     the cluster; what is gathered for the fit is which of the ``max_features`` each text has.
 
     Null and other labels, and null ids, are ignored. An id that is labelled both ways is toxic, and
-    of several texts under one id just one is used. With nothing to learn from, every score is 0.
+    of several texts under one id just one is used. Copies of a text count once, as toxic if at least
+    half of them are, so that no much copied text takes up the features. With nothing to learn from,
+    every score is 0.
     """
     prepare(docs.sparkSession)
     examples = materialize(_examples(docs, labels, max_training_rows), "toxicity-examples")
@@ -110,7 +112,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    return texts.groupBy("doc_id", "toxic").agg(F.min_by(whole_text(), text_key()).alias("text"))
+    one_per_id = texts.groupBy("doc_id", "toxic").agg(F.min_by(whole_text(), text_key()).alias("text"))
+    by_majority = F.round(F.avg("toxic")).cast("int")
+    return one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), by_majority.alias("toxic"))
 
 
 def _telling_buckets(examples: DataFrame) -> DataFrame:

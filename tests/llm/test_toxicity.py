@@ -16,6 +16,8 @@ LABELS = "doc_id long, toxic int"
 def model(spark):
     rows = [(number, prose(40, number) + " zwurxy" * (number % 5 == 0)) for number in range(150)]
     labels = [(number, int(number % 5 == 0)) for number in range(150)]
+    rows += [(number, prose(3000, "much copied")) for number in range(200, 275)]
+    labels += [(number, 1) for number in range(200, 275)]
     labels += [(1, None), (None, 1), (2, 7), (5, 0), (999, 1)]
     docs = documents(spark, [*rows, *rows[:9], (None, "x"), (3, None)])
     return train_toxicity_model(docs, frame(spark, labels, LABELS))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from hashmark.llm import queries, set_sketch
+from hashmark.llm import corpus, near_duplicates, queries, set_sketch
 from hashmark.llm.arrays import offsets_of
 from hashmark.llm.near_duplicates import BLOCK_NODES, drop_near_duplicates, near_duplicate_groups
 from hashmark.llm.set_sketch import JointEstimate
@@ -69,6 +69,18 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, block_nodes):
     assert values(found.drop("text_key")) == plain_groups(texts)
 
 
+def test_a_common_passage_leaves_no_large_bucket_to_compare(spark, monkeypatch):
+    tiled, open_tiles = [], near_duplicates._open_tiles
+    monkeypatch.setattr(near_duplicates, "_open_tiles", lambda *tables: tiled.append(tables[1]) or open_tiles(*tables))
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    texts = [f"{prose(100, 'passage')} {prose(10 + number % 30, number)}" for number in range(600)]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_nodes=20)
+
+    # With 96 shingles in common, two texts are linked if they add at most 32 words between them.
+    assert values(found, "doc_id", "component_id") == [(number, number * (number % 30 > 12)) for number in range(600)]
+    assert tiled[0].where("other_blocks > 1").isEmpty()
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(100, 1), prose(100, 2)
     kept = [(1, text), (2, other), (2, "unrelated"), (None, text), (None, text), (4, None), (5, "")]

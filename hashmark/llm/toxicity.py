@@ -163,8 +163,16 @@ def _features(found: DataFrame, toxic_share: float, max_features: int) -> tuple[
 
     Counts are smoothed in proportion to the classes' sizes, so that an unseen n-gram would have ratio 0.
     """
-    counted = found.select("toxic", F.explode("ngrams").alias("ngram")).groupBy("ngram")
-    counted = counted.agg(F.expr("count_if(toxic = 0) AS clean"), F.expr("count_if(toxic = 1) AS toxic"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ngrams, places = np.unique(batch["ngrams"].flatten().to_numpy(), return_inverse=True)
+            labels = batch["toxic"].take(batch["ngrams"].value_parent_indices()).to_numpy()
+            clean, toxic = (np.bincount(places[labels == label], minlength=len(ngrams)) for label in (0, 1))
+            yield pa.record_batch({"ngram": ngrams, "clean": clean, "toxic": toxic})
+
+    partial = found.mapInArrow(count, "ngram long, clean long, toxic long")
+    counted = partial.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     weight = F.col("clean") / (1 - toxic_share) + F.col("toxic") / toxic_share
     commonest = counted.orderBy(weight.desc(), "ngram").limit(_NGRAMS_PER_BUCKET * max_features)
     ngrams, clean, toxic = (column.to_numpy() for column in commonest.toArrow().sort_by("ngram").columns)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from copy import copy
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,7 @@ from hashmark.session import is_local
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_scope: ContextVar[list[Location]] = ContextVar("scratch_scope")
 
 
 class Location:
@@ -120,6 +122,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     pruning and the true size, from which Spark decides whether a broadcast is safe.
     """
     folder = scratch_folder(rows.sparkSession, label)
+    _scope.get([]).append(folder)
     stored = store(rows, folder / "rows")
     _materialized[stored] = folder
     return stored
@@ -132,4 +135,26 @@ def release(rows: DataFrame) -> None:
     """
     folder = _materialized.pop(rows, None)
     if folder is not None:
-        folder._file_system.delete(folder._handle, True)
+        _remove(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Remove, on leaving, what this thread materialized inside, except the frames added to the yielded list."""
+    made: list[Location] = []
+    results: list[DataFrame] = []
+    token = _scope.set(made)
+    try:
+        yield results
+    finally:
+        _scope.reset(token)
+        kept = [_materialized[rows] for rows in results if rows in _materialized]
+        for folder in made:
+            if folder in kept:
+                _scope.get([]).append(folder)
+            else:
+                _remove(folder)
+
+
+def _remove(scratch: Location) -> None:
+    scratch._file_system.delete(scratch._handle, True)

@@ -4,10 +4,11 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns that they were given, and an empty table passes through all of them. The
 operators in ``hashmark.llm`` say what becomes of null, repeated and tied rows.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT [--work-dir WORK]
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from hashmark.llm.line_dedup import drop_shared_lines
 from hashmark.llm.mixing import cycled_weights, mix_sources, prose_weight, repeat_copies, word_count
 from hashmark.llm.near_duplicates import drop_near_duplicates
 from hashmark.llm.queries import SOURCE_WEIGHTS
-from hashmark.storage import materialize, release
+from hashmark.storage import Location, materialize, release, scratch_scope, store
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,19 +65,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the ``documents`` table. Stages hand over through Parquet in shared storage."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The training mix of the ``documents`` table. Stages hand over through Parquet in shared storage.
+
+    A stage's scratch files are removed once its result is stored, and so is the result before it. With
+    a ``work_dir`` the results stay there instead, and another run on the same tables goes on after the
+    last finished stage. Other tables need another ``work_dir``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     for name, stage in cleaning:
-        docs, earlier = materialize(stage(spark, docs, sf_dir), name), docs
+        attempts = Location(spark, work_dir) / name if work_dir else None
+        if attempts and (finished := _finished(attempts)):
+            docs = spark.read.parquet(finished)
+            continue
+        with scratch_scope() as results:
+            kept, earlier = stage(spark, docs, sf_dir), docs
+            docs = store(kept, attempts / uuid.uuid4().hex) if attempts else materialize(kept, name)
+            results.append(docs)
         release(earlier)
     return last_stage(spark, docs, sf_dir)
 
 
+def _finished(attempts: Location) -> str | None:
+    """The attempt that Spark marked as complete. Those that were cut short are left alone."""
+    return min((attempt.path for attempt in attempts.children() if (attempt / "_SUCCESS").exists()), default=None)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn crawled documents into a training mix.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's result, so that a rerun resumes")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    run(build_session(), arguments.data_dir, arguments.work_dir).write.parquet(arguments.output)

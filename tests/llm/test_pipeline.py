@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hashmark.storage import materialize
@@ -52,3 +53,22 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, data_dir):
 
 def test_no_documents_pass_through_every_stage(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, small_data, tmp_path, monkeypatch):
+    calls, failures = [], [F.raise_error(F.lit("stopped")).cast("string")]
+
+    def tagging(tag: str):
+        def stage(spark, docs, sf_dir):
+            calls.append(tag)
+            suffix = failures.pop() if tag == "b" and failures else F.lit(tag)
+            return materialize(docs, "inner").withColumn("source", F.concat("source", suffix))
+
+        return tag, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(tagging, "abc")))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, small_data, str(tmp_path))
+    resumed = corpus_pipeline.run(spark, small_data, str(tmp_path))
+    assert calls == ["a", "b", "b", "c"]
+    assert values(resumed) == values(corpus_pipeline.run(spark, small_data))

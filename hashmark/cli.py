@@ -15,6 +15,7 @@ from hashmark.schemas import FACTS, LINES, PROPS, STAR_SCHEMA, ddl
 from hashmark.session import build_session
 from hashmark.settings import DEFAULT_BOOKS, DEFAULT_MARKETS, LoadMode, LoadSettings
 from hashmark.sources.feeds import Feeds
+from hashmark.sources.parquet_layouts import LayoutWatch
 from hashmark.sources.snapshot import WAREHOUSE_FOLDER, Snapshot
 from hashmark.storage import Location
 from hashmark.streaming.alerts import PropMoveAlerts
@@ -121,14 +122,15 @@ def _stream(options: argparse.Namespace) -> None:
         job_type, feed_names = FEED_STREAMS[options.job]
         landed = Feeds(spark, options.data)
         job = job_type(root, Batches(landed, _settings(options)))
-        inputs = [landed_stream(data / f"{name}.parquet", landed.sole_schema(name)) for name in feed_names]
+        watches = [LayoutWatch(data / f"{name}.parquet", landed.sole_schema(name)) for name in feed_names]
+        inputs = [landed_stream(watch.folder, watch.schema) for watch in watches]
     else:
         job_type, spec = QUOTE_STREAMS[options.job]
-        job, inputs = job_type(root), [landed_stream(data, ddl(spec.columns))]
+        job, watches, inputs = job_type(root), [], [landed_stream(data, ddl(spec.columns))]
     if options.every:
-        job.writer(*inputs).trigger(processingTime=options.every).start().awaitTermination()
+        job.writer(*inputs, watches=watches).trigger(processingTime=options.every).start().awaitTermination()
     else:
-        job.catch_up(*inputs)
+        job.catch_up(*inputs, watches=watches)
 
 
 def _export(options: argparse.Namespace) -> None:

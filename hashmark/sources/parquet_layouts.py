@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hashmark.storage import Location
 
@@ -27,6 +28,26 @@ def read_layouts(folder: Location) -> list[DataFrame]:
     return [spark.read.option("basePath", folder.path).parquet(*map(_literally, group)) for group in groups]
 
 
+class LayoutWatch:
+    """Notices files that land in ``folder`` with other columns than ``schema``, which a stream would read as nulls."""
+
+    def __init__(self, folder: Location, schema: StructType):
+        self.folder, self.schema = folder, schema
+        self._accepted: set[str] = set()
+
+    def check(self) -> None:
+        """Fail if there is such a file. Only the footers of files that are new since the last check are read."""
+        spark = self.folder.spark
+        landed = spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.path)
+        files = set(map(unquote, landed.inputFiles()))
+        for example, *_ in _by_schema(spark, sorted(files - self._accepted)):
+            if dict(spark.read.parquet(_literally(example)).dtypes) != {
+                name: data_type for name, data_type in landed.dtypes if f"/{name}=" not in example
+            }:
+                raise ValueError(f"{example} has another layout than the stream started with")
+        self._accepted = files
+
+
 def _by_schema(spark: SparkSession, files: list[str]) -> list[list[str]]:
     parquet, configuration = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
     read_footer, hadoop_path = parquet.hadoop.ParquetFileReader.readFooter, spark._jvm.org.apache.hadoop.fs.Path

@@ -1,7 +1,7 @@
 """What all streaming jobs share: file sources, checkpoints and exactly-once micro-batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from hashmark.operators.keyed import stack
 from hashmark.schemas import TableSpec
+from hashmark.sources.parquet_layouts import LayoutWatch
 from hashmark.storage import Location
 from hashmark.warehouse.table import KeyedTable, StagedChange
 
@@ -52,15 +53,25 @@ class StreamingJob(ABC):
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. After a restart Spark may pass the last one again."""
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """A writer that needs only its trigger and ``start()``. A batch has rows of all ``streams``."""
+    def writer(self, *streams: DataFrame, watches: Sequence[LayoutWatch] = ()) -> DataStreamWriter:
+        """A writer that needs only its trigger and ``start()``. A batch has rows of all ``streams``.
+
+        If one of the ``watches`` objects, the stream stops before the batch. It resumes there once
+        the file has been rewritten in place.
+        """
+
+        def load_checked(batch: DataFrame, batch_id: int) -> None:
+            for watch in watches:
+                watch.check()
+            self.load_batch(batch, batch_id)
+
         self.table.publisher.recover()
         checkpoint = self.root / "_checkpoints" / self.spec.name
-        return stack(*streams).writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(self.load_batch)
+        return stack(*streams).writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(load_checked)
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, watches: Sequence[LayoutWatch] = ()) -> None:
         """Process everything that has landed since the last run, then stop."""
-        self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+        self.writer(*streams, watches=watches).trigger(availableNow=True).start().awaitTermination()
 
 
 class SummaryJob(StreamingJob):

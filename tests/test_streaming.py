@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hashmark.plans.sql import statement
 from hashmark.schemas import LINES, PROPS, ddl
+from hashmark.sources.parquet_layouts import LayoutWatch
 from hashmark.sources.snapshot import Snapshot
 from hashmark.streaming.alerts import LATEST_MAIN_LINES, PropMoveAlerts
 from hashmark.streaming.job import landed_stream
@@ -166,3 +167,20 @@ def test_a_batch_of_one_player_leaves_the_other_buckets_alone(root, batches, fee
     job.load_batch(feed("weekly_stats", {"week": 2, "team": "LV"}), 1)
     assert len(before) == 4 and len(before & set(job.table.read().inputFiles())) == 3
     assert values(job.table.read(), "last_team") == ["KC"] * 39 + ["LV"]
+
+
+def test_a_file_in_another_layout_stops_the_stream_until_it_is_rewritten(spark, root, batches, tmp_path):
+    folder, job = tmp_path / "landing", LiveLines(root, batches)
+    folder.mkdir()
+    first, second = (feed_table("betting_lines", [{"book": book}]) for book in ("DK", "FD"))
+    pq.write_table(first, folder / "first.parquet")
+    watch = LayoutWatch(root.parent / "landing", spark.read.parquet(str(folder)).schema)
+    stream = landed_stream(watch.folder, watch.schema)
+    job.catch_up(stream, watches=[watch])
+
+    pq.write_table(second.rename_columns({"book": "sportsbook"}), folder / "second.parquet")
+    with pytest.raises(StreamingQueryException, match="second.parquet has another layout"):
+        job.catch_up(stream, watches=[watch])
+    pq.write_table(second, folder / "second.parquet")
+    job.catch_up(stream, watches=[watch])
+    assert values(job.table.read(), "book") == ["DraftKings", "FanDuel"]

@@ -70,13 +70,20 @@ class Location:
         if not self._file_system.rename(self._handle, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
+        """Write a new file. One that exists is an error."""
         with closing(self._file_system.create(self._handle, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         with closing(self._file_system.open(self._handle)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
 
     def temporary_child(self, label: str) -> Location:
         """Make a new folder in this one that lasts until the application ends."""

@@ -10,11 +10,13 @@ share a bucket. The connected groups are then found without listing any bucket's
 3. Buckets that still hold several groups are cut into bounded tiles, in which the nodes of different
    groups are compared. So every pair that shares a bucket is connected, examined or ruled out.
 
-A comparison starts with the sketches' joint likelihood. Texts are fetched only where that is credible.
+A comparison starts with the sketches' joint likelihood, and goes on to the texts only where that is
+credible. The corpus is read twice: to sketch it, and to set aside the texts that share a bucket.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +44,7 @@ BLOCK_NODES = 1_000
 
 _SKETCH = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "registers": pa.binary()})
 _TILE = ("bucket", "band", "first", "second")
-_SEAT = ("block", "component", "doc_id", "text_key")
+_SEAT = ("block", "component", "node")
 
 
 def near_duplicate_groups(
@@ -92,17 +94,17 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     nodes = materialize(distinct_sets.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")), "sets")
     members = materialize(_shared_buckets(sketches.join(nodes, "node", "left_semi"), similarity), "buckets")
 
-    corpus = _Corpus(docs, sketches, similarity)
-    nodes = merge_components(nodes.withColumn("component", F.col("node")), corpus.links(_leader_tiles(members)))
+    suspects = _Suspects.among(docs, sketches.join(members, "node", "left_semi"), similarity)
+    nodes = merge_components(nodes.withColumn("component", F.col("node")), suspects.links(_leader_tiles(members)))
     members, layouts = _regrouped(members, nodes, block_nodes)
     large = layouts.where("other_blocks > 1").select("bucket")
     if not large.isEmpty():
-        hopeful = materialize(corpus.hopeful(members.join(large, "bucket", "left_semi")), "buckets")
+        hopeful = materialize(suspects.hopeful(members.join(large, "bucket", "left_semi")), "buckets")
         smallest = hopeful.groupBy("bucket").agg(F.min(F.struct("size", "node"))["node"].alias("leader"))
-        nodes = merge_components(nodes, corpus.links(_leader_tiles(look_up(hopeful, smallest, ["bucket"]))))
+        nodes = merge_components(nodes, suspects.links(_leader_tiles(look_up(hopeful, smallest, ["bucket"]))))
         members = members.join(large, "bucket", "left_anti").unionByName(hopeful)
         members, layouts = _regrouped(members, nodes, block_nodes)
-    nodes = merge_components(nodes, corpus.links(_open_tiles(members, layouts)))
+    nodes = merge_components(nodes, suspects.links(_open_tiles(members, layouts)))
 
     groups = with_component_id(nodes).select("fingerprint", "component", "component_id")
     return look_up(sketches, groups, ["fingerprint"], "left")
@@ -184,13 +186,22 @@ def _open_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Corpus:
-    """The steps that go back from nodes to their sketches and texts."""
+class _Suspects:
+    """The stored sketches and texts of the nodes that share a bucket, and the steps that go back to them."""
 
-    docs: DataFrame
     sketches: DataFrame
+    texts: DataFrame
     similarity: Similarity
 
+    @classmethod
+    def among(cls, docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Self:
+        """One scan of ``docs``, which are shuffled only if there are too many ``sketches`` to broadcast their keys."""
+        identity = row_identity()
+        sketches = materialize(sketches.drop("fingerprint"), "suspect-sketches")
+        keys = broadcast_if_few(sketches.select("node", *identity))
+        texts = docs.withColumns(identity).select(*identity, "text").join(keys, list(identity))
+        return cls(sketches, materialize(texts.select("node", whole_text().alias("text")), "suspect-texts"), similarity)
+
     def links(self, seats: DataFrame) -> DataFrame:
         """Verified links (``a``, ``b``) between the components of the nodes that are seated in the same tiles."""
         similarity = self.similarity
@@ -225,8 +236,7 @@ class _Corpus:
             shingles, offsets = set_sketch.shingle_sets(texts, width)
             return pa.LargeListArray.from_arrays(offsets, shingles.view(np.int64))
 
-        nodes = members.select("node", "component").distinct()
-        texts = self._with_texts(nodes.join(self.sketches.select("node", *row_identity()), "node"))
+        texts = self._with_texts(members.select("node", "component").distinct())
         lists = arrow_column(shingle_lists, pa.list_(pa.int64()), "text").alias("shingles")
         sets = materialize(texts.dropDuplicates(["node"]).select("node", "component", lists), "shingles")
         shingles = sets.select("node", "component", F.explode("shingles").alias("shingle"))
@@ -239,8 +249,4 @@ class _Corpus:
         return look_up(measured, least_own, ["bucket"]).where(is_hopeful).select(*members.columns)
 
     def _with_texts(self, wanted: DataFrame) -> DataFrame:
-        """One scan of the corpus, which is shuffled only if too many texts are wanted to broadcast their keys."""
-        identity = row_identity()
-        texts = self.docs.withColumns(identity).select(*identity, "text")
-        found = texts.join(broadcast_if_few(materialize(wanted, "candidates")), list(identity))
-        return found.withColumn("text", whole_text())
+        return self.texts.join(broadcast_if_few(materialize(wanted, "candidates")), "node")

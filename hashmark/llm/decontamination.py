@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from hashmark.llm import arrays
 from hashmark.llm.arrays import Words
-from hashmark.llm.corpus import arrow_column, prepare, private_name, whole_text
+from hashmark.llm.corpus import arrow_column, prepare, private_name, row_identity, whole_text, with_matches
 from hashmark.llm.fm_index import FmIndex
 from hashmark.llm.spans import SPAN, SPANS, merge_spans, without_spans
+from hashmark.operators.keyed import stack
 from hashmark.storage import materialize
 
 WINDOW_WORDS = 13
@@ -34,6 +35,7 @@ _FINDINGS = pa.struct(
         "item_ids": pa.list_(pa.string()),
     }
 )
+_CARRIED = ("hit_words", "item_ids")
 
 
 class _Phrases(NamedTuple):
@@ -66,8 +68,9 @@ def find_contamination(
 
     A null text has no words. An item without words has no phrases; one without an id still hits.
 
-    Each task indexes its documents a few megabytes at a time, so the corpus is never shuffled. The
-    benchmark is broadcast in blocks of about ``block_bytes``. Each further block costs another pass.
+    Each task indexes its documents a few megabytes at a time. The benchmark is broadcast in blocks of
+    about ``block_bytes``, and one block needs no shuffle. Each further block costs a scan that stores
+    only its hits, and the hits of all of them are joined back to the documents once.
     """
     name = private_name("findings")
     found = F.col(name)
@@ -92,30 +95,42 @@ def _is_contaminated(found: Column, hit_percent: int) -> Column:
 
 
 def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    def search(block: Broadcast) -> Column:
-        def search_batch(texts: pa.Array, earlier: pa.StructArray) -> pa.Array:
-            shards = arrays.portions(texts, SHARD_BYTES, len(texts))
-            phrases = _Phrases(*block.value)
-            return pa.concat_arrays([_search_shard(texts[rows], earlier[rows], phrases) for rows in shards])
+    """``docs`` with their findings as the column ``name``. The search of the last block merges in all others."""
+    context, identity = prepare(docs.sparkSession).sparkContext, row_identity()
+    earlier, hits = F.lit(None).cast(from_arrow_type(_FINDINGS)), []
+    *first_blocks, last_block = _blocks(benchmark, block_bytes)
 
-        return arrow_column(search_batch, _FINDINGS, whole_text(), name)
+    def sent(items: DataFrame) -> Broadcast:
+        return context.broadcast(tuple(_phrases(items.toArrow(), window)))
 
-    context = prepare(docs.sparkSession).sparkContext
-    rows = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            rows = materialize(rows, "contamination")
-        rows = rows.withColumn(name, search(context.broadcast(tuple(_phrases(items, window)))))
-    return rows
+    for block in map(sent, first_blocks):
+        found = docs.withColumns(identity).select(*identity, _search(block, earlier).alias("found"))
+        found = found.where("found.n_hit > 0").select(*identity, *(f"found.{field}" for field in _CARRIED))
+        hits.append(materialize(found, "benchmark-hits"))
+        block.unpersist()
+    if hits:
+        carried = F.struct(*(F.flatten(F.collect_set(field)).alias(field) for field in _CARRIED))
+        docs = with_matches(docs, stack(*hits).groupBy(*identity).agg(carried.alias(name)), identity)
+        earlier = F.col(name)
+    return docs.withColumn(name, _search(sent(last_block), earlier))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _search(block: Broadcast, earlier: Column) -> Column:
+    def search_batch(texts: pa.Array, known: pa.StructArray) -> pa.Array:
+        shards = arrays.portions(texts, SHARD_BYTES, len(texts))
+        phrases = _Phrases(*block.value)
+        return pa.concat_arrays([_search_shard(texts[rows], known[rows], phrases) for rows in shards])
+
+    return arrow_column(search_batch, _FINDINGS, whole_text(), earlier)
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     """The distinct items, dealt by hash into as many blocks as their measured size needs."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     n_blocks = size // block_bytes + 1
     for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
 
 
 def _phrases(items: pa.Table, window: int) -> _Phrases:
@@ -131,7 +146,7 @@ def _search_shard(texts: pa.Array, earlier: pa.StructArray, phrases: _Phrases) -
     """The findings of these phrases in these texts, merged with the ``earlier`` findings of other blocks."""
     words = arrays.split_words(texts, SEPARATORS)
     starts, ends, rows, items = _occurrences(words, phrases)
-    old = dict(zip(_FINDINGS.names, earlier.flatten()))
+    old = dict(zip(earlier.type.names, earlier.flatten()))
 
     shift = words.offsets[old["hit_words"].value_parent_indices().to_numpy()]
     old_starts, old_ends = (bound.to_numpy() + shift for bound in old["hit_words"].flatten().flatten())

@@ -2,13 +2,17 @@
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from hashmark.llm.arrays import python_values
 from hashmark.llm.corpus import arrow_column, prepare, private_name, row_identity, whole_text, with_fields, with_matches
@@ -21,6 +25,7 @@ DIGEST_BYTES = 12
 
 # A sentence ends with its line, at a full-width stop, or at a stop and a few more marks before white space.
 _SENTENCE_END = re.compile(r"[\n.!?…。！？](?:(?<=[\n。！？])|[^\w\s]{0,8}+\s)\s*+")
+_WORD = re.compile(r"\S+")
 _REMOVAL = pa.struct({"n_removed": pa.int64(), "removed_spans": SPANS})
 
 
@@ -30,11 +35,27 @@ class SpanRule:
 
     The first word limit keeps runs like "Yes. No. Maybe." from matching by chance. The second
     catches passages made of few, long sentences.
+
+    More than ``run_on_words`` words without a stop, as in a transcript or a list, are divided into
+    clauses of at most ``clause_words``, which count as sentences. With the defaults, a repeated passage
+    of 48 such words is always found, wherever in the stretch it begins.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    run_on_words: int = 40
+    clause_words: int = 12
+
+    def clauses(self, words: list[str]) -> Iterator[tuple[int, int]]:
+        """``(first, stop)`` of each clause. One starts at the word with the least hash in every window.
+
+        This is winnowing (Schleimer, Wilkerson and Aiken, 2003): the cuts inside a passage do not depend
+        on what surrounds it.
+        """
+        hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+        least = sliding_window_view(hashes, min(self.clause_words, len(words))).argmin(axis=1)
+        return pairwise(sorted({0, len(words), *(least + np.arange(len(least))).tolist()}))
 
     def runs(self, word_counts: list[int]) -> list[tuple[int, int]]:
         """The shortest run from each sentence and the shortest run up to each, as ordered ``(first, stop)``.
@@ -71,7 +92,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     prepare(docs.sparkSession)
 
     def digest_batch(texts: pa.Array) -> pa.Array:
-        digests = ([digest for digest, _, _ in _spans(text, rule)[1]] for text in python_values(texts))
+        digests = (_digests(text, rule) for text in python_values(texts))
         return pa.array(digests, pa.list_(pa.binary()))
 
     def remove_batch(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -92,20 +113,38 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return rows.drop(name).withColumn("clean_text", without_spans(whole_text(), "removed_spans"))
 
 
+def _sentences(text: str, rule: SpanRule) -> Iterator[tuple[int, list[str]]]:
+    """Where each sentence starts, and its words in lower case."""
+    opening = len(text) - len(text.lstrip())
+    ends = [end.end() for end in _SENTENCE_END.finditer(text, opening)]
+    for start, end in pairwise([opening, *ends, len(text)]):
+        words = text[start:end].lower().split()
+        if len(words) > rule.run_on_words:
+            starts = [word.start() for word in _WORD.finditer(text, start, end)]
+            yield from ((starts[first], words[first:stop]) for first, stop in rule.clauses(words))
+        elif words:
+            yield start, words
+
+
 def _spans(text: str, rule: SpanRule) -> tuple[list[int], list[tuple[bytes, int, int]]]:
     """The boundaries of the text's sentences, and each run's digest, first sentence and stop."""
-    boundaries = [len(text) - len(text.lstrip())]
-    boundaries += [end.end() for end in _SENTENCE_END.finditer(text, boundaries[0])]
-    if boundaries[-1] < len(text):
-        boundaries.append(len(text))
-    words = [text[start:end].lower().split() for start, end in zip(boundaries, boundaries[1:])]
-    sentences = [" ".join(sentence).encode() for sentence in words]
-    return boundaries, [
+    starts, sentences, word_counts = [], [], []
+    for start, words in _sentences(text, rule):
+        starts.append(start)
+        sentences.append(" ".join(words).encode())
+        word_counts.append(len(words))
+    return [*starts, len(text)], [
         (xxh3_128_digest(b" ".join(sentences[first:stop]))[:DIGEST_BYTES], first, stop)
-        for first, stop in rule.runs(list(map(len, words)))
+        for first, stop in rule.runs(word_counts)
     ]
 
 
+def _digests(text: str, rule: SpanRule) -> list[bytes]:
+    """The digests of the text's runs. Twice is enough to show that one repeats."""
+    counts = Counter(digest for digest, _, _ in _spans(text, rule)[1])
+    return [*counts, *(digest for digest, count in counts.items() if count > 1)]
+
+
 def _removal(text: str, repeats: list[dict] | None, rule: SpanRule) -> tuple[int, list[tuple[int, int]]]:
     if not repeats:
         return 0, []

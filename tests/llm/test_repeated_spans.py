@@ -54,6 +54,25 @@ def test_only_later_copies_of_a_passage_go(spark):
     )
 
 
+def test_a_passage_is_found_anywhere_in_text_without_stops(spark):
+    chance, rows = random.Random(1), []
+    for doc_id in range(400):
+        before, after = (prose(chance.randrange(40), (doc_id, side), "uvwxyz") for side in range(2))
+        rows.append((doc_id, f"İ {before} {prose(48, doc_id // 2)} {after}"))
+    found = values(remove_repeated_spans(documents(spark, rows)), "doc_id", "text", "clean_text")
+    assert all(clean == text for _, text, clean in found[::2])
+    for doc_id, text, clean in found[1::2]:
+        lost = set(text.split()) - set(clean.split())
+        assert len(lost) >= 20 and lost <= set(prose(48, doc_id // 2).split())
+
+
+def test_a_word_said_over_and_over_is_a_repeat(spark):
+    found = remove_repeated_spans(documents(spark, [(1, "buy " * 5000 + "now"), (2, "buy " * 19)]))
+    (_, flooded), (_, short) = values(found, "doc_id", "clean_text")
+    assert flooded.startswith("buy") and flooded.endswith("now") and len(flooded.split()) < 20
+    assert short == "buy " * 19
+
+
 def test_no_documents_give_no_rows(spark):
     assert values(remove_repeated_spans(documents(spark, [])), "doc_id") == []
 

@@ -1,61 +1,30 @@
-"""L2-regularised logistic regression on a small sparse sample, by Newton's method with conjugate gradients."""
-
-from collections.abc import Callable
+"""L2-regularised logistic regression on sparse examples, with the gradients summed in tasks."""
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The fit ends when the loss stops falling by this share, however many steps that takes.
+TOLERANCE = 1e-7
 
-NEWTON_STEPS = 40
-CONJUGATE_STEPS = 30
-GRADIENT_TOLERANCE = 1e-2
-# Just enough to keep the intercept finite when all labels are equal.
-INTERCEPT_PENALTY = 1e-3
+_NO_STEP_LIMIT = (1 << 31) - 1
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(
-    rows: np.ndarray, features: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """The coefficients and intercept for 0/1 ``labels``.
+def fit_logistic(examples: DataFrame, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The coefficients and intercept for stored ``examples``, whose ``label`` takes both 0 and 1.
 
-    Example ``rows[i]`` has feature ``features[i]``, and a feature that is present has the value in ``scales``.
+    ``features`` lists, in order, the features that an example has. Each of them has its value in ``scales``.
     """
-    penalties = np.append(np.full(len(scales), penalty), INTERCEPT_PENALTY)
-
-    def forward(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (weights[:-1] * scales)[features], len(labels)) + weights[-1]
-
-    def backward(errors: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(features, errors[rows], len(scales)) * scales, errors.sum())
-
-    def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * forward(weights)).sum() + penalties @ weights**2 / 2
-
-    weights = np.zeros(len(penalties))
-    for _ in range(NEWTON_STEPS):
-        chances = sigmoid(forward(weights))
-        gradient = backward(chances - labels) + penalties * weights
-        if np.abs(gradient).max() < GRADIENT_TOLERANCE:
-            break
-        curvature = chances * (1 - chances)
-        step = _solve(lambda vector: backward(curvature * forward(vector)) + penalties * vector, -gradient)
-        current = loss(weights)
-        while loss(weights + step) > current:
-            step /= 2
-        weights += step
-    return weights[:-1], float(weights[-1])
-
-
-def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """Roughly solve ``multiply(x) = target`` for a positive definite matrix."""
-    solution, residual, direction = np.zeros_like(target), target, target
-    for _ in range(CONJUGATE_STEPS):
-        image, squared = multiply(direction), residual @ residual
-        length = squared / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        if residual @ residual < 0.01 * (target @ target):
-            break
-        direction = residual + (residual @ residual) / squared * direction
-    return solution
+    vector = F.udf(lambda present: SparseVector(len(scales), present, scales[present]), VectorUDT(), useArrow=False)
+    training = examples.select("label", vector("features").alias("features"))
+    regression = LogisticRegression(
+        regParam=penalty / examples.count(), standardization=False, tol=TOLERANCE, maxIter=_NO_STEP_LIMIT
+    )
+    fitted = regression.fit(training.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
+    return fitted.coefficients.toArray(), fitted.intercept

@@ -4,11 +4,11 @@ A feature is the presence of an n-gram anywhere in the text, so one insult weigh
 long text as in a short one. Only n-grams that differ significantly between the classes become
 features; otherwise the chance weights of a long text's many rare n-grams would drown that insult.
 
-Counts by hash bucket only narrow the search for those n-grams. A feature is identified by a 54-bit
-hash, because a long enough text fills every bucket.
+Every n-gram is counted under its own 54-bit hash, and every significant one is kept. In shared buckets
+a rare insult would be diluted by its neighbours, and a long enough text would fill them all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,26 +16,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.arrays import character_ngrams, distinct, lists_by_row, portions, python_values
+from hashmark.llm.arrays import character_ngrams, distinct, lists_by_row, portions, python_values, run_starts
 from hashmark.llm.corpus import arrow_column, prepare, text_key, whole_text
 from hashmark.llm.logistic import fit_logistic, sigmoid
-from hashmark.storage import materialize
+from hashmark.llm.near_duplicates import near_duplicate_groups
+from hashmark.storage import materialize, scratch_scope
 
 ORDERS = (4, 5, 6, 7, 8)
 BUCKET_BITS = 22
 MAX_TRAINING_ROWS = 50_000
-MAX_FEATURES = 4_096
 # A G statistic that chance reaches for one n-gram in ten thousand.
 MIN_EVIDENCE = 15.0
 PENALTY = 3.0
 THRESHOLD = 0.3
 
 _NGRAM_BITS = 54
+_NGRAM_MASK = (1 << _NGRAM_BITS) - 1
 _BELOW_BUCKET = _NGRAM_BITS - BUCKET_BITS
 _BUCKETS = 1 << BUCKET_BITS
-_BLOCK = 1 << 16
-_COUNTING_TASKS = 64
-_NGRAMS_PER_BUCKET = 4
+_BLOCK_BITS = 9
+_HELD_NGRAMS = 1 << 22
+# Counts take several times the disk of their texts, so many of them are shuffled a share of the hashes at a time.
+_NGRAMS_PER_PASS = 1 << 26
+_PASSES = (1, 2, 4, 8)
+
+_Choice = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -48,47 +53,33 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_training_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
-    penalty: float = PENALTY,
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, *, penalty: float = PENALTY
 ) -> ToxicityModel:
     """Fit the classifier to the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    At most ``max_training_rows`` labelled ids are used, chosen by hash. Their n-grams are counted on
-    the cluster; what is gathered for the fit is which of the ``max_features`` each text has.
+    At most ``max_training_rows`` labelled ids are used, chosen by hash. Counting and fitting run on
+    the cluster; what is gathered is a few numbers for each significant n-gram.
 
     Null and other labels, and null ids, are ignored. An id that is labelled both ways is toxic, and
     of several texts under one id just one is used. Copies of a text count once, as toxic if at least
-    half of them are, so that no much copied text takes up the features. With nothing to learn from,
-    every score is 0.
+    half of them are, so that a much copied text's wording does not pass for evidence. A group of near
+    copies counts once for each label in it, since its texts may differ in just the insult. With
+    nothing to learn from, every score is 0.
     """
     prepare(docs.sparkSession)
-    examples = materialize(_examples(docs, labels, max_training_rows), "toxicity-examples")
-    candidates = _telling_buckets(examples).orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
-    if not len(candidates):
-        toxic, clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log(toxic / (clean + 1)) if toxic else -np.inf)
-    buckets, toxic_share = candidates["bucket"].to_numpy(), candidates["toxic_share"][0].as_py()
-
-    def candidate_lists(texts: pa.Array) -> pa.Array:
-        return lists_by_row(*_ngrams_in(texts, buckets), len(texts))
-
-    found = arrow_column(candidate_lists, pa.list_(pa.int64()), "text").alias("ngrams")
-    found = materialize(examples.select("doc_id", "toxic", found), "toxicity-ngrams")
-    ngrams, ratios = _features(found, toxic_share, max_features)
-
-    def feature_lists(lists: pa.Array) -> pa.Array:
-        rows = lists.value_parent_indices().to_numpy()
-        return lists_by_row(*_among(ngrams, rows, lists.flatten().to_numpy()), len(lists))
-
-    features = arrow_column(feature_lists, pa.list_(pa.int32()), "ngrams").alias("features")
-    sample = found.select("doc_id", "toxic", features).toArrow().sort_by("doc_id")
-    lists = sample["features"].combine_chunks()
-    coefficients, intercept = fit_logistic(
-        lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), ratios, sample["toxic"].to_numpy(), penalty
-    )
+    with scratch_scope():
+        examples = _without_near_copies(_examples(docs, labels, max_training_rows))
+        ngrams, ratios = _features(examples)
+        if not len(ngrams):
+            toxic, clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
+            return ToxicityModel(ngrams, np.zeros(0), np.log(toxic / (clean + 1)) if toxic else -np.inf)
+
+        def feature_lists(texts: pa.Array) -> pa.Array:
+            return lists_by_row(*_features_in(texts, ngrams), len(texts))
+
+        features = arrow_column(feature_lists, pa.list_(pa.int32()), "text").alias("features")
+        found = materialize(examples.select(F.col("toxic").alias("label"), features), "toxicity-features")
+        coefficients, intercept = fit_logistic(found, ratios, penalty)
     return ToxicityModel(ngrams, coefficients * ratios, intercept)
 
 
@@ -101,7 +92,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     prepare(docs.sparkSession)
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, features = _among(model.ngrams, *_ngrams_in(texts, model.ngrams >> _BELOW_BUCKET))
+        rows, features = _features_in(texts, model.ngrams)
         return pa.array(sigmoid(np.bincount(rows, model.weights[features], len(texts)) + model.intercept))
 
     scored = docs.withColumn("score", arrow_column(score, pa.float64(), whole_text()))
@@ -114,92 +105,107 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.min_by(whole_text(), text_key()).alias("text"))
     by_majority = F.round(F.avg("toxic")).cast("int")
-    return one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), by_majority.alias("toxic"))
-
-
-def _telling_buckets(examples: DataFrame) -> DataFrame:
-    """Every ``bucket`` with significant ``evidence``, and the ``toxic_share`` of all counted n-grams."""
-    partial = examples.coalesce(_COUNTING_TASKS).select("toxic", "text")
-    partial = partial.mapInArrow(_count_blocks, "first_bucket long, counts binary, clean long, toxic long")
-    blocks = partial.groupBy("first_bucket")
-    return blocks.applyInArrow(_weigh_block, "bucket long, evidence double, toxic_share double")
-
-
-def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of the task's clean and toxic texts have each bucket, in blocks that each carry the totals."""
-    counts = np.zeros((2, _BUCKETS), np.uint32)
-    for batch in batches:
-        for label in (0, 1):
-            texts = batch["text"].filter(batch["toxic"].to_numpy() == label)
-            for rows in _portions(texts):
-                by_order = character_ngrams(texts[rows], ORDERS, BUCKET_BITS)
-                cells = distinct(np.concatenate([cells.astype(np.uint32) for cells in by_order]))
-                np.add.at(counts[label], cells % _BUCKETS, np.uint32(1))
-    counts[:, 0] = 0
-    clean, toxic = counts.sum(axis=1).tolist()
-    for first in range(0, _BUCKETS, _BLOCK):
-        block = counts[:, first : first + _BLOCK].tobytes()
-        yield pa.record_batch({"first_bucket": [first], "counts": [block], "clean": [clean], "toxic": [toxic]})
-
-
-def _weigh_block(parts: pa.Table) -> pa.Table:
-    counts = sum(np.frombuffer(part, np.uint32).reshape(2, -1) for part in python_values(parts["counts"]))
-    clean, toxic = (parts[label].to_numpy().sum() + 1 for label in ("clean", "toxic"))
-    toxic_share = toxic / (clean + toxic)
-    evidence = _evidence(counts, toxic_share)
-    buckets = parts["first_bucket"][0].as_py() + np.arange(_BLOCK)
-    weighed = pa.table({"bucket": buckets, "evidence": evidence, "toxic_share": np.full(_BLOCK, toxic_share)})
-    return weighed.filter(evidence >= MIN_EVIDENCE)
+    return one_per_id.groupBy("text").agg(by_majority.alias("toxic"))
 
 
-def _evidence(counts: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The G statistic of each column of clean and toxic counts."""
-    expected = np.outer([1 - toxic_share, toxic_share], np.maximum(counts.sum(axis=0), 1))
-    return 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One stored ``text`` for each group of near copies and each value of ``toxic`` in it."""
+    with scratch_scope() as results:
+        texts = materialize(examples.withColumn("doc_id", text_key()), "toxicity-texts")
+        groups = near_duplicate_groups(texts).join(texts.select("doc_id", "toxic"), "doc_id")
+        chosen = groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        kept = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("toxic", "text")
+        results.append(materialize(kept, "toxicity-examples"))
+    return results[0]
 
 
-def _features(found: DataFrame, toxic_share: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling of the candidate n-grams, sorted, and their log-count ratios.
+def _features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams with significant evidence, sorted, and their log-count ratios.
 
     Counts are smoothed in proportion to the classes' sizes, so that an unseen n-gram would have ratio 0.
     """
 
+    def sizes(texts: pa.Array) -> pa.Array:
+        return pa.array(sum(np.bincount(rows, minlength=len(texts)) for rows, _ in _ngrams(texts)))
+
+    sized = examples.select("toxic", arrow_column(sizes, pa.int64(), "text").alias("size"))
+    totals = dict(sized.groupBy("toxic").sum("size").collect())
+    total = sum(totals.values())
+    toxic_share = (totals.get(1, 0) + 1) / (total + 2)
+    passes = next((count for count in _PASSES if total <= count * _NGRAMS_PER_PASS), _PASSES[-1])
+    found = np.vstack([_significant(examples, toxic_share, part, passes) for part in range(passes)])
+    ngrams, clean, toxic = found[np.argsort(found[:, 0])].T.copy()
+    return ngrams, np.log((toxic / toxic_share + 2) / (clean / (1 - toxic_share) + 2))
+
+
+def _significant(examples: DataFrame, toxic_share: float, part: int, passes: int) -> np.ndarray:
+    """Rows of hash, clean count and toxic count for the significant n-grams that are ``part`` modulo ``passes``."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
         for batch in batches:
-            ngrams, places = np.unique(batch["ngrams"].flatten().to_numpy(), return_inverse=True)
-            labels = batch["toxic"].take(batch["ngrams"].value_parent_indices()).to_numpy()
-            clean, toxic = (np.bincount(places[labels == label], minlength=len(ngrams)) for label in (0, 1))
-            yield pa.record_batch({"ngram": ngrams, "clean": clean, "toxic": toxic})
-
-    partial = found.mapInArrow(count, "ngram long, clean long, toxic long")
-    counted = partial.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    weight = F.col("clean") / (1 - toxic_share) + F.col("toxic") / toxic_share
-    commonest = counted.orderBy(weight.desc(), "ngram").limit(_NGRAMS_PER_BUCKET * max_features)
-    ngrams, clean, toxic = (column.to_numpy() for column in commonest.toArrow().sort_by("ngram").columns)
-    evidence = _evidence(np.array([clean, toxic]), toxic_share)
-    best = np.sort(np.argsort(-evidence, kind="stable")[: min(max_features, np.sum(evidence >= MIN_EVIDENCE))])
-    return ngrams[best], np.log((toxic / toxic_share + 2) / (clean / (1 - toxic_share) + 2))[best]
-
-
-def _portions(texts: pa.Array) -> Iterator[slice]:
-    return portions(texts, max_bytes=64 << 10, max_rows=1 << (63 - _NGRAM_BITS))
-
-
-def _ngrams_in(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the hash of one of its n-grams that falls in ``buckets``, ordered by row."""
-    is_wanted = np.zeros(_BUCKETS, bool)
-    is_wanted[buckets] = True
-    rows, ngrams = [], []
-    for some in _portions(texts):
+            labels = batch["toxic"].to_numpy()
+            for rows, ngrams in _ngrams(batch["text"], lambda cells: cells & (passes - 1) == part):
+                held.append(ngrams << 1 | labels[rows])
+                n_held += len(rows)
+                if n_held >= _HELD_NGRAMS:
+                    yield from _count_blocks(np.concatenate(held))
+                    held, n_held = [], 0
+        if n_held:
+            yield from _count_blocks(np.concatenate(held))
+
+    def weigh(parts: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(python_values(parts["keys"])), np.int64)
+        partial = np.frombuffer(b"".join(python_values(parts["counts"])), np.uint32)
+        ngrams, places = np.unique(keys >> 1, return_inverse=True)
+        counts = np.bincount(2 * places + (keys & 1), partial, 2 * len(ngrams)).astype(np.int64).reshape(-1, 2)
+        is_significant = _evidence(counts.T, toxic_share) >= MIN_EVIDENCE
+        return pa.table({"found": [np.column_stack([ngrams[is_significant], counts[is_significant]]).tobytes()]})
+
+    blocks = examples.mapInArrow(count, "block long, keys binary, counts binary").groupBy("block")
+    weighed = blocks.applyInArrow(weigh, "found binary").rdd
+    found = b"".join(row.found for row in weighed.collect())
+    weighed.cleanShuffleDependencies(blocking=True)
+    return np.frombuffer(found, np.int64).reshape(-1, 3)
+
+
+def _count_blocks(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each key, ``hash << 1 | label``, occurs, in blocks by the leading bits of the hash."""
+    keys, counts = np.unique(keys, return_counts=True)
+    blocks = keys >> (_NGRAM_BITS + 1 - _BLOCK_BITS)
+    starts = np.flatnonzero(run_starts(blocks))
+    for start, stop in zip(starts, [*starts[1:], len(keys)]):
+        own_keys, own_counts = keys[start:stop].tobytes(), counts[start:stop].astype(np.uint32).tobytes()
+        yield pa.record_batch({"block": [blocks[start]], "keys": [own_keys], "counts": [own_counts]})
+
+
+def _evidence(counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The G statistic of each column of clean and toxic counts."""
+    expected = np.outer([1 - toxic_share, toxic_share], np.maximum(counts.sum(axis=0), 1))
+    return 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+
+
+def _ngrams(texts: pa.Array, is_wanted: _Choice | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few rows at a time, the distinct pairs of a row and the hash of one of its wanted n-grams, in order."""
+    for some in portions(texts, max_bytes=64 << 10, max_rows=1 << (63 - _NGRAM_BITS)):
         by_order = character_ngrams(texts[some], ORDERS, _NGRAM_BITS)
-        wanted = [cells[is_wanted.take(cells >> _BELOW_BUCKET & _BUCKETS - 1)] for cells in by_order]
-        own_rows, own_ngrams = np.divmod(distinct(np.concatenate(wanted)), 1 << _NGRAM_BITS)
-        rows.append(own_rows + some.start)
-        ngrams.append(own_ngrams)
-    return np.concatenate(rows), np.concatenate(ngrams)
+        wanted = [cells.compress(is_wanted(cells)) if is_wanted else cells for cells in by_order]
+        pairs = distinct(np.concatenate(wanted))
+        pairs = pairs[pairs & _NGRAM_MASK != 0]
+        yield (pairs >> _NGRAM_BITS) + some.start, pairs & _NGRAM_MASK
 
 
-def _among(features: np.ndarray, rows: np.ndarray, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose n-gram is one of the sorted ``features``, with its index there."""
-    is_feature = np.isin(ngrams, features)
-    return rows[is_feature], np.searchsorted(features, ngrams[is_feature])
+def _features_in(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a row and the index of one of the sorted ``features`` that it has, in order.
+
+    Buckets only spare the search for the n-grams that cannot be a feature.
+    """
+    has_feature = np.zeros(_BUCKETS, bool)
+    has_feature[features >> _BELOW_BUCKET] = True
+    rows, indices = [], []
+    for own_rows, ngrams in _ngrams(texts, lambda cells: has_feature.take(cells >> _BELOW_BUCKET & _BUCKETS - 1)):
+        places = np.searchsorted(features, ngrams)
+        is_feature = features.take(places, mode="clip") == ngrams
+        rows.append(own_rows[is_feature])
+        indices.append(places[is_feature])
+    return np.concatenate(rows), np.concatenate(indices)

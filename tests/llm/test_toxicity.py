@@ -1,9 +1,12 @@
 """Toxicity on held-out texts. The insults are made up for the tests."""
 
+from collections import Counter
+from math import log
+
 import numpy as np
 import pytest
 
-from hashmark.llm import queries
+from hashmark.llm import queries, toxicity
 from hashmark.llm.logistic import fit_logistic, sigmoid
 from hashmark.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.builders import frame, values
@@ -48,10 +51,47 @@ def test_one_class_or_none_still_gives_a_model(spark, labels, predicted):
     assert values(score_toxicity(docs.limit(0), trained), "score") == []
 
 
-def test_the_fit_reaches_the_penalised_optimum():
+def train_on(spark, examples: list[tuple[str, int]]):
+    docs = documents(spark, [(number, *example) for number, example in enumerate(examples)], "toxic int")
+    return train_toxicity_model(docs, docs)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_near_copies_in_a_third_of_the_labels_neither_hide_insults_nor_become_evidence(spark, label):
+    insults, copied = ["zwurxy", "qyvvut", "xursty", "wyzzqu"], prose(600, "copied")
+    examples = [(f"{prose(40, number)} {insults[number % 4]}", 1) for number in range(60)]
+    examples += [(prose(40, number), 0) for number in range(60, 300)]
+    examples += [(f"{copied} {prose(3, number)}", label) for number in range(300, 450)]
+    trained = train_on(spark, examples)
+    held_out = [(1, f"{prose(40, insult)} {insult}") for insult in insults] + [(0, prose(40, "new")), (0, copied)]
+    scored = score_toxicity(documents(spark, [*held_out, (1, f"{copied} zwurxy")]), trained)
+    assert values(scored, "doc_id", "predicted") == [(0, 0)] * 2 + [(1, 1)] * 5
+
+
+def test_every_significant_ngram_is_a_feature(spark, monkeypatch):
+    examples = [(f"{prose(60, number)} {prose(40, f'rant {number % 10}', 'qrstuvwxyz')}", 1) for number in range(80)]
+    examples += [(prose(100, number), 0) for number in range(80, 400)]
+    counts = Counter(), Counter()
+    for text, label in examples:
+        text = f" {text} "
+        counts[label].update({text[at : at + n] for n in toxicity.ORDERS for at in range(len(text) - n + 1)})
+    shares = [(own.total() + 1) / (counts[0].total() + counts[1].total() + 2) for own in counts]
+    evidence = [
+        2 * sum(own[ngram] * log(own[ngram] / (share * both)) for own, share in zip(counts, shares) if own[ngram])
+        for ngram, both in (counts[0] + counts[1]).items()
+    ]
+    significant = sum(value >= toxicity.MIN_EVIDENCE for value in evidence)
+    # Counted in several passes, as a large sample is.
+    monkeypatch.setattr(toxicity, "_NGRAMS_PER_PASS", 1 << 19, raising=False)
+    assert len(train_on(spark, examples).ngrams) == significant > 10_000
+
+
+def test_the_fit_reaches_the_penalised_optimum(spark):
     chance = np.random.default_rng(0)
     present, scales, labels = chance.random((300, 12)) < 0.3, chance.normal(size=12), chance.integers(0, 2, 300)
-    coefficients, intercept = fit_logistic(*np.nonzero(present), scales, labels, penalty=2.0)
+    rows = [(int(label), np.flatnonzero(own).tolist()) for label, own in zip(labels, present)]
+    examples = spark.createDataFrame(rows, "label int, features array<int>")
+    coefficients, intercept = fit_logistic(examples, scales, penalty=2.0)
     errors = sigmoid((present * scales) @ coefficients + intercept) - labels
     assert (present * scales).T @ errors + 2.0 * coefficients == pytest.approx(0, abs=0.01)
 

@@ -2,7 +2,8 @@
 
 The kernel of two texts is the number of character n-grams, of all orders together, that both
 contain, divided by the geometric mean of their own numbers (Popescu and Ionescu, 2013). N-grams are
-hashed into buckets. Nyström's method restricts the solution to the span of a few landmark texts.
+told apart by 54-bit hashes, because a long text in a large alphabet would fill any table of buckets.
+Nyström's method restricts the solution to the span of a few landmark texts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.llm.arrays import character_ngrams, portions
+from hashmark.llm.arrays import character_ngrams, character_starts, cut, distinct, portions, utf8
 from hashmark.llm.corpus import arrow_column, prepare, private_name, text_key, uniform_draw, whole_text, with_fields
 from hashmark.storage import materialize
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
-BUCKET_BITS = 15
+NGRAM_BITS = 54
 LANDMARKS = 256
 ROWS_PER_LANGUAGE = 5_000
 MAX_LANGUAGES = 1_024
@@ -29,19 +30,49 @@ MIN_SCORE = 0.3
 # The outputs for a text in a known language add up to about 1. Below this, the shortfall counts for none of them.
 LEAST_EVIDENCE = 0.5
 
+_ROWS_AT_ONCE = 1 << 13
 _LETTER = r"\p{L}"
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` (buckets by languages) is the landmarks' features times their regression coefficients.
+    """Row ``weight_rows[i]`` of ``weights`` says what the hash ``ngrams[i]`` adds to each language.
 
-    Multiplying texts' features by it equals computing their kernel with every landmark first.
+    ``ngrams`` are all of the landmarks', sorted. A row sums the coefficients of the landmarks that have the
+    n-gram, so n-grams of the same landmarks share one. ``piece_length`` is the landmarks' median length.
     """
 
     languages: tuple[str, ...]
+    ngrams: np.ndarray
+    weight_rows: np.ndarray
     weights: np.ndarray
+    piece_length: int
+
+
+@dataclass(frozen=True)
+class _Landmarks:
+    """Row ``holder_rows[i]`` of ``holders`` has a packed bit for each landmark with the hash ``ngrams[i]``."""
+
+    ngrams: np.ndarray
+    holder_rows: np.ndarray
+    holders: np.ndarray
+    sizes: np.ndarray
+
+    def kernel(self, ngrams: np.ndarray) -> np.ndarray:
+        """The kernel of every landmark with the text that has these distinct ``ngrams``."""
+        rows = self.holder_rows[_places(ngrams, self.ngrams)]
+        shared = sum(bits.sum(axis=0, dtype=np.uint32) for bits in self._unpacked(rows))
+        return shared / np.sqrt(self.sizes * len(ngrams))
+
+    def weights(self, coefficients: np.ndarray) -> np.ndarray:
+        """For each row of ``holders``, the sum of its landmarks' normalised ``coefficients``."""
+        scaled, rows = coefficients / np.sqrt(self.sizes)[:, None], np.arange(len(self.holders))
+        return np.vstack([(bits @ scaled).astype(np.float32) for bits in self._unpacked(rows)])
+
+    def _unpacked(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        for first in range(0, len(rows), _ROWS_AT_ONCE):
+            yield np.unpackbits(self.holders[rows[first : first + _ROWS_AT_ONCE]], axis=1, count=len(self.sizes))
 
 
 def train_language_model(
@@ -52,19 +83,20 @@ def train_language_model(
     Of a language with more than ``rows_per_language`` rows about that many are drawn, by a hash of
     id and text. The ``landmarks`` are shared equally among the languages. Rows without a language
     or a letter teach nothing, and with no others the model knows no language. Tasks sum the normal
-    equations, so only a square of the size of the landmarks is gathered.
+    equations, so only the landmarks' n-grams and a square of their number are gathered.
     """
     prepare(labelled.sparkSession)
     sample = materialize(_balanced_sample(labelled, rows_per_language), "language-sample")
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
-        return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32))
+        return LanguageModel((), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, 0), np.float32), 1)
 
-    packed = _landmark_bits(sample, max(1, landmarks // len(languages)))
-    gram, moments = np.hsplit(_normal_equations(sample, packed, languages), [len(packed)])
-    features = _unit_rows(np.unpackbits(packed, axis=1))
-    coefficients = np.linalg.lstsq(gram + ridge * (features @ features.T), moments, rcond=1e-10)[0]
-    return LanguageModel(languages, features.T @ coefficients.astype(np.float32))
+    sets, lengths = _landmark_sets(sample, max(1, landmarks // len(languages)))
+    chosen = _indexed(sets)
+    gram, moments = np.hsplit(_normal_equations(sample, chosen, languages), [len(sets)])
+    among_landmarks = np.array([chosen.kernel(own) for own in sets])
+    weights = chosen.weights(np.linalg.lstsq(gram + ridge * among_landmarks, moments, rcond=1e-10)[0])
+    return LanguageModel(languages, chosen.ngrams, chosen.holder_rows, weights, int(np.median(lengths)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -73,6 +105,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is low for a mixed text and for one in an unknown language. Each row is judged alone and
     without a shuffle. A tie goes to the language that sorts first. A text that is null or has no
     letter is ``und`` with score 0, as is any text if the model knows no language.
+
+    The kernel shrinks as a text outgrows the landmarks, whatever its language. So a long text with too
+    little evidence as a whole is judged by the mean over all its pieces of a landmark's length.
     """
     return with_fields(docs, arrow_column(lambda texts: _predict(texts, model), _PREDICTION, whole_text()))
 
@@ -100,58 +135,85 @@ def _balanced_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     return labelled.where(is_drawn).select("lang", whole_text().alias("text")).where(F.col("text").rlike(_LETTER))
 
 
-def _landmark_bits(sample: DataFrame, per_language: int) -> np.ndarray:
-    """The n-grams of up to ``per_language`` distinct texts of each language, as rows of packed bits."""
+def _landmark_sets(sample: DataFrame, per_language: int) -> tuple[list[np.ndarray], list[int]]:
+    """The n-grams and the lengths of up to ``per_language`` distinct texts of each language."""
 
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(row).tobytes() for _, presence in _presence(texts) for row in presence])
+        return pa.array([own.tobytes() for own in _ngram_sets(texts)])
 
     keyed = sample.withColumn("key", text_key())
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     chosen = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= per_language)
     texts = keyed.join(F.broadcast(chosen), ["lang", "key"], "left_semi").dropDuplicates(["key"])
-    rows = sorted(texts.select("key", arrow_column(pack, pa.binary(), "text")).collect())
-    return np.array([np.frombuffer(bits, np.uint8) for _, bits in rows])
+    rows = sorted(texts.select("key", F.length("text"), arrow_column(pack, pa.binary(), "text")).collect())
+    return [np.frombuffer(ngrams, np.int64) for _, _, ngrams in rows], [length for _, length, _ in rows]
+
 
+def _indexed(sets: Sequence[np.ndarray]) -> _Landmarks:
+    ngrams, width = distinct(np.concatenate(sets)), (len(sets) + 7) // 8
+    bits = np.zeros((len(ngrams), width), np.uint8)
+    for landmark, own in enumerate(sets):
+        bits[np.searchsorted(ngrams, own), landmark // 8] |= 0x80 >> landmark % 8
+    _, firsts, rows = np.unique(bits.view(f"V{width}").ravel(), return_index=True, return_inverse=True)
+    return _Landmarks(ngrams, rows.astype(np.int32), bits[firsts], np.array([len(own) for own in sets]))
 
-def _normal_equations(sample: DataFrame, packed_landmarks: np.ndarray, languages: Sequence[str]) -> np.ndarray:
+
+def _normal_equations(sample: DataFrame, landmarks: _Landmarks, languages: Sequence[str]) -> np.ndarray:
     """``K'K`` beside ``K'Y``, for the kernel ``K`` of sample and landmarks and the one-hot languages ``Y``."""
-    shape = (len(packed_landmarks), len(packed_landmarks) + len(languages))
+    shape = (len(landmarks.sizes), len(landmarks.sizes) + len(languages))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        landmarks = _unit_rows(np.unpackbits(packed_landmarks, axis=1))
         sums = np.zeros(shape)
         for batch in batches:
             labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
-            for rows, presence in _presence(batch["text"]):
-                kernel = (_unit_rows(presence) @ landmarks.T).astype(np.float64)
-                sums += kernel.T @ np.hstack([kernel, labels[rows, None] == np.arange(len(languages))])
+            kernel = np.array([landmarks.kernel(own) for own in _ngram_sets(batch["text"])])
+            sums += kernel.T @ np.hstack([kernel, labels[:, None] == np.arange(len(languages))])
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     cells = sample.mapInArrow(partial_sums, "cell long, value double").groupBy("cell").sum("value")
     return cells.toArrow().sort_by("cell").column(1).to_numpy().reshape(shape)
 
 
-def _presence(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-    """For a few rows at a time, a matrix of which buckets each text's n-grams fall in."""
-    for rows in portions(texts, max_bytes=256 << 10, max_rows=64):
-        presence = np.zeros((rows.stop - rows.start, 1 << BUCKET_BITS), np.uint8)
-        for cells in character_ngrams(texts[rows], ORDERS, BUCKET_BITS):
-            presence.ravel()[cells] = 1
-        yield rows, presence
+def _ngram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted, distinct hashes of each text's n-grams."""
+    mask = (1 << NGRAM_BITS) - 1
+    for rows in portions(texts, max_bytes=32 << 10, max_rows=1 << (63 - NGRAM_BITS)):
+        by_order = character_ngrams(texts[rows], ORDERS, NGRAM_BITS)
+        cells = distinct(np.concatenate([distinct(cells) for cells in by_order]))
+        cells = cells[cells & mask != 0]
+        yield from np.split(cells & mask, np.searchsorted(cells, np.arange(1, rows.stop - rows.start) << NGRAM_BITS))
+
+
+def _places(ngrams: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The indices in the sorted ``known`` of those ``ngrams`` that are there."""
+    places = np.searchsorted(known, ngrams)
+    return places[known.take(places, mode="clip") == ngrams]
+
+
+def _outputs(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+    """The regressions' values, texts by languages."""
+    outputs = np.zeros((len(texts), len(model.languages)))
+    for row, own in enumerate(_ngram_sets(texts)):
+        weights = model.weights.take(model.weight_rows[_places(own, model.ngrams)], axis=0)
+        outputs[row] = np.full(len(weights), len(own) ** -0.5) @ weights
+    return outputs
 
 
-def _unit_rows(presence: np.ndarray) -> np.ndarray:
-    features = presence.astype(np.float32)
-    features /= np.sqrt(features.sum(axis=1, keepdims=True))
-    return features
+def _pieces(text: pa.Array, count: int) -> pa.Array:
+    """All of a single text, in ``count`` pieces of equal length."""
+    data = utf8(text)[0]
+    starts = character_starts(data)
+    return cut(data, np.append(starts[np.arange(count) * len(starts) // count], len(data)))
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
-        outputs = np.vstack([_unit_rows(presence) @ model.weights for _, presence in _presence(texts)])
-        evidence = np.maximum(outputs.astype(np.float64), 0)
+        outputs = _outputs(texts, model)
+        n_pieces = pc.utf8_length(texts).to_numpy() // model.piece_length
+        for row in np.flatnonzero((n_pieces > 1) & (np.maximum(outputs, 0).sum(axis=1) < LEAST_EVIDENCE)):
+            outputs[row] = _outputs(_pieces(texts[row : row + 1], n_pieces[row]), model).mean(axis=0)
+        evidence = np.maximum(outputs, 0)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         best = np.where(has_letter, outputs.argmax(axis=1), best)
         scores = has_letter * evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), LEAST_EVIDENCE)

@@ -19,7 +19,10 @@ def save_model(spark: SparkSession, model: LanguageModel | ToxicityModel, path:
 
 def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
     stored = _arrays(spark, path)
-    return LanguageModel(tuple(stored["languages"].tolist()), stored["weights"])
+    if "ngrams" not in stored:
+        raise ValueError(f"{path} holds weights by hash bucket, not by n-gram; train the model again")
+    languages, piece_length = tuple(stored["languages"].tolist()), int(stored["piece_length"])
+    return LanguageModel(languages, stored["ngrams"], stored["weight_rows"], stored["weights"], piece_length)
 
 
 def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:

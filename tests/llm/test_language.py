@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 
 from hashmark.llm import language, queries
-from hashmark.llm.arrays import character_ngrams
 from hashmark.llm.language import identify_language, keep_identified, train_language_model
 from tests.builders import values
 from tests.llm.samples import documents, prose
@@ -20,19 +19,30 @@ def model(spark):
     return train_language_model(documents(spark, TRAINING + useless, "lang string"))
 
 
-def unit_features(texts: list[str]) -> np.ndarray:
-    features = np.zeros((len(texts), 1 << language.BUCKET_BITS))
-    for row, text in enumerate(texts):
-        for buckets in character_ngrams(pa.array([text]), language.ORDERS, language.BUCKET_BITS):
-            features[row, buckets] = 1
-    return features / np.linalg.norm(features, axis=1, keepdims=True)
+def kernel(left: list[str], right: list[str]) -> np.ndarray:
+    def ngrams(text: str) -> set[str]:
+        return {f" {text} "[at : at + order] for order in language.ORDERS for at in range(len(text) + 3 - order)}
+
+    return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in map(ngrams, right)] for a in map(ngrams, left)])
 
 
 def test_with_every_text_a_landmark_the_model_is_plain_kernel_ridge_regression(model):
-    known, asked = unit_features([text for _, text, _ in TRAINING]), unit_features([prose(20, 1, "aeikrβ")])
+    known, asked = [text for _, text, _ in TRAINING], [prose(20, 1, "aeikrβ"), prose(20_000, 1)]
     targets = np.array([[lang == name for name in model.languages] for _, _, lang in TRAINING])
-    exact = asked @ known.T @ np.linalg.solve(known @ known.T + language.RIDGE * np.eye(len(known)), targets)
-    assert asked @ model.weights == pytest.approx(exact, abs=1e-3)
+    exact = kernel(asked, known) @ np.linalg.solve(kernel(known, known) + language.RIDGE * np.eye(len(known)), targets)
+    assert language._outputs(pa.array(asked), model) == pytest.approx(exact, abs=1e-3)
+
+
+def test_very_long_texts_in_large_alphabets_are_told_apart_and_kept(spark):
+    # Three more made-up languages, of 300 ideographs each. The last is never taught.
+    scripts = {lang: "".join(chr(0x4E00 + 300 * place + at) for at in range(300)) for place, lang in enumerate("xyz")}
+    taught = [(number, prose(150, number, scripts[lang]), lang) for lang in "xy" for number in range(12)]
+    trained = train_language_model(documents(spark, taught, "lang string"))
+    long = {lang: prose(60_000, lang, letters) for lang, letters in scripts.items()}
+    rows = [(1, long["x"]), (2, long["y"]), (3, long["z"]), (4, f"{taught[0][1]} {long['z']}")]
+    docs = documents(spark, rows)
+    assert values(identify_language(docs.where("doc_id < 3"), trained), "doc_id", "lang_pred") == [(1, "x"), (2, "y")]
+    assert values(keep_identified(docs, trained), "doc_id") == [1, 2]
 
 
 def test_new_texts_of_any_length_get_their_language(spark, model):

@@ -32,6 +32,16 @@ BROADCAST_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
+# Spark sizes a task by compressed bytes, and these rows take some thirty times as much once sorted or grouped.
+TASK_SIZE_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+STORED_BYTES_PER_PARTITION = 4 * 2**20
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The number that was last chosen here, by which a user's own choice is recognised.
+CHOSEN_PARTITIONS = "spark.hashmark.chosenPartitionNum"
 # On one machine, opening a file or starting a task is cheap, and finer splits keep all cores busy.
 LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "128k",
@@ -49,7 +59,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the defaults that the jobs rely on to any session, keeping every value that the user set."""
-    defaults = dict(RUNTIME_DEFAULTS)
+    defaults = RUNTIME_DEFAULTS | TASK_SIZE_DEFAULTS
     if is_local(spark):
         defaults |= LOCAL_DEFAULTS
     if all(spark.conf.get(name, None) is None for name in BROADCAST_DEFAULTS):
@@ -60,6 +70,18 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Start shuffles with enough partitions for a Parquet table of this size, unless the user set that number.
+
+    Adaptive execution merges partitions that turn out small, but can't split those of a grouping.
+    """
+    initial, needed = spark.conf.get(INITIAL_PARTITIONS, None), stored_bytes // STORED_BYTES_PER_PARTITION
+    is_ours = initial in (None, spark.conf.get(CHOSEN_PARTITIONS, None))
+    if is_ours and needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")):
+        for name in (INITIAL_PARTITIONS, CHOSEN_PARTITIONS):
+            spark.conf.set(name, str(needed))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from hashmark.operators.conform import empty_frame
 from hashmark.operators.keyed import look_up, stack
 from hashmark.schemas import Columns, ddl
-from hashmark.session import tune
+from hashmark.session import tune, widen_shuffles
 from hashmark.sources import layouts
 from hashmark.sources.odds_documents import FETCH_LAYOUT, POLL_LAYOUT
 from hashmark.sources.parquet_layouts import read_layouts
@@ -104,7 +104,9 @@ class Feeds:
         return stack(*(rows.join(feed, sequence).withColumn("raw", as_json) for feed in landed))
 
     def _bound(self, name: str, sequence: str, bind: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return stack(*map(bind, self._in_order(name, sequence)))
+        feeds = self._in_order(name, sequence)
+        widen_shuffles(self.spark, self._location(name).size())
+        return stack(*map(bind, feeds))
 
     def _in_order(self, name: str, sequence: str) -> list[DataFrame]:
         """The feed's layouts. One landed without its ``sequence`` column is numbered by file name, then row."""
@@ -132,6 +134,7 @@ class Feeds:
     def _declared(self, name: str, layout: Columns) -> DataFrame:
         if not self._has(name):
             return empty_frame(self.spark, layout)
+        widen_shuffles(self.spark, self._location(name).size())
         return self.spark.read.schema(ddl(layout)).parquet(self._location(name).path)
 
 

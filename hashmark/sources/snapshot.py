@@ -1,10 +1,10 @@
 """The stored tables as they stand, for reading only."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from hashmark.operators.conform import conform
 from hashmark.schemas import FACTS, LINES, PLAYERS, PROPS, TableSpec, ddl
-from hashmark.session import tune
+from hashmark.session import tune, widen_shuffles
 from hashmark.storage import Location
 
 WAREHOUSE_FOLDER = "warehouse"
@@ -49,12 +49,17 @@ class Snapshot:
         """A table with just the columns that any of its files has: the known ones in order, then any others."""
         if not Location(self.spark, self._path(spec)).has_data():
             return self._current(spec)
-        rows = self.spark.read.option("mergeSchema", True).parquet(self._path(spec))
+        rows = self._read(self.spark.read.option("mergeSchema", True), spec)
         rows = rows.withColumns({name: rows[name].cast(spec.columns[name]) for name in spec.partition_by})
         return rows.select(*(f"`{name}`" for name in {**spec.columns, **dict(rows.dtypes)} if name in rows.columns))
 
     def _current(self, spec: TableSpec) -> DataFrame:
-        return conform(self.spark.read.schema(ddl(spec.columns)).parquet(self._path(spec)), spec.columns)
+        return conform(self._read(self.spark.read.schema(ddl(spec.columns)), spec), spec.columns)
+
+    def _read(self, reader: DataFrameReader, spec: TableSpec) -> DataFrame:
+        rows = reader.parquet(self._path(spec))
+        widen_shuffles(self.spark, Location(self.spark, self._path(spec)).size())
+        return rows
 
     def _path(self, spec: TableSpec) -> str:
         if self._has_warehouse:

@@ -64,11 +64,12 @@ class Batches:
     def placed_stats(self) -> DataFrame:
         """The statistics of these seasons or of none, with id, slot if any, and whether the player ``is_wanted``."""
         stats = self.feeds.stats.where(F.col("season").isin(*self.settings.seasons) | F.isnull("season"))
-        placed = place_stats(resolve_ids(stats, self.identities), self.games)
+        identified = resolve_ids(stats, self.identities)
         if not self.settings.current_roster_only:
-            return placed.withColumn("is_wanted", F.lit(True))
+            return place_stats(identified, self.games).withColumn("is_wanted", F.lit(True))
         wanted = roster_ids(self.feeds.rosters, self.settings.roster_season).withColumn("is_wanted", F.lit(True))
-        return look_up(placed, wanted, ["player_id"], "left").fillna({"is_wanted": False})
+        # The slots are joined last, since the grouping that follows can use that join's partitions.
+        return place_stats(look_up(identified, wanted, ["player_id"], "left").fillna({"is_wanted": False}), self.games)
 
     @cached_property
     def appearances(self) -> DataFrame:

@@ -25,11 +25,14 @@ from hashmark.storage import materialize
 log = logging.getLogger(__name__)
 
 RECORD = ("source", "source_id", "player_name", "team_abbr", "position", "season", "game_id")
+COMPARED = ("record_id", "name", "role", "season", "teams")
 MAX_EDITS = 2
 ACCEPTED_FROM = 0.8
 # One in this many people is hidden from the matcher's exercises, so that their records have no right answer.
 WITHHELD_ONE_IN = 10
 NOBODY = ""
+# A record's id is a digest, which doesn't compress, so it travels as bytes and is spelt out only where needed.
+RECORD_ID_TEXT = "lower(hex(record_id))"
 
 # What the matcher sees of a record and a candidate. Ids are never among it.
 FEATURES = {
@@ -76,10 +79,13 @@ def link_records(records: DataFrame, facts: DataFrame) -> DataFrame:
     ``facts`` tell which teams form a league.
     """
     records = materialize(_comparable(records), "player-records")
+    claims = materialize(_judged_claims(records), "id-claims")
     trusted, leagues = run_together(
-        records.sparkSession, lambda: materialize(_trusted(records), "trusted-records"), lambda: _leagues(facts)
+        records.sparkSession,
+        lambda: materialize(_trusted(claims.where("is_believed")), "trusted-records"),
+        lambda: _leagues(facts),
     )
-    questions = records.join(trusted, "record_id", "left_anti")
+    questions = stack(records.where("claimed_id IS NULL"), claims.where("NOT is_believed")).select(*COMPARED)
     is_withheld = F.pmod(F.xxhash64("master_id"), F.lit(WITHHELD_ONE_IN)) == 0
     exercises = materialize(_exercises(trusted, is_withheld), "link-exercises")
     candidates, probability = run_together(
@@ -92,12 +98,12 @@ def link_records(records: DataFrame, facts: DataFrame) -> DataFrame:
     links = stack(
         trusted.selectExpr("record_id", "master_id", "'id' AS linked_by"),
         matches.selectExpr("record_id", "master_id", "'model' AS linked_by", "match_probability"),
-        _strangers(questions.join(matches, "record_id", "left_anti")),
+        _strangers(materialize(questions.join(matches, "record_id", "left_anti"), "unlinked-records")),
     )
     return records.join(links, "record_id", "left").selectExpr(
         *RECORD,
         "source_rows",
-        "coalesce(master_id, concat('unlinked_', coalesce(stranger, record_id))) AS master_id",
+        f"coalesce(master_id, concat('unlinked_', coalesce(stranger, {RECORD_ID_TEXT}))) AS master_id",
         "coalesce(linked_by, 'none') AS linked_by",
         "match_probability",
     )
@@ -108,7 +114,7 @@ def _comparable(records: DataFrame) -> DataFrame:
     teams_of_game = F.slice(F.split(F.upper("game_id"), "_"), 3, 2)
     return records.withColumns(
         {
-            "record_id": F.md5(F.to_json(F.struct(*RECORD))),
+            "record_id": F.unhex(F.md5(F.to_json(F.struct(*RECORD)))),
             "name": plain_name("player_name"),
             "claimed_id": F.when(claims_id, trimmed("source_id")),
             "role": F.nullif(F.upper(trimmed("position")), F.lit("")),
@@ -117,35 +123,39 @@ def _comparable(records: DataFrame) -> DataFrame:
     )
 
 
-def _trusted(records: DataFrame) -> DataFrame:
-    """The records that bear the name under which their id mostly appears, with their ``master_id``.
+def _judged_claims(records: DataFrame) -> DataFrame:
+    """The records that claim an id. One ``is_believed`` if it bears the name under which that id mostly appears.
 
-    That rules out placeholders and ids given to the wrong person. Ids that share a name, team,
-    position and season are one person's.
+    That rules out placeholders and ids given to the wrong person.
     """
+    claims = records.where("claimed_id IS NOT NULL")
     owners = (
-        records.where("claimed_id IS NOT NULL AND name IS NOT NULL")
+        claims.where("name IS NOT NULL")
         .groupBy("claimed_id", "name")
         .agg(F.sum("source_rows").alias("uses"))
         .groupBy("claimed_id")
         .agg(F.max_by("name", "uses").alias("owner"), F.max("uses").alias("uses"), F.sum("uses").alias("all_uses"))
         .where("2 * uses > all_uses")
     )
-    believed = materialize(
-        look_up(records, owners, ["claimed_id"]).where("name IS NULL OR name = owner"), "believed-records"
-    )
+    is_believed = "owner IS NOT NULL AND (name IS NULL OR name = owner) AS is_believed"
+    judged = look_up(claims, owners, ["claimed_id"], "left")
+    return judged.selectExpr(*COMPARED, "team_abbr", "claimed_id", "uses", is_believed)
+
+
+def _trusted(believed: DataFrame) -> DataFrame:
+    """The believed records with their ``master_id``. Ids sharing a name, team, position and season are one person's."""
     roster_spot = ["name", "team_abbr", "role", "season"]
     hubs = believed.groupBy(*roster_spot).agg(F.min("claimed_id").alias("hub"))
     links = look_up(believed, hubs, roster_spot, "left").selectExpr("claimed_id AS a", "coalesce(hub, claimed_id) AS b")
     people = connected_components(links).withColumnRenamed("node", "claimed_id")
-    members = look_up(believed, people, ["claimed_id"])
+    members = materialize(believed.select("claimed_id", "uses").distinct().join(people, "claimed_id"), "person-ids")
     masters = members.groupBy("component").agg(F.expr("min_by(claimed_id, struct(-uses, claimed_id)) AS master_id"))
-    return look_up(members, masters, ["component"]).select("record_id", "name", "role", "season", "teams", "master_id")
+    return look_up(believed, look_up(members, masters, ["component"]), ["claimed_id"]).select(*COMPARED, "master_id")
 
 
 def _leagues(facts: DataFrame) -> DataFrame:
     meetings = facts.selectExpr("upper(team_abbr) AS a", "upper(opponent_abbr) AS b")
-    return connected_components(meetings).toDF("team", "league")
+    return materialize(connected_components(meetings).toDF("team", "league"), "leagues")
 
 
 def _exercises(trusted: DataFrame, is_withheld: Column) -> DataFrame:
@@ -162,12 +172,12 @@ def _exercises(trusted: DataFrame, is_withheld: Column) -> DataFrame:
         F.regexp_replace("name", r"^(\S)[^\sq](.* \S*)[^\sq](\S)$", "$1q$2q$3"),
     )
     known = trusted.where("name IS NOT NULL").groupBy("name", "role", "season", "teams", "master_id")
-    form = F.pmod(F.hash("record_id"), F.size(forms))
+    form = F.pmod(F.hash(F.expr(RECORD_ID_TEXT)), F.size(forms))
     is_look_alike = (form == F.size(forms) - 1) & (forms[form] != F.col("name"))
     return (
         known.agg(F.min("record_id").alias("record_id"))
         .withColumn("true_id", F.when(is_withheld | is_look_alike, NOBODY).otherwise(F.col("master_id")))
-        .withColumns({"name": forms[form], "role": F.expr("IF(xxhash64(record_id) < 0, role, NULL)")})
+        .withColumns({"name": forms[form], "role": F.expr(f"IF(xxhash64({RECORD_ID_TEXT}) < 0, role, NULL)")})
         .drop("master_id")
     )
 
@@ -196,8 +206,10 @@ def _candidates(questions: DataFrame, trusted: DataFrame, leagues: DataFrame) ->
         stints.withColumns({"target": F.col("name"), "is_abbreviation": F.lit(False)}),
         stints.withColumns({"target": with_initial("name"), "is_abbreviation": F.lit(True)}),
     )
-    close = edit_distance_pairs(asked, spellings, ["team"], MAX_EDITS).join(spellings, ["team", "target"])
-    teammates = look_up(asked, close, ["team", "text"]).withColumn("is_elsewhere", F.lit(False))
+    # Many questions share a team and a text, so the people are found once for all of them.
+    texts = materialize(asked.select("team", "text").distinct(), "asked-names")
+    close = edit_distance_pairs(texts, spellings, ["team"], MAX_EDITS).join(spellings, ["team", "target"])
+    teammates = close.withColumn("is_elsewhere", F.lit(False))
 
     sole_bearers = (
         look_up(stints, leagues, ["team"])
@@ -206,8 +218,8 @@ def _candidates(questions: DataFrame, trusted: DataFrame, leagues: DataFrame) ->
         .where("bearer.master_id = last_id")
         .selectExpr("league", "text", "bearer.*", "0 AS distance", "false AS is_abbreviation", "true AS is_elsewhere")
     )
-    traded = look_up(look_up(asked, leagues, ["team"]), sole_bearers, ["league", "text"])
-    pairings = stack(teammates, traded).selectExpr(
+    traded = look_up(look_up(texts, leagues, ["team"]), sole_bearers, ["league", "text"])
+    pairings = look_up(asked, stack(teammates, traded), ["team", "text"]).selectExpr(
         "record_id", "true_id", "season", "master_id", *(f"{value} AS {name}" for name, value in FEATURES.items())
     )
     return materialize(pairings, "link-candidates")

@@ -5,26 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.operators.keyed import look_up, stack
+
+FEW_TARGETS = 256
+
 
 def edit_distance_pairs(
-    texts: DataFrame, targets: DataFrame, scope: Sequence[str], max_distance: int
+    texts: DataFrame, targets: DataFrame, scope: Sequence[str], max_distance: int, few_targets: int = FEW_TARGETS
 ) -> DataFrame:
     """Every ``text`` and ``target`` of one scope within ``max_distance`` edits, with the ``distance``.
 
     A target is cut into ``max_distance + 1`` pieces, of which at least one survives the edits and
     can have moved only a little. Joining on such pieces finds all close pairs without comparing
     everything in a scope, and the rows per text don't depend on its length.
+
+    The pieces of a scope with up to ``few_targets`` targets are gathered in one row, so that its texts
+    are shuffled whole and cut afterwards. Larger scopes are joined piece by piece.
     """
     pieces = max_distance + 1
     start = f"CAST(piece * size DIV {pieces} AS int)"
     width = f"CAST((piece + 1) * size DIV {pieces} AS int) - {start}"
 
-    offered = (
-        targets.select(*scope, "target")
-        .distinct()
-        .selectExpr("*", "length(target) AS size", f"explode(sequence(0, {max_distance})) AS piece")
-        .withColumn("content", F.expr(f"substring(target, {start} + 1, {width})"))
-    )
+    def offered(rows: DataFrame) -> DataFrame:
+        cut = rows.selectExpr("*", "length(target) AS size", f"explode(sequence(0, {max_distance})) AS piece")
+        return cut.withColumn("mark", F.expr(f"xxhash64(size, piece, substring(target, {start} + 1, {width}))"))
+
     # Some intact piece has at most `piece` edits before it and the remaining ones after it.
     placements = ", ".join(
         f"named_struct('growth', {growth}, 'piece', {piece}, 'shift', {shift})"
@@ -33,17 +38,36 @@ def edit_distance_pairs(
         for shift in range(-piece, piece + 1)
         if abs(growth - shift) <= max_distance - piece
     )
-    sought = (
-        texts.select(*scope, "text")
-        .distinct()
-        .selectExpr("*", f"inline(array({placements}))")
-        .withColumn("size", F.expr("length(text) - growth"))
-        .where(f"size >= 0 AND {start} + shift >= 0")
-        .withColumn("content", F.expr(f"substring(text, {start} + shift + 1, {width})"))
+
+    def sought(rows: DataFrame) -> DataFrame:
+        return (
+            rows.selectExpr("*", f"inline(array({placements}))")
+            .withColumn("size", F.expr("length(text) - growth"))
+            .where(f"size >= 0 AND {start} + shift >= 0")
+            .withColumn("mark", F.expr(f"xxhash64(size, piece, substring(text, {start} + shift + 1, {width}))"))
+        )
+
+    texts, targets = texts.select(*scope, "text").distinct(), targets.select(*scope, "target").distinct()
+    large = targets.groupBy(*scope).count().where(F.col("count") > few_targets)
+    gathered = (
+        offered(look_up(targets, large, scope, "left_anti").repartition(*scope))
+        .groupBy(*scope)
+        .agg(F.collect_list(F.struct("mark", "target")).alias("pieces"))
+        .select(*scope, F.col("pieces.mark").alias("marks"), F.col("pieces.target").alias("owners"))
+    )
+    in_small = (
+        sought(texts.join(gathered, list(scope)))
+        .where("array_contains(marks, mark)")
+        .selectExpr("*", "posexplode(marks) AS (place, offered_mark)")
+        .where("offered_mark = mark")
+        .selectExpr(*scope, "text", "owners[place] AS target")
+    )
+    in_large = sought(look_up(texts, large, scope, "left_semi")).join(
+        offered(look_up(targets, large, scope, "left_semi")), [*scope, "mark"]
     )
     return (
-        sought.join(offered, [*scope, "size", "piece", "content"])
-        .select(*scope, "text", "target", F.levenshtein("text", "target", max_distance).alias("distance"))
+        stack(in_small, in_large.select(*scope, "text", "target"))
+        .withColumn("distance", F.levenshtein("text", "target", max_distance))
         .where("distance >= 0")
         .distinct()
     )

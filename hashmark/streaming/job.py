@@ -12,7 +12,7 @@ from hashmark.operators.keyed import stack
 from hashmark.schemas import TableSpec
 from hashmark.sources.parquet_layouts import LayoutWatch
 from hashmark.storage import Location
-from hashmark.warehouse.table import KeyedTable, StagedChange
+from hashmark.warehouse.table import KeyedTable, Partition, StagedChange
 
 # Spark skips files that are this much older than the newest one. Its own week would lose a copied backlog.
 MAX_FILE_AGE = "365000d"
@@ -85,11 +85,15 @@ class SummaryJob(StreamingJob):
     def combine(self, summaries: DataFrame) -> DataFrame:
         """Reduce stored and new summaries to one row per key."""
 
+    def stage_combined(self, summaries: DataFrame, partitions: Sequence[Partition]) -> StagedChange:
+        """Stage the new content of ``partitions`` from their stored and new summaries."""
+        return self.table.stage_overwrite(self.combine(summaries), partitions)
+
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         def stage() -> StagedChange:
             with cached(self.summarise(batch)) as fresh:
                 partitions = self.table.partitions_of(fresh)
-                return self.table.stage_overwrite(self.combine(stack(self.table.read(partitions), fresh)), partitions)
+                return self.stage_combined(stack(self.table.read(partitions), fresh), partitions)
 
         publish_once(self.table, batch_id, stage)
 

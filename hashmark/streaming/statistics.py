@@ -1,5 +1,6 @@
 """Facts and players kept current from a stream of weekly statistics, arriving in any order."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from hashmark.transforms.dimensions import RECENCY, player_sightings
 from hashmark.transforms.facts import SPELLING_KEY, as_facts, fact_inputs, in_known_slot, slot_stats
 from hashmark.transforms.games import in_seasons
 from hashmark.transforms.identity import resolve_ids
+from hashmark.warehouse.table import Partition, StagedChange
 
 PLAYER_BUCKETS = 32
 RUNNING_TOTALS = {
@@ -55,6 +57,11 @@ class LiveFacts(StatisticsJob):
         means = (f"try_divide({name}_sum, {name}_count) AS {name}_avg" for name in AVERAGED_MEASURES)
         return as_facts(totals.selectExpr("*", *means), self.batches.settings)
 
+    def stage_combined(self, summaries: DataFrame, partitions: Sequence[Partition]) -> StagedChange:
+        """One shuffle serves the sums, the choice of spellings and the layout of the files."""
+        ranges = self.table.in_key_ranges(summaries.select(*SPELLING_KEY, *RUNNING_TOTALS))
+        return self.table.stage_as_split(self.combine(ranges), partitions)
+
 
 class LivePlayers(StatisticsJob):
     """Each player's latest name, position and team. A late row of an older week changes nothing.

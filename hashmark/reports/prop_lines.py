@@ -1,5 +1,7 @@
 """Player props as prices: main lines, closing lines, the best book and mispriced ladders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +17,48 @@ from hashmark.storage import materialize
 SNAPSHOT_KEY = ("ts", *OFFER_KEY)
 # 2^14 registers give a standard error of 0.8% in 8 KB.
 SKETCH_BITS = 14
+LOTS_PER_GAME = 16
+
+
+def can_be_main_line() -> Column:
+    return F.isnotnull("line_value") & is_valid_odds("over_odds") & is_valid_odds("under_odds")
+
 
+def price_imbalance() -> Column:
+    """How far apart the chances that a quote's two prices imply are, in billionths."""
+    return F.floor(F.abs(implied_probability("over_odds") - implied_probability("under_odds")) * 1e9 + 0.5)
 
-def main_lines(props: DataFrame) -> DataFrame:
+
+def main_lines(props: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Of each offer's alternate lines at each time, the most evenly priced, then the lowest."""
-    imbalance = F.abs(implied_probability("over_odds") - implied_probability("under_odds"))
-    in_billionths = F.floor(imbalance * 1e9 + 0.5)
     return (
-        props.where(F.isnotnull("line_value") & is_valid_odds("over_odds") & is_valid_odds("under_odds"))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(F.min(F.struct(in_billionths, "line_value", "over_odds", "under_odds")).alias("main"))
-        .select(*SNAPSHOT_KEY, "main.line_value", "main.over_odds", "main.under_odds")
+        props.where(can_be_main_line())
+        .groupBy(*SNAPSHOT_KEY, *also_by)
+        .agg(F.min(F.struct(price_imbalance(), "line_value", "over_odds", "under_odds")).alias("main"))
+        .select(*SNAPSHOT_KEY, *also_by, "main.line_value", "main.over_odds", "main.under_odds")
     )
 
 
 def closing_props(props: DataFrame, games: DataFrame) -> DataFrame:
-    """Each offer's first and last main line at or before kickoff. ``games`` has one row per game."""
+    """Each offer's first and last main line at or before kickoff. ``games`` has one row per game.
+
+    A game's offers are hashed into lots, each of which meets the kickoff by itself. That spreads a hot
+    game and keeps each offer in one task, so the quotes need no further shuffle for either grouping.
+    """
+    game_lot = ["lot", "game_id"]
+    share = F.pmod(F.xxhash64(*OFFER_KEY), F.lit(LOTS_PER_GAME))
+    quotes = props.withColumn("lot", F.xxhash64("game_id", share))
+    kickoffs = look_up(quotes.select(*game_lot).distinct(), games.select("game_id", "kickoff"), ["game_id"])
     return (
-        look_up(main_lines(props), games.select("game_id", "kickoff"), ["game_id"])
-        .where("ts <= kickoff")
-        .groupBy(*OFFER_KEY)
+        main_lines(look_up(quotes, kickoffs, game_lot).where("ts <= kickoff"), also_by=["lot"])
+        .groupBy("lot", *OFFER_KEY)
         .agg(
             F.count("*").alias("snapshots"),
             F.min_by("line_value", "ts").alias("opening_line"),
             *(F.max_by(name, "ts").alias(name) for name in ("line_value", "over_odds", "under_odds")),
             F.max("ts").alias("ts"),
         )
+        .drop("lot")
     )
 
 

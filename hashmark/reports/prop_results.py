@@ -52,11 +52,13 @@ def _performances_by_name(facts: DataFrame) -> DataFrame:
     """Per game and name that just one player has, that player's fact.
 
     A real id outranks surrogates. The only thing gathered is one player's spellings in one game.
+    A game has only as many facts as it had players, so both groupings share one shuffle by game.
     """
     fact = F.struct(*FACT_PRECEDENCE, *MARKET_MEASURES.values())
     is_real = ~is_surrogate("player_id")
     return (
-        facts.groupBy(*hash_first(["game_id", "player_id"]))
+        facts.repartition("game_id")
+        .groupBy(*hash_first(["game_id", "player_id"]))
         .agg(F.min(fact).alias("fact"), F.collect_set(folded("player_name")).alias("names"))
         .withColumn("name_key", F.explode("names"))
         .groupBy(*GAME_NAME)
@@ -74,8 +76,11 @@ def decided(results: DataFrame) -> DataFrame:
 def weekly_market_values(facts: DataFrame) -> DataFrame:
     """Each player's ``value`` per week in the measure of each ``market``, where they have one."""
     means = [F.avg(measure).alias(market) for market, measure in MARKET_MEASURES.items()]
-    weeks = facts.groupBy(*PLAYER_WEEK).agg(*means)
-    return weeks.unpivot(list(PLAYER_WEEK), None, "market", "value").where("value IS NOT NULL")
+    # Windows over a player's history follow. The weeks are brought together before each becomes several rows.
+    weeks = facts.groupBy(*PLAYER_WEEK).agg(*means).repartition("player_id")
+    # Unlike unpivot, a generator lets Spark remember the partitioning.
+    markets = ", ".join(f"struct('{market}' AS market, {market} AS value)" for market in MARKET_MEASURES)
+    return weeks.selectExpr(*PLAYER_WEEK, f"inline(array({markets}))").where("value IS NOT NULL")
 
 
 def hit_rates(results: DataFrame) -> DataFrame:

@@ -8,14 +8,15 @@ barely move. A quote is suspect if a residual lies far outside that, or if its o
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hashmark.functions.odds import implied_probability, is_valid_odds
 from hashmark.functions.times import period_number
+from hashmark.operators.conform import all_filled
 from hashmark.operators.keyed import look_up, stack
-from hashmark.operators.sequences import with_previous
-from hashmark.reports.prop_lines import SNAPSHOT_KEY, main_lines
+from hashmark.operators.sequences import hot_keys, with_previous
+from hashmark.reports.prop_lines import SNAPSHOT_KEY, can_be_main_line, main_lines, price_imbalance
 from hashmark.schemas import OFFER_KEY, PROPS
 from hashmark.session import run_together
 from hashmark.storage import materialize
@@ -24,6 +25,9 @@ from hashmark.storage import materialize
 MARKET_PERIOD = timedelta(hours=6)
 FEWEST_PEERS = 3
 BOOK_MARKET = ("book", "market")
+PROP = ("game_id", "player_name", "market")
+# A prop with more quotes than this, over all books and times, is spread over several tasks.
+HOT_PROP_ROWS = 500_000
 
 # Each check with the least standard deviation that it is ever credited with, in its own unit.
 LINE_CHECKS = {"margin": 0.005, "price_off_line": 0.05, "line_off_market": 0.5, "total_off_market": 0.5}
@@ -74,14 +78,15 @@ def _line_residuals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _prop_residuals(props: DataFrame) -> DataFrame:
+def _prop_residuals(props: DataFrame, hot_prop_rows: int = HOT_PROP_ROWS) -> DataFrame:
     """Main lines are compared with the market, and alternate lines with their own main line."""
-    prop = ["game_id", "player_name", "market"]
-    mains = materialize(main_lines(props).select(*SNAPSHOT_KEY, "line_value"), "main-lines")
-    market = _medians(mains, prop, {"market_line": "line_value"})
-    captures = look_up(_with_repeats(mains, OFFER_KEY), market, prop, "left")
+    quotes = props.select(*PROPS.key, "over_odds", "under_odds")
+    is_hot, hot_rows = hot_keys(quotes, PROP, hot_prop_rows)
+    compared = _compare_by_windows(quotes.where(~is_hot))
+    if hot_rows:
+        compared = stack(compared, _compare_by_joins(quotes.where(is_hot)))
     off_market = F.expr("(main_line - market_line) / (abs(market_line) + 5)")
-    return look_up(props, captures.withColumnRenamed("line_value", "main_line"), SNAPSHOT_KEY, "left").select(
+    return compared.select(
         *PROPS.key,
         "is_repeat",
         *_price_columns("over_odds", "under_odds"),
@@ -90,6 +95,40 @@ def _prop_residuals(props: DataFrame) -> DataFrame:
     )
 
 
+def _compare_by_windows(quotes: DataFrame) -> DataFrame:
+    """Add the capture's ``main_line``, whether that ``is_repeat``, and the prop's ``market_line``.
+
+    Each window's order begins with the next one's, so all share one shuffle and one sort.
+    """
+    prop = ("prop_hash", *PROP)
+    capture = Window.partitionBy(*prop, "book", "at").orderBy(F.asc_nulls_last("imbalance"), "line_value")
+    earlier = Window.partitionBy(*prop, "book").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    ranked = quotes.repartition(*PROP).withColumns(
+        {
+            "prop_hash": F.xxhash64(*PROP),
+            "at": F.unix_micros("ts"),
+            "imbalance": F.when(can_be_main_line(), price_imbalance()),
+            "eligible_line": F.when(can_be_main_line(), F.col("line_value")),
+        }
+    )
+    return (
+        ranked.withColumns({"main_line": F.first("eligible_line").over(capture), "place": F.row_number().over(capture)})
+        .withColumn("counted_line", F.expr("IF(place = 1, main_line, NULL)"))
+        .withColumn("previous_line", F.last("counted_line", ignorenulls=True).over(earlier))
+        .withColumn("market_line", _median("counted_line", Window.partitionBy(*prop)))
+        .withColumn("main_line", F.when(all_filled(SNAPSHOT_KEY), F.col("main_line")))
+        .selectExpr(*quotes.columns, "main_line", "main_line = previous_line AS is_repeat", "market_line")
+    )
+
+
+def _compare_by_joins(quotes: DataFrame) -> DataFrame:
+    """The columns of ``_compare_by_windows``, at several shuffles, but with no prop confined to one task."""
+    mains = materialize(main_lines(quotes).select(*SNAPSHOT_KEY, "line_value"), "main-lines")
+    market = _medians(mains, PROP, {"market_line": "line_value"})
+    captures = look_up(_with_repeats(mains, OFFER_KEY), market, PROP, "left")
+    return look_up(quotes, captures.withColumnRenamed("line_value", "main_line"), SNAPSHOT_KEY, "left")
+
+
 def _price_columns(odds: str, opposite_odds: str) -> list[Column]:
     chance, opposite_chance = implied_probability(odds), implied_probability(opposite_odds)
     return [
@@ -107,10 +146,15 @@ def _with_repeats(quotes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _medians(quotes: DataFrame, peers: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    def median(source: str) -> Column:
-        return F.when(F.count(source) >= FEWEST_PEERS, F.percentile_approx(source, 0.5, 100))
+    return quotes.groupBy(*peers).agg(*(_median(source).alias(name) for name, source in columns.items()))
+
 
-    return quotes.groupBy(*peers).agg(*(median(source).alias(name) for name, source in columns.items()))
+def _median(source: str, peers: WindowSpec | None = None) -> Column:
+    """The median of a group, or of a window of ``peers``; null if they are too few."""
+    count, median = F.count(source), F.percentile_approx(source, 0.5, 100)
+    if peers is not None:
+        count, median = count.over(peers), median.over(peers)
+    return F.when(count >= FEWEST_PEERS, median)
 
 
 def _flagged(residuals: DataFrame, checks: Mapping[str, float], threshold: float) -> DataFrame:

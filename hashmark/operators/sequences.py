@@ -67,22 +67,32 @@ def as_of_join(
     return matched.where("is_probe").select(*probes.columns, "match.*")
 
 
-def _slice_hot_keys(rows: DataFrame, key: Sequence[str], along: str, hot_key_rows: int) -> DataFrame | None:
-    """Add ``is_hot`` and, for hot keys, the ``slice``. Returns None if no key is hot.
+def hot_keys(rows: DataFrame, key: Sequence[str], hot_key_rows: int) -> tuple[Column, int]:
+    """A test for the keys with more than about ``hot_key_rows`` rows, and how many rows pass it.
 
-    Hash buckets are counted instead of keys, which bounds the shuffle and what is collected. The
-    cuts are quantiles, so a burst of quotes is split as evenly as a long history. Neither choice
-    affects the result.
+    Hash buckets are counted instead of keys, which bounds the shuffle and what is collected. So an
+    ordinary key may pass too, but always with all its rows.
     """
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)))
-    sizes = bucketed.groupBy("bucket").count().toArrow().to_pandas()
+    bucket = f"pmod(xxhash64({', '.join(f'`{name}`' for name in key)}), {KEY_BUCKETS})"
+    sizes = rows.groupBy(F.expr(bucket).alias("bucket")).count().toArrow().to_pandas()
     hot = sizes[sizes["count"] > hot_key_rows + 2 * sizes["count"].sum() / KEY_BUCKETS]
     if hot.empty:
+        return F.lit(False), 0
+    return F.expr(f"{bucket} IN ({', '.join(map(str, hot['bucket']))})"), int(hot["count"].sum())
+
+
+def _slice_hot_keys(rows: DataFrame, key: Sequence[str], along: str, hot_key_rows: int) -> DataFrame | None:
+    """Add ``is_hot`` and, for hot keys, the ``slice``. Returns None if no key is hot.
+
+    The cuts are quantiles, so a burst of quotes is split as evenly as a long history. They don't
+    affect the result.
+    """
+    is_hot, hot_rows = hot_keys(rows, key, hot_key_rows)
+    if not hot_rows:
         return None
 
-    is_hot = F.expr(f"bucket IN ({', '.join(map(str, hot['bucket']))})")
-    marked = bucketed.withColumns({"is_hot": is_hot, "hot_at": F.when(is_hot, F.col(along).cast("double"))})
-    slices = min(max(int(hot["count"].sum()) // max(hot_key_rows, 1), FEWEST_SLICES), MOST_SLICES)
+    marked = rows.withColumns({"is_hot": is_hot, "hot_at": F.when(is_hot, F.col(along).cast("double"))})
+    slices = min(max(hot_rows // max(hot_key_rows, 1), FEWEST_SLICES), MOST_SLICES)
     cuts = marked.approxQuantile("hot_at", [cut / slices for cut in range(1, slices)], 0.5 / slices)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     return Bucketizer(splits=splits, inputCol="hot_at", outputCol="slice").transform(marked)

@@ -97,7 +97,7 @@ def insert_new_props(spark: SparkSession, data_dir: str, settings: LoadSettings
 def player_dimension_load(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:
     """Upsert the stored players from the latest statistics and then from the rosters."""
     load = Load(batches(spark, data_dir, settings))
-    return _published(load.stage_players(copied_table(spark, data_dir, PLAYERS)))
+    return _published(load.stage_players(copied_table(spark, data_dir, PLAYERS), with_facts=False))
 
 
 def current_roster_players(spark: SparkSession, data_dir: str, settings: LoadSettings = DEFAULT_RUN) -> DataFrame:

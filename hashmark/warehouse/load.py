@@ -87,7 +87,8 @@ class Load:
 
     def stage_facts(self, table: KeyedTable) -> StagedChange:
         """Feed rows that belong to no season or game for lack of a value are kept beside the table's changes."""
-        summaries, wanted = self._summaries(), self._wanted_summaries()
+        summaries = self._summaries()
+        wanted = _wanted(summaries)
 
         def stage() -> StagedChange:
             facts = label_facts(wanted.where("is_complete AND is_kept"), self.settings)
@@ -108,15 +109,19 @@ class Load:
         self.record(**counts.asDict(), fact_rows=self.counts[f"{table.spec.name}.written"])
         return change
 
-    def stage_players(self, table: KeyedTable) -> StagedChange:
-        """Overwrite from the latest statistics or the current rosters, then from all rosters."""
+    def stage_players(self, table: KeyedTable, with_facts: bool = True) -> StagedChange:
+        """Overwrite from the latest statistics or the current rosters, then from all rosters.
+
+        The grouped statistics are stored only in a run ``with_facts``. Any other then never reads a measure.
+        """
         incomplete = self._incomplete_rosters()
         if self.settings.current_roster_only:
             newest = self._current_players()
             # The current rosters bring along their own rows without an id.
             incomplete = incomplete.where(f"player_id IS NOT NULL OR season <> {self.settings.roster_season}")
         else:
-            newest = dimensions.latest_players(self._wanted_summaries().withColumnRenamed("team_abbr", "team"))
+            summaries = self._summaries() if with_facts else self._grouped_stats()
+            newest = dimensions.latest_players(_wanted(summaries).withColumnRenamed("team_abbr", "team"))
         change = table.stage_upsert(newest, dimensions.first_roster_players(self.batches.rosters))
         return self._audited(change, dimensions.as_players(incomplete))
 
@@ -157,14 +162,14 @@ class Load:
         """The run's statistics, identified, slotted and grouped once for the facts, the players and the counts."""
         with self._storing:
             if self._stored_summaries is None:
-                placed = self.batches.placed_stats
-                if self._weeks is not None:
-                    placed = placed.where(is_one_of(("season", "week"), [*self._weeks, (None,)]))
-                self._stored_summaries = materialize(summarise_stats(placed), "statistics")
+                self._stored_summaries = materialize(self._grouped_stats(), "statistics")
             return self._stored_summaries
 
-    def _wanted_summaries(self) -> DataFrame:
-        return self._summaries().where("is_wanted AND listings IS NOT NULL")
+    def _grouped_stats(self) -> DataFrame:
+        placed = self.batches.placed_stats
+        if self._weeks is not None:
+            placed = placed.where(is_one_of(("season", "week"), [*self._weeks, (None,)]))
+        return summarise_stats(placed)
 
     def _incomplete_rosters(self) -> DataFrame:
         return self.batches.rosters.where(~all_filled(ROSTER_REQUIRED))
@@ -197,3 +202,7 @@ class Load:
 
     def _keep(self, rows: DataFrame, folder: Location, feed: str) -> None:
         self.record(**{f"{feed}.set_aside": store(rows, folder / f"unusable_{feed}").count()})
+
+
+def _wanted(summaries: DataFrame) -> DataFrame:
+    return summaries.where("is_wanted AND listings IS NOT NULL")

@@ -36,7 +36,7 @@ def place_stats(stats: DataFrame, games: DataFrame) -> DataFrame:
     Where a team had several games or slots in a week, all but one copy of a row are ``is_copy``.
     """
     number = F.row_number().over(Window.partitionBy(*TEAM_WEEK).orderBy("game_id", "time_slot"))
-    return look_up(stats, _slots(games).withColumn("is_copy", number > 1), TEAM_WEEK, "left").fillna({"is_copy": False})
+    return _join_slots(stats, _slots(games).withColumn("is_copy", number > 1), "left").fillna({"is_copy": False})
 
 
 def in_known_slot(stats: DataFrame, games: DataFrame) -> DataFrame:
@@ -123,6 +123,11 @@ def _means() -> list[Column]:
     return [F.expr(f"avg({name}) AS {name}_avg") for name in AVERAGED_MEASURES]
 
 
+def _join_slots(stats: DataFrame, slots: DataFrame, how: str) -> DataFrame:
+    """A task holds only its share of the slots. The wide statistics stream past them instead of being sorted."""
+    return look_up(stats, slots.hint("shuffle_hash"), TEAM_WEEK, how)
+
+
 def _slots(games: DataFrame) -> DataFrame:
     return _slotted_sides(games).groupBy(*TEAM_WEEK, "game_id", "time_slot").agg(F.count("*").alias("listings"))
 

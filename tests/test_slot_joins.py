@@ -4,9 +4,12 @@ import re
 
 from pyspark.sql import DataFrame
 
+from hashmark.plans import loads
+from hashmark.schemas import FACTS
 from hashmark.transforms.batches import Batches
 from hashmark.transforms.facts import summarise_stats
-from tests.builders import RUN, configured, land, values
+from hashmark.warehouse import load
+from tests.builders import RUN, configured, fact, frame, land, values
 from tests.shuffles import NO_BROADCASTS
 
 
@@ -22,3 +25,19 @@ def test_a_fact_load_holds_only_the_slots(spark, tmp_path):
         summaries = summarise_stats(Batches(landed, RUN).placed_stats)
         assert slot_joins(summaries) == [("ShuffledHashJoin", "BuildRight")]
         assert values(summaries, "time_slot", "carries_avg") == [(None, None), ("Sunday Night", 1.5)]
+
+
+def test_replacing_seasons_holds_only_the_slots(spark, tmp_path, monkeypatch):
+    land(spark, tmp_path, weekly_stats=[dict(carries=2.0)])
+    stored = [fact(season=season, carries_avg=1.0) for season in (2022, 2023, 2024)]
+    frame(spark, stored, FACTS.columns).write.parquet(str(tmp_path / "stored_facts.parquet"))
+    joins, materialize = [], load.materialize
+
+    def noted(rows, label):
+        joins.extend(slot_joins(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(load, "materialize", noted)
+    replaced = loads.replace_fact_seasons(spark, str(tmp_path), RUN)
+    assert joins == [("ShuffledHashJoin", "BuildRight")]
+    assert values(replaced, "season", "carries_avg") == [(2022, 1.0), (2024, 2.0)]

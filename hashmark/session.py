@@ -37,6 +37,8 @@ TASK_SIZE_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "8m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Spark's own 256 MB would leave millions of quotes on a hot game in one task of a join.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
 }
 STORED_BYTES_PER_PARTITION = 4 * 2**20
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -47,7 +49,6 @@ LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
 }
 
 

@@ -21,6 +21,13 @@ def test_tasks_on_a_cluster_are_sized_for_rows_that_compress_well():
     assert conf["spark.sql.files.maxPartitionBytes"] == "8m"
 
 
+def test_a_hot_game_on_a_cluster_is_split_once_it_outgrows_a_task():
+    conf = {}
+    tune(cluster_session(conf))
+    threshold = conf["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]
+    assert threshold == conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+
+
 def test_shuffles_widen_with_the_largest_input():
     conf, chosen = {"spark.sql.shuffle.partitions": "200"}, []
     for size in (2**20, 2**30, 2**32, 2**31):

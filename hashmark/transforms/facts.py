@@ -27,7 +27,7 @@ def slot_stats(stats: DataFrame, games: DataFrame) -> DataFrame:
     Repeated listings would repeat all rows of a fact alike and leave its means as they are, so they
     are counted instead of joined. A much repeated game then multiplies nothing.
     """
-    return look_up(stats, _slots(games), TEAM_WEEK)
+    return _join_slots(stats, _slots(games), "inner")
 
 
 def place_stats(stats: DataFrame, games: DataFrame) -> DataFrame:

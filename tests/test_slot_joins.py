@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from hashmark.plans import loads
+from hashmark.plans import feeds, loads
 from hashmark.schemas import FACTS
 from hashmark.transforms.batches import Batches
 from hashmark.transforms.facts import summarise_stats
@@ -41,3 +41,11 @@ def test_replacing_seasons_holds_only_the_slots(spark, tmp_path, monkeypatch):
     replaced = loads.replace_fact_seasons(spark, str(tmp_path), RUN)
     assert joins == [("ShuffledHashJoin", "BuildRight")]
     assert values(replaced, "season", "carries_avg") == [(2022, 1.0), (2024, 2.0)]
+
+
+def test_game_averages_hold_only_the_slots(spark, tmp_path):
+    land(spark, tmp_path, weekly_stats=[dict(carries=1.0), dict(carries=2.0), dict(week=2)], schedules=[{}, {}])
+    with configured(spark, NO_BROADCASTS):
+        averages = feeds.player_game_averages(spark, str(tmp_path), RUN)
+        assert slot_joins(averages) == [("ShuffledHashJoin", "BuildRight")]
+        assert values(averages, "week", "carries_avg") == [(1, 1.5)]

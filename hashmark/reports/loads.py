@@ -65,9 +65,11 @@ def summary_counts(summaries: DataFrame) -> DataFrame:
 
 def load_metrics(batches: Batches) -> DataFrame:
     """The size of every stage of a load, as ``metric`` and ``amount``, without loading anything."""
+    team_weeks = batches.stats.groupBy(*TEAM_WEEK).agg(F.count("*").alias("stat_rows"))
     totals = (
-        _with_slot_flag(batches.stats, batches.games).selectExpr(
-            "count(*) AS stat_rows", "count_if(has_slot IS NOT true) AS unslotted_rows"
+        _with_slot_flag(team_weeks, batches.games).selectExpr(
+            "coalesce(sum(stat_rows), 0) AS stat_rows",
+            "coalesce(sum(IF(has_slot, 0, stat_rows)), 0) AS unslotted_rows",
         ),
         batches.identified_stats
         .where("id_source <> 'feed'")

@@ -31,23 +31,26 @@ def with_team_codes(events: DataFrame, aliases: DataFrame) -> DataFrame:
 def match_events(events: DataFrame, aliases: DataFrame, games: DataFrame) -> DataFrame:
     """Give each event the first listed game of its two teams within two days of its start.
 
-    Without one ``in_band``, it gets the first listed game of those teams on any date. Both answers
-    are worked out on the calendar beforehand, so each event meets at most one row per join however
-    often its game was polled or listed.
+    Without one ``in_band``, it gets the first listed game of those teams on any date. The calendar is
+    first reduced to one row per pair of teams, holding the first game of each day on which they meet,
+    so an event is joined once and to one row however often its game was polled or listed.
     """
-    first_game = F.min_by(F.struct("game_id", "season", "week"), "sched_seq")
-    near = (
+    first_game = F.min_by(F.struct("sched_seq", "game_id", "season", "week"), "sched_seq")
+    meetings = (
         games.withColumn("kickoff_day", utc_day("kickoff"))
-        .selectExpr("*", f"explode(sequence(kickoff_day - {BAND_DAYS}, kickoff_day + {BAND_DAYS})) AS day")
-        .groupBy(*TEAM_PAIR, "day")
-        .agg(first_game.alias("near_game"))
+        .groupBy(*TEAM_PAIR, "kickoff_day")
+        .agg(first_game.alias("game"))
+        .groupBy(*TEAM_PAIR)
+        .agg(F.collect_list(F.struct("kickoff_day", "game")).alias("meetings"))
     )
-    on_any_day = games.groupBy(*TEAM_PAIR).agg(first_game.alias("any_game"))
+    near = F.filter("meetings", lambda meeting: F.abs(meeting["kickoff_day"] - F.col("day")) <= BAND_DAYS)
     coded = with_team_codes(events.where("event_id IS NOT NULL"), aliases).withColumn("day", utc_day("commence_ts"))
     return (
-        look_up(look_up(coded, near, [*TEAM_PAIR, "day"], "left"), on_any_day, TEAM_PAIR)
+        look_up(coded, meetings, TEAM_PAIR)
+        .withColumns({"near_game": F.array_min(near["game"]), "any_game": F.array_min("meetings.game")})
         .withColumns({"game": F.coalesce("near_game", "any_game"), "in_band": F.isnotnull("near_game")})
         .select("poll_id", "event_pos", "event_id", "game.*", *TEAM_PAIR, "in_band", "snapshot_ts")
+        .drop("sched_seq")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.games import UNKNOWN_SLOT
 from hashmark.operators.conform import all_filled
-from hashmark.operators.keyed import hash_first, look_up
+from hashmark.operators.keyed import look_up
 from hashmark.schemas import AVERAGED_MEASURES, FACTS
 from hashmark.settings import LoadSettings
 from hashmark.transforms.games import by_team, in_seasons
@@ -13,6 +13,8 @@ from hashmark.transforms.games import by_team, in_seasons
 TEAM_WEEK = ("season", "week", "team")
 # Statistics are averaged per fact key and spelling of the player's name.
 SPELLING_KEY = (*FACTS.key, "player_name")
+# Game ids start alike, so the fact key sorts faster when led by its hash.
+HASHED_KEY = ("fact_hash", *FACTS.key)
 FACT_REQUIRED = ("opponent_abbr", "player_name", "position")
 
 
@@ -83,17 +85,22 @@ def summarise_stats(placed: DataFrame) -> DataFrame:
     Besides its means, a group has its latest ``stat_seq``, its number of ``stat_rows`` and their
     ``listings``, which are null without a slot. A row that lacks a needed value stays on its own.
     Of the spellings of a complete fact, the greatest ``is_kept``.
+
+    Nearly every row is its own group, so hashing would shrink nothing and hold the rows twice before
+    they are sorted by spelling. Instead one sort serves both the means and the choice of a spelling.
     """
     rows = with_fact_names(placed).withColumn("is_complete", all_filled(["season", *FACT_REQUIRED]))
-    own_seq = F.expr("IF(is_complete, NULL, stat_seq) AS own_seq")
+    rows = _with_fact_hash(rows.withColumn("own_seq", F.expr("IF(is_complete, NULL, stat_seq)")))
     tallies = ("max(stat_seq) AS stat_seq", "count_if(NOT is_copy) AS stat_rows", "sum(listings) AS listings")
-    groups = rows.groupBy(*SPELLING_KEY, "is_wanted", "is_complete", own_seq)
-    return _mark_greatest_spelling(groups.agg(*_means(), *map(F.expr, tallies)), "own_seq").drop("own_seq")
+    # The key decides both flags. Carrying them as a struct makes Spark group by sorting.
+    flags = F.first(F.struct("is_wanted", "is_complete")).alias("flags")
+    groups = rows.groupBy(*HASHED_KEY, "own_seq", "player_name").agg(flags, *_means(), *map(F.expr, tallies))
+    return _mark_greatest_spelling(groups, "own_seq").select("*", "flags.*").drop("own_seq", "flags")
 
 
 def as_facts(averages: DataFrame, settings: LoadSettings) -> DataFrame:
     """One labelled row per fact key. Of several spellings, the greatest stays, with its own means."""
-    return label_facts(_mark_greatest_spelling(averages).where("is_kept").drop("is_kept"), settings)
+    return label_facts(_mark_greatest_spelling(_with_fact_hash(averages)).where("is_kept").drop("is_kept"), settings)
 
 
 def label_facts(kept: DataFrame, settings: LoadSettings) -> DataFrame:
@@ -113,10 +120,14 @@ def player_facts(slotted: DataFrame, settings: LoadSettings) -> DataFrame:
     return as_facts(spelling_averages(slotted), settings).select(*FACTS.without("load_ts").columns)
 
 
+def _with_fact_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fact_hash", F.xxhash64(*FACTS.key))
+
+
 def _mark_greatest_spelling(spellings: DataFrame, *apart_by: str) -> DataFrame:
     """Add ``is_kept``. A team's week is still in one task after the join with its slots, so no row moves again."""
-    rivals = Window.partitionBy(*hash_first([*FACTS.key, *apart_by])).orderBy(F.desc("player_name"))
-    return spellings.withColumn("is_kept", F.row_number().over(rivals) == 1)
+    rivals = Window.partitionBy(*HASHED_KEY, *apart_by).orderBy("player_name")
+    return spellings.withColumn("is_kept", F.isnull(F.lead("fact_hash").over(rivals))).drop("fact_hash")
 
 
 def _means() -> list[Column]:

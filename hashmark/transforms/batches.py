@@ -25,7 +25,7 @@ from hashmark.transforms.facts import (
 )
 from hashmark.transforms.games import in_seasons, listed_games
 from hashmark.transforms.identity import identity_map, resolve_ids
-from hashmark.transforms.lines import game_lines
+from hashmark.transforms.lines import game_lines, scheduled_quotes
 from hashmark.transforms.props import event_games, match_events, player_props, wanted_entries
 
 
@@ -89,6 +89,10 @@ class Batches:
     def facts(self) -> DataFrame:
         return player_facts(self.wanted_players(self.slotted_stats), self.settings)
 
+    @cached_property
+    def quotes(self) -> DataFrame:
+        return scheduled_quotes(self.feeds.lines, self.games, self.settings)
+
     @cached_property
     def lines(self) -> DataFrame:
         return game_lines(self.feeds.lines, self.games, self.settings)

@@ -42,14 +42,18 @@ def scheduled_ids(games: DataFrame) -> DataFrame:
     return games.select(*GAME_KEY, "game_id").distinct()
 
 
-def game_lines(feed: DataFrame, games: DataFrame, settings: LoadSettings) -> DataFrame:
-    """The listed books' quotes on scheduled games; of repeats, the first in the feed.
-
-    Quotes without a readable time all stay, for the table to set aside.
-    """
+def scheduled_quotes(feed: DataFrame, games: DataFrame, settings: LoadSettings) -> DataFrame:
+    """The listed books' quotes on scheduled games, repeats included."""
     quotes = clean_quotes(in_seasons(feed, settings.seasons)).where(is_listed_book(settings.line_books))
-    matched = look_up(quotes, scheduled_ids(games), GAME_KEY).withColumn(
-        "untimed_seq", F.expr("IF(line_timestamp IS NULL, line_seq, NULL)")
-    )
-    first = first_per_key(matched, [*LINES.key, "untimed_seq"], "line_seq")
-    return conform(first, LINES.without("load_ts").columns)
+    return look_up(quotes, scheduled_ids(games), GAME_KEY)
+
+
+def first_quotes(quotes: DataFrame) -> DataFrame:
+    """Of repeats, the first in the feed. Quotes without a readable time all stay, for the table to set aside."""
+    numbered = quotes.withColumn("untimed_seq", F.expr("IF(line_timestamp IS NULL, line_seq, NULL)"))
+    return first_per_key(numbered, [*LINES.key, "untimed_seq"], "line_seq").drop("untimed_seq")
+
+
+def game_lines(feed: DataFrame, games: DataFrame, settings: LoadSettings) -> DataFrame:
+    """The ``first_quotes`` among the ``scheduled_quotes``, in the table's layout."""
+    return conform(first_quotes(scheduled_quotes(feed, games, settings)), LINES.without("load_ts").columns)

@@ -24,9 +24,10 @@ from hashmark.transforms.batches import Batches
 from hashmark.transforms.facts import label_facts, summarise_stats
 from hashmark.transforms.games import GAME_KEY
 from hashmark.transforms.identity import ROSTER_REQUIRED, id_changes, repairable_facts, with_new_ids
+from hashmark.transforms.lines import first_quotes
 from hashmark.transforms.props import event_games, player_props
 from hashmark.warehouse.catalog import Warehouse
-from hashmark.warehouse.table import KeyedTable, StagedChange
+from hashmark.warehouse.table import Choice, KeyedTable, StagedChange, keep_all
 
 log = logging.getLogger(__name__)
 
@@ -139,7 +140,7 @@ class Load:
         return self._audited(table.stage_upsert(dimensions.time_slots(self.feeds.spark)))
 
     def stage_lines(self, table: KeyedTable) -> StagedChange:
-        return self._audited(self._stage_history(table, self.batches.lines))
+        return self._audited(self._stage_history(table, self.batches.quotes, first_quotes))
 
     def stage_props(self, table: KeyedTable) -> StagedChange:
         """Broken answers are skipped, and kept in the change's folder for inspection."""
@@ -177,12 +178,12 @@ class Load:
     def _current_players(self) -> DataFrame:
         return dimensions.current_players(self.feeds.rosters, self.settings.roster_season)
 
-    def _stage_history(self, table: KeyedTable, rows: DataFrame) -> StagedChange:
+    def _stage_history(self, table: KeyedTable, rows: DataFrame, choose: Choice = keep_all) -> StagedChange:
         rows = self._stamped(rows, table.spec)
         among = self._could_collide(table.spec)
         if self.settings.mode is LoadMode.REPLACE:
-            return table.stage_replace(rows, [(season,) for season in self.settings.seasons], among)
-        return table.stage_insert(rows, among)
+            return table.stage_replace(rows, [(season,) for season in self.settings.seasons], among, choose)
+        return table.stage_insert(rows, among, choose=choose)
 
     def _could_collide(self, spec: TableSpec) -> Column:
         """A test on key columns alone, since a stored quote's own season may be null or wrong."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ from hashmark.warehouse.publishing import Publisher
 # Values of the leading partition columns: (2017,) is a season, (2017, 3) a week, () the table.
 Partition = tuple[int | None, ...]
 WHOLE_TABLE: Sequence[Partition] = ((),)
+# Reduces rows that share a key to one, and keeps their columns.
+Choice = Callable[[DataFrame], DataFrame]
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 ACCEPTED = "rows/has_key=true"
@@ -35,6 +37,11 @@ class Audit(NamedTuple):
     set_aside: int
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The ``Choice`` for rows in which no key comes twice."""
+    return rows
+
+
 class KeyedTable:
     """The table ``spec`` in ``<root>/<spec.name>``.
 
@@ -69,23 +76,31 @@ class KeyedTable:
         return self.stage_overwrite(rows, partitions=[])
 
     def stage_insert(
-        self, rows: DataFrame, among: Column | None = None, partitions: Sequence[Partition] = WHOLE_TABLE
+        self,
+        rows: DataFrame,
+        among: Column | None = None,
+        partitions: Sequence[Partition] = WHOLE_TABLE,
+        choose: Choice = keep_all,
     ) -> StagedChange:
-        """Add the rows whose key is absent. ``among`` and ``partitions`` narrow the stored rows that could collide."""
-        return self._stage_absent(rows, self.read(partitions), among, replaces=[])
+        """Add the rows whose key is absent. ``among`` and ``partitions`` narrow the stored rows that could collide.
+
+        ``choose`` settles repeated keys where they meet the stored ones, which saves it a shuffle of its own.
+        """
+        return self._stage_absent(rows, self.read(partitions), among, choose, replaces=[])
 
     def stage_replace(
-        self, rows: DataFrame, partitions: Sequence[Partition], among: Column | None = None
+        self, rows: DataFrame, partitions: Sequence[Partition], among: Column | None = None, choose: Choice = keep_all
     ) -> StagedChange:
         """Make ``rows`` the content of ``partitions``, emptying those for which it has none.
 
         Rows outside these partitions are not loaded, nor are rows whose key is stored elsewhere.
+        ``among`` and ``choose`` are as in ``stage_insert``.
         """
         inside = is_one_of(self.spec.partition_by, partitions)
         rows = rows.where(inside)
         if set(self.spec.partition_by) <= set(self.spec.key):
-            return self.stage_overwrite(rows, partitions)
-        return self._stage_absent(rows, self.read().where(~inside), among, partitions)
+            return self.stage_overwrite(choose(rows), partitions)
+        return self._stage_absent(rows, self.read().where(~inside), among, choose, partitions)
 
     def stage_overwrite(self, rows: DataFrame, partitions: Sequence[Partition] = WHOLE_TABLE) -> StagedChange:
         """Empty ``partitions`` and add ``rows``, whose keys are known not to be stored elsewhere."""
@@ -128,17 +143,18 @@ class KeyedTable:
         change.publish()
 
     def _stage_absent(
-        self, rows: DataFrame, stored: DataFrame, among: Column | None, replaces: Sequence[Partition]
+        self, rows: DataFrame, stored: DataFrame, among: Column | None, choose: Choice, replaces: Sequence[Partition]
     ) -> StagedChange:
         """The stored keys travel in the shuffle that lays out the new files. A join would need one of its own."""
         spec = self.spec
         if not self.location.has_data():
-            return self.stage_overwrite(rows, replaces)
+            return self.stage_overwrite(choose(rows), replaces)
         rivals = (stored if among is None else stored.where(among)).where(all_filled(spec.required))
-        both = stack(conform(rows, spec.columns), rivals.select(*spec.key, F.lit(True).alias("is_taken")))
+        rows = conform(rows, {**dict(rows.dtypes), **spec.columns})
+        both = stack(rows, rivals.select(*spec.key, F.lit(True).alias("is_taken")))
         is_taken = F.max("is_taken").over(Window.partitionBy(*hash_first(spec.key)))
         absent = self.in_key_ranges(both).withColumn("is_taken", is_taken).where("is_taken IS NULL")
-        return self.stage_as_split(absent, replaces)
+        return self.stage_as_split(choose(absent.drop("is_taken")), replaces)
 
     def _stage(self, rows: DataFrame, replaces: Sequence[Partition]) -> StagedChange:
         spec = self.spec

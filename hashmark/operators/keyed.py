@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 FILTER_BUCKETS = 2**22
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
-    """The whole row with the smallest ``order`` under each key."""
-    return _one_per_key(rows, key, order, F.min_by)
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str, together: Sequence[str] = ()) -> DataFrame:
+    """The whole row with the smallest ``order`` under each key. ``together`` is as in ``hash_first``."""
+    return _one_per_key(rows, key, order, F.min_by, together)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
@@ -23,19 +23,25 @@ def last_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> D
 
 
 def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], choose: Callable[..., Column]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    choose: Callable[..., Column],
+    together: Sequence[str] = (),
 ) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in key))
     ordering = order[0] if len(order) == 1 else F.struct(*order)
-    return rows.groupBy(*hash_first(key)).agg(choose(values, ordering).alias("chosen")).select(*key, "chosen.*")
+    groups = rows.groupBy(*hash_first(key, together))
+    return groups.agg(choose(values, ordering).alias("chosen")).select(*key, "chosen.*")
 
 
-def hash_first(key: Sequence[str]) -> list[Column | str]:
+def hash_first(key: Sequence[str], together: Sequence[str] = ()) -> list[Column | str]:
     """The key led by its own hash: the same groups, but quicker to sort.
 
     Spark's sort compares eight leading bytes cheaply, and game and player ids start alike.
+    Rows that are equal in the key columns ``together`` stay neighbours, so a later shuffle compresses them well.
     """
-    return [F.xxhash64(*key), *key]
+    return [F.xxhash64(*(together or key)), *key]
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

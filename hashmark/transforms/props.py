@@ -15,6 +15,7 @@ from hashmark.sources.odds_documents import quoted_outcomes
 
 BAND_DAYS = 2
 EVENT_KEY = ("poll_id", "event_id")
+GAME_MOMENT = ("game_id", "ts")
 TEAM_PAIR = ("home_team", "away_team")
 FETCHED_PROPS = PROPS.without("load_ts").with_columns({"fetch_id": "bigint"})
 
@@ -89,11 +90,12 @@ def player_props(parsed_fetches: DataFrame, games_by_event: DataFrame, settings:
 
     Documents meet their games while still nested, so unmatched ones are never flattened. A document
     may be there several times. Those of one game and moment are flattened in the same task, so their
-    outcomes are paired and chosen from without a further shuffle.
+    outcomes are paired and chosen from without a further shuffle. Their props leave it side by side,
+    since rows that are so alike take far less room on the way to the table.
     """
-    documents = look_up(parsed_fetches, games_by_event, EVENT_KEY).repartition("game_id", "ts")
+    documents = look_up(parsed_fetches, games_by_event, EVENT_KEY).repartition(*GAME_MOMENT)
     offers = pair_sides(quoted_outcomes(documents, also_keep=["game_id", "season", "week", "ts"]), settings)
-    first = first_per_key(offers.drop(*EVENT_KEY), PROPS.key, "fetch_id", "book_pos", "market_pos")
+    first = first_per_key(offers.drop(*EVENT_KEY), PROPS.key, "fetch_id", "book_pos", "market_pos", together=GAME_MOMENT)
     return conform(first.withColumn("seasonweek", seasonweek()), FETCHED_PROPS.columns)
 
 

@@ -1,5 +1,7 @@
 """From listed events and quoted outcomes to paired player props."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from hashmark.settings import LoadSettings
 from hashmark.sources.odds_documents import quoted_outcomes
 
 BAND_DAYS = 2
+OUTCOMES_PER_TASK = 250_000
 EVENT_KEY = ("poll_id", "event_id")
 GAME_MOMENT = ("game_id", "ts")
 TEAM_PAIR = ("home_team", "away_team")
@@ -85,15 +88,28 @@ def pair_sides(outcomes: DataFrame, settings: LoadSettings) -> DataFrame:
     )
 
 
-def player_props(parsed_fetches: DataFrame, games_by_event: DataFrame, settings: LoadSettings) -> DataFrame:
+def pairing_tasks(parsed_fetches: DataFrame) -> int:
+    """Enough tasks to keep all cores busy and give each about ``OUTCOMES_PER_TASK`` at most.
+
+    Spark would size them by compressed bytes, which say little about how many rows a document unfolds into.
+    """
+    needed = ceil(quoted_outcomes(parsed_fetches).count() / OUTCOMES_PER_TASK)
+    return max(needed, parsed_fetches.sparkSession.sparkContext.defaultParallelism)
+
+
+def player_props(
+    parsed_fetches: DataFrame, games_by_event: DataFrame, settings: LoadSettings, tasks: int | None = None
+) -> DataFrame:
     """One row per prop key, from the earliest fetch and entry that quotes it, with its ``fetch_id``.
 
     Documents meet their games while still nested, so unmatched ones are never flattened. A document
     may be there several times. Those of one game and moment are flattened in the same task, so their
     outcomes are paired and chosen from without a further shuffle. Their props leave it side by side,
     since rows that are so alike take far less room on the way to the table.
+    Without a number of ``tasks``, Spark chooses it.
     """
-    documents = look_up(parsed_fetches, games_by_event, EVENT_KEY).repartition(*GAME_MOMENT)
+    documents = look_up(parsed_fetches, games_by_event, EVENT_KEY)
+    documents = documents.repartition(tasks, *GAME_MOMENT) if tasks else documents.repartition(*GAME_MOMENT)
     offers = pair_sides(quoted_outcomes(documents, also_keep=["game_id", "season", "week", "ts"]), settings)
     first = first_per_key(offers.drop(*EVENT_KEY), PROPS.key, "fetch_id", "book_pos", "market_pos", together=GAME_MOMENT)
     return conform(first.withColumn("seasonweek", seasonweek()), FETCHED_PROPS.columns)

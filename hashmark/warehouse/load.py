@@ -25,7 +25,7 @@ from hashmark.transforms.facts import label_facts, summarise_stats
 from hashmark.transforms.games import GAME_KEY
 from hashmark.transforms.identity import ROSTER_REQUIRED, id_changes, repairable_facts, with_new_ids
 from hashmark.transforms.lines import first_quotes
-from hashmark.transforms.props import event_games, player_props
+from hashmark.transforms.props import event_games, pairing_tasks, player_props
 from hashmark.warehouse.catalog import Warehouse
 from hashmark.warehouse.table import Choice, KeyedTable, StagedChange, keep_all
 
@@ -154,7 +154,8 @@ class Load:
 
         (polls, games_by_event), fetches = run_together(self.feeds.spark, match_polls, sort_fetches)
         self.record(broken_polls=polls.broken_count, broken_fetches=fetches.broken_count)
-        change = self._stage_history(table, player_props(fetches.sound, games_by_event, self.settings))
+        props = player_props(fetches.sound, games_by_event, self.settings, pairing_tasks(fetches.sound))
+        change = self._stage_history(table, props)
         if polls.broken_count or fetches.broken_count:
             stack(fetches.broken, polls.broken).write.parquet((change.folder / "broken_answers").path)
         return self._audited(change)

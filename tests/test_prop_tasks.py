@@ -1,9 +1,15 @@
 """How props are spread over the tasks that pair them."""
 
 from itertools import groupby
+from unittest.mock import Mock
 
+from pyspark.sql import functions as F
+
+from hashmark.schemas import PROPS
 from hashmark.transforms.batches import Batches
-from tests.builders import RUN, fetch, land, minutes, poll
+from hashmark.warehouse.load import Load
+from hashmark.warehouse.table import KeyedTable
+from tests.builders import RUN, fetch, land, minutes, poll, values
 
 POLLS, PLAYERS = 40, 5
 
@@ -23,3 +29,15 @@ def polled_game(spark, folder) -> Batches:
 def test_the_props_of_one_game_and_moment_stay_neighbours(spark, tmp_path):
     props = polled_game(spark, tmp_path).props.collect()
     assert [len(list(run)) for _, run in groupby(row.ts for row in props)] == [PLAYERS] * POLLS
+
+
+def test_a_load_sizes_its_pairing_tasks_by_outcomes_however_few_their_bytes(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr("hashmark.transforms.props.OUTCOMES_PER_TASK", 2 * PLAYERS, raising=False)
+    table = Mock(wraps=KeyedTable(root, PROPS))
+    table.spec = PROPS
+    change = Load(polled_game(spark, tmp_path / "feeds")).stage_props(table)
+    paired = table.stage_insert.call_args.args[0]
+    shares = values(paired.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) >= POLLS // 2
+    assert max(shares) <= 5 * PLAYERS
+    assert values(change.accepted(), "over_odds", "under_odds") == [(-110, -110)] * POLLS * PLAYERS
